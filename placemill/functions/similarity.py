@@ -1,0 +1,71 @@
+"""Join keys that similar texts share, so that they can be found without comparing all pairs."""
+
+from itertools import combinations, product
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+MAX_EDITS = 2
+
+_SEGMENTS = 6
+
+
+def edits_between(one: str, other: str) -> Column:
+    """The Levenshtein distance in code points if it is at most ``MAX_EDITS``, else -1."""
+    return F.levenshtein(one, other, MAX_EDITS)
+
+
+def own_edit_keys(text: str) -> Column:
+    """The keys to file a text under: the text less any two of its six segments.
+
+    Two edits damage at most two segments, so a text within ``MAX_EDITS`` has one of these keys
+    among its ``nearby_edit_keys``.
+    """
+    return _edit_keys(text, [(0, 0)])
+
+
+def nearby_edit_keys(text: str) -> Column:
+    """The keys under which the texts within ``MAX_EDITS`` of this one can be filed."""
+    return _edit_keys(text, list(product((-1, 0, 1), repeat=2)))
+
+
+def _edit_keys(text: str, growths: list[tuple[int, int]]) -> Column:
+    """Keys for each two segments, and each way in which edits may have changed their lengths."""
+    cases = ", ".join(
+        f"[{first}, {second}, {first_growth}, {first_growth + second_growth}]"
+        for first, second in combinations(range(_SEGMENTS), 2)
+        for first_growth, second_growth in growths
+    )
+    first, second, shift, growth = (f"cut[{index}]" for index in range(4))
+    length = f"(length({text}) - {growth})"
+
+    def start(segment: str) -> str:
+        return f"int(({segment}) * {length} div {_SEGMENTS})"
+
+    return F.expr(
+        f"""array_distinct(transform(from_json('[{cases}]', 'array<array<int>>'), cut -> xxhash64(
+            {length}, {first}, {second},
+            left({text}, {start(first)}),
+            substr({text}, {start(f"{first} + 1")} + {shift} + 1,
+                   {start(second)} - {start(f"{first} + 1")}),
+            right({text}, {length} - {start(f"{second} + 1")}))))"""
+    )
+
+
+def trigrams(text: str) -> Column:
+    """The distinct runs of three code points in a text that has at least three."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(r"(?s)(?=(...))."), 1))
+
+
+def jaccard(one: Column | str, other: Column | str) -> Column:
+    """The share of the union of two sets that lies in both."""
+    return F.size(F.array_intersect(one, other)) / F.size(F.array_union(one, other))
+
+
+def minhash_bands(items: str, bands: int, hashes_per_band: int) -> Column:
+    """One key per band. Sets of similarity ``s`` share it with chance ``s ** hashes_per_band``."""
+    minima = ", ".join(
+        f"array_min(transform({items}, item -> xxhash64(band * {hashes_per_band} + {n}, item)))"
+        for n in range(hashes_per_band)
+    )
+    return F.expr(f"transform(sequence(1, {bands}), band -> xxhash64({minima}))")
