@@ -49,6 +49,14 @@ def position_sql(latitude: str, longitude: str) -> str:
         'z', {normal} * {1 - ECCENTRICITY_SQUARED}D * sin({phi}))"""
 
 
+def coordinates_sql(vector: str) -> str:
+    """The ``struct<lon, lat>`` of the point that a vector of any length points at."""
+    across = f"{1 - ECCENTRICITY_SQUARED}D * hypot({vector}.x, {vector}.y)"
+    return f"""named_struct(
+        'lon', degrees(atan2({vector}.y, {vector}.x)),
+        'lat', degrees(atan2({vector}.z, {across})))"""
+
+
 def position_of(latitude: str = "latitude", longitude: str = "longitude") -> Column:
     """The position of a pair of coordinates, null unless they are a valid point."""
     position = position_sql(f"double({latitude})", f"double({longitude})")

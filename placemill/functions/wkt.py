@@ -22,6 +22,8 @@ PARTS_TYPE = "array<array<array<struct<lon: double, lat: double>>>>"
 _CLEARANCE_M = 0.01
 # Enough to find the hemisphere of any polygon that fits with a tenth of a degree to spare.
 _HEMISPHERE_SWEEPS = 2000
+# Prints every double exactly and without an exponent, which not all map tools read.
+_PLAIN_DECIMAL = "0." + "#" * 340
 
 
 def _listed(item: str) -> str:
@@ -109,7 +111,8 @@ def format_polygon(parts: str, like: str) -> Column:
     def listed(items: str, item: str, text: str) -> str:
         return f"concat('(', array_join(transform({items}, {item} -> {text}), ', '), ')')"
 
-    polygon = listed("part", "ring", listed("ring", "p", "concat(p.lon, ' ', p.lat)"))
+    lon, lat = (f"format_number(p.{axis}, '{_PLAIN_DECIMAL}')" for axis in ("lon", "lat"))
+    polygon = listed("part", "ring", listed("ring", "p", f"concat({lon}, ' ', {lat})"))
     return F.expr(
         rf"""if({like} rlike r'(?i)\A\s*+MULTI',
             concat('MULTIPOLYGON ', {listed(parts, "part", polygon)}),

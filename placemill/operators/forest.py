@@ -76,8 +76,9 @@ class Forest:
         below = totalled(
             children.selectExpr("parent as node", *labels, "1L as descendants", "1L as height")
         )
+        # Totals that reach one stride down, handed up by zero to three strides, reach four.
+        receivers = f"concat(array(node), slice(coalesce(above, array()), 1, {_STEPS - 1}))"
         for level, rung in enumerate(self.rungs):
-            receivers = "if(above is null, array(node), concat(array(node), above))"
             below = totalled(
                 below.join(rung.drop("parent"), "node", "left")
                 .selectExpr("*", f"posexplode({receivers}) as (strides, receiver)")

@@ -193,13 +193,12 @@ def _descend(
     """
     columns = disks.columns
     crowded = F.col("_points") > CROWDED_POINTS
-    verdict = (
-        F.when(crowded & F.col("_whole"), "whole")
-        .when(crowded & (boxes.longest_side("_box") > _FINEST_BOX_M), "split")
-        .otherwise("leaf")
-    )
+    splittable = crowded & (boxes.longest_side("_box") > _FINEST_BOX_M)
     finished, all_sizes, whole_sizes, parent_ratio = [], set(), set(), 1
     while True:
+        # Where nothing is crowded, no cell is taken whole and the caller saves a join.
+        taken_whole = F.col("_whole") if finished else F.col("_whole") & crowded
+        verdict = F.when(taken_whole, "whole").when(splittable, "split").otherwise("leaf")
         parent = grid.cell_of("position", f"(cell_size * {parent_ratio})").alias("_parent")
         cells = (
             grid.file_points(points, sizes)

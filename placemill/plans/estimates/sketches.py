@@ -95,7 +95,12 @@ def frequent_names(stage: DataFrame, one_in: int = 1000) -> DataFrame:
         .select(folded("location_name").alias("name"), (F.spark_partition_id() % mergers).alias("merger"))
         .groupBy("merger")
         .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(name, {tracked}) as sketch"))
-        .selectExpr("sum(rows) as named_rows", f"approx_top_k_combine(sketch, {tracked}) as sketch")
+        # Grouping by a constant gives no row, rather than an unreadable sketch, for no input.
+        .groupBy(F.lit("all"))
+        .agg(
+            F.sum("rows").alias("named_rows"),
+            F.expr(f"approx_top_k_combine(sketch, {tracked}) as sketch"),
+        )
         .selectExpr("named_rows", f"inline(approx_top_k_estimate(sketch, {2 * one_in}))")
         .where(f"count * {one_in} >= 0.75 * named_rows")
         .selectExpr("item as location_name", "count as estimated_rows", "named_rows")

@@ -21,12 +21,12 @@ def simplified_footprints(stage: DataFrame, tolerance_m: float = 5.0) -> DataFra
     def essential(parts: pa.Array) -> pa.Array:
         return essential_positions(parts, tolerance_m, MIN_RING_POSITIONS)
 
-    keep = essential(flat_parts("polygon"))
+    marked = with_computed(usable_polygons(stage), flat=flat_parts("polygon"), keep=essential("flat"))
     kept = F.expr(
         """transform(polygon.parts, (part, i) -> transform(part, (ring, j) ->
             filter(ring, (position, k) -> keep[i][j][k])))"""
     )
-    return with_computed(usable_polygons(stage), keep=keep, kept=kept).select(
+    return with_computed(marked, kept=kept).select(
         "row_id",
         position_count("polygon.parts").alias("positions_before"),
         position_count("kept").alias("positions_after"),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placemill.functions.binding import let_sql, with_computed
-from placemill.functions.geodesy import EQUATOR_RADIUS_M, chord_sql, located
+from placemill.functions.geodesy import EQUATOR_RADIUS_M, chord_sql, coordinates_sql, located
 from placemill.functions.polygons import frame_sql, project_sql
 from placemill.functions.vectors import dot_sql, unit_sql, vector_sql
 from placemill.functions.wkt import format_polygon
@@ -50,8 +50,8 @@ def postal_outlines(stage: DataFrame) -> DataFrame:
     cuts = _borders(hulls).groupBy("area").agg(F.array(*shortest).alias("limits"))
     corner = let_sql(
         v=_on_plane_sql("frame", "bearing", "least(reaches[n], limits[n])"),
-        result="""named_struct('lon', round(degrees(atan2(v.y, v.x)), 7),
-                               'lat', round(degrees(atan2(v.z, hypot(v.x, v.y))), 7))""",
+        p=coordinates_sql("v"),
+        result="named_struct('lon', round(p.lon, 8), 'lat', round(p.lat, 8))",
     )
     ring = F.expr(f"transform({_EACH_BEARING}, (bearing, n) -> {corner})")
     outlines = with_computed(hulls.join(cuts, "area", "left"), corners=ring).select(
@@ -108,11 +108,14 @@ def _borders(hulls: DataFrame) -> DataFrame:
     hulls are furthest apart or overlap least, midway between them, and between the two centres.
     """
     sized = hulls.withColumn("standing", F.struct(F.array_max("reaches").alias("reach"), "area"))
-    others = sized.select(F.struct(*sized.columns).alias("other"), F.col("centre").alias("position"))
+    others = sized.selectExpr(
+        "centre as position",
+        *(f"{name} as other_{name}" for name in ("area", "frame", "reaches", "standing")),
+    )
     wide = sized.withColumn("radius_m", F.col("standing.reach") * 2.01)
-    pairs = pairs_within(wide, others, "radius_m").where("other.standing < standing")
+    pairs = pairs_within(wide, others, "radius_m").where("other_standing < standing")
     other_corner = let_sql(
-        v=_on_plane_sql("other.frame", "bearing", "reach"), result=project_sql("frame", "v")
+        v=_on_plane_sql("other_frame", "bearing", "reach"), result=project_sql("frame", "v")
     )
     option = let_sql(
         apart="there.x * cos(bearing) + there.y * sin(bearing)",
@@ -128,7 +131,7 @@ def _borders(hulls: DataFrame) -> DataFrame:
     borders = with_computed(
         pairs,
         there=F.expr(project_sql("frame", "position")),
-        corners=F.expr(f"zip_with({_EACH_BEARING}, other.reaches, (bearing, reach) -> {other_corner})"),
+        corners=F.expr(f"zip_with({_EACH_BEARING}, other_reaches, (bearing, reach) -> {other_corner})"),
         best=F.expr(f"array_max(zip_with({_EACH_BEARING}, extents, (bearing, extent) -> {option}))"),
         normal=F.expr(normal),
     )
@@ -140,7 +143,7 @@ def _borders(hulls: DataFrame) -> DataFrame:
         result="if(metres >= 0D, metres, null)",
     )
     return borders.selectExpr(
-        "normal", "inline(array(struct(area, frame), struct(other.area, other.frame)))"
+        "normal", "stack(2, area, frame, other_area, other_frame) as (area, frame)"
     ).selectExpr("area", f"transform({_EACH_BEARING}, bearing -> {limit}) as limits")
 
 
