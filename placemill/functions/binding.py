@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 def let_sql(result: str, **values: str) -> str:
     """SQL for ``result`` with each name bound to its value. Later values may use earlier ones.
 
-    Spark does not share repeated subexpressions inside lambdas or conditional branches.
+    Spark does not share repeated subexpressions inside lambdas or conditional branches. An
+    aggregate over no elements hands its start value straight to its final lambda.
     """
     for name, value in reversed(values.items()):
-        result = f"transform(array({value}), {name} -> {result})[0]"
+        result = f"aggregate(array(), {value}, (same, nothing) -> same, {name} -> {result})"
     return result
 
 

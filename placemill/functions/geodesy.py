@@ -40,13 +40,25 @@ def position_sql(latitude: str, longitude: str) -> str:
 
     The spellings of one point, at a pole or on the antimeridian, give the very same vector.
     """
-    phi = f"radians({latitude})"
-    lam = f"radians(if(abs({latitude}) = 90D or {longitude} = -180D, 180D, {longitude}))"
-    normal = f"{EQUATOR_RADIUS_M}D / sqrt(1D - {ECCENTRICITY_SQUARED}D * pow(sin({phi}), 2D))"
+    longitude = f"if(abs({latitude}) = 90D or {longitude} = -180D, 180D, {longitude})"
+    return _on_ellipsoid_sql(_reduced_latitude_sql(latitude), f"radians({longitude})")
+
+
+def positions_sql(latitudes: str, longitudes: str) -> str:
+    """The positions for two equally long lists of coordinates."""
+    return f"""zip_with(transform({latitudes}, lat -> {_reduced_latitude_sql("lat")}), {longitudes},
+        (beta, lon) -> {_on_ellipsoid_sql("beta", "radians(lon)")})"""
+
+
+def _reduced_latitude_sql(latitude: str) -> str:
+    return f"atan({1 - FLATTENING}D * tan(radians({latitude})))"
+
+
+def _on_ellipsoid_sql(reduced_latitude: str, longitude: str) -> str:
     return f"""named_struct(
-        'x', {normal} * cos({phi}) * cos({lam}),
-        'y', {normal} * cos({phi}) * sin({lam}),
-        'z', {normal} * {1 - ECCENTRICITY_SQUARED}D * sin({phi}))"""
+        'x', {EQUATOR_RADIUS_M}D * cos({reduced_latitude}) * cos({longitude}),
+        'y', {EQUATOR_RADIUS_M}D * cos({reduced_latitude}) * sin({longitude}),
+        'z', {POLE_RADIUS_M}D * sin({reduced_latitude}))"""
 
 
 def coordinates_sql(vector: str) -> str:
@@ -59,7 +71,9 @@ def coordinates_sql(vector: str) -> str:
 
 def position_of(latitude: str = "latitude", longitude: str = "longitude") -> Column:
     """The position of a pair of coordinates, null unless they are a valid point."""
-    position = position_sql(f"double({latitude})", f"double({longitude})")
+    position = let_sql(
+        lat=f"double({latitude})", lon=f"double({longitude})", result=position_sql("lat", "lon")
+    )
     return F.when(is_valid_point(latitude, longitude), F.expr(position))
 
 

@@ -6,7 +6,7 @@ It must therefore import nothing from the package.
 
 import sys
 from collections.abc import Iterator
-from itertools import islice
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A task merges this many Arrow batches of edges at a time, which bounds its memory.
 _EDGE_BATCHES = 200
+_EARTH_RADIUS_M = 6_371_000
+# Edges that overshoot each other by less than this angle, a twentieth of a millimetre, only touch.
+_TOUCHING = 1e-11
 
 
 def merge_locally(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
@@ -44,44 +47,39 @@ def _scrambled(values: np.ndarray, seed: int) -> np.ndarray:
     return mixed.view(np.int64)
 
 
-def essential_positions(parts: pa.ListArray, tolerance: float, fewest: int) -> pa.ListArray:
-    """Douglas-Peucker for a batch of flat polygons: whether to keep each position of each ring.
+def simplify(parts: pa.ListArray, tolerance_m: float, fewest: int) -> pa.ListArray:
+    """Douglas-Peucker on the sphere, for all rings of a batch of polygons together.
 
-    All rings advance together. In each step, every stretch between two kept positions keeps its
-    farthest one if that is beyond the tolerance, and a ring with fewer than ``fewest`` keeps its
-    farthest one regardless.
+    In each step, every stretch between two kept positions keeps its farthest one if that is beyond
+    the tolerance. At the end, a ring with fewer than ``fewest`` keeps its farthest regardless.
     """
-    polygons = parts.flatten()
-    rings = polygons.flatten()
-    x, y = (axis.to_numpy() for axis in rings.flatten().flatten())
-    points = x + 1j * y
-    lengths = rings.value_lengths().to_numpy()
-    starts = np.cumsum(lengths) - lengths
-    keep = np.zeros(len(points), dtype=bool)
-    keep[starts] = keep[starts + lengths - 1] = True
+    lon_lat, bounds = _unnested(parts)
+    vectors, starts = _unit_vectors(lon_lat), bounds[:-1]
+    keep = np.zeros(len(vectors), dtype=bool)
+    keep[starts] = keep[bounds[1:] - 1] = True
+    gaps, unsettled = np.full(len(vectors), -1.0), np.flatnonzero(~keep)
     while keep.size:
-        kept = np.flatnonzero(keep)
-        stretch = np.cumsum(keep) - 1
-        before, after = points[kept[stretch]], points[kept[stretch + ~keep]]
-        gaps = np.where(keep, -1.0, _gap_to_segment(points, before, after))
+        kept, stretch = np.flatnonzero(keep), np.cumsum(keep) - 1
+        ends = vectors[kept[stretch[unsettled]]], vectors[kept[stretch[unsettled] + 1]]
+        gaps[unsettled] = _gap_to_arc(vectors[unsettled], *ends) * _EARTH_RADIUS_M
         farthest = _first_maxima(gaps, kept)
-        chosen = farthest[gaps[farthest] > tolerance]
+        chosen = farthest[gaps[farthest] > tolerance_m]
         if not chosen.size:
             chosen = _first_maxima(gaps, starts)[np.add.reduceat(keep, starts) < fewest]
         if not chosen.size:
             break
-        keep[chosen] = True
-    nested = pa.array(keep)
-    for level in (rings, polygons, parts):
-        offsets = np.concatenate([[0], np.cumsum(level.value_lengths().to_numpy())])
-        nested = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), nested)
-    return nested
+        keep[chosen], gaps[chosen] = True, -1.0
+        unsettled = np.flatnonzero(np.isin(stretch, stretch[chosen]) & ~keep)
+    return _nested(lon_lat[keep], np.searchsorted(np.flatnonzero(keep), bounds), like=parts)
 
 
-def _gap_to_segment(points: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    step = end - start
-    along = ((points - start) / np.where(step == 0, 1, step)).real
-    return np.abs(points - start - np.clip(along, 0, 1) * step)
+def _gap_to_arc(points: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    normal = _normals(start, end)
+    from_start, from_end = points - start, points - end
+    past_start = (np.cross(normal, start) * from_start).sum(axis=1) > 0
+    before_end = (np.cross(normal, end) * from_end).sum(axis=1) < 0
+    to_an_end = np.linalg.norm([from_start, from_end], axis=2).min(axis=0)
+    return np.where(past_start & before_end, np.abs((normal * from_start).sum(axis=1)), to_an_end)
 
 
 def _first_maxima(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -91,39 +89,61 @@ def _first_maxima(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return hits[np.searchsorted(hits, starts)]
 
 
-def uncrossed(ring: list[dict]) -> list[dict]:
-    """A closed ring of ``lon`` and ``lat`` redrawn to touch itself wherever it crossed itself.
+def uncross(parts: pa.ListArray) -> pa.ListArray:
+    """A batch of polygons whose rings touch themselves wherever they crossed themselves.
 
-    The crossing becomes a vertex and the loop behind it is walked the other way. The ring covers
+    The crossing becomes a vertex and the loop behind it is walked the other way. A ring covers
     the same lines as before, but all its lobes now turn the same way.
     """
-    edge = 0
-    while crossing := _first_crossing(ring, edge):
-        edge, other, knot = crossing
-        ring = [*ring[: edge + 1], knot, *ring[other:edge:-1], knot, *ring[other + 1 :]]
-    return ring
-
-
-def _first_crossing(ring: list[dict], start: int) -> tuple | None:
+    lon_lat, bounds = _unnested(parts)
+    rings = [lon_lat[:0]]
+    for start, end in pairwise(bounds):
+        ring, edge = lon_lat[start:end], 0
+        while crossing := _first_crossing(_unit_vectors(ring), edge):
+            edge, other, knot = crossing
+            ring = np.vstack([ring[: edge + 1], knot, ring[other:edge:-1], knot, ring[other + 1 :]])
+        rings.append(ring)
+    return _nested(np.vstack(rings), np.cumsum([len(ring) for ring in rings]), like=parts)
+
+
+def _first_crossing(ring: np.ndarray, start: int) -> tuple[int, int, np.ndarray] | None:
     """The first edge from ``start`` on that crosses a later one, that edge, and where they meet."""
-    lon, lat = np.radians([(position["lon"], position["lat"]) for position in ring]).T
-    vectors = np.column_stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
-    normals = np.cross(vectors[:-1], np.diff(vectors, axis=0))
-    normals /= np.maximum(np.linalg.norm(normals, axis=1, keepdims=True), 1e-300)
+    normals = _normals(ring[:-1], ring[1:])
     for edge in range(start, len(ring) - 3):
-        heights = vectors @ normals[edge]
-        own_heights = normals @ vectors[edge], normals @ vectors[edge + 1]
-        # Arcs that straddle each other's plane the same way round meet on the far side only.
-        same_side = heights[:-1] * own_heights[0] < 0
-        crossed = _straddle(heights[:-1], heights[1:]) & _straddle(*own_heights) & same_side
+        heights = ring @ normals[edge]
+        # Two arcs cross when these four heights of their ends all have the same sign.
+        sides = [heights[:-1], -heights[1:], -normals @ ring[edge], normals @ ring[edge + 1]]
+        crossed = (np.min(sides, axis=0) > _TOUCHING) | (np.max(sides, axis=0) < -_TOUCHING)
         if crossed[edge + 2 :].any():
             other = edge + 2 + crossed[edge + 2 :].argmax()
-            x, y, z = np.abs(heights[[other + 1, other]]) @ vectors[[other, other + 1]]
-            knot = np.degrees([np.arctan2(y, x), np.arctan2(z, np.hypot(x, y))])
-            return edge, other, {"lon": knot[0], "lat": knot[1]}
+            x, y, z = np.abs(heights[[other + 1, other]]) @ ring[[other, other + 1]]
+            return edge, other, np.degrees([np.arctan2(y, x), np.arctan2(z, np.hypot(x, y))])
     return None
 
 
-def _straddle(one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """Whether two heights over a plane have opposite signs by more than a twentieth of a mm."""
-    return (np.minimum(one, other) < -1e-11) & (np.maximum(one, other) > 1e-11)
+def _unit_vectors(lon_lat: np.ndarray) -> np.ndarray:
+    lon, lat = np.radians(lon_lat).T
+    return np.column_stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
+
+
+def _normals(start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    normals = np.cross(start, end - start)
+    return normals / np.maximum(np.linalg.norm(normals, axis=1, keepdims=True), 1e-300)
+
+
+def _unnested(parts: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of all rings of a batch as rows of (lon, lat), and where each ring begins."""
+    axes = parts.flatten().flatten().flatten()
+    return np.column_stack([axis.flatten() for axis in axes]), _bounds(axes[0])
+
+
+def _nested(lon_lat: np.ndarray, bounds: np.ndarray, like: pa.ListArray) -> pa.ListArray:
+    """The reverse of ``_unnested``, with the polygons and nulls of the batch ``like``."""
+    axes = [pa.ListArray.from_arrays(bounds, axis) for axis in lon_lat.T]
+    rings = pa.StructArray.from_arrays(axes, ["lons", "lats"])
+    polygons = pa.ListArray.from_arrays(_bounds(like.flatten()), rings)
+    return pa.ListArray.from_arrays(_bounds(like), polygons, mask=like.is_null())
+
+
+def _bounds(lists: pa.ListArray) -> np.ndarray:
+    return np.concatenate([[0], np.cumsum(lists.value_lengths().fill_null(0))])

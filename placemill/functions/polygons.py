@@ -1,9 +1,4 @@
-"""Containment, overlap and size of parsed polygons, whose edges are great-circle arcs.
-
-For containment a polygon becomes a *shape*: it is projected from the Earth's centre onto the
-plane that faces it. That projection turns great circles into straight lines, so counting ray
-crossings in the plane is exact, also across the antimeridian and around a pole.
-"""
+"""Containment, overlap and size of parsed polygons, whose edges are great-circle arcs."""
 
 import math
 
@@ -16,16 +11,18 @@ from placemill.functions.geodesy import (
     ECCENTRICITY_SQUARED,
     EQUATOR_RADIUS_M,
     POLE_RADIUS_M,
+    coordinates_sql,
     distance_sql,
+    positions_sql,
 )
 from placemill.functions.vectors import cross_sql, dot_sql, length_sql, unit_sql, vector_sql
-from placemill.functions.wkt import each_ring_sql
+from placemill.functions.wkt import each_ring_sql, vertices_sql
 
 # A point this close to a ring is on it, and so outside.
 _ON_RING_M = 1e-5
-# Overlaps are looked for this far to either side of every edge.
+# Overlaps are looked for this far to either side of an edge.
 _BESIDE_EDGE_M = 3e-4
-# Edges are kept in runs that know their own height, so a test skips most of a long ring.
+# Edges are kept in runs that know their longitudes, so a test skips most of a long ring.
 _EDGES_PER_RUN = 32
 
 # The equal-area sphere of WGS84 and the series for latitudes on it (Snyder, 1987).
@@ -39,62 +36,20 @@ _AUTHALIC_SERIES = {
     6: -383 * _E2**3 / 45360,
 }
 
-
-def _each_edge_sql(ring: str, result: str) -> str:
-    """An array of ``result`` for each two neighbours ``p`` and ``q`` of a list."""
-    edges = f"size({ring}) - 1"
-    return f"zip_with(slice({ring}, 1, {edges}), slice({ring}, 2, {edges}), (p, q) -> {result})"
-
-
-def _sum_sql(values: str, zero: str = "0D") -> str:
-    return f"aggregate({values}, {zero}, (subtotal, term) -> subtotal + term)"
+_RING_VERTICES = positions_sql("ring.lats", "ring.lons")
 
 
-def frame_sql(up: str) -> str:
-    """Three perpendicular unit vectors: ``up``, and ``east`` and ``north`` along its plane."""
-    sideways = f"""if(abs({up}.z) < 0.9D,
-        named_struct('x', -{up}.y, 'y', {up}.x, 'z', 0D),
-        named_struct('x', 0D, 'y', -{up}.z, 'z', {up}.y))"""
+def _each_edge_sql(items: str, result: str) -> str:
+    """An array of ``result`` for each two neighbours ``p`` and ``q`` of a list."""
     return let_sql(
-        east=unit_sql(sideways),
-        result=f"named_struct('up', {up}, 'east', east, 'north', {cross_sql(up, 'east')})",
+        items=items,
+        result=f"""zip_with(slice(items, 1, size(items) - 1), slice(items, 2, size(items)),
+            (p, q) -> {result})""",
     )
 
 
-def project_sql(frame: str, position: str) -> str:
-    """Metres east and north on a frame's plane, for a position in the frame's hemisphere."""
-    scale = f"{EQUATOR_RADIUS_M}D / {dot_sql(position, f'{frame}.up')}"
-    return f"""named_struct(
-        'x', {dot_sql(position, f"{frame}.east")} * {scale},
-        'y', {dot_sql(position, f"{frame}.north")} * {scale})"""
-
-
-def flat_parts(polygon: str) -> Column:
-    """The polygon's parts with every position as ``struct<x, y>`` in metres on its plane."""
-    flat = f"transform(ring, v -> {project_sql('frame', 'v')})"
-    parts = each_ring_sql(f"{polygon}.vertices", flat)
-    return F.expr(let_sql(frame=frame_sql(f"{polygon}.up"), result=parts))
-
-
-def shape_of(polygon: str) -> Column:
-    """A polygon made ready for ``contains``."""
-    edges = _each_edge_sql("run", "named_struct('x1', p.x, 'y1', p.y, 'x2', q.x, 'y2', q.y)")
-    run = let_sql(
-        run=f"""transform(slice(ring, i, {_EDGES_PER_RUN + 1}),
-            v -> {project_sql("frame", "v")})""",
-        result=f"""named_struct(
-            'bottom', array_min(run.y) - {_ON_RING_M}D,
-            'top', array_max(run.y) + {_ON_RING_M}D,
-            'edges', {edges})""",
-    )
-    runs = f"transform(sequence(1, size(ring) - 1, {_EDGES_PER_RUN}), i -> {run})"
-    parts = each_ring_sql(f"{polygon}.vertices", runs)
-    return F.expr(
-        let_sql(
-            frame=frame_sql(f"{polygon}.up"),
-            result=f"named_struct('frame', frame, 'parts', {parts})",
-        )
-    )
+def _sum_sql(values: str, zero: str = "0D") -> str:
+    return f"aggregate({values}, {zero}, (subtotal, term) -> subtotal + term)"
 
 
 def bounding_box(polygon: str) -> Column:
@@ -103,7 +58,7 @@ def bounding_box(polygon: str) -> Column:
     sharpest_curve_m = POLE_RADIUS_M**2 / EQUATOR_RADIUS_M
     return F.expr(
         let_sql(
-            corners=f"flatten(flatten({polygon}.vertices))",
+            corners=vertices_sql(f"{polygon}.parts"),
             tight=box_sql(lambda a: f"array_min(corners.{a})", lambda a: f"array_max(corners.{a})"),
             bulge=f"pow({diagonal} / 2D, 2D) / {sharpest_curve_m}D + {_ON_RING_M}D",
             result=box_sql(lambda a: f"tight.low.{a} - bulge", lambda a: f"tight.high.{a} + bulge"),
@@ -111,120 +66,162 @@ def bounding_box(polygon: str) -> Column:
     )
 
 
-def _contains_sql(shape: str, position: str) -> str:
-    # A point on an edge counts null crossings, which makes every sum above it null.
-    side = "((e.x2 - e.x1) * (spot.y - e.y1) - (e.y2 - e.y1) * (spot.x - e.x1))"
-    crossing = f"""case
-        when spot.y < least(e.y1, e.y2) - {_ON_RING_M}D
-          or spot.y > greatest(e.y1, e.y2) + {_ON_RING_M}D
-          or spot.x > greatest(e.x1, e.x2) + {_ON_RING_M}D then 0
-        when spot.x >= least(e.x1, e.x2) - {_ON_RING_M}D
-          and abs({side}) <= {_ON_RING_M}D * (abs(e.x2 - e.x1) + abs(e.y2 - e.y1)) then null
-        when (e.y1 > spot.y) != (e.y2 > spot.y) and ({side} > 0D) = (e.y2 > e.y1) then 1
-        else 0 end"""
-    crossings = f"""aggregate(runs, 0, (so_far, run) -> if(spot.y < run.bottom or spot.y > run.top,
-        so_far, aggregate(run.edges, so_far, (n, e) -> n + {crossing})))"""
-    # The outline scores 1 and each hole 2, so only the ground between them scores exactly 1.
-    score = _sum_sql(f"transform(part, (runs, i) -> {crossings} % 2 * if(i = 0, 1, 2))", "0")
-    holders = _sum_sql(f"transform({shape}.parts, part -> int({score} = 1))", "0")
-    inside = let_sql(
-        spot=project_sql(f"{shape}.frame", position), result=f"coalesce({holders} > 0, false)"
+def shape_of(polygon: str) -> Column:
+    """A polygon made ready for ``contains``, with each ring cut into runs of edges.
+
+    A run is ``plain`` if it keeps clear of the antimeridian and the poles, so that comparing
+    longitudes is enough to rule its edges out.
+    """
+    run = let_sql(
+        lons=f"slice(ring.lons, i, {_EDGES_PER_RUN + 1})",
+        lats=f"slice(ring.lats, i, {_EDGES_PER_RUN + 1})",
+        west="array_min(lons)",
+        east="array_max(lons)",
+        result="""named_struct('lons', lons, 'lats', lats, 'west', west, 'east', east, 'plain',
+            greatest(east - west, -west, east) < 180D
+            and array_min(lats) > -90D and array_max(lats) < 90D)""",
     )
-    return f"if({dot_sql(position, f'{shape}.frame.up')} > 0D, {inside}, false)"
+    runs = f"transform(sequence(1, size(ring.lons) - 1, {_EDGES_PER_RUN}), i -> {run})"
+    parts = each_ring_sql(f"{polygon}.parts", runs)
+    return F.expr(f"named_struct('parts', {parts}, 'northern', {polygon}.northern)")
 
 
 def contains(shape: str, position: str) -> Column:
-    """Whether a position lies within an outline, in none of its holes and on no ring."""
+    """Whether a position lies within an outline, in none of its holes and on no ring.
+
+    A ring holds the point if it crosses the point's meridian an odd number of times on the way
+    to the pole that is known to be outside.
+    """
     return F.expr(_contains_sql(shape, position))
 
 
-def _arcs_sql(ring: str) -> str:
+def _contains_sql(shape: str, position: str) -> str:
+    def passes_by(one_lon: str, other_lon: str) -> str:
+        return f"run.plain and ({one_lon} - spot.lon) * ({other_lon} - spot.lon) > 1e-11D"
+
+    # The edge's ends as seen from straight above the point: x to the east and y to the north.
+    def seen(index: str) -> str:
+        lat, turn = f"radians(run.lats[{index}])", f"radians(run.lons[{index}] - spot.lon)"
+        return f"""named_struct(
+            'x', cos({lat}) * sin({turn}),
+            'y', sin({lat}) * cos(radians(spot.lat))
+                 - cos({lat}) * sin(radians(spot.lat)) * cos({turn}))"""
+
+    side = "(a.x * b.y - b.x * a.y)"
+    tolerance = f"{_ON_RING_M / EQUATOR_RADIUS_M}D * (abs(a.x - b.x) + abs(a.y - b.y))"
+    # A point on an edge counts null crossings, which makes every sum above it null.
+    crossing = let_sql(
+        a=seen("e - 1"),
+        b=seen("e"),
+        result=f"""if(greatest(abs({side}), a.x * b.x + a.y * b.y) <= {tolerance}, null, int(
+            (a.x > 0D) != (b.x > 0D)
+            and (a.x > 0D) = (sin(radians(run.lons[e - 1] - run.lons[e])) > 0D)
+            and ((a.x > 0D) = ({side} < 0D)) = {shape}.northern))""",
+    )
+    in_run = f"""aggregate(sequence(1, size(run.lons) - 1), so_far,
+        (n, e) -> if({passes_by("run.lons[e - 1]", "run.lons[e]")}, n, n + {crossing}))"""
+    crossings = f"""aggregate(runs, 0,
+        (so_far, run) -> if({passes_by("run.west", "run.east")}, so_far, {in_run}))"""
+    # The outline scores 1 and each hole 2, so only the ground between them scores exactly 1.
+    score = _sum_sql(f"transform(part, (runs, i) -> {crossings} % 2 * if(i = 0, 1, 2))", "0")
+    holders = f"aggregate({shape}.parts, 0, (holders, part) -> holders + int({score} = 1))"
+    return let_sql(spot=coordinates_sql(position), result=f"coalesce({holders} > 0, false)")
+
+
+def _arcs_sql(polygon: str) -> str:
+    """For each ring its edges: their ends and the unit normal of their plane."""
     normal = let_sql(
         step=vector_sql(lambda a: f"q.{a} - p.{a}"), result=unit_sql(cross_sql("p", "step"))
     )
-    return _each_edge_sql(ring, f"named_struct('p', p, 'q', q, 'normal', {normal})")
+    arcs = _each_edge_sql(_RING_VERTICES, f"named_struct('p', p, 'q', q, 'normal', {normal})")
+    return f"transform(flatten({polygon}.parts), ring -> filter({arcs}, arc -> arc.p != arc.q))"
 
 
-def arcs_of(polygon: str) -> Column:
-    """All edges of a polygon, for ``overlap``: their ends and the unit normal of their plane."""
-    return F.expr(f"flatten(transform(flatten({polygon}.vertices), ring -> {_arcs_sql('ring')}))")
+def _straddle_sql(arc: str, plane: str) -> str:
+    """The product of the heights of an arc's ends over another's plane: negative if it crosses."""
+    return " * ".join(dot_sql(f"{plane}.normal", f"{arc}.{end}") for end in "pq")
 
 
-def may_cross_itself(polygon: str) -> Column:
-    """False if all rings are short and none crosses itself. Long rings are not examined."""
-
-    def straddles(arc: str, wall: str) -> str:
-        heights = ", ".join(dot_sql(f"{wall}.normal", f"{arc}.{end}") for end in "pq")
-        return f"least({heights}) < -{_ON_RING_M}D and greatest({heights}) > {_ON_RING_M}D"
-
-    crosses = let_sql(
-        arcs=_arcs_sql("ring"),
-        result=f"exists(arcs, a -> exists(arcs, b -> {straddles('a', 'b')} and {straddles('b', 'a')}))",
-    )
-    return F.expr(
-        f"exists(flatten({polygon}.vertices), ring -> size(ring) > {_EDGES_PER_RUN} or {crosses})"
-    )
+def outline_of(polygon: str) -> Column:
+    """A polygon made ready for ``overlap``."""
+    return F.struct(shape_of(polygon).alias("shape"), F.expr(_arcs_sql(polygon)).alias("rings"))
 
 
 def overlap(one: str, other: str) -> Column:
-    """Whether some point is inside two polygons, each given as ``struct<shape, arcs>``.
+    """Whether some point is inside both of two outlines.
 
-    Any common ground is bordered by an edge. So a path is laid just beside every edge, cut where
-    it meets the other polygon, and the middle of each piece is tested. Equal, nested and crossing
+    Any common ground is bordered by an edge that meets the other polygon, or else by a whole
+    ring. So a path is laid just beside those edges and the first edge of each ring, cut where it
+    meets the other polygon, and the middle of each piece is tested. Equal, nested and crossing
     polygons all have such a point; polygons that only touch have none.
     """
 
     def beside(end: str) -> str:
         return vector_sql(lambda a: f"arc.{end}.{a} + aside * arc.normal.{a}")
 
-    heights = f"{dot_sql('arc.normal', 'wall.p')}, {dot_sql('arc.normal', 'wall.q')}"
-    walls = f"filter(pair[1].arcs, wall -> least({heights}) < 1D and greatest({heights}) > -1D)"
     before, after = dot_sql("wall.normal", "path.p"), dot_sql("wall.normal", "path.q")
-    meetings = f"""transform({walls},
+    meetings = f"""transform(walls,
         wall -> if({before} * {after} < 0D, {before} / ({before} - {after}), 0D))"""
-    witness = vector_sql(lambda a: f"path.p.{a} + (p + q) / 2D * (path.q.{a} - path.p.{a})")
-    found = let_sql(
+    witnesses = _each_edge_sql(
+        f"sort_array(array_union(array(0D, 1D), {meetings}))",
+        vector_sql(lambda a: f"path.p.{a} + (p + q) / 2D * (path.q.{a} - path.p.{a})"),
+    )
+    on_path = let_sql(
         path=f"named_struct('p', {beside('p')}, 'q', {beside('q')})",
-        cuts=f"sort_array(array_union(array(0D, 1D), {meetings}))",
-        result=f"""exists({_each_edge_sql("cuts", witness)}, witness ->
+        result=f"""exists({witnesses}, witness ->
             forall(array(pair[1].shape, pair[0].shape), s -> {_contains_sql("s", "witness")}))""",
     )
+    beside_arc = let_sql(
+        walls=f"""filter(flatten(pair[1].rings), wall ->
+            {_straddle_sql("wall", "arc")} < 1D and {_straddle_sql("arc", "wall")} < 1D)""",
+        result=f"""(size(walls) > 0 or arc.p.x = arcs[0].p.x)
+            and exists(array({_BESIDE_EDGE_M}D, -{_BESIDE_EDGE_M}D), aside -> {on_path})""",
+    )
     return F.expr(
-        f"""exists(array(array({one}, {other}), array({other}, {one})), pair ->
-            exists(pair[0].arcs, arc ->
-                exists(array({_BESIDE_EDGE_M}D, -{_BESIDE_EDGE_M}D), aside -> {found})))"""
+        f"""exists(array(array({one}, {other}), array({other}, {one})),
+            pair -> exists(pair[0].rings, arcs -> exists(arcs, arc -> {beside_arc})))"""
+    )
+
+
+def may_cross_itself(polygon: str) -> Column:
+    """False if all rings are short and none crosses itself. Long rings are not examined."""
+    crosses = f"""exists(sequence(2, size(arcs) - 1), i -> exists(
+        slice(arcs, if(i = size(arcs) - 1, 2, 1), i - if(i = size(arcs) - 1, 2, 1)),
+        earlier -> {_straddle_sql("earlier", "arcs[i]")} < 0D
+            and {_straddle_sql("arcs[i]", "earlier")} < 0D))"""
+    return F.expr(
+        f"""exists({_arcs_sql(polygon)},
+            arcs -> size(arcs) > {_EDGES_PER_RUN} or size(arcs) > 3 and {crosses})"""
     )
 
 
 def perimeter_m(polygon: str) -> Column:
     """The length of all rings on the ellipsoid, holes included."""
-    length = _sum_sql(_each_edge_sql("ring", distance_sql("p", "q")))
-    return F.expr(_sum_sql(f"transform(flatten({polygon}.vertices), ring -> {length})"))
+    length = _sum_sql(_each_edge_sql(_RING_VERTICES, distance_sql("p", "q")))
+    return F.expr(_sum_sql(f"transform(flatten({polygon}.parts), ring -> {length})"))
 
 
 def area_m2(polygon: str) -> Column:
     """The ground within the outlines and outside their holes, on the ellipsoid.
 
-    Each ring is a fan of triangles on the equal-area sphere. They are spanned by the small steps
-    from the ring's first vertex, which keeps a kiosk as precise as a county.
+    On the equal-area sphere, a ring is the signed sum of the triangles between its edges and the
+    nearer pole. A sum that is lost in the rounding of its terms is no area at all.
     """
-    terms = (f" + {c}D * sin({n}D * radians(p.lat))" for n, c in _AUTHALIC_SERIES.items())
-    on_sphere = let_sql(
-        xi=f"radians(p.lat){''.join(terms)}",
-        result="""named_struct(
-            'x', cos(xi) * cos(radians(p.lon)), 'y', cos(xi) * sin(radians(p.lon)), 'z', sin(xi))""",
-    )
-    volume = dot_sql("fan[0]", "turn")
-    rounding_noise = f"1e-15D * sqrt({dot_sql('p', 'p')} + {dot_sql('q', 'q')})"
-    spread = f"4D + 2D * ({dot_sql('fan[0]', 'p')} + {dot_sql('fan[0]', 'q')}) + {dot_sql('p', 'q')}"
+    series = (f"{c}D * sin({math.radians(n)}D * lat)" for n, c in _AUTHALIC_SERIES.items())
+    colatitude = f"radians(90D - pole * lat) - pole * ({' + '.join(series)})"
     triangle = let_sql(
-        turn=cross_sql("p", "q"),
-        result=f"if(abs({volume}) <= {rounding_noise}, 0D, 2D * atan2({volume}, {spread}))",
+        sides="tangents[e - 1] * tangents[e]",
+        # Across the antimeridian, each end is measured from it so that no digits are lost.
+        seam="180D * rint((ring.lons[e] - ring.lons[e - 1]) / 360D)",
+        turn="radians((ring.lons[e] - seam) - (ring.lons[e - 1] + seam))",
+        result="2D * atan2(sides * sin(turn), 1D + sides * cos(turn))",
     )
     ring = let_sql(
-        fan=f"transform(ring, p -> {on_sphere})",
-        steps=f"transform(fan, v -> {vector_sql(lambda a: f'v.{a} - fan[0].{a}')})",
-        result=f"abs({_sum_sql(_each_edge_sql('steps', triangle))})",
+        pole=f"if({polygon}.northern, 1D, -1D)",
+        tangents=f"transform(ring.lats, lat -> tan(({colatitude}) / 2D))",
+        triangles=f"transform(sequence(1, size(tangents) - 1), e -> {triangle})",
+        excess=f"abs({_sum_sql('triangles')})",
+        result="if(excess > 1e-14D * array_max(triangles), excess, 0D)",
     )
     part = _sum_sql(f"transform(part, (ring, i) -> if(i = 0, 1D, -1D) * {ring})")
     total = _sum_sql(f"transform({polygon}.parts, part -> greatest({part}, 0D))")

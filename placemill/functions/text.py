@@ -31,5 +31,6 @@ def null_if_empty(text: Column | str) -> Column:
 
 def fingerprint(*values: Column) -> Column:
     """A SHA-256 digest that stands in for wide values in shuffles. Null equals only null."""
-    texts = F.array(*(value.cast("string") for value in values))
-    return F.unhex(F.sha2(F.to_json(texts), 256))
+    texts = [value.cast("string") for value in values]
+    lengths = (F.coalesce(F.octet_length(text), F.lit(-1)) for text in texts)
+    return F.unhex(F.sha2(F.concat_ws(",", *lengths, *texts), 256))

@@ -28,7 +28,7 @@ def cross_sql(a: str, b: str) -> str:
 
 def length_sql(component: Callable[[str], str]) -> str:
     """The length of the vector whose value on each axis is ``component(axis)``."""
-    squares = " + ".join(f"({component(axis)}) * ({component(axis)})" for axis in AXES)
+    squares = " + ".join(f"pow({component(axis)}, 2D)" for axis in AXES)
     return f"sqrt({squares})"
 
 

@@ -2,21 +2,20 @@
 
 A parsed *polygon* is a struct of:
 
-* ``parts``: polygons, their rings (outline first) and the rings' ``struct<lon, lat>`` as written;
-* ``vertices``: the same nesting, as positions;
-* ``up``: a unit vector that has every vertex in its hemisphere.
+* ``parts``: its polygons, each a list of rings (outline first) with ``lons`` and ``lats``;
+* ``northern``: true if the south pole is certain to lie outside it, false if the north pole is.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from placemill.functions.binding import let_sql
-from placemill.functions.geodesy import position_sql
+from placemill.functions.geodesy import positions_sql
 from placemill.functions.numbers import NUMBER_PATTERN
 from placemill.functions.vectors import dot_sql, unit_sql, vector_sql
 
 MIN_RING_POSITIONS = 4
-PARTS_TYPE = "array<array<array<struct<lon: double, lat: double>>>>"
+PARTS_TYPE = "array<array<struct<lons: array<double>, lats: array<double>>>>"
 
 # How far above the rim of its hemisphere every vertex must lie.
 _CLEARANCE_M = 0.01
@@ -32,7 +31,11 @@ def _listed(item: str) -> str:
 
 
 _POLYGON = _listed(_listed(rf"\s*+{NUMBER_PATTERN}\s++{NUMBER_PATTERN}\s*+"))
-_WELL_FORMED = rf"(?i)\A\s*+(?:POLYGON{_POLYGON}|MULTIPOLYGON{_listed(_POLYGON)})\z"
+_WELL_FORMED = rf"\A\s*+(?:(?i:POLYGON){_POLYGON}|(?i:MULTIPOLYGON){_listed(_POLYGON)})\z"
+# These three only have to take apart text that is well formed.
+_RING_TEXT = r"\([^()]++\)"
+_PART_TEXT = rf"{_RING_TEXT}(?:\s*+,\s*+{_RING_TEXT})*+"
+_NUMBER_TEXT = r"[^\s,()]++"
 
 
 def each_ring_sql(parts: str, result: str) -> str:
@@ -42,18 +45,31 @@ def each_ring_sql(parts: str, result: str) -> str:
 
 def parts_sql(wkt: str) -> str:
     """The coordinates of a two-dimensional POLYGON or MULTIPOLYGON; null for other text."""
-    ring_texts = rf"transform(split({wkt}, r'\)\s*+\)\s*+,'), piece -> split(piece, r'\)\s*+,'))"
-    positions = let_sql(
-        numbers=f"cast(regexp_extract_all(ring, r'{NUMBER_PATTERN}', 0) as array<double>)",
-        result="""transform(sequence(0, size(numbers) - 2, 2),
-            i -> named_struct('lon', numbers[i], 'lat', numbers[i + 1]))""",
+    ring_texts = f"""transform(regexp_extract_all({wkt}, r'{_PART_TEXT}', 0),
+        part_text -> regexp_extract_all(part_text, r'{_RING_TEXT}', 0))"""
+    ring = let_sql(
+        numbers=f"cast(regexp_extract_all(ring, r'{_NUMBER_TEXT}', 0) as array<double>)",
+        result="""named_struct(
+            'lons', filter(numbers, (n, i) -> i & 1 = 0),
+            'lats', filter(numbers, (n, i) -> i & 1 = 1))""",
     )
-    return f"if({wkt} rlike r'{_WELL_FORMED}', {each_ring_sql(ring_texts, positions)}, null)"
+    return f"if({wkt} rlike r'{_WELL_FORMED}', {each_ring_sql(ring_texts, ring)}, null)"
+
+
+def all_values_sql(parts: str, axis: str) -> str:
+    """The ``lons`` or ``lats`` of all rings in one list."""
+    return f"flatten(flatten({parts}).{axis})"
+
+
+def vertices_sql(parts: str) -> str:
+    """The positions of all rings in one list."""
+    return positions_sql(all_values_sql(parts, "lats"), all_values_sql(parts, "lons"))
 
 
 def is_closed_sql(ring: str) -> str:
     """Whether a ring ends where it starts."""
-    return f"({ring}[0] = element_at({ring}, -1))"
+    return f"""({ring}.lons[0] = element_at({ring}.lons, -1)
+        and {ring}.lats[0] = element_at({ring}.lats, -1))"""
 
 
 def parse_polygon(wkt: str) -> Column:
@@ -67,13 +83,21 @@ def parse_polygon(wkt: str) -> Column:
 
 def polygon_of(parts: str) -> Column:
     """The polygon with the given coordinates, or null if it is unusable."""
-    sound_rings = f"""size(parts) > 0 and forall(flatten(parts), ring ->
-        size(ring) >= {MIN_RING_POSITIONS} and {is_closed_sql("ring")}
-        and forall(ring, p -> abs(p.lon) <= 180D and abs(p.lat) <= 90D))"""
+    sound_rings = f"""size(parts) > 0 and forall(flatten(parts),
+        ring -> size(ring.lons) >= {MIN_RING_POSITIONS} and {is_closed_sql("ring")})"""
+    northern = f"""case
+        when greatest(-west, east) > 180D or greatest(-south, north) > 90D then null
+        when east - west < 180D and greatest(-south, north) < 90D then south + north >= 0D
+        else {_hemisphere_sql(vertices_sql("parts"))}.z >= 0D end"""
     polygon = let_sql(
-        vertices=each_ring_sql("parts", f"transform(ring, p -> {position_sql('p.lat', 'p.lon')})"),
-        up=_hemisphere_sql("flatten(flatten(vertices))"),
-        result="if(up is null, null, named_struct('parts', parts, 'vertices', vertices, 'up', up))",
+        lons=all_values_sql("parts", "lons"),
+        lats=all_values_sql("parts", "lats"),
+        west="array_min(lons)",
+        east="array_max(lons)",
+        south="array_min(lats)",
+        north="array_max(lats)",
+        northern=northern,
+        result="if(northern is null, null, named_struct('parts', parts, 'northern', northern))",
     )
     return F.expr(let_sql(parts=parts, result=f"if({sound_rings}, {polygon}, null)"))
 
@@ -94,27 +118,33 @@ def _hemisphere_sql(positions: str) -> str:
     searched = f"""aggregate(sequence(1, {_HEMISPHERE_SWEEPS}), pole,
         (guess, sweep) -> aggregate(corners, guess,
             (pole, v) -> if({height} >= {_CLEARANCE_M}D, pole, {reflected})),
-        pole -> if({sees_all}, {unit_sql("pole")}, null))"""
+        pole -> if({sees_all}, pole, null))"""
     return let_sql(
         corners=positions, pole=unit_sql(total), result=f"if({sees_all}, pole, {searched})"
     )
 
 
-def position_count(parts: Column | str) -> Column:
+def position_count(parts: str) -> Column:
     """The number of positions in all rings, closing ones included."""
-    return F.array_size(F.flatten(F.flatten(parts)))
+    return F.array_size(F.expr(all_values_sql(parts, "lons")))
 
 
-def format_polygon(parts: str, like: str) -> Column:
+def format_polygon(parts: str, like: str = "'POLYGON'") -> Column:
     """Text for ``parts``: a MULTIPOLYGON if the text ``like`` is one, and else a POLYGON."""
 
-    def listed(items: str, item: str, text: str) -> str:
-        return f"concat('(', array_join(transform({items}, {item} -> {text}), ', '), ')')"
+    def listed(texts: str) -> str:
+        return f"concat('(', array_join({texts}, ', '), ')')"
 
-    lon, lat = (f"format_number(p.{axis}, '{_PLAIN_DECIMAL}')" for axis in ("lon", "lat"))
-    polygon = listed("part", "ring", listed("ring", "p", f"concat({lon}, ' ', {lat})"))
+    lon, lat = (
+        f"if(abs({value}) < 0.001D, format_number({value}, '{_PLAIN_DECIMAL}'), string({value}))"
+        for value in ("lon", "lat")
+    )
+    ring = listed(f"zip_with(ring.lons, ring.lats, (lon, lat) -> concat({lon}, ' ', {lat}))")
+    polygon = listed(f"transform(part, ring -> {ring})")
     return F.expr(
-        rf"""if({like} rlike r'(?i)\A\s*+MULTI',
-            concat('MULTIPOLYGON ', {listed(parts, "part", polygon)}),
-            concat('POLYGON ', {let_sql(part=f"{parts}[0]", result=polygon)}))"""
+        let_sql(
+            texts=f"transform({parts}, part -> {polygon})",
+            result=rf"""if({like} rlike r'(?i)\A\s*+MULTI',
+                concat('MULTIPOLYGON ', {listed("texts")}), concat('POLYGON ', texts[0]))""",
+        )
     )

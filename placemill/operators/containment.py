@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from placemill.functions import boxes
 from placemill.functions.binding import with_computed
-from placemill.functions.polygons import arcs_of, bounding_box, contains, overlap, shape_of
+from placemill.functions.polygons import bounding_box, contains, outline_of, overlap, shape_of
 from placemill.functions.vectors import AXES
 from placemill.functions.wkt import parse_polygon
 from placemill.operators import grid
@@ -47,12 +47,11 @@ def overlapping_pairs(polygons: DataFrame, id_column: str) -> DataFrame:
 
     A polygon that has any ground at all is also paired with itself.
     """
-    outline = F.struct(shape_of("polygon").alias("shape"), arcs_of("polygon").alias("arcs"))
     prepared = materialize(
         polygons.select(
             F.col(id_column).alias("id"),
             bounding_box("polygon").alias("box"),
-            outline.alias("outline"),
+            outline_of("polygon").alias("outline"),
         )
     )
     # The candidates are a few bytes each but costly to test, so they are dealt out evenly.

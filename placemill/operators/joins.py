@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placemill.session import shuffle_width
@@ -13,6 +13,9 @@ BLOCK_ROWS = 1024
 # Only the heaviest keys are cut. Any other key holds less than one part in this many of the work.
 MAX_HOT_KEYS = 10_000
 
+_COUNTED_PER_BLOCK = 32
+_EXPLOSIVE_RATIO = 8
+
 
 def union_all(tables: Sequence[DataFrame]) -> DataFrame:
     """All rows of tables that have the same column names."""
@@ -35,51 +38,69 @@ def balanced_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataF
     """Inner join in which both sides may have many rows for a key.
 
     The work for a key is the product of its two row counts, which the size of a shuffle partition
-    does not reveal. So keys are counted first, and each hot key's rows are salted into a grid of
-    blocks: a row stays in one slice of its own side and visits every slice of the other. Each
-    pair meets in exactly one block. The inputs are read more than once, so store costly ones.
+    does not reveal. So that work is estimated first, and each hot key's rows are salted into a grid
+    of blocks: a row stays in one slice of its own side and visits every slice of the other. Each
+    pair meets in exactly one block, whatever the estimate. The inputs are read more than once, so
+    store costly ones.
     """
-    hot = _hot_keys(left, right, on)
-    if hot is None:
-        return left.join(right, list(on))
+    hot, explodes = _workload(left, right, on)
+    width = shuffle_width(left.sparkSession)
     is_hot = F.xxhash64(*on) == F.col("_key")
     block = [*on, "_left_slice", "_right_slice"]
 
     def ordinary(rows: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(hot), is_hot, "left_anti")
+        rows = rows if hot is None else rows.join(F.broadcast(hot), is_hot, "left_anti")
+        return rows.repartition(width, *on) if explodes else rows
 
     def salted(rows: DataFrame, own: str, other: str) -> DataFrame:
-        own_slice = F.pmod(F.xxhash64(*rows.columns), F.col(f"_{own}_slices"))
+        stays = F.pmod(F.xxhash64(*rows.columns), F.col(f"_{own}_slices"))
         visits = F.explode(F.sequence(F.lit(0), F.col(f"_{other}_slices") - 1))
         return (
-            rows.join(F.broadcast(hot.where("_left_slices > 0 and _right_slices > 0")), is_hot)
-            .select(*rows.columns, own_slice.alias(f"_{own}_slice"), visits.alias(f"_{other}_slice"))
-            .repartition(shuffle_width(rows.sparkSession), *block)
+            rows.join(F.broadcast(hot), is_hot)
+            .select(*rows.columns, stays.alias(f"_{own}_slice"), visits.alias(f"_{other}_slice"))
+            .repartition(width, *block)
         )
 
     pairs = ordinary(left).join(ordinary(right), list(on))
+    if hot is None:
+        return pairs
     hot_pairs = salted(left, "left", "right").join(salted(right, "right", "left"), block)
     return pairs.unionByName(hot_pairs.select(*pairs.columns))
 
 
-def _hot_keys(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame | None:
-    """At most ``MAX_HOT_KEYS`` key hashes with the slices each side needs; None if none is hot."""
+def _workload(left: DataFrame, right: DataFrame, on: Sequence[str]) -> tuple[DataFrame | None, bool]:
+    """Estimate a join's work from a count that looks at about 32 rows of every block.
+
+    Returns at most ``MAX_HOT_KEYS`` key hashes with the slices each side needs, or None, and
+    whether the other keys have so many more pairs than rows that they need all the tasks too.
+    """
     spark = left.sparkSession
     key = F.xxhash64(*on).alias("_key")
     sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
-    most_slices = 4 * shuffle_width(spark)
-    hot = (
-        sides.groupBy("_key")
-        .agg(F.expr("count_if(is_left) as lefts"), F.expr("count_if(not is_left) as rights"))
-        .withColumn("pairs", F.expr("greatest(lefts, 1D) * greatest(rights, 1D)"))
-        .where(F.col("pairs") > BLOCK_ROWS**2)
-        .orderBy(F.desc("pairs"))
-        .limit(MAX_HOT_KEYS)
-        .selectExpr(
-            "_key",
-            f"least(ceil(lefts / {BLOCK_ROWS}), {most_slices}) as _left_slices",
-            f"least(ceil(rights / {BLOCK_ROWS}), {most_slices}) as _right_slices",
+    one_in = max(BLOCK_ROWS / _COUNTED_PER_BLOCK, 1.0)
+    lefts, rights = (f"count_if({side}) * {one_in}D" for side in ("is_left", "not is_left"))
+    is_hot = f"greatest(lefts, {one_in}D) * greatest(rights, {one_in}D) > {BLOCK_ROWS**2}"
+
+    def slices(side: str) -> Column:
+        needed = f"least(floor(sum({side}s) / {BLOCK_ROWS}) + 1, {4 * shuffle_width(spark)})"
+        return F.expr(needed).alias(f"_{side}_slices")
+
+    estimate = (
+        sides.sample(1 / one_in, seed=0)
+        .groupBy("_key")
+        .agg(F.expr(lefts).alias("lefts"), F.expr(rights).alias("rights"))
+        .groupBy(F.expr(f"if({is_hot}, _key, null) as _key"))
+        .agg(
+            slices("left"),
+            slices("right"),
+            F.expr("sum(lefts * rights) as _pairs"),
+            F.expr("sum(lefts + rights) as _rows"),
         )
+        .orderBy(F.col("_key").isNotNull(), F.expr("-(_pairs + _rows)"))
+        .limit(MAX_HOT_KEYS + 1)
         .toArrow()
     )
-    return spark.createDataFrame(hot) if hot.num_rows else None
+    hot = estimate.drop_null()
+    rest = estimate.filter(estimate["_key"].is_null()).to_pylist()
+    explodes = any(total["_pairs"] > _EXPLOSIVE_RATIO * total["_rows"] for total in rest)
+    return spark.createDataFrame(hot) if hot.num_rows else None, explodes

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placemill.functions import boxes
+from placemill.functions.binding import with_computed
 from placemill.functions.geodesy import (
     HALF_THE_GLOBE_M,
     SHORT_RANGE_M,
@@ -85,7 +86,7 @@ def weights_within(
 
     def judge(reached: DataFrame) -> DataFrame:
         return (
-            reached.selectExpr("*", f"{near} as _near", f"{far} as _far")
+            with_computed(reached, _near=F.expr(near), _far=F.expr(far))
             .where(f"_near <= _radius - {slack_m} or {mostly_inside}")
             .withColumn("_whole", F.expr(f"_far <= _radius + {slack_m} and {mostly_inside}"))
         )
@@ -205,7 +206,11 @@ def _descend(
             .groupBy(*keys, parent, "cell", "cell_size")
             .agg(boxes.enclosing_box("position").alias("_box"), F.count("*").alias("_points"), *summary)
         )
-        reached = lookup(disks.withColumnRenamed("cell", "_parent"), cells, [*keys, "_parent"], "inner")
+        reaching = disks.withColumnRenamed("cell", "_parent")
+        if finished:
+            reached = balanced_join(reaching, materialize(cells), [*keys, "_parent"])
+        else:
+            reached = lookup(reaching, cells, [*keys, "_parent"], "inner")
         judged = materialize(
             judge(reached).select(*columns, "cell_size", "_points", verdict.alias("_verdict"))
         )

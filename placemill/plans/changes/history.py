@@ -22,15 +22,19 @@ def versions(stage: DataFrame, changes: DataFrame) -> DataFrame:
     the staged version and ``valid_to`` for one that still holds.
     """
     details = F.when(~F.col("is_delete"), fingerprint(*map(F.col, DETAIL_COLUMNS)))
-    events = _effective_events(stage, changes).withColumn("details", details)
+    events = _effective_events(stage, changes).withColumn("event", F.monotonically_increasing_id())
+    events = materialize(events.withColumn("details", details))
+    # Only a digest of the details is sorted and compared; they rejoin their event at the end.
+    digests = events.select("event", "place_key", "changed_at", "is_delete", "details")
     turning_points = (
-        OrderedGroups.of(events, ["place_key"], ["changed_at"])
+        OrderedGroups.of(digests, ["place_key"], ["changed_at"])
         .with_previous("details_before", F.col("details"))
         .keeping(F.expr("not details <=> details_before"))
         .with_running_total("version_no", F.expr("int(not is_delete)"))
         .with_next("valid_to", F.col("changed_at"))
     )
-    return turning_points.rows.where("not is_delete").selectExpr(
+    periods = turning_points.rows.where("not is_delete").select("event", "version_no", "valid_to")
+    return events.join(periods, "event").selectExpr(
         "place_key",
         "int(version_no) as version_no",
         "change_id",

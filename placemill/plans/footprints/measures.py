@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from placemill.functions.binding import with_computed
 from placemill.functions.polygons import area_m2
 from placemill.functions.text import has_text
-from placemill.functions.wkt import position_count
+from placemill.functions.wkt import all_values_sql, position_count
 from placemill.operators.containment import with_polygon
 
 
@@ -18,17 +18,17 @@ def parsed_footprints(stage: DataFrame) -> DataFrame:
         .otherwise("missing")
     )
     parts = F.col("polygon.parts")
-    positions = F.flatten(F.flatten(parts))
+    lons, lats = (F.expr(all_values_sql("polygon.parts", axis)) for axis in ("lons", "lats"))
     return with_polygon(stage).select(
         "row_id",
         status.alias("status"),
         F.array_size(parts).alias("polygon_count"),
         F.array_size(F.flatten(parts)).alias("ring_count"),
-        position_count(parts).alias("position_count"),
-        F.array_min(positions["lon"]).alias("min_longitude"),
-        F.array_max(positions["lon"]).alias("max_longitude"),
-        F.array_min(positions["lat"]).alias("min_latitude"),
-        F.array_max(positions["lat"]).alias("max_latitude"),
+        position_count("polygon.parts").alias("position_count"),
+        F.array_min(lons).alias("min_longitude"),
+        F.array_max(lons).alias("max_longitude"),
+        F.array_min(lats).alias("min_latitude"),
+        F.array_max(lats).alias("max_latitude"),
         parts.alias("rings"),
     )
 

@@ -1,12 +1,12 @@
 """Repairing footprints that are cut off, unclosed or cross themselves."""
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placemill.functions.binding import with_computed
 from placemill.functions.geodesy import position_of
-from placemill.functions.kernels import uncrossed
+from placemill.functions.kernels import uncross
 from placemill.functions.polygons import contains, may_cross_itself, shape_of
 from placemill.functions.text import has_text
 from placemill.functions.wkt import (
@@ -35,18 +35,12 @@ def repaired_footprints(stage: DataFrame) -> DataFrame:
     usable or null. Its ``area_m2`` and ``holds_own_point`` tell how far to trust it.
     """
 
-    @F.pandas_udf(PARTS_TYPE)
-    def untangled(footprints: pd.Series) -> pd.Series:
-        return footprints.map(
-            lambda parts: [[uncrossed(list(ring)) for ring in part] for part in parts],
-            na_action="ignore",
-        )
+    @F.arrow_udf(PARTS_TYPE)
+    def untangled(parts: pa.Array) -> pa.Array:
+        return uncross(parts)
 
-    drawn = stage.where(has_text("polygon_wkt")).select(
-        "row_id", "polygon_wkt", position_of().alias("position")
-    )
     salvaged = with_computed(
-        drawn,
+        stage.where(has_text("polygon_wkt")),
         whole_text=_completed(F.col("polygon_wkt")),
         written=F.expr(parts_sql("whole_text")),
         closed=_closed("written"),
@@ -62,6 +56,7 @@ def repaired_footprints(stage: DataFrame) -> DataFrame:
     suspects = materialize(
         with_computed(salvaged, fault=fault)
         .where(F.col("fault").isNotNull() | may_cross_itself("polygon"))
+        .withColumn("position", position_of())
         .selectExpr("row_id", "polygon_wkt as original", "position", "fault", "polygon.parts")
     )
     redrawn = with_computed(suspects, redrawn=untangled("parts"))
@@ -88,7 +83,7 @@ def _completed(text: Column) -> Column:
     """Text that stops early, back to its last whole position and with its brackets closed."""
 
     def open_brackets(part: Column) -> Column:
-        return F.regexp_count(part, F.lit(r"\(")) - F.regexp_count(part, F.lit(r"\)"))
+        return F.length(F.replace(part, F.lit(")"))) - F.length(F.replace(part, F.lit("(")))
 
     whole_positions = F.regexp_replace(text, r",[^,)]*+\z", "")
     completed = F.concat(whole_positions, F.repeat(F.lit(")"), open_brackets(whole_positions)))
@@ -97,8 +92,10 @@ def _completed(text: Column) -> Column:
 
 def _closed(parts: str) -> Column:
     """Parts with all rings closed, less the holes and polygons that are still too short."""
-    closed = each_ring_sql(parts, f"if({is_closed_sql('ring')}, ring, concat(ring, slice(ring, 1, 1)))")
+    lons, lats = (f"concat(ring.{axis}, slice(ring.{axis}, 1, 1))" for axis in ("lons", "lats"))
+    ring = f"if({is_closed_sql('ring')}, ring, named_struct('lons', {lons}, 'lats', {lats}))"
     return F.expr(
-        f"""transform(filter({closed}, part -> size(part[0]) >= {MIN_RING_POSITIONS}),
-            part -> filter(part, ring -> size(ring) >= {MIN_RING_POSITIONS}))"""
+        f"""transform(
+            filter({each_ring_sql(parts, ring)}, part -> size(part[0].lons) >= {MIN_RING_POSITIONS}),
+            part -> filter(part, ring -> size(ring.lons) >= {MIN_RING_POSITIONS}))"""
     )

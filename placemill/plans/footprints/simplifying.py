@@ -5,9 +5,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placemill.functions.binding import with_computed
-from placemill.functions.kernels import essential_positions
-from placemill.functions.polygons import flat_parts
-from placemill.functions.wkt import MIN_RING_POSITIONS, format_polygon, position_count
+from placemill.functions.kernels import simplify
+from placemill.functions.wkt import MIN_RING_POSITIONS, PARTS_TYPE, format_polygon, position_count
 from placemill.operators.containment import usable_polygons
 
 
@@ -17,16 +16,11 @@ def simplified_footprints(stage: DataFrame, tolerance_m: float = 5.0) -> DataFra
     Rings keep their order, their first and last position and at least four in all.
     """
 
-    @F.arrow_udf("array<array<array<boolean>>>")
-    def essential(parts: pa.Array) -> pa.Array:
-        return essential_positions(parts, tolerance_m, MIN_RING_POSITIONS)
+    @F.arrow_udf(PARTS_TYPE)
+    def thinned(parts: pa.Array) -> pa.Array:
+        return simplify(parts, tolerance_m, MIN_RING_POSITIONS)
 
-    marked = with_computed(usable_polygons(stage), flat=flat_parts("polygon"), keep=essential("flat"))
-    kept = F.expr(
-        """transform(polygon.parts, (part, i) -> transform(part, (ring, j) ->
-            filter(ring, (position, k) -> keep[i][j][k])))"""
-    )
-    return with_computed(marked, kept=kept).select(
+    return with_computed(usable_polygons(stage), kept=thinned("polygon.parts")).select(
         "row_id",
         position_count("polygon.parts").alias("positions_before"),
         position_count("kept").alias("positions_after"),

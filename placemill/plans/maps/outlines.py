@@ -4,6 +4,9 @@ An outline is the convex hull of an area's points, cut back along a border with
 that it could touch. Each border is one great circle that both areas obey, so outlines never
 overlap. Hulls and cuts are maxima and minima along fixed bearings, which Spark aggregates in
 parallel however many places or neighbours an area has.
+
+Each area works on the plane that touches the globe at its centre. Seen from the middle of the
+Earth, great circles are straight lines on that plane.
 """
 
 import math
@@ -13,14 +16,14 @@ from pyspark.sql import functions as F
 
 from placemill.functions.binding import let_sql, with_computed
 from placemill.functions.geodesy import EQUATOR_RADIUS_M, chord_sql, coordinates_sql, located
-from placemill.functions.polygons import frame_sql, project_sql
-from placemill.functions.vectors import dot_sql, unit_sql, vector_sql
+from placemill.functions.vectors import cross_sql, dot_sql, unit_sql, vector_sql
 from placemill.functions.wkt import format_polygon
 from placemill.operators.clumps import clump_of
 from placemill.operators.joins import lookup
 from placemill.operators.proximity import pairs_within
 from placemill.operators.ranking import first_rows
 from placemill.plans.maps.layers import POSTAL_AREA, postal_area_columns
+from placemill.session import shuffle_width
 from placemill.sources.scratch import materialize
 
 # Smaller areas are mostly mistyped codes, and would only take ground from the real ones.
@@ -30,8 +33,10 @@ OUTLIER_FACTOR = 4
 MIN_FENCE_M, MAX_FENCE_M = 2_000, 25_000
 MARGIN_M = 50
 
-_BEARINGS = 64
-_EACH_BEARING = f"transform(sequence(0, {_BEARINGS - 1}), n -> n * {2 * math.pi / _BEARINGS}D)"
+_BEARINGS = [2 * math.pi * n / 32 for n in range(32)]
+_RAYS = "array({})".format(
+    ", ".join(f"named_struct('x', {math.cos(b)}D, 'y', {math.sin(b)}D)" for b in _BEARINGS)
+)
 
 
 def postal_outlines(stage: DataFrame) -> DataFrame:
@@ -45,111 +50,118 @@ def postal_outlines(stage: DataFrame) -> DataFrame:
         .where("country_code != '' and region != '' and city != '' and postal_code > 0")
     )
     areas = materialize(_centred_areas(points))
-    hulls = materialize(_hulls(points, areas))
-    shortest = (F.min(F.col("limits")[n]) for n in range(_BEARINGS))
-    cuts = _borders(hulls).groupBy("area").agg(F.array(*shortest).alias("limits"))
+    hulls = materialize(_hulls(points, materialize(_with_planes(areas))))
+    cuts = _cuts(materialize(_borders(hulls)))
     corner = let_sql(
-        v=_on_plane_sql("frame", "bearing", "least(reaches[n], limits[n])"),
-        p=coordinates_sql("v"),
-        result="named_struct('lon', round(p.lon, 8), 'lat', round(p.lat, 8))",
-    )
-    ring = F.expr(f"transform({_EACH_BEARING}, (bearing, n) -> {corner})")
-    outlines = with_computed(hulls.join(cuts, "area", "left"), corners=ring).select(
-        "area",
-        format_polygon("array(array(concat(corners, slice(corners, 1, 1))))", like="''").alias(
-            "outline_wkt"
+        metres="least(reaches[n], limits[n])",
+        v=vector_sql(
+            lambda a: f"up.{a} * {EQUATOR_RADIUS_M}D + metres * (east.{a} * ray.x + north.{a} * ray.y)"
         ),
+        result=coordinates_sql("v"),
     )
+    lons, lats = (
+        f"transform(concat(corners, slice(corners, 1, 1)), corner -> round(corner.{axis}, 8))"
+        for axis in ("lon", "lat")
+    )
+    text = format_polygon(f"array(array(named_struct('lons', {lons}, 'lats', {lats})))")
+    corners = F.expr(f"transform({_RAYS}, (ray, n) -> {corner})")
+    drawn = with_computed(hulls.join(cuts, "area", "left"), corners=corners)
+    outlines = drawn.select("area", text.alias("outline_wkt"))
     return areas.join(outlines, "area", "left").select(*POSTAL_AREA, "poi_count", "outline_wkt")
 
 
 def _centred_areas(points: DataFrame) -> DataFrame:
     """Each area with the place nearest its median as ``centre``, whose row id names the ``area``."""
+    median = F.expr(vector_sql(lambda a: f"percentile_approx(position.{a}, 0.5, 1000)"))
     medians = points.groupBy(*POSTAL_AREA).agg(
-        F.count("*").alias("poi_count"),
-        F.expr(vector_sql(lambda a: f"percentile_approx(position.{a}, 0.5, 1000)")).alias("median"),
+        F.count("*").alias("poi_count"), median.alias("median")
     )
-    off_centre = F.expr(chord_sql("position", "median"))
-    central = first_rows(lookup(points, medians, POSTAL_AREA), POSTAL_AREA, [off_centre, "row_id"], 1)
+    order = [F.expr(chord_sql("position", "median")), "row_id"]
+    central = first_rows(lookup(points, medians, POSTAL_AREA), POSTAL_AREA, order, 1)
     return central.selectExpr(*POSTAL_AREA, "poi_count", "row_id as area", "position as centre")
 
 
-def _hulls(points: DataFrame, areas: DataFrame) -> DataFrame:
-    """Per ``area`` and bearing, how far its points extend and how far its hull ``reaches``."""
+def _with_planes(areas: DataFrame) -> DataFrame:
+    """The areas that get an outline, with the unit vectors ``up``, ``east`` and ``north``."""
     eligible = areas.where(F.col("poi_count") >= MIN_PLACES).withColumn("position", F.col("centre"))
     spots = eligible.withColumn("spot", clump_of(MARGIN_M))
     largest = first_rows(spots, ["spot"], [F.desc("poi_count"), "area"], 1)
-    framed = with_computed(largest, up=F.expr(unit_sql("centre")), frame=F.expr(frame_sql("up")))
-    framed = materialize(framed.select(*POSTAL_AREA, "area", "centre", "frame"))
-    flat = (
-        points.join(framed, POSTAL_AREA)
-        .where(f"{chord_sql('position', 'centre')} <= {MAX_FENCE_M}")
-        .selectExpr("area", f"inline(array({project_sql('frame', 'position')}))")
+    return with_computed(
+        largest.select(*POSTAL_AREA, "area", "centre"),
+        up=F.expr(unit_sql("centre")),
+        east=F.expr(unit_sql("named_struct('x', -centre.y, 'y', centre.x, 'z', 0D)")),
+        north=F.expr(cross_sql("up", "east")),
     )
-    usual = flat.groupBy("area").agg(F.expr("percentile_approx(hypot(x, y), 0.75, 1000) as usual"))
-    turns = (2 * math.pi * n / _BEARINGS for n in range(_BEARINGS))
-    extents = (f"max(x * {math.cos(t)}D + y * {math.sin(t)}D) + {MARGIN_M}" for t in turns)
-    reaches = f"""transform({_EACH_BEARING}, bearing -> array_min(zip_with({_EACH_BEARING}, extents,
-        (side, extent) -> if(cos(bearing - side) > 1e-9D, extent / cos(bearing - side), null))))"""
+
+
+def _on_plane(rows: DataFrame) -> DataFrame:
+    """Add ``x`` and ``y``: the metres east and north at which ``position`` lies on the plane."""
+    scale = f"{EQUATOR_RADIUS_M}D / {dot_sql('position', 'up')}"
+    x, y = (f"{dot_sql('position', axis)} * {scale}" for axis in ("east", "north"))
+    return with_computed(rows, x=F.expr(x), y=F.expr(y))
+
+
+def _hulls(points: DataFrame, areas: DataFrame) -> DataFrame:
+    """Per ``area`` and bearing, the ``extents`` of its points and how far its hull ``reaches``."""
+    fenced = f"{chord_sql('position', 'centre')} <= {MAX_FENCE_M}"
+    flat = _on_plane(points.join(areas, POSTAL_AREA).where(fenced)).select("area", "x", "y")
+    usual = flat.groupBy("area").agg(F.expr("percentile_approx(hypot(x, y), 0.5, 1000) as usual"))
+    extents = (f"max(x * {math.cos(b)}D + y * {math.sin(b)}D) + {MARGIN_M}" for b in _BEARINGS)
+    facing = "(ray.x * side.x + ray.y * side.y)"
+    reaches = f"""transform({_RAYS}, ray -> array_min(zip_with({_RAYS}, extents,
+        (side, extent) -> if({facing} > 1e-9D, extent / {facing}, null))))"""
     return (
         lookup(flat, usual, "area")
         .where(f"hypot(x, y) <= greatest({OUTLIER_FACTOR} * usual, {MIN_FENCE_M})")
         .groupBy("area")
         .agg(F.expr(f"array({', '.join(extents)})").alias("extents"))
-        .join(framed.drop(*POSTAL_AREA), "area")
+        .join(areas.drop(*POSTAL_AREA), "area")
+        .repartition(shuffle_width(points.sparkSession), "area")
         .withColumn("reaches", F.expr(reaches))
     )
 
 
 def _borders(hulls: DataFrame) -> DataFrame:
-    """For each ``area`` and neighbour, the ``limits`` that their border sets along each bearing.
+    """Each ``area``'s borders, as the lines ``a * x + b * y = 1`` on its plane.
 
-    The border is drawn once, by the area with the wider hull: across the bearing on which the two
+    A border is drawn once, by the area with the wider hull: across the bearing on which the two
     hulls are furthest apart or overlap least, midway between them, and between the two centres.
     """
     sized = hulls.withColumn("standing", F.struct(F.array_max("reaches").alias("reach"), "area"))
+    plane = ["area", "up", "east", "north"]
     others = sized.selectExpr(
-        "centre as position",
-        *(f"{name} as other_{name}" for name in ("area", "frame", "reaches", "standing")),
-    )
-    wide = sized.withColumn("radius_m", F.col("standing.reach") * 2.01)
-    pairs = pairs_within(wide, others, "radius_m").where("other_standing < standing")
-    other_corner = let_sql(
-        v=_on_plane_sql("other_frame", "bearing", "reach"), result=project_sql("frame", "v")
+        "centre as position", *(f"{n} as other_{n}" for n in (*plane, "extents", "standing"))
     )
+    wide = sized.withColumn("radius_m", F.col("standing.reach") * 2.01).drop("reaches")
+    pairs = _on_plane(pairs_within(wide, others, "radius_m").where("other_standing < standing"))
     option = let_sql(
-        apart="there.x * cos(bearing) + there.y * sin(bearing)",
-        begins="array_min(transform(corners, c -> c.x * cos(bearing) + c.y * sin(bearing)))",
-        result="""if(apart < 0.1D * hypot(there.x, there.y), null, named_struct(
-            'gap', begins - extent, 'bearing', bearing,
-            'offset', least(greatest((extent + begins) / 2D, 0.02D * apart), 0.98D * apart)))""",
+        apart="x * ray.x + y * ray.y",
+        begins=f"apart - other_extents[(n + {len(_BEARINGS) // 2}) % {len(_BEARINGS)}]",
+        result="""if(apart < 0.1D * distance_m, null, named_struct(
+            'gap', begins - extents[n], 'x', ray.x, 'y', ray.y,
+            'offset', least(greatest((extents[n] + begins) / 2D, 0.02D * apart), 0.98D * apart)))""",
     )
     normal = vector_sql(
-        lambda a: f"""frame.east.{a} * cos(best.bearing) + frame.north.{a} * sin(best.bearing)
-            - frame.up.{a} * best.offset / {EQUATOR_RADIUS_M}D"""
-    )
-    borders = with_computed(
-        pairs,
-        there=F.expr(project_sql("frame", "position")),
-        corners=F.expr(f"zip_with({_EACH_BEARING}, other_reaches, (bearing, reach) -> {other_corner})"),
-        best=F.expr(f"array_max(zip_with({_EACH_BEARING}, extents, (bearing, extent) -> {option}))"),
-        normal=F.expr(normal),
+        lambda a: f"east.{a} * best.x + north.{a} * best.y - up.{a} * best.offset / {EQUATOR_RADIUS_M}D"
     )
-    east, north, up = (dot_sql("normal", f"frame.{axis}") for axis in ("east", "north", "up"))
-    # Both sides stop a thousandth short of the border, which leaves room for rounded coordinates.
-    limit = let_sql(
-        metres=f"""try_divide(-0.999D * {EQUATOR_RADIUS_M}D * {up},
-            {east} * cos(bearing) + {north} * sin(bearing))""",
-        result="if(metres >= 0D, metres, null)",
+    best = F.expr(f"array_max(transform({_RAYS}, (ray, n) -> {option}))")
+    both_sides = f"stack(2, {', '.join(plane)}, other_{', other_'.join(plane)}) as ({', '.join(plane)})"
+    depth = f"(-{EQUATOR_RADIUS_M}D * {dot_sql('normal', 'up')})"
+    return (
+        with_computed(pairs, best=best, normal=F.expr(normal))
+        .selectExpr("normal", both_sides)
+        .selectExpr(
+            "area",
+            f"{dot_sql('normal', 'east')} / {depth} as a",
+            f"{dot_sql('normal', 'north')} / {depth} as b",
+        )
     )
-    return borders.selectExpr(
-        "normal", "stack(2, area, frame, other_area, other_frame) as (area, frame)"
-    ).selectExpr("area", f"transform({_EACH_BEARING}, bearing -> {limit}) as limits")
 
 
-def _on_plane_sql(frame: str, bearing: str, metres: str) -> str:
-    """A vector through the point that lies some metres along a bearing on a frame's plane."""
-    return vector_sql(
-        lambda a: f"""{frame}.up.{a} * {EQUATOR_RADIUS_M}D + {metres}
-            * ({frame}.east.{a} * cos({bearing}) + {frame}.north.{a} * sin({bearing}))"""
+def _cuts(borders: DataFrame) -> DataFrame:
+    """Per ``area`` and bearing, the ``limits`` that its nearest border sets."""
+    # Both sides stop a thousandth short of the border, which leaves room for rounded coordinates.
+    limits = (
+        f"0.999D / greatest(max(a * {math.cos(b)}D + b * {math.sin(b)}D), 1e-9D)" for b in _BEARINGS
     )
+    return borders.groupBy("area").agg(F.expr(f"array({', '.join(limits)})").alias("limits"))

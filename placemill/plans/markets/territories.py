@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placemill.functions.binding import with_computed
 from placemill.functions.geodesy import is_valid_point
 from placemill.functions.text import folded_columns
-from placemill.functions.vectors import AXES, vector_sql
+from placemill.functions.vectors import AXES
 from placemill.operators.ranking import first_rows
 from placemill.sources.scratch import materialize
 
@@ -32,29 +31,26 @@ def territories(stage: DataFrame, count: int = 8, iterations: int = 10) -> DataF
     spots = points.groupBy("country_code", "latitude", "longitude", *AXES).agg(
         F.min("row_id").alias("row_id")
     )
-    seeds = F.collect_list(F.struct("rank", F.struct(*AXES).alias("centre")))
-    centres = materialize(
-        first_rows(spots, ["country_code"], ["row_id"], count)
-        .groupBy("country_code")
-        .agg(F.sort_array(seeds)["centre"].alias("centres"))
-    )
-    means = ", ".join(
-        vector_sql(lambda axis, n=number: f"avg(if(territory = {n}, {axis}, null))")
-        for number in range(1, count + 1)
-    )
-    moved = "transform(centres, (centre, i) -> if(means[i].x is null, centre, means[i])) as centres"
+    seeds = first_rows(spots, ["country_code"], ["row_id"], count, rank="territory")
+    centres = _per_country(seeds)
     for _ in range(iterations):
-        found = _assigned(points, centres, count).groupBy("country_code")
-        found = found.agg(F.expr(f"array({means}) as means"))
-        centres = materialize(found.join(centres, "country_code").selectExpr("country_code", moved))
+        means = _assigned(points, centres, count).groupBy("country_code", "territory")
+        before = centres.selectExpr("country_code", "inline(centres)").withColumn("age", F.lit(1))
+        moved = means.agg(*(F.avg(axis).alias(axis) for axis in AXES), F.lit(0).alias("age"))
+        both = moved.unionByName(before).repartition("country_code")
+        centres = _per_country(first_rows(both, ["country_code", "territory"], ["age"], 1))
     return _assigned(points, centres, count).select("row_id", "country_code", "territory")
 
 
+def _per_country(centres: DataFrame) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct("territory", *AXES)))
+    return materialize(centres.groupBy("country_code").agg(in_order.alias("centres")))
+
+
 def _assigned(points: DataFrame, centres: DataFrame, count: int) -> DataFrame:
     def squared_gap(index: int) -> str:
-        steps = (f"({axis} - get(centres, {index}).{axis})" for axis in AXES)
-        return " + ".join(f"{step} * {step}" for step in steps)
+        return " + ".join(f"pow({axis} - get(centres, {index}).{axis}, 2D)" for axis in AXES)
 
-    gaps = F.expr(f"array({', '.join(map(squared_gap, range(count)))})")
-    closest = F.expr("int(array_position(gaps, array_min(gaps)))")
-    return with_computed(points.join(centres, "country_code"), gaps=gaps, territory=closest)
+    gaps = f"array({', '.join(map(squared_gap, range(count)))}) as gaps"
+    closest = "int(array_position(gaps, array_min(gaps))) as territory"
+    return points.join(centres, "country_code").selectExpr("*", gaps).selectExpr("*", closest)

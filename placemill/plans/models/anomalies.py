@@ -7,7 +7,6 @@ score). It is a table of counts, so it is learned in one aggregation and explain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placemill.functions.binding import with_computed
 from placemill.functions.geodesy import chord_sql, located, position_of
 from placemill.functions.hours import open_minutes
 from placemill.functions.text import folded, folded_columns, has_text, null_if_empty
@@ -58,14 +57,15 @@ def _traits(stage: DataFrame) -> DataFrame:
         .groupBy(*folded_columns(*_CITY))
         .agg(F.expr(median).alias("centre"))
     )
-    places = with_computed(with_area(stage), position=position_of()).select(
+    places = stage.select(
         "row_id",
         *folded_columns("top_category", *_CITY),
         null_if_empty(folded("sub_category")).alias("sub_category"),
-        "area_m2",
+        "polygon_wkt",
         "operation_hours",
-        "position",
+        position_of().alias("position"),
     )
+    places = materialize(with_area(places).drop("polygon", "polygon_wkt"))
     return lookup(with_weekly_hours(places, "left"), centres, _CITY).select(
         "row_id",
         "top_category",

@@ -1,13 +1,14 @@
 """Records that describe the same place, and names that are nearly the same."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placemill.functions import similarity
 from placemill.functions.binding import with_computed
 from placemill.functions.geodesy import located
 from placemill.functions.text import folded, has_text, null_if_empty
-from placemill.operators import clumps, grid
+from placemill.operators import clumps, grid, similarity
 from placemill.operators.components import connected_components
 from placemill.operators.joins import balanced_join, lookup, union_all
 from placemill.operators.proximity import file_disks, keep_within
@@ -103,12 +104,9 @@ def similar_names(stage: DataFrame, threshold: float = 0.7) -> DataFrame:
         .distinct()
         .repartition(shuffle_width(stage.sparkSession), "city", "name")
     )
-    bands = F.explode(similarity.minhash_bands("trigrams", _BANDS, _HASHES_PER_BAND))
-    filed = materialize(
-        with_computed(names, trigrams=similarity.trigrams("name")).select(
-            "city", "name", bands.alias("band")
-        )
-    )
+    trigrams = similarity.trigrams("name")
+    banded = materialize(similarity.with_minhash_bands(names, trigrams, _BANDS, _HASHES_PER_BAND))
+    filed = banded.select("city", "name", F.explode("bands").alias("band"))
     sides = (filed.withColumnRenamed("name", side) for side in ("name_a", "name_b"))
     candidates = balanced_join(*sides, ["city", "band"]).where("name_a < name_b").drop("band")
     exact = similarity.jaccard(similarity.trigrams("name_a"), similarity.trigrams("name_b"))
@@ -136,13 +134,13 @@ def _namesakes_nearby(
         return _checked(balanced_join(disks, filed, ["cell"]), sizes, wanted)
     crowded = materialize(crowded)
 
-    def keyed(rows: DataFrame, edit_keys: Column) -> DataFrame:
-        keys = F.when(F.col("count").isNotNull(), edit_keys).otherwise(F.array(F.lit(0)))
-        return rows.join(crowded, "cell", "left").select(*rows.columns, F.explode(keys).alias("key"))
+    def keyed(rows: DataFrame, name: str, under_keys: Callable) -> DataFrame:
+        quiet = rows.join(crowded, "cell", "left_anti").withColumn("key", F.lit(0))
+        return quiet.unionByName(under_keys(rows.join(crowded, "cell", "left_semi"), name))
 
     candidates = balanced_join(
-        keyed(disks, similarity.nearby_edit_keys("own_name")),
-        keyed(filed, similarity.own_edit_keys("name")),
+        keyed(disks, "own_name", similarity.under_nearby_edit_keys),
+        keyed(filed, "name", similarity.under_own_edit_keys),
         ["cell", "key"],
     )
     return _checked(candidates.drop("key"), sizes, wanted).distinct()

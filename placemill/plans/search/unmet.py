@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placemill.functions.similarity import edits_between, nearby_edit_keys, own_edit_keys
 from placemill.functions.text import folded, has_text
+from placemill.operators import similarity
 from placemill.operators.joins import balanced_join, lookup
 from placemill.operators.ranking import first_rows
 from placemill.plans.search.criteria import distinct_requests, with_criteria
@@ -41,10 +41,11 @@ def _suggestions(unknown: DataFrame, cities: DataFrame) -> DataFrame:
     """For each unknown city the known one that is fewest edits away, ties to the larger city."""
     known = cities.where("city != ''").withColumnRenamed("city", "suggested_city")
     candidates = balanced_join(
-        unknown.withColumn("key", F.explode(nearby_edit_keys("city"))),
-        known.withColumn("key", F.explode(own_edit_keys("suggested_city"))),
+        similarity.under_nearby_edit_keys(unknown, "city"),
+        similarity.under_own_edit_keys(known, "suggested_city"),
         ["key"],
     )
-    close = candidates.withColumn("edits", edits_between("city", "suggested_city")).where("edits >= 0")
+    edits = similarity.edits_between("city", "suggested_city")
+    close = candidates.withColumn("edits", edits).where("edits >= 0")
     best = first_rows(close, ["city"], ["edits", F.desc("city_rows"), "suggested_city"], 1)
     return best.select("city", "suggested_city")

@@ -8,13 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from placemill.functions.geodesy import distance, located, position_of
-from placemill.functions.similarity import nearby_edit_keys, own_edit_keys
 from placemill.operators import proximity
 from placemill.operators.components import connected_components
 from placemill.operators.forest import Forest
 from placemill.operators.joins import balanced_join, lookup
 from placemill.operators.ordering import OrderedGroups, number_rows
 from placemill.operators.ranking import first_rows
+from placemill.operators.similarity import under_nearby_edit_keys, under_own_edit_keys
 from tests.support import globe, plain
 from tests.support.tables import assert_same_rows, final_plan
 
@@ -145,4 +145,5 @@ def test_texts_two_edits_apart_always_share_a_key(spark):
 
     texts = ["".join(rng.choices("abcdefgé😀", k=rng.randrange(30))) for _ in range(3000)]
     pairs = spark.createDataFrame([(text, edited(edited(text))) for text in texts], "a string, b string")
-    assert pairs.where(~F.arrays_overlap(own_edit_keys("a"), nearby_edit_keys("b"))).collect() == []
+    met = under_own_edit_keys(pairs, "a").intersect(under_nearby_edit_keys(pairs, "b"))
+    assert pairs.subtract(met.drop("key")).collect() == []
