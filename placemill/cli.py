@@ -85,7 +85,9 @@ def _check(spark: SparkSession, options: argparse.Namespace) -> int:
 def _search(spark: SparkSession, options: argparse.Namespace) -> int:
     """Answer one search."""
     found = search(spark, f"{options.home}/warehouse", options.criteria, options.geojson)
-    return _show(found.select("poi_id", "location_name", "category", "city", "latitude", "longitude"))
+    return _show(
+        found.select("poi_id", "location_name", "category", "city", "latitude", "longitude")
+    )
 
 
 def _answer(spark: SparkSession, options: argparse.Namespace) -> int:

@@ -32,7 +32,8 @@ def merge_locally(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.R
         one, other = np.split(ranks, 2)
         root = np.arange(len(priorities))
         while (root[one] != root[other]).any():
-            np.minimum.at(root, np.maximum(root[one], root[other]), np.minimum(root[one], root[other]))
+            lower, higher = np.minimum(root[one], root[other]), np.maximum(root[one], root[other])
+            np.minimum.at(root, higher, lower)
             while (root[root] != root).any():
                 root = root[root]
         nodes = ends[first]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from placemill.functions import boxes
 from placemill.functions.vectors import AXES, length_sql
+from placemill.operators.joins import rows_among
 from placemill.operators.proximity import nearest
 from placemill.sources.scratch import materialize
 
@@ -71,7 +72,7 @@ def linked_clumps(neighbours: DataFrame, points: DataFrame, reach_m: float) -> D
         .where(f"{boxes.shortest_chord_sql('position', 'target_extent')} <= {reach_m}")
         .selectExpr("one", "other", "row_id as scout", "position as centre", "target as clump")
     )
-    targets = points.join(doubtful.selectExpr("target as clump"), "clump", "left_semi")
+    targets = rows_among(points, doubtful.selectExpr("target as clump"))
     met = nearest(
         scouts,
         targets.select("clump", "row_id", "position"),

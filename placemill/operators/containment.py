@@ -13,6 +13,9 @@ from placemill.operators.joins import balanced_join
 from placemill.session import shuffle_width
 from placemill.sources.scratch import materialize
 
+# Testing a point against a polygon costs about as much as this many distance tests.
+_CONTAINMENT_COST = 50
+
 
 def with_polygon(rows: DataFrame, wkt: str = "polygon_wkt") -> DataFrame:
     """Add ``polygon``: the parsed text ``wkt``, null where that is missing or unusable."""
@@ -37,6 +40,7 @@ def pairs_inside(areas: DataFrame, points: DataFrame) -> DataFrame:
         grid.file_regions(areas).drop("cell_size"),
         grid.file_points(points, sizes).drop("cell_size"),
         ["cell"],
+        _CONTAINMENT_COST,
     )
     inside = boxes.holds("box", "position") & contains("shape", "position")
     return candidates.where(inside).drop("cell", "box", "shape")
@@ -63,7 +67,7 @@ def overlapping_pairs(polygons: DataFrame, id_column: str) -> DataFrame:
 
 
 def _touching_boxes(regions: DataFrame) -> DataFrame:
-    """Each two boxes that intersect, once: in the larger one's grid, at their lowest shared corner."""
+    """Each two boxes that intersect, once: in the larger one's grid, where they start to meet."""
     regions, sizes = grid.with_cell_size(regions)
     regions = regions.withColumn("standing", F.struct("cell_size", "id"))
     coarser = F.filter(F.lit(sizes), lambda size: size >= F.col("standing.cell_size"))

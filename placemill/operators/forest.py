@@ -62,7 +62,7 @@ class Forest:
         return walk
 
     def descendants(self, nodes: DataFrame, labels: Sequence[str]) -> DataFrame:
-        """Per ``node`` and ``labels`` found below it: their ``descendants`` and greatest ``height``.
+        """Per ``node`` and ``labels`` below it: their ``descendants`` and greatest ``height``.
 
         ``nodes`` gives the labels of each node. Nodes that lead into a loop are left out.
         """

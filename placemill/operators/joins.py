@@ -13,8 +13,12 @@ BLOCK_ROWS = 1024
 # Only the heaviest keys are cut. Any other key holds less than one part in this many of the work.
 MAX_HOT_KEYS = 10_000
 
+_BLOCK = ("_left_slice", "_right_slice")
+_TOTALS = {"_lefts": "lefts", "_rights": "rights", "_pairs": "lefts * rights"}
 _COUNTED_PER_BLOCK = 32
-_EXPLOSIVE_RATIO = 8
+_TOO_MANY_TO_BROADCAST = 500_000
+# Shuffling a row costs about as much as this many distance tests.
+_SHUFFLE_COST = 8
 
 
 def union_all(tables: Sequence[DataFrame]) -> DataFrame:
@@ -27,15 +31,29 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to a summary ``table`` that has one row, or a few, for each key.
 
-    Adaptive execution splits the hot keys of a join only if both sides come straight from a
-    shuffle, and an aggregate on the join key does not. Rebalancing the summary restores that. It
-    also measures the summary, so that a small one is broadcast instead.
+    Adaptive execution splits the hot keys of a join only if the join has its shuffles to itself,
+    and would not beside an aggregate or window on the same key. Joining on the key's hash as well
+    sets it apart. A summary that turns out small is broadcast instead.
     """
-    return rows.join(table.hint("rebalance"), on if isinstance(on, str) else list(on), how)
+    keys = [on] if isinstance(on, str) else list(on)
+    rows, table = (side.withColumn("_hash", F.xxhash64(*keys)) for side in (rows, table))
+    return rows.join(table, [*keys, "_hash"], how).drop("_hash")
 
 
-def balanced_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Inner join in which both sides may have many rows for a key.
+def rows_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that equal some row of ``keys`` in its columns, however often that row occurs."""
+    return lookup(rows, keys.distinct(), keys.columns, "left_semi").select(*rows.columns)
+
+
+def balanced_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], pair_cost: float = 1.0
+) -> DataFrame:
+    """Inner join in which both sides may have many rows for a key. See ``BalancedJoin``."""
+    return BalancedJoin(left, right, on).rows(pair_cost)
+
+
+class BalancedJoin:
+    """An inner join that is sized up before it is run, so that no task gets too much of it.
 
     The work for a key is the product of its two row counts, which the size of a shuffle partition
     does not reveal. So that work is estimated first, and each hot key's rows are salted into a grid
@@ -43,64 +61,75 @@ def balanced_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataF
     pair meets in exactly one block, whatever the estimate. The inputs are read more than once, so
     store costly ones.
     """
-    hot, explodes = _workload(left, right, on)
-    width = shuffle_width(left.sparkSession)
-    is_hot = F.xxhash64(*on) == F.col("_key")
-    block = [*on, "_left_slice", "_right_slice"]
 
-    def ordinary(rows: DataFrame) -> DataFrame:
-        rows = rows if hot is None else rows.join(F.broadcast(hot), is_hot, "left_anti")
-        return rows.repartition(width, *on) if explodes else rows
+    def __init__(self, left: DataFrame, right: DataFrame, on: Sequence[str]):
+        self._sides = {"left": left, "right": right}
+        self._on = list(on)
+        self._width = shuffle_width(left.sparkSession)
+        workload = self._workload().toArrow()
+        self._hot = workload.drop_null()
+        self._ordinary = workload.filter(workload["_key"].is_null())
+        self.estimated_pairs: float = sum(workload["_pairs"].to_pylist())
+
+    def rows(self, pair_cost: float = 1.0) -> DataFrame:
+        """The joined rows. ``pair_cost`` is what the caller spends on each, in distance tests."""
+        sides = list(self._sides.values())
+        if self._hot.num_rows:
+            hot = F.broadcast(sides[0].sparkSession.createDataFrame(self._hot))
+            sides = [rows.join(hot, self._key() == hot["_key"], "left_anti") for rows in sides]
+        pairs = self._join_ordinary(*sides, pair_cost)
+        if self._hot.num_rows:
+            left, right = self._salted(hot, "left", "right"), self._salted(hot, "right", "left")
+            pairs = pairs.unionByName(left.join(right, [*self._on, *_BLOCK]).drop(*_BLOCK))
+        return pairs
 
-    def salted(rows: DataFrame, own: str, other: str) -> DataFrame:
+    def _join_ordinary(self, left: DataFrame, right: DataFrame, pair_cost: float) -> DataFrame:
+        lefts, rights, pairs = (sum(self._ordinary[name].to_pylist()) for name in _TOTALS)
+        if pairs * pair_cost > (lefts + rights) * _SHUFFLE_COST:
+            # Spark gives a join of few bytes to few tasks, however many pairs it makes of them.
+            left, right = (rows.repartition(self._width, *self._on) for rows in (left, right))
+        if min(lefts, rights) > _TOO_MANY_TO_BROADCAST:
+            # Spark's own size estimate does not see how many rows an explode makes.
+            left = left.hint("merge")
+        return left.join(right, self._on)
+
+    def _key(self) -> Column:
+        return F.xxhash64(*self._on)
+
+    def _salted(self, hot: DataFrame, own: str, other: str) -> DataFrame:
+        rows = self._sides[own]
         stays = F.pmod(F.xxhash64(*rows.columns), F.col(f"_{own}_slices"))
         visits = F.explode(F.sequence(F.lit(0), F.col(f"_{other}_slices") - 1))
         return (
-            rows.join(F.broadcast(hot), is_hot)
+            rows.join(hot, self._key() == hot["_key"])
             .select(*rows.columns, stays.alias(f"_{own}_slice"), visits.alias(f"_{other}_slice"))
-            .repartition(width, *block)
+            .repartition(self._width, *self._on, *_BLOCK)
         )
 
-    pairs = ordinary(left).join(ordinary(right), list(on))
-    if hot is None:
-        return pairs
-    hot_pairs = salted(left, "left", "right").join(salted(right, "right", "left"), block)
-    return pairs.unionByName(hot_pairs.select(*pairs.columns))
-
-
-def _workload(left: DataFrame, right: DataFrame, on: Sequence[str]) -> tuple[DataFrame | None, bool]:
-    """Estimate a join's work from a count that looks at about 32 rows of every block.
-
-    Returns at most ``MAX_HOT_KEYS`` key hashes with the slices each side needs, or None, and
-    whether the other keys have so many more pairs than rows that they need all the tasks too.
-    """
-    spark = left.sparkSession
-    key = F.xxhash64(*on).alias("_key")
-    sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
-    one_in = max(BLOCK_ROWS / _COUNTED_PER_BLOCK, 1.0)
-    lefts, rights = (f"count_if({side}) * {one_in}D" for side in ("is_left", "not is_left"))
-    is_hot = f"greatest(lefts, {one_in}D) * greatest(rights, {one_in}D) > {BLOCK_ROWS**2}"
-
-    def slices(side: str) -> Column:
-        needed = f"least(floor(sum({side}s) / {BLOCK_ROWS}) + 1, {4 * shuffle_width(spark)})"
-        return F.expr(needed).alias(f"_{side}_slices")
-
-    estimate = (
-        sides.sample(1 / one_in, seed=0)
-        .groupBy("_key")
-        .agg(F.expr(lefts).alias("lefts"), F.expr(rights).alias("rights"))
-        .groupBy(F.expr(f"if({is_hot}, _key, null) as _key"))
-        .agg(
-            slices("left"),
-            slices("right"),
-            F.expr("sum(lefts * rights) as _pairs"),
-            F.expr("sum(lefts + rights) as _rows"),
+    def _workload(self) -> DataFrame:
+        """At most ``MAX_HOT_KEYS`` rows for hot keys, and one with a null ``_key`` for all others.
+
+        Counting a few rows of every block tells sizes well enough, for a fraction of the shuffle.
+        """
+        one_in = max(BLOCK_ROWS / _COUNTED_PER_BLOCK, 1.0)
+        keys = union_all(
+            [
+                rows.select(self._key().alias("_key"), F.lit(side).alias("side"))
+                for side, rows in self._sides.items()
+            ]
+        )
+        counts = (f"count_if(side = '{side}') * {one_in}D as {side}s" for side in self._sides)
+        is_hot = f"greatest(lefts, {one_in}D) * greatest(rights, {one_in}D) > {BLOCK_ROWS**2}"
+        totals = [
+            f"least(floor(sum({side}s) / {BLOCK_ROWS}) + 1, {4 * self._width}) as _{side}_slices"
+            for side in self._sides
+        ] + [f"sum({value}) as {name}" for name, value in _TOTALS.items()]
+        return (
+            keys.sample(1 / one_in, seed=0)
+            .groupBy("_key")
+            .agg(*map(F.expr, counts))
+            .groupBy(F.expr(f"if({is_hot}, _key, null) as _key"))
+            .agg(*map(F.expr, totals))
+            .orderBy(F.col("_key").isNotNull(), F.expr("-(_pairs + _lefts + _rights)"))
+            .limit(MAX_HOT_KEYS + 1)
         )
-        .orderBy(F.col("_key").isNotNull(), F.expr("-(_pairs + _rows)"))
-        .limit(MAX_HOT_KEYS + 1)
-        .toArrow()
-    )
-    hot = estimate.drop_null()
-    rest = estimate.filter(estimate["_key"].is_null()).to_pylist()
-    explodes = any(total["_pairs"] > _EXPLOSIVE_RATIO * total["_rows"] for total in rest)
-    return spark.createDataFrame(hot) if hot.num_rows else None, explodes

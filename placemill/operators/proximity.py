@@ -24,7 +24,7 @@ from placemill.functions.geodesy import (
     distance,
 )
 from placemill.operators import grid
-from placemill.operators.joins import balanced_join, lookup, union_all
+from placemill.operators.joins import BalancedJoin, balanced_join, lookup, union_all
 from placemill.operators.ranking import first_rows
 from placemill.sources.scratch import materialize
 
@@ -33,7 +33,11 @@ CROWDED_POINTS = 128
 # Another pass over the data only pays off if it can save about this many distance tests.
 WORTHWHILE_PAIRS = 20_000_000
 
-_SPLIT = 4
+# Sorting a candidate by distance costs about as much as this many distance tests.
+_RANKING_COST = 10
+# Cells are split this many ways per side. Few of them survive a step towards the nearest point,
+# but a whole ring of them survives along the rim of a count.
+_COUNTING_SPLIT, _NEAREST_SPLIT = 4, 8
 _FINEST_BOX_M = 0.001
 _ROUNDING_M = 1e-6
 
@@ -63,7 +67,7 @@ def pairs_within(
 ) -> DataFrame:
     """Every centre with every point in its radius: both sides' columns and ``distance_m``."""
     disks, sizes = file_disks(centres, radius)
-    return _meet_points(disks, sizes, points, keys)
+    return keep_within(_meeting(disks, sizes, points, keys).rows(), sizes)
 
 
 def weights_within(
@@ -91,9 +95,14 @@ def weights_within(
             .withColumn("_whole", F.expr(f"_far <= _radius + {slack_m} and {mostly_inside}"))
         )
 
-    found = _descend(*file_disks(centres, radius), points, keys, judge)
     columns = [*centres.columns, *labels, "weight"]
-    singly = _meet_points(found.leaves, found.sizes, points, keys).select(*columns, "distance_m")
+    disks, sizes = file_disks(centres, radius)
+    direct = _meeting(disks, sizes, points, keys)
+    if direct.estimated_pairs <= WORTHWHILE_PAIRS:
+        return keep_within(direct.rows(), sizes).select(*columns, "distance_m")
+    found = _descend(disks, sizes, points, keys, judge)
+    singly = keep_within(_meeting(found.leaves, found.sizes, points, keys).rows(), sizes)
+    singly = singly.select(*columns, "distance_m")
     if not found.whole_sizes:
         return singly
     totals = (
@@ -123,15 +132,37 @@ def nearest(
     """
     if unlike and count > 1:
         raise ValueError("'unlike' finds the single nearest point only")
+    disks, sizes = file_disks(centres, radius)
+    disks = disks.withColumn("_reach", F.col("_radius"))
+    meeting = _meeting(disks, sizes, points, keys)
+    if meeting.estimated_pairs * _RANKING_COST > WORTHWHILE_PAIRS:
+        meeting = _close_meeting(disks, sizes, points, per, tie, count, keys, unlike)
+    candidates = meeting.rows(_RANKING_COST).where(f"{chord_sql('centre', 'position')} <= _reach")
+    if unlike:
+        candidates = candidates.where(" != ".join(unlike))
+    candidates = keep_within(candidates, sizes).drop("_reach")
+    return first_rows(candidates, per, ["distance_m", tie], count, rank="nearness")
+
+
+def _close_meeting(
+    disks: DataFrame,
+    sizes: Sequence[float],
+    points: DataFrame,
+    per: Sequence[str],
+    tie: str,
+    count: int,
+    keys: Sequence[str],
+    unlike: tuple[str, str] | None,
+) -> BalancedJoin:
+    """The join for ``nearest``, cut down to the cells and points that can hold an answer."""
     # Of any number of points on one spot, only the first few can be among anyone's nearest.
     spot = [*keys, "position"]
-    summary, eligible, admissible = [], F.col("_points"), F.lit(True)
+    summary, eligible = [], F.col("_points")
     if unlike:
         own, other = unlike
         points = first_rows(first_rows(points, [*spot, other], [tie], 1), spot, [tie], 2)
         summary = [F.min(other).alias("_first"), F.max(other).alias("_last")]
         eligible = F.expr(f"int(_first != {own} or _last != {own})")
-        admissible = F.col(own) != F.col(other)
     else:
         points = first_rows(points, spot, [tie], count)
     points = materialize(points.drop("rank"))
@@ -152,21 +183,14 @@ def nearest(
             .withColumn("_whole", F.lit(False))
         )
 
-    disks, sizes = file_disks(centres, radius)
-    found = _descend(disks.withColumn("_reach", disks["_radius"]), sizes, points, keys, judge, summary)
-    candidates = (
-        _meet_points(found.leaves, found.sizes, points, keys)
-        .where(F.expr(f"{chord_sql('centre', 'position')} <= _reach") & admissible)
-        .drop("_reach")
-    )
-    return first_rows(candidates, per, ["distance_m", tie], count, rank="nearness")
+    found = _descend(disks, sizes, points, keys, judge, summary, _RANKING_COST, _NEAREST_SPLIT)
+    return _meeting(found.leaves, found.sizes, points, keys)
 
 
-def _meet_points(
+def _meeting(
     disks: DataFrame, sizes: Sequence[float], points: DataFrame, keys: Sequence[str]
-) -> DataFrame:
-    filed = grid.file_points(points, sizes).drop("cell_size")
-    return keep_within(balanced_join(disks, filed, [*keys, "cell"]), sizes)
+) -> BalancedJoin:
+    return BalancedJoin(disks, grid.file_points(points, sizes).drop("cell_size"), [*keys, "cell"])
 
 
 @dataclass(frozen=True)
@@ -186,13 +210,15 @@ def _descend(
     keys: Sequence[str],
     judge: Callable[[DataFrame], DataFrame],
     summary: Sequence[Column] = (),
+    pair_cost: float = 1.0,
+    split: int = _COUNTING_SPLIT,
 ) -> _Descent:
     """Replace each centre's crowded cells by finer ones for as long as that saves work.
 
     ``judge`` sees a centre beside a cell's ``_box``, ``_points`` and ``summary``. It drops the
     cells that cannot matter and marks as ``_whole`` those that need no closer look.
     """
-    columns = disks.columns
+    columns, box = disks.columns, boxes.enclosing_box("position").alias("_box")
     crowded = F.col("_points") > CROWDED_POINTS
     splittable = crowded & (boxes.longest_side("_box") > _FINEST_BOX_M)
     finished, all_sizes, whole_sizes, parent_ratio = [], set(), set(), 1
@@ -201,16 +227,10 @@ def _descend(
         taken_whole = F.col("_whole") if finished else F.col("_whole") & crowded
         verdict = F.when(taken_whole, "whole").when(splittable, "split").otherwise("leaf")
         parent = grid.cell_of("position", f"(cell_size * {parent_ratio})").alias("_parent")
-        cells = (
-            grid.file_points(points, sizes)
-            .groupBy(*keys, parent, "cell", "cell_size")
-            .agg(boxes.enclosing_box("position").alias("_box"), F.count("*").alias("_points"), *summary)
-        )
+        cells = grid.file_points(points, sizes).groupBy(*keys, parent, "cell", "cell_size")
+        cells = cells.agg(box, F.count("*").alias("_points"), *summary)
         reaching = disks.withColumnRenamed("cell", "_parent")
-        if finished:
-            reached = balanced_join(reaching, materialize(cells), [*keys, "_parent"])
-        else:
-            reached = lookup(reaching, cells, [*keys, "_parent"], "inner")
+        reached = lookup(reaching, cells, [*keys, "_parent"], "inner")
         judged = materialize(
             judge(reached).select(*columns, "cell_size", "_points", verdict.alias("_verdict"))
         )
@@ -218,11 +238,11 @@ def _descend(
         all_sizes.update(sizes)
         whole_sizes.update(size for outcome, size, _ in tally if outcome == "whole")
         pairs_to_split = {size: pairs for outcome, size, pairs in tally if outcome == "split"}
-        if sum(pairs_to_split.values()) <= WORTHWHILE_PAIRS:
+        if sum(pairs_to_split.values()) * pair_cost <= WORTHWHILE_PAIRS:
             break
         finished.append(judged.where("_verdict != 'split'"))
         disks = judged.where("_verdict = 'split'").select(*columns)
-        sizes, parent_ratio = [size / _SPLIT for size in pairs_to_split], _SPLIT
+        sizes, parent_ratio = [size / split for size in pairs_to_split], split
     final = union_all([*finished, judged])
     return _Descent(
         leaves=final.where("_verdict != 'whole'").select(*columns),

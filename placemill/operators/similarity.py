@@ -6,6 +6,8 @@ from itertools import combinations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from placemill.session import shuffle_width
+
 MAX_EDITS = 2
 
 _SEGMENTS = 6
@@ -64,15 +66,20 @@ def jaccard(one: Column | str, other: Column | str) -> Column:
     return F.size(F.array_intersect(one, other)) / F.size(F.array_union(one, other))
 
 
-def with_minhash_bands(rows: DataFrame, items: Column, bands: int, hashes: int) -> DataFrame:
-    """Add ``bands`` to distinct rows: keys that sets of similarity ``s`` share at ``s**hashes``."""
-    minima = (f"min(xxhash64(_item, {n})) as _min{n}" for n in range(bands * hashes))
-    groups = (", ".join(f"_min{band * hashes + n}" for n in range(hashes)) for band in range(bands))
-    keys = ", ".join(f"xxhash64({group})" for group in groups)
+def under_minhash_bands(rows: DataFrame, items: Column, bands: int, hashes: int) -> DataFrame:
+    """One row per distinct row and ``band`` of its ``items``.
+
+    Two sets of similarity ``s`` share a band with chance ``s ** hashes``. A row's items stay in
+    one task, so the minima over them are taken without another shuffle.
+    """
+    minima = ", ".join(f"min(xxhash64(_item, {n}))" for n in range(hashes))
     return (
-        rows.withColumn("_item", F.explode(items))
-        .withColumn("_item", F.xxhash64("_item"))
-        .groupBy(*rows.columns)
-        .agg(*map(F.expr, minima))
-        .selectExpr(*rows.columns, f"array({keys}) as bands")
+        rows.withColumn("_row", F.xxhash64(*rows.columns))
+        .repartition(shuffle_width(rows.sparkSession), "_row")
+        .withColumn("_item", F.explode(items))
+        .withColumn("_band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+        .withColumn("_item", F.xxhash64("_band", "_item"))
+        .groupBy("_row", "_band", *rows.columns)
+        .agg(F.expr(f"xxhash64({minima}) as band"))
+        .drop("_row", "_band")
     )

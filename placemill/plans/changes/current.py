@@ -15,8 +15,9 @@ from placemill.schema import DETAIL_COLUMNS, PLACE_TYPES
 from placemill.sources.incremental import KeyedTable
 
 EVENT_ORDER = ("changed_at", "change_id")
-EVENT_SCHEMA = "place_key string, changed_at timestamp_ntz, change_id bigint, is_delete boolean, " + (
-    ", ".join(f"{name} {PLACE_TYPES[name]}" for name in DETAIL_COLUMNS)
+EVENT_SCHEMA = (
+    "place_key string, changed_at timestamp_ntz, change_id bigint, is_delete boolean, "
+    + ", ".join(f"{name} {PLACE_TYPES[name]}" for name in DETAIL_COLUMNS)
 )
 
 
@@ -94,7 +95,9 @@ def net_changes(stage: DataFrame, changes: DataFrame) -> DataFrame:
     ends = latest_events(events).select("place_key", record().alias("new"))
     starts = staged_events(stage).select("place_key", record().alias("old"))
     differing = (F.expr(f"if(old.{n} <=> new.{n}, null, '{n}')") for n in DETAIL_COLUMNS)
-    outcome = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("modified")
+    outcome = (
+        F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("modified")
+    )
     return (
         ends.join(counts, "place_key")
         .join(starts, "place_key", "left")

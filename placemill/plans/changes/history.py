@@ -1,11 +1,12 @@
-"""Places over time: their versions, and searches replayed against the past."""
+"""Places over time: their versions, their turnover, and searches replayed against the past."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placemill.functions.clock import day_of
-from placemill.functions.geodesy import located
-from placemill.functions.text import fingerprint
+from placemill.functions.clock import day_of, week_start
+from placemill.functions.geodesy import chord_sql, located, position_of
+from placemill.functions.text import fingerprint, folded, folded_columns
+from placemill.operators.joins import rows_among
 from placemill.operators.ordering import OrderedGroups
 from placemill.operators.proximity import pairs_within
 from placemill.operators.ranking import first_rows
@@ -44,6 +45,41 @@ def versions(stage: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def weekly_turnover(stage: DataFrame, changes: DataFrame, moved_m: float = 100.0) -> DataFrame:
+    """Per week, country and category: how many places opened, closed, moved and were renamed.
+
+    A closure counts where the place last was; everything else counts where it is afterwards.
+    """
+    state = F.struct(
+        *folded_columns("country_code", "top_category", "location_name"),
+        position_of().alias("position"),
+    )
+    changed = rows_among(
+        stage.withColumn("id", folded("id")), changes.select(*folded_columns("id"))
+    )
+    events = _effective_events(changed, changes).select(
+        "place_key", "changed_at", F.when(~F.col("is_delete"), state).alias("new")
+    )
+    steps = OrderedGroups.of(events, ["place_key"], ["changed_at"]).with_previous(
+        "old", F.col("new")
+    )
+    happenings = {
+        "opened": "old is null and new is not null",
+        "closed": "old is not null and new is null",
+        "moved": f"{chord_sql('old.position', 'new.position')} > {moved_m}",
+        "renamed": "old.location_name != new.location_name",
+    }
+    market = (
+        F.expr(f"coalesce(new.{n}, old.{n}) as {n}") for n in ("country_code", "top_category")
+    )
+    return (
+        steps.rows.where(F.col("changed_at").isNotNull())
+        .where(" or ".join(happenings.values()))
+        .groupBy(week_start("changed_at").alias("week_start"), *market)
+        .agg(*(F.expr(f"count_if({test}) as {name}") for name, test in happenings.items()))
+    )
+
+
 def within_radius_as_of(stage: DataFrame, changes: DataFrame, probes: DataFrame) -> DataFrame:
     """Each valid probe with the places that were in its radius at the moment it asked.
 
@@ -69,7 +105,8 @@ def within_radius_as_of(stage: DataFrame, changes: DataFrame, probes: DataFrame)
     centres = search_disks(probes.where("asked_at is not null"), "probe_id", "asked_at", days)
     return (
         pairs_within(centres, materialize(points), "radius_m", keys=["day"])
-        .where("(changed_at is null or changed_at <= asked_at) and (until is null or asked_at < until)")
+        .where("changed_at is null or changed_at <= asked_at")
+        .where("until is null or asked_at < until")
         .select("probe_id", "place_key", "change_id", "distance_m")
     )
 

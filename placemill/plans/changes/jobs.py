@@ -46,6 +46,11 @@ def poi_net_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current.net_changes(*read_tables(spark, tables_dir, "poi_stage", "poi_changes"))
 
 
+def place_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count the openings, closures, moves and renamings per week, country and category."""
+    return history.weekly_turnover(*read_tables(spark, tables_dir, "poi_stage", "poi_changes"))
+
+
 def search_radius_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay the radius searches against the places as they stood when each was made."""
     tables = read_tables(spark, tables_dir, "poi_stage", "poi_changes", "point_probes")

@@ -31,7 +31,9 @@ def country_sketches(stage: DataFrame) -> DataFrame:
         _sketch(F.xxhash64(*(folded(F.col(name).cast("string")) for name in key))).alias(dimension)
         for dimension, key in _SIZED_DIMENSIONS.items()
     )
-    return places.groupBy(*folded_columns("country_code")).agg(F.count("*").alias("row_count"), *sketches)
+    return places.groupBy(*folded_columns("country_code")).agg(
+        F.count("*").alias("row_count"), *sketches
+    )
 
 
 def dimension_sizes(sketches: DataFrame) -> DataFrame:
@@ -77,7 +79,9 @@ def footprint_quantiles(stage: DataFrame) -> DataFrame:
             F.count("*").alias("footprints"),
             F.percentile_approx("area_m2", [0.5, 0.9, 0.99], 2000).alias("q"),
         )
-        .selectExpr("top_category", "footprints", "q[0] as p50_m2", "q[1] as p90_m2", "q[2] as p99_m2")
+        .selectExpr(
+            "top_category", "footprints", "q[0] as p50_m2", "q[1] as p90_m2", "q[2] as p99_m2"
+        )
     )
 
 
@@ -92,9 +96,15 @@ def frequent_names(stage: DataFrame, one_in: int = 1000) -> DataFrame:
     mergers = int(shuffle_width(stage.sparkSession) ** 0.5)
     return (
         stage.where(has_text("location_name"))
-        .select(folded("location_name").alias("name"), (F.spark_partition_id() % mergers).alias("merger"))
+        .select(
+            folded("location_name").alias("name"),
+            (F.spark_partition_id() % mergers).alias("merger"),
+        )
         .groupBy("merger")
-        .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(name, {tracked}) as sketch"))
+        .agg(
+            F.count("*").alias("rows"),
+            F.expr(f"approx_top_k_accumulate(name, {tracked}) as sketch"),
+        )
         # Grouping by a constant gives no row, rather than an unreadable sketch, for no input.
         .groupBy(F.lit("all"))
         .agg(
@@ -110,7 +120,7 @@ def frequent_names(stage: DataFrame, one_in: int = 1000) -> DataFrame:
 def radius_counts(
     stage: DataFrame, probes: DataFrame, radius_m: float = 25_000.0, slack_m: float = 990.0
 ) -> DataFrame:
-    """The places around each probe: all up to ``slack_m`` inside the radius, none that far outside."""
+    """The places around each probe. Only those within ``slack_m`` of the rim may be miscounted."""
     centres = located(probes, "centre").select("probe_id", "centre")
     around = weights_within(centres, weighted_sites(stage), radius_m, slack_m=slack_m)
     totals = around.groupBy("probe_id").agg(F.sum("weight").alias("estimated_pois"))

@@ -94,8 +94,8 @@ def _closed(parts: str) -> Column:
     """Parts with all rings closed, less the holes and polygons that are still too short."""
     lons, lats = (f"concat(ring.{axis}, slice(ring.{axis}, 1, 1))" for axis in ("lons", "lats"))
     ring = f"if({is_closed_sql('ring')}, ring, named_struct('lons', {lons}, 'lats', {lats}))"
+    closed = each_ring_sql(parts, ring)
     return F.expr(
-        f"""transform(
-            filter({each_ring_sql(parts, ring)}, part -> size(part[0].lons) >= {MIN_RING_POSITIONS}),
+        f"""transform(filter({closed}, part -> size(part[0].lons) >= {MIN_RING_POSITIONS}),
             part -> filter(part, ring -> size(ring.lons) >= {MIN_RING_POSITIONS}))"""
     )

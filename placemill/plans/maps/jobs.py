@@ -22,7 +22,9 @@ def geojson_feature_export(
     return layers.read_features(spark, folder)
 
 
-def geojson_collections(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+def geojson_collections(
+    spark: SparkSession, tables_dir: str, output: str | None = None
+) -> DataFrame:
     """Store one GeoJSON FeatureCollection per postal area, ready to serve as a map layer."""
     places = staged_view(read_table(spark, tables_dir, "poi_stage", spread=True))
     return layers.write_postal_layers(places, output_folder(spark, output))

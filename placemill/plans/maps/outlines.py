@@ -53,10 +53,8 @@ def postal_outlines(stage: DataFrame) -> DataFrame:
     hulls = materialize(_hulls(points, materialize(_with_planes(areas))))
     cuts = _cuts(materialize(_borders(hulls)))
     corner = let_sql(
-        metres="least(reaches[n], limits[n])",
-        v=vector_sql(
-            lambda a: f"up.{a} * {EQUATOR_RADIUS_M}D + metres * (east.{a} * ray.x + north.{a} * ray.y)"
-        ),
+        slope=f"least(reaches[n], limits[n]) / {EQUATOR_RADIUS_M}D",
+        v=vector_sql(lambda a: f"up.{a} + slope * (east.{a} * ray.x + north.{a} * ray.y)"),
         result=coordinates_sql("v"),
     )
     lons, lats = (
@@ -71,7 +69,7 @@ def postal_outlines(stage: DataFrame) -> DataFrame:
 
 
 def _centred_areas(points: DataFrame) -> DataFrame:
-    """Each area with the place nearest its median as ``centre``, whose row id names the ``area``."""
+    """Each area with the place nearest its median as ``centre``; its row id names the ``area``."""
     median = F.expr(vector_sql(lambda a: f"percentile_approx(position.{a}, 0.5, 1000)"))
     medians = points.groupBy(*POSTAL_AREA).agg(
         F.count("*").alias("poi_count"), median.alias("median")
@@ -137,19 +135,18 @@ def _borders(hulls: DataFrame) -> DataFrame:
     option = let_sql(
         apart="x * ray.x + y * ray.y",
         begins=f"apart - other_extents[(n + {len(_BEARINGS) // 2}) % {len(_BEARINGS)}]",
-        result="""if(apart < 0.1D * distance_m, null, named_struct(
-            'gap', begins - extents[n], 'x', ray.x, 'y', ray.y,
-            'offset', least(greatest((extents[n] + begins) / 2D, 0.02D * apart), 0.98D * apart)))""",
-    )
-    normal = vector_sql(
-        lambda a: f"east.{a} * best.x + north.{a} * best.y - up.{a} * best.offset / {EQUATOR_RADIUS_M}D"
+        midway="least(greatest((extents[n] + begins) / 2D, 0.02D * apart), 0.98D * apart)",
+        result="""if(apart < 0.1D * distance_m, null,
+            named_struct('gap', begins - extents[n], 'x', ray.x, 'y', ray.y, 'offset', midway))""",
     )
+    slope = f"best.offset / {EQUATOR_RADIUS_M}D"
+    normal = vector_sql(lambda a: f"east.{a} * best.x + north.{a} * best.y - up.{a} * {slope}")
     best = F.expr(f"array_max(transform({_RAYS}, (ray, n) -> {option}))")
-    both_sides = f"stack(2, {', '.join(plane)}, other_{', other_'.join(plane)}) as ({', '.join(plane)})"
+    both_sides = F.stack(F.lit(2), *plane, *(f"other_{name}" for name in plane)).alias(*plane)
     depth = f"(-{EQUATOR_RADIUS_M}D * {dot_sql('normal', 'up')})"
     return (
         with_computed(pairs, best=best, normal=F.expr(normal))
-        .selectExpr("normal", both_sides)
+        .select("normal", both_sides)
         .selectExpr(
             "area",
             f"{dot_sql('normal', 'east')} / {depth} as a",

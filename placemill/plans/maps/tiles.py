@@ -7,31 +7,33 @@ from placemill.functions.text import folded
 from placemill.operators.ranking import most_frequent
 
 
+def with_tile(rows: DataFrame, zoom: int) -> DataFrame:
+    """The rows that web maps can show, with the ``tile_x`` and ``tile_y`` of their point."""
+    side = 2**zoom
+    shares = {
+        "tile_x": "double(longitude + 180) / 360D",
+        "tile_y": "(1D - asinh(tan(radians(latitude))) / pi()) / 2D",
+    }
+    tiles = (
+        f"int(least(floor({side} * {share}), {side - 1})) as {n}" for n, share in shares.items()
+    )
+    on_the_map = "latitude between -85.0511 and 85.0511 and longitude between -180 and 180"
+    return rows.where(on_the_map).selectExpr("*", *tiles)
+
+
 def tile_counts(stage: DataFrame, max_zoom: int = 14) -> DataFrame:
     """The places and their main category in every non-empty tile from zoom 0 to ``max_zoom``.
 
     Places are counted once, at the deepest zoom; the coarser tiles are sums of those counts.
     """
-    side = 2**max_zoom
-
-    def tile(share: str) -> str:
-        return f"int(least(greatest(floor({side} * {share}), 0), {side - 1}))"
-
-    deepest = (
-        stage.where("latitude between -85.0511 and 85.0511 and longitude between -180 and 180")
-        .groupBy(
-            F.expr(tile("double(longitude + 180) / 360D")).alias("x"),
-            F.expr(tile("(1D - asinh(tan(radians(latitude))) / pi()) / 2D")).alias("y"),
-            folded("top_category").alias("category"),
-        )
-        .count()
-    )
+    category = folded("top_category").alias("category")
+    deepest = with_tile(stage, max_zoom).groupBy("tile_x", "tile_y", category).count()
     return (
         deepest.withColumn("zoom", F.explode(F.sequence(F.lit(0), F.lit(max_zoom))))
         .groupBy(
             "zoom",
-            F.expr(f"shiftright(x, {max_zoom} - zoom)").alias("tile_x"),
-            F.expr(f"shiftright(y, {max_zoom} - zoom)").alias("tile_y"),
+            F.expr(f"shiftright(tile_x, {max_zoom} - zoom)").alias("tile_x"),
+            F.expr(f"shiftright(tile_y, {max_zoom} - zoom)").alias("tile_y"),
             "category",
         )
         .agg(F.sum("count").alias("places"))

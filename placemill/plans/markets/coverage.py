@@ -73,7 +73,7 @@ def _certain_picks(
             for bit in range(len(shortlist))
         ]
         best = min(range(len(shortlist)), key=lambda bit: (-gains[bit], shortlist[bit]))
-        if runner_up and (-runner_up["gain"], runner_up["probe_id"]) < (-gains[best], shortlist[best]):
+        if runner_up and (-runner_up.gain, runner_up.probe_id) < (-gains[best], shortlist[best]):
             return
         yield best, gains[best]
         patches = {probes: weight for probes, weight in patches.items() if not probes >> best & 1}

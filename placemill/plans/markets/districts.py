@@ -30,7 +30,9 @@ def districts(stage: DataFrame, reach_m: float = 100.0, min_places: int = 5) ->
         .groupBy("position")
         .agg(F.lit("border").alias("point_kind"), F.min("district_id").alias("district_id"))
     )
-    kinds = labelled.selectExpr("position", "'core' as point_kind", "district_id").unionByName(border)
+    kinds = labelled.selectExpr("position", "'core' as point_kind", "district_id").unionByName(
+        border
+    )
     return (
         located(stage)
         .join(kinds, "position", "left")
@@ -44,7 +46,11 @@ def _outskirts(sites: DataFrame, reach_m: float, min_places: int) -> DataFrame:
     A clump that is heavy enough is core as a whole. Only the sites of light clumps look around,
     and there is room for few of those near any spot, so this join is linear in the sites.
     """
-    light = sites.groupBy("clump").agg(F.sum("weight").alias("total")).where(F.col("total") < min_places)
+    light = (
+        sites.groupBy("clump")
+        .agg(F.sum("weight").alias("total"))
+        .where(F.col("total") < min_places)
+    )
     doubtful = lookup(sites, light, "clump", "left_semi").selectExpr(
         "row_id as site", "position as centre"
     )

@@ -27,7 +27,9 @@ def catchment_mix(stage: DataFrame, probes: DataFrame) -> DataFrame:
         .agg(
             F.sum("weight").alias("poi_count"),
             F.count_distinct(null_if_empty("brand")).alias("brand_count"),
-            F.when(F.every(F.col("distance_m").isNotNull()), F.min("distance_m")).alias("nearest_m"),
+            F.when(F.every(F.col("distance_m").isNotNull()), F.min("distance_m")).alias(
+                "nearest_m"
+            ),
         )
     )
     # Where a crowded cell was counted whole, its nearest place is still to be found.
@@ -81,7 +83,9 @@ def area_density(stage: DataFrame, areas: DataFrame) -> DataFrame:
 def nearest_rivals(stage: DataFrame, radius_m: float = 10_000.0) -> DataFrame:
     """Per chain outlet: the nearest of another brand in its category, and how many are in 500 m."""
     outlets = located(stage.where(has_text("brand") & has_text("top_category")))
-    outlets = materialize(outlets.select("row_id", *folded_columns("brand", "top_category"), "position"))
+    outlets = materialize(
+        outlets.select("row_id", *folded_columns("brand", "top_category"), "position")
+    )
     centres = outlets.withColumnRenamed("position", "centre")
 
     def closest() -> DataFrame:

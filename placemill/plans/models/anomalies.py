@@ -42,10 +42,16 @@ def anomaly_scores(stage: DataFrame) -> DataFrame:
     )
     scored = traits.select("row_id").join(scores, "row_id", "left").fillna({"anomaly_score": 0.0})
     ranked = number_rows(
-        scored.withColumn("normality", -F.col("anomaly_score")), "anomaly_rank", ["normality", "row_id"]
+        scored.withColumn("normality", -F.col("anomaly_score")),
+        "anomaly_rank",
+        ["normality", "row_id"],
     )
     return ranked.selectExpr(
-        "row_id", "anomaly_score", "anomaly_rank", "worst.trait as main_trait", "worst.value as odd_value"
+        "row_id",
+        "anomaly_score",
+        "anomaly_rank",
+        "worst.trait as main_trait",
+        "worst.value as odd_value",
     )
 
 

@@ -33,5 +33,5 @@ def city_types(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def record_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rank records by how odd their sub-category, size, hours and position are for their category."""
+    """Rank records by how odd their size, hours, position and kind are for their category."""
     return anomalies.anomaly_scores(read_table(spark, tables_dir, "poi_stage", spread=True))

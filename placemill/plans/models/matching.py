@@ -20,7 +20,9 @@ def match_scores(stage: DataFrame, labels: DataFrame) -> DataFrame:
     Every feature compares the two records symmetrically, so their order does not matter.
     """
     texts = (null_if_empty(folded(F.col(name).cast("string"))).alias(name) for name in _COMPARED)
-    records = stage.select("row_id", F.struct(*texts, position_of().alias("position")).alias("record"))
+    records = stage.select(
+        "row_id", F.struct(*texts, position_of().alias("position")).alias("record")
+    )
     pairs = labels
     for side in "ab":
         pairs = pairs.join(records.toDF(f"row_id_{side}", side), f"row_id_{side}")
@@ -42,12 +44,14 @@ def match_scores(stage: DataFrame, labels: DataFrame) -> DataFrame:
 def _features() -> Column:
     """Which columns agree, how alike the names are, and how far apart the points lie."""
     longer_name = "greatest(length(a.location_name), length(b.location_name))"
-    words = [f"split({side}.location_name, ' ')" for side in "ab"]
+    words = "split(a.location_name, ' '), split(b.location_name, ' ')"
     measures = [
         *(f"a.{name} = b.{name}" for name in _COMPARED),
         "levenshtein(a.location_name, b.location_name)",
         f"levenshtein(a.location_name, b.location_name) / {longer_name}",
-        f"array_size(array_intersect({', '.join(words)})) / array_size(array_union({', '.join(words)}))",
+        f"array_size(array_intersect({words})) / array_size(array_union({words}))",
         chord_sql("a.position", "b.position"),
     ]
-    return array_to_vector(F.array(*(F.expr(f"coalesce(double({m}), {_UNKNOWN}D)") for m in measures)))
+    return array_to_vector(
+        F.array(*(F.expr(f"coalesce(double({m}), {_UNKNOWN}D)") for m in measures))
+    )

@@ -25,11 +25,15 @@ def predicted_categories(stage: DataFrame) -> DataFrame:
     )
     training, others = split(rows, "row_id", F.col("true_category").isNotNull())
     if training.isEmpty():
-        scored = others.selectExpr("*", "string(null) as predicted_category", "double(null) as confidence")
+        scored = others.selectExpr(
+            "*", "string(null) as predicted_category", "double(null) as confidence"
+        )
     else:
         stages = [
             StringIndexer(inputCol="true_category", outputCol="label"),
-            CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_CATEGORY_TERMS, binary=True),
+            CountVectorizer(
+                inputCol="terms", outputCol="features", vocabSize=_CATEGORY_TERMS, binary=True
+            ),
             NaiveBayes(smoothing=0.1),
         ]
         model = Pipeline(stages=stages).fit(training)
@@ -62,11 +66,15 @@ def predicted_areas(stage: DataFrame) -> DataFrame:
         scored = others.selectExpr("*", "double(null) as prediction")
     else:
         stages = [
-            CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_AREA_TERMS, binary=True),
+            CountVectorizer(
+                inputCol="terms", outputCol="features", vocabSize=_AREA_TERMS, binary=True
+            ),
             LinearRegression(solver="normal", regParam=0.02),
         ]
         scored = Pipeline(stages=stages).fit(training).transform(others)
-    return scored.selectExpr("row_id", "row_use", "true_area_m2", "exp(prediction) as predicted_area_m2")
+    return scored.selectExpr(
+        "row_id", "row_use", "true_area_m2", "exp(prediction) as predicted_area_m2"
+    )
 
 
 def _terms(source: str, values: Column) -> Column:

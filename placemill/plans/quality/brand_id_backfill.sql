@@ -1,5 +1,8 @@
 WITH branded AS (
-    SELECT row_id, lower(trim(brand, ' ')) AS brand, lower(trim(coalesce(brand_id, ''), ' ')) AS given
+    SELECT
+        row_id,
+        lower(trim(brand, ' ')) AS brand,
+        lower(trim(coalesce(brand_id, ''), ' ')) AS given
     FROM poi_stage
     WHERE trim(brand, ' ') <> ''
 ), evidence AS (

@@ -39,7 +39,9 @@ def misplaced(stage: DataFrame, limit_m: float = 100_000.0, min_points: int = 5)
     places = stage.where(has_text("city")).dropna(subset=_AXES)
     places = places.select("row_id", *folded_columns(*_CITY), *_AXES)
     centres = city_centres(places, min_points)
-    centres = materialize(centres.withColumn("centre", position_of("centre_latitude", "centre_longitude")))
+    centres = materialize(
+        centres.withColumn("centre", position_of("centre_latitude", "centre_longitude"))
+    )
     strays = with_computed(places.join(centres, _CITY), own=position_of()).where(~is_close("own"))
     guesses = with_computed(
         strays,
@@ -52,7 +54,9 @@ def misplaced(stage: DataFrame, limit_m: float = 100_000.0, min_points: int = 5)
         .when(is_close("other_latitude") | is_close("other_longitude"), "mirrored")
         .otherwise("unknown")
     )
-    return guesses.select("row_id", *_AXES, "centre_latitude", "centre_longitude", fault.alias("fault"))
+    return guesses.select(
+        "row_id", *_AXES, "centre_latitude", "centre_longitude", fault.alias("fault")
+    )
 
 
 def proposed_postal_codes(stage: DataFrame, radius_m: float = 2_000.0) -> DataFrame:

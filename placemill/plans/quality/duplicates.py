@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placemill.functions.binding import with_computed
-from placemill.functions.geodesy import located
+from placemill.functions.geodesy import is_valid_point, located
 from placemill.functions.text import folded, has_text, null_if_empty
 from placemill.operators import clumps, grid, similarity
 from placemill.operators.components import connected_components
 from placemill.operators.joins import balanced_join, lookup, union_all
 from placemill.operators.proximity import file_disks, keep_within
+from placemill.plans.staging.cleaning import trimmed
 from placemill.schema import PLACE_COLUMNS
-from placemill.session import shuffle_width
 from placemill.sources.scratch import materialize
 
 SAME_PLACE_M = 50.0
@@ -40,7 +40,9 @@ def duplicate_pairs(stage: DataFrame) -> DataFrame:
     pairs = materialize(alike.select("a", "b", "name_edits", "distance_m"))
     members = materialize(rows.join(listings, ["position", "name"]).drop("position", "name"))
     for side in "ab":
-        named = members.selectExpr(f"listing as {side}", f"row_id as row_{side}", f"id as id_{side}")
+        named = members.selectExpr(
+            f"listing as {side}", f"row_id as row_{side}", f"id as id_{side}"
+        )
         pairs = balanced_join(pairs, named, [side])
     return pairs.where("a != b or row_a < row_b").selectExpr(
         "least(row_a, row_b) as row_id_a",
@@ -69,7 +71,9 @@ def duplicate_groups(stage: DataFrame) -> DataFrame:
         clumps.SPAN * SAME_PLACE_M,
         clumps.may_link(SAME_PLACE_M),
     )
-    ids = stage.select(F.col("row_id").alias("one"), null_if_empty(folded("id")).alias("id")).dropna()
+    ids = (
+        stage.select(F.col("row_id").alias("one"), null_if_empty(folded("id")).alias("id")).dropna()
+    )
     links = [
         clumps.linked_clumps(neighbours, points, SAME_PLACE_M),
         points.selectExpr("row_id as one", "clump").join(
@@ -92,6 +96,34 @@ def duplicate_groups(stage: DataFrame) -> DataFrame:
     return grouped.select("row_id", "group_id", "group_size", "survivor_row_id")
 
 
+def merged_records(stage: DataFrame, groups: DataFrame) -> DataFrame:
+    """One record per group of ``duplicate_groups``: the survivor, with its gaps filled.
+
+    A value that the survivor lacks comes from the group's latest row that has it. Columns that
+    only make sense together, such as the two coordinates, come from the same row.
+    """
+    usable = {
+        ("latitude", "longitude"): is_valid_point(),
+        ("top_category", "sub_category"): has_text("top_category"),
+        ("polygon_wkt", "geometry_type"): has_text("polygon_wkt"),
+        ("postal_code",): F.col("postal_code") > 0,
+    }
+    bundled = {name for bundle in usable for name in bundle}
+    usable |= {(name,): has_text(name) for name in PLACE_COLUMNS if name not in bundled}
+    standing = F.struct(F.col("row_id") == F.col("survivor_row_id"), "row_id")
+    best = {
+        name: F.max_by(name, F.when(is_usable, standing)).alias(name)
+        for bundle, is_usable in usable.items()
+        for name in bundle
+    }
+    return (
+        trimmed(stage)
+        .join(groups, "row_id")
+        .groupBy("group_id", "group_size", "survivor_row_id")
+        .agg(*(best[name] for name in PLACE_COLUMNS))
+    )
+
+
 def similar_names(stage: DataFrame, threshold: float = 0.7) -> DataFrame:
     """Pairs of names in one city whose trigrams have at least the given Jaccard similarity.
 
@@ -102,15 +134,15 @@ def similar_names(stage: DataFrame, threshold: float = 0.7) -> DataFrame:
         stage.select(folded("city").alias("city"), folded("location_name").alias("name"))
         .where("city != '' and length(name) >= 3")
         .distinct()
-        .repartition(shuffle_width(stage.sparkSession), "city", "name")
     )
     trigrams = similarity.trigrams("name")
-    banded = materialize(similarity.with_minhash_bands(names, trigrams, _BANDS, _HASHES_PER_BAND))
-    filed = banded.select("city", "name", F.explode("bands").alias("band"))
+    filed = materialize(similarity.under_minhash_bands(names, trigrams, _BANDS, _HASHES_PER_BAND))
     sides = (filed.withColumnRenamed("name", side) for side in ("name_a", "name_b"))
     candidates = balanced_join(*sides, ["city", "band"]).where("name_a < name_b").drop("band")
     exact = similarity.jaccard(similarity.trigrams("name_a"), similarity.trigrams("name_b"))
-    return with_computed(candidates.distinct(), similarity=exact).where(F.col("similarity") >= threshold)
+    return with_computed(candidates.distinct(), similarity=exact).where(
+        F.col("similarity") >= threshold
+    )
 
 
 def _named_points(stage: DataFrame) -> DataFrame:

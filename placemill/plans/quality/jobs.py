@@ -51,8 +51,13 @@ def parent_link_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parents.link_findings(read_table(spark, tables_dir, "poi_stage"))
 
 
+def parent_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Propose a parent for each place that has none but stands inside a known mall or campus."""
+    return parents.proposed_parents(read_table(spark, tables_dir, "poi_stage"))
+
+
 def parent_roots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Follow parent links to each place's outermost place, exposing dangling and circular chains."""
+    """Follow parent links to the outermost place, exposing dangling and circular chains."""
     return parents.outermost_places(read_table(spark, tables_dir, "poi_stage"))
 
 
@@ -71,6 +76,12 @@ def duplicate_poi_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return duplicates.duplicate_groups(read_table(spark, tables_dir, "poi_stage"))
 
 
+def merged_poi_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge each group of duplicates into one record that keeps what any of them knows."""
+    stage = read_table(spark, tables_dir, "poi_stage")
+    return duplicates.merged_records(stage, duplicates.duplicate_groups(stage))
+
+
 def approx_similar_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find nearly equal place names within each city, as candidates for merging."""
     return duplicates.similar_names(read_table(spark, tables_dir, "poi_stage"))

@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placemill.functions.binding import with_computed
-from placemill.functions.geodesy import distance, position_of
+from placemill.functions.geodesy import distance, located, position_of
 from placemill.functions.polygons import contains, shape_of
 from placemill.functions.text import folded, has_text, null_if_empty
-from placemill.operators.containment import with_polygon
+from placemill.operators.containment import pairs_inside, prepare_areas, with_polygon
 from placemill.operators.forest import Forest
+from placemill.operators.joins import rows_among
+from placemill.operators.ranking import first_rows
 from placemill.plans.changes.current import staged_places
+from placemill.plans.footprints.measures import with_area
 from placemill.sources.scratch import materialize
 
 
@@ -19,9 +22,9 @@ def link_findings(stage: DataFrame, far_m: float = 1_000.0) -> DataFrame:
     children = with_computed(stage.where(has_text("parent_id")), position=position_of()).select(
         "row_id", parent_key, (folded("parent_id") == folded("id")).alias("is_self"), "position"
     )
+    everyone = stage.select(folded("id").alias("parent_key"), "row_id")
     named = (
-        stage.select(folded("id").alias("parent_key"), "row_id")
-        .join(stage.where(has_text("parent_id")).select(parent_key), "parent_key", "left_semi")
+        rows_among(everyone, stage.where(has_text("parent_id")).select(parent_key))
         .groupBy("parent_key")
         .agg(F.count("*").alias("namesakes"), F.max("row_id").alias("row_id"))
     )
@@ -53,6 +56,26 @@ def link_findings(stage: DataFrame, far_m: float = 1_000.0) -> DataFrame:
     )
 
 
+def proposed_parents(stage: DataFrame) -> DataFrame:
+    """For each place without a parent, the smallest known parent whose footprint it stands in.
+
+    Places that are parents themselves get no proposal, so accepting them all makes no loop.
+    """
+    places = staged_places(stage).withColumn("parent", folded("parent_id"))
+    places = materialize(
+        places.select("place_key", "parent", "latitude", "longitude", "polygon_wkt")
+    )
+    parent_keys = places.where("parent != ''").selectExpr("parent as place_key").distinct()
+    venues = with_area(rows_among(places, parent_keys)).where(F.col("polygon").isNotNull())
+    venues = venues.selectExpr("place_key as parent_key", "area_m2 as parent_area_m2", "polygon")
+    unattached = places.where("parent = ''").join(parent_keys, "place_key", "left_anti")
+    inside = pairs_inside(
+        prepare_areas(venues), located(unattached).select("place_key", "position")
+    )
+    innermost = first_rows(inside, ["place_key"], ["parent_area_m2", "parent_key"], 1)
+    return innermost.select("place_key", "parent_key", "parent_area_m2")
+
+
 def outermost_places(stage: DataFrame) -> DataFrame:
     """Each place's ``root_key`` and ``depth``, and whether it is rooted, orphaned or cyclic."""
     places = materialize(_places(stage).select("node", "parent"))
@@ -85,7 +108,9 @@ def parent_totals(stage: DataFrame) -> DataFrame:
             F.count_distinct("category").alias("categories"),
         )
     )
-    return children.join(totals, "node").withColumnsRenamed({"node": "place_key", "count": "children"})
+    return children.join(totals, "node").withColumnsRenamed(
+        {"node": "place_key", "count": "children"}
+    )
 
 
 def _places(stage: DataFrame) -> DataFrame:

@@ -108,5 +108,10 @@ def unmet_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return unmet.unmet_demand(*read_tables(spark, tables_dir, "poi_stage", "search_requests"))
 
 
+def underserved_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Map where radius searches for a category find nothing, and how far the nearest one is."""
+    return unmet.underserved_tiles(*read_tables(spark, tables_dir, "poi_stage", "point_probes"))
+
+
 def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return criteria.distinct_requests(read_table(spark, tables_dir, "search_requests"))

@@ -1,13 +1,17 @@
-"""Searches for a category in a city that the data cannot answer."""
+"""Searches that the data cannot answer, by city and on the map."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placemill.functions.geodesy import located
 from placemill.functions.text import folded, has_text
 from placemill.operators import similarity
 from placemill.operators.joins import balanced_join, lookup
+from placemill.operators.proximity import nearest
 from placemill.operators.ranking import first_rows
+from placemill.plans.maps.tiles import with_tile
 from placemill.plans.search.criteria import distinct_requests, with_criteria
+from placemill.plans.search.probes import search_disks
 from placemill.sources.scratch import materialize
 
 
@@ -37,11 +41,44 @@ def unmet_demand(stage: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
+def underserved_tiles(
+    stage: DataFrame, probes: DataFrame, zoom: int = 13, horizon_m: float = 100_000.0
+) -> DataFrame:
+    """The map tiles and categories in which radius searches came back empty.
+
+    Each has its ``searches``, the ``empty_searches`` and the ``callers`` behind them, and how far
+    those were on average from the nearest such place, where there is one within the horizon.
+    """
+    category = folded("top_category").alias("category")
+    wishes = with_tile(probes.where(has_text("top_category")), zoom)
+    searches = search_disks(wishes, "probe_id", "caller_id", "tile_x", "tile_y", category)
+    closest = nearest(
+        searches.withColumn("horizon_m", F.greatest("radius_m", F.lit(horizon_m))),
+        located(stage).select("row_id", "position", category),
+        "horizon_m",
+        per=["probe_id"],
+        tie="row_id",
+        keys=["category"],
+    )
+    is_empty = F.isnull("distance_m") | (F.col("distance_m") > F.col("radius_m"))
+    return (
+        searches.join(closest.select("probe_id", "distance_m"), "probe_id", "left")
+        .groupBy("tile_x", "tile_y", "category")
+        .agg(
+            F.count("*").alias("searches"),
+            F.count_if(is_empty).alias("empty_searches"),
+            F.count_distinct(F.when(is_empty, F.col("caller_id"))).alias("callers"),
+            F.avg(F.when(is_empty, F.col("distance_m"))).alias("mean_nearest_m"),
+        )
+        .where("empty_searches > 0")
+    )
+
+
 def _suggestions(unknown: DataFrame, cities: DataFrame) -> DataFrame:
     """For each unknown city the known one that is fewest edits away, ties to the larger city."""
     known = cities.where("city != ''").withColumnRenamed("city", "suggested_city")
     candidates = balanced_join(
-        similarity.under_nearby_edit_keys(unknown, "city"),
+        similarity.under_nearby_edit_keys(unknown, "city").hint("merge"),
         similarity.under_own_edit_keys(known, "suggested_city"),
         ["key"],
     )

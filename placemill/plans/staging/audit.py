@@ -78,7 +78,7 @@ class AuditLog:
         return self
 
     def append(self, entries: DataFrame, load_id: str, run_time: datetime) -> None:
-        """Log ``warnings`` under ids that continue the stored ones. A repeated load adds nothing."""
+        """Log ``warnings`` under ids that continue the stored ones, once per ``load_id``."""
 
         def write(path: str) -> None:
             number_rows(entries, "log_id").select(

@@ -1,5 +1,8 @@
 WITH variants AS (
-    SELECT lower(trim(coalesce(id, ''), ' ')) AS place_key, * EXCLUDE (row_id, id), count(*) AS copies
+    SELECT
+        lower(trim(coalesce(id, ''), ' ')) AS place_key,
+        * EXCLUDE (row_id, id),
+        count(*) AS copies
     FROM poi_stage
     GROUP BY ALL
 ), ids AS (

@@ -55,7 +55,9 @@ def dimension_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     return members.drop("qualifier_spelling")
 
 
-def location_dimension(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+def location_dimension(
+    spark: SparkSession, tables_dir: str, output: str | None = None
+) -> DataFrame:
     """Store the distinct locations with their points and the number of places that share each."""
     locations = dimensions.distinct_locations(cleaned(read_table(spark, tables_dir, "poi_stage")))
     stored = write_table(locations, f"{output_folder(spark, output)}/location")
@@ -97,4 +99,6 @@ def category_tag_bridge(
     tags = side_tables.place_tags(read_table(spark, tables_dir, "poi_stage"))
     dimension = write_table(side_tables.tag_dimension(tags), f"{folder}/tag")
     bridge = write_table(side_tables.tag_bridge(tags, dimension), f"{folder}/poi_tag")
-    return bridge.join(dimension, "tag_id").select("row_id", "tag", "tag_id", "tag_order", "tag_rows")
+    return bridge.join(dimension, "tag_id").select(
+        "row_id", "tag", "tag_id", "tag_order", "tag_rows"
+    )

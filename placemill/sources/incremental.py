@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from placemill.operators.joins import rows_among
 from placemill.operators.ranking import first_rows
 from placemill.sources.files import numbered_folders, write_once
 
@@ -72,7 +73,7 @@ class KeyedTable:
         return self._changes.batches()
 
     def merge(self, batch: int, rows: DataFrame, replacing: DataFrame | None = None) -> None:
-        """Set ``rows``. Those of the stored rows ``replacing`` that get no successor are deleted."""
+        """Set ``rows``, and delete those of the stored rows ``replacing`` whose key is not set."""
         changes = rows.withColumn("_deleted", F.lit(False))
         if replacing is not None:
             both = changes.unionByName(replacing.withColumn("_deleted", F.lit(True)))
@@ -93,7 +94,7 @@ class KeyedTable:
         self._store(batch, totals.withColumn("_deleted", is_zero))
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The table now or before a batch; only the rows that equal one of ``matching``, if given."""
+        """The table now or before a batch, or just its rows that equal a row of ``matching``."""
         return self._current(before, matching).drop("_batch", "_deleted")
 
     def set_by(self, batch: int) -> DataFrame:
@@ -114,9 +115,7 @@ class KeyedTable:
 
     def _current(self, before: int | None, matching: DataFrame | None) -> DataFrame:
         def wanted(rows: DataFrame) -> DataFrame:
-            if matching is None:
-                return rows
-            return rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
+            return rows if matching is None else rows_among(rows, matching)
 
         base, later = self._pieces(before)
         rows = wanted(base)

@@ -16,7 +16,9 @@ from placemill.streaming.replay import replay
 from placemill.streaming.requests import CallerSessions, HourlyTraffic, SearchAnswers
 
 
-def stream_file_import(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+def stream_file_import(
+    spark: SparkSession, tables_dir: str, output: str | None = None
+) -> DataFrame:
     """Import CSV files into staging as they land, each once, with a receipt per file."""
     return replay(FileImport(spark, *_folders(spark, output)), tables_dir, "poi_file_lines")
 
@@ -31,7 +33,9 @@ def stream_live_place_counts(
 ) -> DataFrame:
     """Keep the current places and their counts per region and category up to date."""
     stage = read_table(spark, tables_dir, "poi_stage")
-    return replay(LivePlaceCounts(spark, *_folders(spark, output), stage), tables_dir, "poi_changes")
+    return replay(
+        LivePlaceCounts(spark, *_folders(spark, output), stage), tables_dir, "poi_changes"
+    )
 
 
 def stream_geofence_events(

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from placemill.functions.geodesy import located
 from placemill.functions.text import folded_columns
 from placemill.operators.containment import pairs_inside, prepare_areas, usable_polygons
+from placemill.operators.joins import rows_among
 from placemill.operators.ordering import OrderedGroups
 from placemill.plans.changes.current import EVENT_ORDER, CurrentPlaces, change_events, staged_events
 from placemill.plans.staging.audit import warnings
@@ -137,12 +138,13 @@ class GeofenceEvents(TableStream):
         return self.crossings.read()
 
     def _locate(self, batch: int, events: DataFrame) -> None:
-        self.whereabouts.append(batch, pairs_inside(self._areas, located(events.where("not is_delete"))))
+        points = located(events.where("not is_delete"))
+        self.whereabouts.append(batch, pairs_inside(self._areas, points))
 
     def _new_steps(self, batch: int, events: DataFrame) -> DataFrame:
         """The changes that are new or follow a new one, with the ``previous_id`` of their place."""
         self.timeline.append(batch, events.withColumn("arrived_in", F.lit(batch)))
-        affected = self.timeline.read(before=batch + 1).join(events, "place_key", "left_semi")
+        affected = rows_among(self.timeline.read(before=batch + 1), events.select("place_key"))
         ordered = OrderedGroups.of(affected, ["place_key"], EVENT_ORDER)
         return materialize(
             ordered.with_previous("previous", F.struct("change_id", "arrived_in"))

@@ -9,7 +9,11 @@ from placemill.sources.tables import in_deliveries, read_table
 from placemill.streaming.base import TableStream
 
 # The column that tells the order in which each table's rows arrived.
-_ARRIVAL = {"poi_changes": "received_at", "search_requests": "received_at", "point_probes": "probe_id"}
+_ARRIVAL = {
+    "poi_changes": "received_at",
+    "search_requests": "received_at",
+    "point_probes": "probe_id",
+}
 _FILES = "poi_file_lines"
 
 

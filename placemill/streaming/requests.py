@@ -74,8 +74,12 @@ class HourlyTraffic(TableStream):
         in_these_hours = F.col("hour_start").between(*time_span(rows, "hour_start"))
         known = self.callers.read(before=batch).where(in_these_hours)
         self.callers.append(batch, calls.join(known, calls.columns, "left_anti"))
-        requests = rows.selectExpr("hour_start", "kind", "1 as requests", "int(is_late) as late_requests")
-        callers = self.callers.read_batches([batch]).selectExpr("hour_start", "kind", "1 as callers")
+        requests = rows.selectExpr(
+            "hour_start", "kind", "1 as requests", "int(is_late) as late_requests"
+        )
+        callers = self.callers.read_batches([batch]).selectExpr(
+            "hour_start", "kind", "1 as callers"
+        )
         self.figures.add(batch, requests.unionByName(callers, allowMissingColumns=True).fillna(0))
 
     def read(self) -> DataFrame:
@@ -97,7 +101,9 @@ class CallerSessions(TableStream):
 
     def arrivals(self) -> DataFrame:
         requests = self.input("search_requests").where(F.col("caller_id").isNotNull())
-        return requests.select("request_id", "caller_id", "requested_at").dropDuplicates(["request_id"])
+        return requests.select("request_id", "caller_id", "requested_at").dropDuplicates(
+            ["request_id"]
+        )
 
     def process(self, batch: int, rows: DataFrame) -> None:
         singles = rows.selectExpr(
@@ -108,30 +114,36 @@ class CallerSessions(TableStream):
             "request_id as first_request_id",
         )
         # Requests in one half hour of the clock cannot be a gap apart. Merging those first leaves
-        # even the busiest caller two rows per hour for the window below.
-        half_hour = hour_start("session_start"), F.floor(F.minute("session_start") / SESSION_GAP_MINUTES)
-        stored = self.sessions.read(before=batch, matching=rows.select("caller_id"))
-        pieces = _merged(singles.withColumn("session", F.struct(*half_hour))).unionByName(stored)
-        in_order = Window.partitionBy("caller_id").orderBy("session_start", "first_request_id")
-        active_until = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        after_gap = F.col("session_start") > plus(active_until, SESSION_GAP_MINUTES, "MINUTE")
-        numbered = pieces.withColumn("after_gap", after_gap).withColumn(
-            "session", F.count_if("after_gap").over(in_order)
-        )
-        self.sessions.merge(batch, _merged(numbered), replacing=stored)
+        # even the busiest caller two rows per hour for the window that finds the gaps.
+        half = F.floor(F.minute("session_start") / SESSION_GAP_MINUTES)
+        pieces = _merged(singles.withColumn("session", F.struct(hour_start("session_start"), half)))
+        earliest, _ = time_span(rows, "requested_at")
+        in_reach = F.col("session_end") >= plus(earliest, -SESSION_GAP_MINUTES, "MINUTE")
+        stored = self.sessions.read(before=batch, matching=rows.select("caller_id")).where(in_reach)
+        self.sessions.merge(batch, _merged(_numbered(pieces.unionByName(stored))), replacing=stored)
 
     def read(self) -> DataFrame:
         return self.sessions.read()
 
 
+def _numbered(pieces: DataFrame) -> DataFrame:
+    """Add ``session``, which goes up by one after each gap in a caller's activity."""
+    in_order = Window.partitionBy("caller_id").orderBy("session_start", "first_request_id")
+    active_until = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    after_gap = F.col("session_start") > plus(active_until, SESSION_GAP_MINUTES, "MINUTE")
+    marked = pieces.withColumn("after_gap", after_gap)
+    return marked.withColumn("session", F.count_if("after_gap").over(in_order))
+
+
 def _merged(pieces: DataFrame) -> DataFrame:
+    first = F.min(F.struct("session_start", "first_request_id"))
     return (
         pieces.groupBy("caller_id", "session")
         .agg(
             F.min("session_start").alias("session_start"),
             F.max("session_end").alias("session_end"),
             F.sum("requests").alias("requests"),
-            F.expr("min(struct(session_start, first_request_id)).first_request_id as first_request_id"),
+            first["first_request_id"].alias("first_request_id"),
         )
         .drop("session")
     )

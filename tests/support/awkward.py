@@ -19,7 +19,17 @@ TOWNS = {
     "Кестадба": (58.04, 72.3),
 }
 HOT_SPOT = (33.4509, -111.9462)
-NAMES = ["Café Ola", "CAFÉ OLA ", "Cafe Olaf", "Kafe Ol", "a", "ab", "😀 Bar", "😀😀 Bar", 'Say "hi"\\\n']
+NAMES = [
+    "Café Ola",
+    "CAFÉ OLA ",
+    "Cafe Olaf",
+    "Kafe Ol",
+    "a",
+    "ab",
+    "😀 Bar",
+    "😀😀 Bar",
+    'Say "hi"\\\n',
+]
 CATEGORIES = ["Food Markets", " food markets", "Eating Places", "Ferries", "\tFerries"]
 
 HOURS = [
@@ -95,7 +105,7 @@ CRITERIA = [
     "{'City':'Datum'}",
     '{"City":"Da\ttum"}',
     '{"LocationRadius":NaN}',
-    '[{"City":"Datum","LocationRadius":"5"},7,"{\\"City\\":\\"x\\"}",null,[{}],{},{"City":"Datum"}]',
+    '[{"City":"Datum","LocationRadius":"5"},7,"{\\"City\\":\\"x\\"}",null,[{}],{},{}]',
     '[{"City":"Datum"},]',
     '{"city":"Datum","View":{"City":"Morrow"}}',
     '{"City":"Morrow","City":" DATUM ","POIName":null}',
@@ -136,10 +146,19 @@ LINES = [
     "," * 16,
     "," * 15,
     "," * 17,
-    *(_LINE.format(code, "1") for code in ["007", " -7 ", '"+7"', "", " ", "7.0", "2147483648", "7\t"]),
+    *(
+        _LINE.format(code, "1")
+        for code in ["007", " -7 ", '"+7"', "", " ", "7.0", "2147483648", "7\t"]
+    ),
     *(
         _LINE.format("7", latitude)
-        for latitude in ["-0.0000000000000005", " 1e2 ", ".5", "1." + "3" * 60, "999999.9999999999999999"]
+        for latitude in [
+            "-0.0000000000000005",
+            " 1e2 ",
+            ".5",
+            "1." + "3" * 60,
+            "999999.9999999999999999",
+        ]
         + ['"1,5"', "NaN", "1d", "1e999999999999", '""']
     ),
     _LINE.format("7", "1")[:-1],
@@ -156,11 +175,14 @@ def awkward_tables() -> dict[str, list[dict]]:
     areas = [None, *UNUSABLE_POLYGONS, *SMALL_POLYGONS * 2, *LARGE_POLYGONS]
     areas += [maker.star(maker.near(centre), 150) for centre in [*TOWNS.values(), HOT_SPOT] * 2]
     files = ["a.csv", "_b c+d%41/é=.csv", ""]
-    lines = [(name, line) for name in files for line in LINES if name == "a.csv" or maker.chance(0.5)]
+    lines = [
+        (name, line) for name in files for line in LINES if name == "a.csv" or maker.chance(0.5)
+    ]
     return {
         "poi_stage": stage,
         "poi_file_lines": [
-            {"line_id": n, "file_name": name, "line_text": line} for n, (name, line) in enumerate(lines)
+            {"line_id": n, "file_name": name, "line_text": line}
+            for n, (name, line) in enumerate(lines)
         ],
         "poi_changes": maker.redelivered([maker.change(n, stage) for n in range(1, 240)]),
         "search_requests": maker.redelivered(

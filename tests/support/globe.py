@@ -72,7 +72,9 @@ def polygon(wkt: str | None) -> list | None:
     found = re.fullmatch(r"\s*(multi)?polygon\s*(\(.*\))\s*", wkt or "", re.I | re.S | re.A)
     if not found:
         return None
-    pairs = re.sub(rf"({NUMBER})\s+({NUMBER})", lambda m: f"({float(m[1])},{float(m[2])})", found[2])
+    pairs = re.sub(
+        rf"({NUMBER})\s+({NUMBER})", lambda m: f"({float(m[1])},{float(m[2])})", found[2]
+    )
     try:
         parts = json.loads(pairs.replace("(", "[").replace(")", "]"))
         parts = parts if found[1] else [parts]
@@ -129,7 +131,10 @@ def gap_m(ring, vector: np.ndarray) -> float:
     normals /= np.maximum(np.linalg.norm(normals, axis=1, keepdims=True), 1e-300)
     past_start = (np.cross(normals, corners[:-1]) * (vector - corners[:-1])).sum(axis=1) > 0
     before_end = (np.cross(normals, corners[1:]) * (vector - corners[1:])).sum(axis=1) < 0
-    gaps = [*np.linalg.norm(corners - vector, axis=1), *np.abs(normals @ vector)[past_start & before_end]]
+    gaps = [
+        *np.linalg.norm(corners - vector, axis=1),
+        *np.abs(normals @ vector)[past_start & before_end],
+    ]
     return min(gaps) * A
 
 

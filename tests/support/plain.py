@@ -100,7 +100,9 @@ def delivered_lines(tables) -> list[SimpleNamespace]:
             skipped = text in ("", ",".join(PLACE_COLUMNS))
             record = None if skipped else csv_record(text)
             outcome = "skipped" if skipped else "accepted" if record else "rejected"
-            lines.append(SimpleNamespace(file=row.file_name, text=text, outcome=outcome, record=record))
+            lines.append(
+                SimpleNamespace(file=row.file_name, text=text, outcome=outcome, record=record)
+            )
     return lines
 
 

@@ -1,10 +1,16 @@
 """The change feed, however it is cut into deliveries."""
 
+from collections import defaultdict
+from datetime import datetime, timedelta
+from itertools import pairwise
+
+import numpy as np
+
 from placemill.plans.changes import jobs
 from placemill.plans.changes.current import CurrentPlaces
 from placemill.plans.changes.growing_dimensions import GrowingDimensions
 from placemill.sources.tables import in_deliveries
-from tests.support import plain
+from tests.support import globe, plain
 from tests.support.tables import assert_same_rows, fold
 
 
@@ -27,6 +33,25 @@ def test_member_ids_do_not_depend_on_the_cuts_or_on_repeats(awkward, tmp_path):
     assert_same_rows(dimensions.read().collect(), awkward.run(jobs.dimension_incremental_load))
 
 
+def test_turnover(tables):
+    counts = defaultdict(lambda: np.zeros(4, dtype=int))
+    for timeline in plain.timelines(tables).values():
+        states = {event.changed_at: None if event.is_delete else event for event in timeline}
+        for (_, old), (time, new) in pairwise([(None, None), *states.items()]):
+            points = [globe.point_of(state) for state in (old, new) if state]
+            happened = [
+                bool(new and not old),
+                bool(old and not new),
+                bool(old and new and all(points) and globe.vincenty(*points)[0] > 100),
+                bool(old and new and fold(old.location_name) != fold(new.location_name)),
+            ]
+            if any(happened) and time > datetime.min:
+                monday, place = time.date() - timedelta(days=time.weekday()), new or old
+                counts[monday, fold(place.country_code), fold(place.top_category)] += happened
+    expected = [(*market, *totals.tolist()) for market, totals in counts.items()]
+    assert_same_rows(tables.run(jobs.place_turnover), expected)
+
+
 def test_searches_see_the_places_of_their_moment(tables):
     timelines = plain.timelines(tables)
     events = [event for timeline in timelines.values() for event in timeline]

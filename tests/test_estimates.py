@@ -26,9 +26,15 @@ def test_dimension_sizes(tables):
         assert estimate.row_count == len(rows)
         assert estimate.ids == roughly(len({fold(row.id) for row in rows}))
         assert estimate.names == roughly(len({fold(row.location_name) for row in rows}))
-        assert estimate.postal_areas == roughly(len({(fold(r.city), r.postal_code or 0) for r in rows}))
+        assert estimate.postal_areas == roughly(
+            len({(fold(r.city), r.postal_code or 0) for r in rows})
+        )
         locations = {
-            (r.latitude, r.longitude, *map(fold, (r.location_name, r.polygon_wkt, r.operation_hours)))
+            (
+                r.latitude,
+                r.longitude,
+                *map(fold, (r.location_name, r.polygon_wkt, r.operation_hours)),
+            )
             for r in rows
         }
         assert estimate.locations == roughly(len(locations))
@@ -44,7 +50,9 @@ def test_brand_reach(tables):
     estimates = tables.run(jobs.approx_brand_reach)
     assert sorted(row[:2] for row in estimates) == sorted(callers)
     for brand, week, that_week, to_date in estimates:
-        earlier = (ids for (name, monday), ids in callers.items() if name == brand and monday <= week)
+        earlier = (
+            ids for (name, monday), ids in callers.items() if name == brand and monday <= week
+        )
         assert that_week == roughly(len(callers[brand, week]))
         assert to_date == roughly(len(set().union(*earlier)))
 

@@ -37,8 +37,13 @@ def test_parsing(tables):
 def test_a_ring_of_fifty_thousand_positions_is_parsed(build):
     turns = np.linspace(0, 2 * np.pi, 50_000, endpoint=False)
     ring = ", ".join(f"{np.cos(t):.9f} {np.sin(t):.9f}" for t in [*turns, 0])
-    rows = build(poi_stage=stage_of(f"POLYGON (({ring}))", f"POLYGON (({ring}")).run(jobs.footprint_parse)
-    assert {(row.status, row.position_count) for row in rows} == {("usable", 50_001), ("unusable", None)}
+    rows = build(poi_stage=stage_of(f"POLYGON (({ring}))", f"POLYGON (({ring}")).run(
+        jobs.footprint_parse
+    )
+    assert {(row.status, row.position_count) for row in rows} == {
+        ("usable", 50_001),
+        ("unusable", None),
+    }
 
 
 def test_area_and_perimeter(tables):
@@ -69,7 +74,9 @@ def test_lookup(tables):
     for probe in probes.rows:
         rows = [row for _, row in owners[probe.probe_id]]
         by_distance = plain.nearest_first(globe.Places(rows).within(globe.point_of(probe), np.inf))
-        best = by_distance[0][0].row_id if by_distance else min((r.row_id for r in rows), default=None)
+        best = by_distance[0][0].row_id if by_distance else min(
+            (r.row_id for r in rows), default=None
+        )
         expected.append((probe.probe_id, len(rows), best))
     assert_same_rows(tables.run(jobs.footprint_lookup), expected)
 
@@ -160,6 +167,8 @@ def test_untangled_scribbles_cover_the_same_ground_without_crossing(build):
 def test_every_unusable_footprint_is_reported_and_every_repair_is_usable(tables):
     repaired = tables.run(jobs.footprint_repair)
     drawn = [row for row in tables.rows("poi_stage") if clean(row.polygon_wkt)]
-    assert {r.row_id for r in drawn if not globe.polygon(r.polygon_wkt)} <= {r.row_id for r in repaired}
+    assert {r.row_id for r in drawn if not globe.polygon(r.polygon_wkt)} <= {
+        r.row_id for r in repaired
+    }
     texts = [row.repaired_wkt for row in repaired if row.repaired_wkt]
     assert texts and all(map(globe.polygon, texts))

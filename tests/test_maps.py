@@ -20,7 +20,9 @@ def parsed(text):
 def postal_areas(tables):
     return plain.grouped(
         globe.Places(tables.rows("poi_stage")).rows,
-        lambda row: (fold(row.country_code), fold(row.region), fold(row.city), row.postal_code or 0),
+        lambda row: (
+            fold(row.country_code), fold(row.region), fold(row.city), row.postal_code or 0
+        ),
     )
 
 
@@ -94,11 +96,15 @@ def test_the_store_answers_any_box_and_skips_distant_folders(awkward, tmp_path):
 
 def test_outlines_do_not_overlap(tables):
     outlines = tables.run(jobs.postal_area_outlines)
-    areas = {key: len(rows) for key, rows in postal_areas(tables).items() if all(key) and key[3] > 0}
+    areas = {
+        key: len(rows) for key, rows in postal_areas(tables).items() if all(key) and key[3] > 0
+    }
     assert {row[:4]: row.poi_count for row in outlines} == areas
     drawn = list(enumerate(row.outline_wkt for row in outlines if row.outline_wkt))
     polygons = usable_polygons(tables.spark.createDataFrame(drawn, "id int, polygon_wkt string"))
-    assert drawn and sorted(overlapping_pairs(polygons, "id").collect()) == [(n, n) for n, _ in drawn]
+    assert drawn and sorted(overlapping_pairs(polygons, "id").collect()) == [
+        (n, n) for n, _ in drawn
+    ]
 
 
 def test_outlines_hold_nearly_all_of_their_own_places(sample):

@@ -36,7 +36,9 @@ def test_catchments(tables):
         for name, part in plain.grouped(found, lambda pair: category(pair[0])).items():
             brands = {fold(row.brand) for row, _ in part} - {""}
             nearest = min(metres for _, metres in part)
-            expected.append((probe.probe_id, name, len(part), len(brands), nearest, len(part) / len(found)))
+            expected.append(
+                (probe.probe_id, name, len(part), len(brands), nearest, len(part) / len(found))
+            )
     assert_same_rows(tables.run(jobs.catchment_category_mix), expected)
 
 
@@ -53,7 +55,9 @@ def test_density_of_drawn_areas(tables):
         counts = Counter(filter(None, map(category, inside)))
         assert summary.poi_count == len(inside)
         assert summary.main_category == min(counts, key=lambda c: (-counts[c], c), default=None)
-        assert summary.pois_per_km2 == (len(inside) / summary.area_km2 if summary.area_km2 else None)
+        assert summary.pois_per_km2 == (
+            len(inside) / summary.area_km2 if summary.area_km2 else None
+        )
         # The mesh of the numerical integration is too coarse for continents.
         if globe.perimeter_m(parts) < 1e6:
             assert summary.area_km2 == pytest.approx(globe.area_m2(parts) / 1e6, rel=1e-6)
@@ -68,7 +72,9 @@ def test_competitors(tables):
             for other, metres in outlets.within(globe.point_of(row), 10_000)
             if category(other) == category(row) and fold(other.brand) != fold(row.brand)
         )
-        first = [(rival.row_id, fold(rival.brand), metres) for rival, metres in rivals] or [[None] * 3]
+        first = [(rival.row_id, fold(rival.brand), metres) for rival, metres in rivals] or [
+            [None] * 3
+        ]
         expected.append((row.row_id, fold(row.brand), *first[0], sum(m <= 500 for _, m in rivals)))
     assert_same_rows(tables.run(jobs.nearest_competitor), expected)
 
@@ -92,11 +98,15 @@ def test_districts(tables):
         for row in places.rows
     }
     core = {row for row, others in around.items() if len(others) >= 5}
-    district = plain.components(core, [(row, other) for row in core for other in around[row] & core])
+    district = plain.components(
+        core, [(row, other) for row in core for other in around[row] & core]
+    )
     expected = []
     for row, others in around.items():
         lowest = min((district[other] for other in others & core), default=None)
-        expected.append((row, "core" if row in core else "noise" if lowest is None else "border", lowest))
+        expected.append(
+            (row, "core" if row in core else "noise" if lowest is None else "border", lowest)
+        )
     assert_same_rows(tables.run(jobs.poi_districts), expected)
 
 

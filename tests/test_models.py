@@ -24,9 +24,15 @@ def test_categories_are_mostly_right(large_sample):
 
 def test_every_untrained_row_gets_a_known_category(awkward):
     stage = awkward.rows("poi_stage")
-    trained = {row.row_id: fold(row.top_category) for row in stage if fold(row.top_category) and row.row_id % 5}
+    trained = {
+        row.row_id: fold(row.top_category)
+        for row in stage
+        if fold(row.top_category) and row.row_id % 5
+    }
     predicted = awkward.run(jobs.category_prediction)
-    assert sorted(row.row_id for row in predicted) == [r.row_id for r in stage if r.row_id not in trained]
+    assert sorted(row.row_id for row in predicted) == [
+        r.row_id for r in stage if r.row_id not in trained
+    ]
     assert all(row.predicted_category in trained.values() for row in predicted)
     assert all(0 <= row.confidence <= 1 for row in predicted)
 
@@ -34,11 +40,17 @@ def test_every_untrained_row_gets_a_known_category(awkward):
 def test_areas_are_mostly_within_a_factor_of_two(large_sample):
     predicted = large_sample.run(jobs.footprint_area_model)
     assert all(0 < row.predicted_area_m2 < math.inf for row in predicted)
-    assert mean(0.5 <= r.predicted_area_m2 / r.true_area_m2 <= 2 for r in held_out(predicted)) >= 0.5
+    assert mean(
+        0.5 <= r.predicted_area_m2 / r.true_area_m2 <= 2 for r in held_out(predicted)
+    ) >= 0.5
 
 
 def test_one_training_row_is_enough_and_none_gives_nulls(build):
-    known = {"row_id": 1, "top_category": "Ferries", "polygon_wkt": "POLYGON ((0 0, 1 0, 1 1, 0 0))"}
+    known = {
+        "row_id": 1,
+        "top_category": "Ferries",
+        "polygon_wkt": "POLYGON ((0 0, 1 0, 1 1, 0 0))",
+    }
     one, none = build(poi_stage=[known, {"row_id": 2}]), build(poi_stage=[{"row_id": 2}])
     assert one.run(jobs.category_prediction) == [(2, "fill", None, "ferries", 1.0)]
     assert one.run(jobs.footprint_area_model)[0].predicted_area_m2 > 0
@@ -71,7 +83,9 @@ def test_verdicts_that_all_agree_still_give_scores(build):
 def test_the_forecast_beats_a_constant(large_sample):
     times = [request.requested_at for request in plain.requests(large_sample)]
     start = datetime.combine(max(times).date() - timedelta(days=6), time())
-    constant = sum(moment < start for moment in times) / ((start.date() - min(times).date()).days * 24)
+    constant = sum(moment < start for moment in times) / (
+        (start.date() - min(times).date()).days * 24
+    )
     actual = Counter(moment.replace(minute=0, second=0, microsecond=0) for moment in times)
     week = large_sample.run(jobs.search_volume_forecast)
     hours = [start + timedelta(hours=n) for n in range(168)]
@@ -96,10 +110,14 @@ def test_city_types_explain_the_mix_of_categories(large_sample):
     sizes = Counter(key[:3] for key in counts.elements())
     categories = sorted({key[3] for key in counts})
     cities = large_sample.run(jobs.city_types)
-    assert {city[:3]: city.poi_count for city in cities} == {c: n for c, n in sizes.items() if n >= 10}
+    assert {city[:3]: city.poi_count for city in cities} == {
+        c: n for c, n in sizes.items() if n >= 10
+    }
 
     def scatter(rows):
-        profiles = np.array([[counts[*r[:3], name] / r.poi_count for name in categories] for r in rows])
+        profiles = np.array(
+            [[counts[*r[:3], name] / r.poi_count for name in categories] for r in rows]
+        )
         return ((profiles - profiles.mean(axis=0)) ** 2).sum()
 
     types = plain.grouped(cities, lambda city: city.city_type)
@@ -128,7 +146,9 @@ def test_planted_anomalies_rank_first_and_name_their_trait(build):
     }
     rows = [ordinary | change for change in odd.values()] + [ordinary] * 64 + [{}]
     stage = [row | {"row_id": n} for n, row in enumerate(rows)]
-    ranked = sorted(build(poi_stage=stage).run(jobs.record_anomaly_scores), key=lambda r: r.anomaly_rank)
+    ranked = sorted(
+        build(poi_stage=stage).run(jobs.record_anomaly_scores), key=lambda r: r.anomaly_rank
+    )
     assert [row.anomaly_rank for row in ranked] == list(range(1, len(stage) + 1))
     assert [(row.row_id, row.main_trait) for row in ranked[:4]] == list(enumerate(odd))
     assert ranked[3].anomaly_score > 5 and ranked[4].anomaly_score == 0

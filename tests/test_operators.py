@@ -39,7 +39,9 @@ def test_distances_of_all_lengths_agree_with_iteration(spark):
     steps = rng.uniform(-1, 1, (3000, 2)) * 10 ** rng.uniform(-5, 2.2, (3000, 1))
     ends = np.clip(starts + steps, (-90, -180), (90, 180))
     expected = globe.vincenty(starts, ends)
-    assert distances(spark, np.hstack([starts, ends])) == pytest.approx(expected, rel=3e-7, abs=1e-7)
+    assert distances(spark, np.hstack([starts, ends])) == pytest.approx(
+        expected, rel=3e-7, abs=1e-7
+    )
 
 
 def test_published_distances_near_antipodes(spark):
@@ -85,13 +87,17 @@ def test_numbers_follow_the_order_across_partitions(spark, settings):
     first = {"é": 0, "z": 10, "A": 2900}
     per_kind = number_rows(rows, "n", ["value"], per="kind").collect()
     assert all(row.n == row.value - first[row.kind] + 1 for row in per_kind)
-    sparse = number_rows(spark.range(0, 100, 1, 10).where("id > 35 and id not between 50 and 69"), "n")
+    sparse = number_rows(
+        spark.range(0, 100, 1, 10).where("id > 35 and id not between 50 and 69"), "n"
+    )
     assert sorted(row.n for row in sparse.collect()) == list(range(1, 45))
 
 
 def test_running_values_carry_across_the_blocks_of_a_hot_group(spark, settings):
     settings(MANY_TASKS)
-    rows = spark.range(2000).selectExpr("id", "if(id % 2 = 0, 50, id % 101) as key", "id % 7 as amount")
+    rows = spark.range(2000).selectExpr(
+        "id", "if(id % 2 = 0, 50, id % 101) as key", "id % 7 as amount"
+    )
     groups = OrderedGroups.of(rows, ["key"], ["id"])
     assert groups.blocked.where("key = 50").select("_block").distinct().count() > 3
     sometimes = F.expr("nullif(amount, 3)")
@@ -144,6 +150,8 @@ def test_texts_two_edits_apart_always_share_a_key(spark):
         return text[:at] + rng.choice(["", "x", "😀"]) + text[at + rng.randrange(2) :]
 
     texts = ["".join(rng.choices("abcdefgé😀", k=rng.randrange(30))) for _ in range(3000)]
-    pairs = spark.createDataFrame([(text, edited(edited(text))) for text in texts], "a string, b string")
+    pairs = spark.createDataFrame(
+        [(text, edited(edited(text))) for text in texts], "a string, b string"
+    )
     met = under_own_edit_keys(pairs, "a").intersect(under_nearby_edit_keys(pairs, "b"))
     assert pairs.subtract(met.drop("key")).collect() == []

@@ -1,7 +1,9 @@
 """Searches against trying every place."""
 
 import json
+import math
 from collections import Counter
+from statistics import mean
 
 import pytest
 
@@ -128,7 +130,9 @@ def test_batch_answers_hold_one_feature_per_match(tables):
     answered = {row.request_id: row for row in tables.run(jobs.poi_search_batch)}
     assert len(answered) == len(plain.requests(tables))
     for request in plain.requests(tables):
-        answer, found = answered[request.request_id], plain.found_by(request.criteria, stage, places)
+        answer, found = answered[request.request_id], plain.found_by(
+            request.criteria, stage, places
+        )
         assert (answer.search_mode, answer.error_text) == plain.route(request.criteria)
         if answer.error_text:
             assert answer.feature_count is answer.geojson is None
@@ -143,7 +147,9 @@ def test_batch_answers_hold_one_feature_per_match(tables):
 def test_large_answers_are_written_in_full_as_lines(awkward, warehouse, tmp_path):
     folder, row_ids = warehouse
     stage = awkward.rows("poi_stage")
-    stored = answers.answer_requests(awkward.frame("search_requests"), folder, str(tmp_path), inline=40)
+    stored = answers.answer_requests(
+        awkward.frame("search_requests"), folder, str(tmp_path), inline=40
+    )
     answered = {row.request_id: row for row in stored.collect()}
     for request in plain.requests(awkward):
         found = plain.found_by(request.criteria, stage, globe.Places(stage))
@@ -206,7 +212,9 @@ def test_legacy_rules(tables):
             mode, found = "attributes", plain.by_attributes(stage, criteria)
         given = sum(plain.coordinate(token) != 0 for token in tokens)
         features = sum(
-            None not in (r.latitude, r.longitude) and all(map(clean, (r.top_category, r.sub_category)))
+            None not in (r.latitude, r.longitude) and all(
+                map(clean, (r.top_category, r.sub_category))
+            )
             for r in found
         )
         return mode, given == 1, given == (0 if radius else 2), len(found), features
@@ -234,3 +242,28 @@ def test_unmet_searches(tables):
             callers = {request.caller_id for request in asked} - {None}
             expected.append((city, category, len(asked), len(callers), reason, meant))
     assert_same_rows(tables.run(jobs.unmet_searches), expected)
+
+
+def test_underserved_areas(tables):
+    places = globe.Places(tables.rows("poi_stage"))
+
+    def wish(probe):
+        lat, lon = globe.point_of(probe)
+        south = (1 - math.log(math.tan(math.radians(45 + lat / 2))) / math.pi) / 2
+        return min(int((lon + 180) / 360 * 8192), 8191), int(south * 8192), fold(probe.top_category)
+
+    def nearest_m(probe):
+        found = places.within(globe.point_of(probe), max(probe.radius_m, 100_000))
+        alike = (m for row, m in found if fold(row.top_category) == fold(probe.top_category))
+        return min(alike, default=math.inf)
+
+    asked = [p for p in plain.valid_probes(tables) if fold(p.top_category) and abs(p.latitude) < 85]
+    expected = []
+    for key, probes in plain.grouped(asked, wish).items():
+        if empty := [probe for probe in probes if nearest_m(probe) > probe.radius_m]:
+            callers = {probe.caller_id for probe in empty} - {None}
+            gaps = list(filter(math.isfinite, map(nearest_m, empty)))
+            expected.append(
+                (*key, len(probes), len(empty), len(callers), mean(gaps) if gaps else None)
+            )
+    assert_same_rows(tables.run(jobs.underserved_areas), expected)

@@ -46,7 +46,14 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 def test_a_keyed_table_reads_the_same_through_snapshots(spark, tmp_path):
     schema = "key int, value string"
     table = KeyedTable(spark, str(tmp_path), schema, key=["key"], snapshot_every=2)
-    states = [{1: "a", 2: "b"}, {1: "a", 3: None}, {}, {2: "c", 3: None}, {2: "d"}, {1: "a", 2: "d"}]
+    states = [
+        {1: "a", 2: "b"},
+        {1: "a", 3: None},
+        {},
+        {2: "c", 3: None},
+        {2: "d"},
+        {1: "a", 2: "d"},
+    ]
     for batch, state in enumerate(states):
         rows = spark.createDataFrame(list(state.items()), schema)
         table.merge(batch, rows, replacing=table.read(before=batch))

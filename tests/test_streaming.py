@@ -25,7 +25,9 @@ def test_receipts(tables):
     for file, lines in plain.grouped(plain.delivered_lines(tables), lambda line: line.file).items():
         outcomes = Counter(line.outcome for line in lines)
         records = [dict(zip(PLACE_COLUMNS, line.record)) for line in lines if line.record]
-        incomplete = sum(any(record[name] is None for name in REQUIRED_COLUMNS) for record in records)
+        incomplete = sum(
+            any(record[name] is None for name in REQUIRED_COLUMNS) for record in records
+        )
         expected.append((file, len(records), outcomes["rejected"], outcomes["skipped"], incomplete))
     assert_same_rows(tables.run(jobs.stream_file_import), expected)
 
@@ -40,8 +42,12 @@ def test_answers_and_invalid_requests(tables, tmp_path):
         for row in plain.found_by(request.criteria, stage, places)
     ]
     assert_same_rows(tables.run(jobs.stream_search_answers, str(tmp_path)), expected)
-    invalid = tables.spark.read.parquet(f"{tmp_path}/tables/invalid").select("request_id", "error_text")
-    assert_same_rows(invalid.collect(), [(key, error) for key, (_, error) in routes.items() if error])
+    invalid = tables.spark.read.parquet(f"{tmp_path}/tables/invalid").select(
+        "request_id", "error_text"
+    )
+    assert_same_rows(
+        invalid.collect(), [(key, error) for key, (_, error) in routes.items() if error]
+    )
 
 
 def test_hourly_figures(tables):
@@ -87,7 +93,9 @@ def test_alerts(tables):
         (probe.probe_id, change.change_id, probe.caller_id, change.id, metres)
         for probe, found in plain.catchments(tables, updates)
         for change, metres in found
-        if probe.asked_at and timedelta() < change.changed_at - probe.asked_at <= timedelta(hours=168)
+        if probe.asked_at and timedelta() < change.changed_at - probe.asked_at <= timedelta(
+            hours=168
+        )
     ]
     assert_same_rows(tables.run(jobs.stream_search_alerts), expected)
 

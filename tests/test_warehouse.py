@@ -70,7 +70,9 @@ def test_key_checks_count_each_kind_of_damage(awkward, stored):
         assert len(violations) == 24
         return {name: count for name, count in violations.items() if count}
 
-    unknown_types = {"fk:log_event:log_type": sum(r.log_type == 9 for r in awkward.rows("audit_log"))}
+    unknown_types = {
+        "fk:log_event:log_type": sum(r.log_type == 9 for r in awkward.rows("audit_log"))
+    }
     assert found(stored) == unknown_types
 
     region = stored["region"]
