@@ -1,10 +1,12 @@
 """The Spark session and the table sets that the tests share."""
 
 import os
+import re
 from pathlib import Path
 
 import pytest
 
+from placemill.catalog import all_jobs
 from placemill.operators import joins, proximity
 from placemill.plans.quality import duplicates
 from placemill.session import build_session
@@ -35,24 +37,47 @@ def sample_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+def jobs_to_run_ahead(request, *fixtures):
+    """The jobs that are named by the selected tests which use one of the fixtures."""
+    names = set()
+    for test in request.session.items:
+        if set(fixtures) & set(test.fixturenames):
+            names.update(test.function.__code__.co_names, re.findall(r"\w+", test.name))
+    return [job for name, job in all_jobs().items() if name in names]
+
+
+def make_crowded(patch):
+    """Makes a few dozen rows count as a hot key or a crowded cell."""
+    patch.setattr(joins, "BLOCK_ROWS", 16)
+    patch.setattr(proximity, "CROWDED_POINTS", 12)
+    patch.setattr(proximity, "WORTHWHILE_PAIRS", 0)
+    patch.setattr(duplicates, "CROWDED_NAMES", 12)
+
+
 @pytest.fixture(scope="session")
-def sample(spark, sample_root):
-    return TableSet(spark, sample_root / "sf0.01")
+def sample(request, spark, sample_root):
+    tables = TableSet(spark, sample_root / "sf0.01")
+    return tables.run_ahead(jobs_to_run_ahead(request, "sample", "tables"))
 
 
 @pytest.fixture(scope="session")
-def large_sample(spark, sample_root):
-    return TableSet(spark, sample_root / "sf0.1")
+def large_sample(request, spark, sample_root):
+    tables = TableSet(spark, sample_root / "sf0.1")
+    return tables.run_ahead(jobs_to_run_ahead(request, "large_sample"))
 
 
 @pytest.fixture(scope="session")
-def awkward(spark, tmp_path_factory):
-    return TableSet.write(spark, tmp_path_factory.mktemp("awkward"), **awkward_tables())
+def awkward(request, spark, tmp_path_factory):
+    tables = TableSet.write(spark, tmp_path_factory.mktemp("awkward"), **awkward_tables())
+    with pytest.MonkeyPatch.context() as patch:
+        make_crowded(patch)
+        return tables.run_ahead(jobs_to_run_ahead(request, "awkward", "tables"))
 
 
 @pytest.fixture(scope="session")
-def empty(spark, tmp_path_factory):
-    return TableSet.write(spark, tmp_path_factory.mktemp("empty"))
+def empty(request, spark, tmp_path_factory):
+    tables = TableSet.write(spark, tmp_path_factory.mktemp("empty"))
+    return tables.run_ahead(jobs_to_run_ahead(request, "empty"))
 
 
 @pytest.fixture(params=["sample", "awkward"])
@@ -65,11 +90,7 @@ def tables(request):
 
 @pytest.fixture
 def crowded(monkeypatch):
-    """Makes a few dozen rows count as a hot key or a crowded cell."""
-    monkeypatch.setattr(joins, "BLOCK_ROWS", 16)
-    monkeypatch.setattr(proximity, "CROWDED_POINTS", 12)
-    monkeypatch.setattr(proximity, "WORTHWHILE_PAIRS", 0)
-    monkeypatch.setattr(duplicates, "CROWDED_NAMES", 12)
+    make_crowded(monkeypatch)
 
 
 @pytest.fixture

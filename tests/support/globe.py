@@ -110,7 +110,7 @@ def holds(parts, vectors: np.ndarray) -> np.ndarray:
     pole = _pole(parts)
     rim = (unit([p for part in parts for ring in part for p in ring]) @ pole).min()
     for i in np.flatnonzero(vectors @ pole >= rim * (1 - 1e-12)):
-        if min(gap_m(ring, vectors[i]) for part in parts for ring in part) > 1e-5:
+        if min(gaps_m(ring, vectors[i]) for part in parts for ring in part) > 1e-5:
             around = [[_winds(ring, vectors[i]) for ring in part] for part in parts]
             inside[i] = any(outline and not any(holes) for outline, *holes in around)
     return inside
@@ -123,19 +123,17 @@ def _winds(ring, vector: np.ndarray) -> bool:
     return round(angles.sum() / (2 * np.pi)) % 2 == 1
 
 
-def gap_m(ring, vector: np.ndarray) -> float:
-    """How far a nearby unit vector is from a ring."""
-    corners = unit(ring)
-    steps = np.diff(corners, axis=0)
-    normals = np.cross(corners[:-1], steps)
+def gaps_m(line, vectors: np.ndarray) -> np.ndarray:
+    """How far nearby unit vectors are from a line of [lon, lat]."""
+    corners = unit(line)
+    normals = np.cross(corners[:-1], np.diff(corners, axis=0))
     normals /= np.maximum(np.linalg.norm(normals, axis=1, keepdims=True), 1e-300)
-    past_start = (np.cross(normals, corners[:-1]) * (vector - corners[:-1])).sum(axis=1) > 0
-    before_end = (np.cross(normals, corners[1:]) * (vector - corners[1:])).sum(axis=1) < 0
-    gaps = [
-        *np.linalg.norm(corners - vector, axis=1),
-        *np.abs(normals @ vector)[past_start & before_end],
-    ]
-    return min(gaps) * A
+    offsets = np.reshape(vectors, (-1, 1, 3)) - corners
+    past_start = (np.cross(normals, corners[:-1]) * offsets[:, :-1]).sum(axis=2) > 0
+    before_end = (np.cross(normals, corners[1:]) * offsets[:, 1:]).sum(axis=2) < 0
+    heights = np.abs((normals * offsets[:, :-1]).sum(axis=2))
+    to_edges = np.where(past_start & before_end, heights, np.inf)
+    return np.hstack([np.linalg.norm(offsets, axis=2), to_edges]).min(axis=1) * A
 
 
 def _on_tangent_plane(parts, vectors: np.ndarray) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from decimal import Decimal
 from functools import cache
 from pathlib import Path
@@ -17,12 +18,15 @@ from pyspark.sql.types import StructType
 from placemill.schema import TABLE_SCHEMAS
 from placemill.sources.tables import read_table
 
+_JOBS_AT_ONCE = 6
+
 
 class TableSet:
     def __init__(self, spark: SparkSession, folder: Path):
         self.spark = spark
         self.folder = str(folder)
         self.rows = cache(self._rows)
+        self._results: dict[Callable, Future] = {}
 
     @classmethod
     def write(cls, spark: SparkSession, folder: Path, **tables: list[dict]) -> "TableSet":
@@ -37,7 +41,16 @@ class TableSet:
         return read_table(self.spark, self.folder, name)
 
     def run(self, job: Callable, *arguments) -> list:
-        return job(self.spark, self.folder, *arguments).collect()
+        """The rows that a job returns for these tables."""
+        if job in self._results and not arguments:
+            return self._results[job].result()
+        return self._collect(job, *arguments)
+
+    def run_ahead(self, jobs: Iterable[Callable]) -> "TableSet":
+        """Run jobs side by side for ``run`` to pick up, as one at a time leaves cores idle."""
+        with ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:
+            self._results = {job: pool.submit(self._collect, job) for job in jobs}
+        return self
 
     def query(self, sql: str) -> tuple[list[str], list[tuple]]:
         with duckdb.connect() as database:
@@ -46,6 +59,9 @@ class TableSet:
             result = database.sql(sql)
             return result.columns, result.fetchall()
 
+    def _collect(self, job: Callable, *arguments) -> list:
+        return job(self.spark, self.folder, *arguments).collect()
+
     def _rows(self, name: str) -> list[SimpleNamespace]:
         table = pq.read_table(f"{self.folder}/{name}.parquet")
         return [SimpleNamespace(**row) for row in table.to_pylist()]

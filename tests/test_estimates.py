@@ -96,7 +96,7 @@ def assert_frequent(reported, counts):
 
 def test_radius_counts(tables, crowded):
     places, probes = (globe.Places(tables.rows(name)) for name in ("poi_stage", "point_probes"))
-    estimates = dict(tables.run(jobs.approx_radius_counts))
+    estimates = dict(jobs.approx_radius_counts(tables.spark, tables.folder).collect())
     assert len(estimates) == len(probes.rows)
     for point, alike in plain.grouped(probes.rows, globe.point_of).items():
         (estimate,) = {estimates[probe.probe_id] for probe in alike}

@@ -108,7 +108,7 @@ def test_touching_is_no_overlap_but_crossing_without_a_vertex_inside_is(build):
 
 def test_simplified_rings_stay_close_and_small(tables):
     def douglas_peucker(line):
-        gaps = [globe.gap_m([line[0], line[-1]], vector) for vector in globe.unit(line)]
+        gaps = globe.gaps_m([line[0], line[-1]], globe.unit(line))
         farthest = int(np.argmax(gaps))
         if gaps[farthest] <= 5:
             return 2
@@ -125,7 +125,7 @@ def test_simplified_rings_stay_close_and_small(tables):
         for ring, kept in zip(rings_of(parts), rings_of(simple)):
             remaining = iter(ring)
             assert kept[0] == ring[0] and all(position in remaining for position in kept)
-            assert max(globe.gap_m(kept, vector) for vector in globe.unit(ring)) <= 5.05
+            assert globe.gaps_m(kept, globe.unit(ring)).max() <= 5.05
             assert len(kept) <= 2 * douglas_peucker(ring)
 
 

@@ -21,10 +21,9 @@ WITHOUT_IDS = {
 @pytest.mark.parametrize("name", [name for name in STATEMENTS if name not in WITHOUT_IDS])
 def test_job_matches_its_statement(tables, name):
     columns, expected = tables.query(STATEMENTS[name].read_text("utf-8"))
-    result = all_jobs()[name](tables.spark, tables.folder)
-    assert result.columns == columns
-    assert expected
-    assert_same_rows(result.collect(), expected)
+    rows = tables.run(all_jobs()[name])
+    assert_same_rows(rows, expected)
+    assert list(rows[0].asDict()) == columns
 
 
 @pytest.mark.parametrize("name", WITHOUT_IDS)
