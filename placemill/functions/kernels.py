@@ -59,10 +59,14 @@ def simplify(parts: pa.ListArray, tolerance_m: float, fewest: int) -> pa.ListArr
     keep = np.zeros(len(vectors), dtype=bool)
     keep[starts] = keep[bounds[1:] - 1] = True
     gaps, unsettled = np.full(len(vectors), -1.0), np.flatnonzero(~keep)
+    from_start = np.linalg.norm(vectors - vectors[np.repeat(starts, np.diff(bounds))], axis=1)
+    # A position that is close to its ring's start stays close to the ring, whatever else is kept.
+    ceiling = np.where(from_start * _EARTH_RADIUS_M <= tolerance_m, tolerance_m, np.inf)
     while keep.size:
         kept, stretch = np.flatnonzero(keep), np.cumsum(keep) - 1
         ends = vectors[kept[stretch[unsettled]]], vectors[kept[stretch[unsettled] + 1]]
         gaps[unsettled] = _gap_to_arc(vectors[unsettled], *ends) * _EARTH_RADIUS_M
+        gaps = np.minimum(gaps, ceiling)
         farthest = _first_maxima(gaps, kept)
         chosen = farthest[gaps[farthest] > tolerance_m]
         if not chosen.size:

@@ -36,7 +36,8 @@ def lookup(
     sets it apart. A summary that turns out small is broadcast instead.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    rows, table = (side.withColumn("_hash", F.xxhash64(*keys)) for side in (rows, table))
+    key_hash = _key_hash(rows, table, keys)
+    rows, table = (side.withColumn("_hash", key_hash) for side in (rows, table))
     return rows.join(table, [*keys, "_hash"], how).drop("_hash")
 
 
@@ -65,6 +66,7 @@ class BalancedJoin:
     def __init__(self, left: DataFrame, right: DataFrame, on: Sequence[str]):
         self._sides = {"left": left, "right": right}
         self._on = list(on)
+        self._key = _key_hash(left, right, on)
         self._width = shuffle_width(left.sparkSession)
         workload = self._workload().toArrow()
         self._hot = workload.drop_null()
@@ -76,7 +78,7 @@ class BalancedJoin:
         sides = list(self._sides.values())
         if self._hot.num_rows:
             hot = F.broadcast(sides[0].sparkSession.createDataFrame(self._hot))
-            sides = [rows.join(hot, self._key() == hot["_key"], "left_anti") for rows in sides]
+            sides = [rows.join(hot, self._key == hot["_key"], "left_anti") for rows in sides]
         pairs = self._join_ordinary(*sides, pair_cost)
         if self._hot.num_rows:
             left, right = self._salted(hot, "left", "right"), self._salted(hot, "right", "left")
@@ -93,15 +95,12 @@ class BalancedJoin:
             left = left.hint("merge")
         return left.join(right, self._on)
 
-    def _key(self) -> Column:
-        return F.xxhash64(*self._on)
-
     def _salted(self, hot: DataFrame, own: str, other: str) -> DataFrame:
         rows = self._sides[own]
         stays = F.pmod(F.xxhash64(*rows.columns), F.col(f"_{own}_slices"))
         visits = F.explode(F.sequence(F.lit(0), F.col(f"_{other}_slices") - 1))
         return (
-            rows.join(hot, self._key() == hot["_key"])
+            rows.join(hot, self._key == hot["_key"])
             .select(*rows.columns, stays.alias(f"_{own}_slice"), visits.alias(f"_{other}_slice"))
             .repartition(self._width, *self._on, *_BLOCK)
         )
@@ -114,7 +113,7 @@ class BalancedJoin:
         one_in = max(BLOCK_ROWS / _COUNTED_PER_BLOCK, 1.0)
         keys = union_all(
             [
-                rows.select(self._key().alias("_key"), F.lit(side).alias("side"))
+                rows.select(self._key.alias("_key"), F.lit(side).alias("side"))
                 for side, rows in self._sides.items()
             ]
         )
@@ -133,3 +132,11 @@ class BalancedJoin:
             .orderBy(F.col("_key").isNotNull(), F.expr("-(_pairs + _lefts + _rights)"))
             .limit(MAX_HOT_KEYS + 1)
         )
+
+
+def _key_hash(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
+    """One number for a join key. Equal values of different types would not get the same one."""
+    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
+    if unlike := [key for key in keys if left_types[key] != right_types[key]]:
+        raise TypeError(f"the two sides of a join differ in the type of {', '.join(unlike)}")
+    return F.xxhash64(*keys)

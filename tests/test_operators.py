@@ -1,7 +1,7 @@
 """The shared operators, on inputs in which one key or spot holds a large share of the rows."""
 
 import random
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pytest
@@ -14,7 +14,11 @@ from placemill.operators.forest import Forest
 from placemill.operators.joins import balanced_join, lookup
 from placemill.operators.ordering import OrderedGroups, number_rows
 from placemill.operators.ranking import first_rows
-from placemill.operators.similarity import under_nearby_edit_keys, under_own_edit_keys
+from placemill.operators.similarity import (
+    edits_between,
+    under_nearby_edit_keys,
+    under_own_edit_keys,
+)
 from tests.support import globe, plain
 from tests.support.tables import assert_same_rows, final_plan
 
@@ -74,6 +78,11 @@ def test_a_lookup_in_an_aggregate_has_its_hot_key_split(spark, settings):
     assert "skew=true" in final_plan(joined)
 
 
+def test_keys_of_different_types_are_refused(spark):
+    with pytest.raises(TypeError, match="type of id"):
+        lookup(spark.range(1), spark.range(1).selectExpr("int(id) as id"), "id")
+
+
 def test_first_rows_are_limited_before_the_shuffle(spark):
     rows = spark.range(0, 1000, 1, 4).selectExpr("id", "id % 2 as key")
     assert ", 3, Partial" in final_plan(first_rows(rows, ["key"], [F.desc("id")], 3))
@@ -155,3 +164,11 @@ def test_texts_two_edits_apart_always_share_a_key(spark):
     )
     met = under_own_edit_keys(pairs, "a").intersect(under_nearby_edit_keys(pairs, "b"))
     assert pairs.subtract(met.drop("key")).collect() == []
+
+
+def test_edits_are_counted_in_code_points_of_any_width(spark):
+    rng = random.Random(5)
+    texts = ["".join(rng.choices("aé語😀", k=rng.randrange(9))) for _ in range(20_000)]
+    pairs = spark.createDataFrame(list(pairwise(texts)), "a string, b string")
+    for a, b, edits in pairs.withColumn("edits", edits_between("a", "b")).collect():
+        assert edits == (plain.edits(a, b) if plain.edits(a, b) <= 2 else -1), (a, b)
