@@ -5,6 +5,7 @@ import inspect
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from placemill.catalog import all_jobs
@@ -14,6 +15,7 @@ from placemill.plans.warehouse.key_checks import key_violations, log_tables
 from placemill.plans.warehouse.migration import migrate
 from placemill.plans.warehouse.store import open_warehouse, table_sizes
 from placemill.session import build_session
+from placemill.sources.files import plain_name
 
 _SHOWN_ROWS = 30
 
@@ -31,6 +33,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
         print(f"invalid criteria: {error}", file=sys.stderr)
     except FileNotFoundError as error:
         print(error, file=sys.stderr)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS"):
+            raise
+        print(error.getCondition(), *error.getMessageParameters().values(), file=sys.stderr)
     return 2
 
 
@@ -48,7 +54,7 @@ def _parser() -> argparse.ArgumentParser:
 
     home = "the folder that holds the warehouse and its log"
     load = command("migrate", _migrate, delivery="a folder of CSV files", home=home)
-    load.add_argument("--load-id", help="names the load; give it again to resume after a failure")
+    load.add_argument("--load-id", type=plain_name, help="give it again to resume a failed load")
     command("check", _check, home=home)
     find = command("search", _search, home=home)
     find.add_argument("criteria", nargs="?", help="a JSON object; without it, the default search")

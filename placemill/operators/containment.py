@@ -6,13 +6,17 @@ from pyspark.sql import functions as F
 from placemill.functions import boxes
 from placemill.functions.binding import with_computed
 from placemill.functions.polygons import bounding_box, contains, outline_of, overlap, shape_of
+from placemill.functions.text import fingerprint
 from placemill.functions.vectors import AXES
 from placemill.functions.wkt import parse_polygon
 from placemill.operators import grid
-from placemill.operators.joins import balanced_join
+from placemill.operators.joins import BalancedJoin, balanced_join
 from placemill.session import shuffle_width
 from placemill.sources.scratch import materialize
 
+# Beyond this many candidates per row, it pays to take the copies out before testing.
+MANY_TESTS_PER_ROW = 20
+
 # Testing a point against a polygon costs about as much as this many distance tests.
 _CONTAINMENT_COST = 50
 
@@ -34,16 +38,32 @@ def prepare_areas(polygons: DataFrame) -> DataFrame:
 
 
 def pairs_inside(areas: DataFrame, points: DataFrame) -> DataFrame:
-    """Every prepared area with every point whose ``position`` is inside it."""
+    """Every prepared area with every point whose ``position`` is inside it.
+
+    Where there is much to test, each distinct shape is tested against each distinct position only
+    once, however many copies there are of either.
+    """
+    candidates = _candidates(areas, points)
+    rows = candidates.estimated_lefts + candidates.estimated_rights
+    if candidates.estimated_pairs <= rows * MANY_TESTS_PER_ROW:
+        return _inside(candidates)
+    areas = areas.withColumn("_drawing", fingerprint(F.col("shape")))
+    drawings = areas.select("_drawing", "shape", "box").dropDuplicates(["_drawing"])
+    spots = points.select("position").distinct()
+    hits = materialize(_inside(_candidates(materialize(drawings), materialize(spots))))
+    hit_areas = materialize(balanced_join(hits, areas.drop("shape", "box"), ["_drawing"]))
+    return balanced_join(hit_areas.drop("_drawing"), points, ["position"])
+
+
+def _candidates(areas: DataFrame, points: DataFrame) -> BalancedJoin:
     areas, sizes = grid.with_cell_size(areas)
-    candidates = balanced_join(
-        grid.file_regions(areas).drop("cell_size"),
-        grid.file_points(points, sizes).drop("cell_size"),
-        ["cell"],
-        _CONTAINMENT_COST,
-    )
+    filed = grid.file_regions(areas), grid.file_points(points, sizes)
+    return BalancedJoin(*(side.drop("cell_size") for side in filed), ["cell"])
+
+
+def _inside(candidates: BalancedJoin) -> DataFrame:
     inside = boxes.holds("box", "position") & contains("shape", "position")
-    return candidates.where(inside).drop("cell", "box", "shape")
+    return candidates.rows(_CONTAINMENT_COST).where(inside).drop("cell", "box", "shape")
 
 
 def overlapping_pairs(polygons: DataFrame, id_column: str) -> DataFrame:

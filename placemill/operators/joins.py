@@ -3,7 +3,8 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from placemill.session import shuffle_width
@@ -14,9 +15,9 @@ BLOCK_ROWS = 1024
 MAX_HOT_KEYS = 10_000
 
 _BLOCK = ("_left_slice", "_right_slice")
-_TOTALS = {"_lefts": "lefts", "_rights": "rights", "_pairs": "lefts * rights"}
+_SLICES_PER_TASK = 4
 _COUNTED_PER_BLOCK = 32
-_TOO_MANY_TO_BROADCAST = 500_000
+_TOO_MANY_TO_BROADCAST = 200_000
 # Shuffling a row costs about as much as this many distance tests.
 _SHUFFLE_COST = 8
 
@@ -68,32 +69,47 @@ class BalancedJoin:
         self._on = list(on)
         self._key = _key_hash(left, right, on)
         self._width = shuffle_width(left.sparkSession)
-        workload = self._workload().toArrow()
-        self._hot = workload.drop_null()
-        self._ordinary = workload.filter(workload["_key"].is_null())
-        self.estimated_pairs: float = sum(workload["_pairs"].to_pylist())
+        self._groups = self._workload().collect()
+        self.estimated_lefts: float = sum(group.lefts for group in self._groups)
+        self.estimated_rights: float = sum(group.rights for group in self._groups)
+        self.estimated_pairs: float = sum(group.pairs for group in self._groups)
 
     def rows(self, pair_cost: float = 1.0) -> DataFrame:
         """The joined rows. ``pair_cost`` is what the caller spends on each, in distance tests."""
-        sides = list(self._sides.values())
-        if self._hot.num_rows:
-            hot = F.broadcast(sides[0].sparkSession.createDataFrame(self._hot))
-            sides = [rows.join(hot, self._key == hot["_key"], "left_anti") for rows in sides]
-        pairs = self._join_ordinary(*sides, pair_cost)
-        if self._hot.num_rows:
-            left, right = self._salted(hot, "left", "right"), self._salted(hot, "right", "left")
-            pairs = pairs.unionByName(left.join(right, [*self._on, *_BLOCK]).drop(*_BLOCK))
-        return pairs
-
-    def _join_ordinary(self, left: DataFrame, right: DataFrame, pair_cost: float) -> DataFrame:
-        lefts, rights, pairs = (sum(self._ordinary[name].to_pylist()) for name in _TOTALS)
-        if pairs * pair_cost > (lefts + rights) * _SHUFFLE_COST:
-            # Spark gives a join of few bytes to few tasks, however many pairs it makes of them.
-            left, right = (rows.repartition(self._width, *self._on) for rows in (left, right))
-        if min(lefts, rights) > _TOO_MANY_TO_BROADCAST:
-            # Spark's own size estimate does not see how many rows an explode makes.
-            left = left.hint("merge")
-        return left.join(right, self._on)
+        sizes = self.estimated_lefts, self.estimated_rights
+        ordinary_pairs = sum(group.pairs for group in self._groups if group.key is None)
+        # Spark judges by input bytes. It sees neither the pairs that a join will make of them,
+        # nor the rows that an explode has made of a small table which it means to broadcast.
+        needs_all_tasks = ordinary_pairs * pair_cost > sum(sizes) * _SHUFFLE_COST
+        must_shuffle = needs_all_tasks or min(sizes) > _TOO_MANY_TO_BROADCAST
+        # If the large side can stay where it is, keys that are only large there are no problem.
+        hot_keys = [
+            group
+            for group in self._groups
+            if group.key is not None and (must_shuffle or group.pairs > BLOCK_ROWS**2)
+        ]
+        hot = self._slice_counts(hot_keys) if hot_keys else None
+
+        def ordinary(rows: DataFrame) -> DataFrame:
+            if hot is not None:
+                rows = rows.join(hot, self._key == hot["_key"], "left_anti")
+            if needs_all_tasks:
+                rows = rows.repartition(self._width, *self._on)
+            return rows.hint("merge") if must_shuffle else rows
+
+        pairs = ordinary(self._sides["left"]).join(ordinary(self._sides["right"]), self._on)
+        if hot is None:
+            return pairs
+        left, right = self._salted(hot, "left", "right"), self._salted(hot, "right", "left")
+        return pairs.unionByName(left.join(right, [*self._on, *_BLOCK]).drop(*_BLOCK))
+
+    def _slice_counts(self, hot_keys: Sequence[Row]) -> DataFrame:
+        """Each hot ``_key`` with the number of slices that each side is cut into, to broadcast."""
+        columns = {"_key": [group.key for group in hot_keys]}
+        for side in self._sides:
+            blocks = (int(group[f"{side}s"] // BLOCK_ROWS) + 1 for group in hot_keys)
+            columns[f"_{side}_slices"] = [min(n, _SLICES_PER_TASK * self._width) for n in blocks]
+        return F.broadcast(self._sides["left"].sparkSession.createDataFrame(pa.table(columns)))
 
     def _salted(self, hot: DataFrame, own: str, other: str) -> DataFrame:
         rows = self._sides[own]
@@ -103,33 +119,33 @@ class BalancedJoin:
             rows.join(hot, self._key == hot["_key"])
             .select(*rows.columns, stays.alias(f"_{own}_slice"), visits.alias(f"_{other}_slice"))
             .repartition(self._width, *self._on, *_BLOCK)
+            .hint("merge")
         )
 
     def _workload(self) -> DataFrame:
-        """At most ``MAX_HOT_KEYS`` rows for hot keys, and one with a null ``_key`` for all others.
+        """The rows and pairs of up to ``MAX_HOT_KEYS`` hot keys, and of all others as a null key.
 
         Counting a few rows of every block tells sizes well enough, for a fraction of the shuffle.
         """
         one_in = max(BLOCK_ROWS / _COUNTED_PER_BLOCK, 1.0)
-        keys = union_all(
-            [
-                rows.select(self._key.alias("_key"), F.lit(side).alias("side"))
-                for side, rows in self._sides.items()
-            ]
+        left, right = (
+            rows.select(self._key.alias("key"), F.lit(side).alias("side"))
+            for side, rows in self._sides.items()
         )
         counts = (f"count_if(side = '{side}') * {one_in}D as {side}s" for side in self._sides)
         is_hot = f"greatest(lefts, {one_in}D) * greatest(rights, {one_in}D) > {BLOCK_ROWS**2}"
-        totals = [
-            f"least(floor(sum({side}s) / {BLOCK_ROWS}) + 1, {4 * self._width}) as _{side}_slices"
-            for side in self._sides
-        ] + [f"sum({value}) as {name}" for name, value in _TOTALS.items()]
         return (
-            keys.sample(1 / one_in, seed=0)
-            .groupBy("_key")
+            left.union(right)
+            .sample(1 / one_in, seed=0)
+            .groupBy("key")
             .agg(*map(F.expr, counts))
-            .groupBy(F.expr(f"if({is_hot}, _key, null) as _key"))
-            .agg(*map(F.expr, totals))
-            .orderBy(F.col("_key").isNotNull(), F.expr("-(_pairs + _lefts + _rights)"))
+            .groupBy(F.expr(f"if({is_hot}, key, null) as key"))
+            .agg(
+                F.sum("lefts").alias("lefts"),
+                F.sum("rights").alias("rights"),
+                F.expr("sum(lefts * rights) as pairs"),
+            )
+            .orderBy(F.col("key").isNotNull(), F.expr("pairs + lefts + rights").desc())
             .limit(MAX_HOT_KEYS + 1)
         )
 

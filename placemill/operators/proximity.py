@@ -3,13 +3,15 @@
 A ``radius`` is a number of metres or the name of a column of the centres. Rows only meet if they
 agree in ``keys``; all other column names of the two sides must differ.
 
-``pairs_within`` lists pairs. ``weights_within`` and ``nearest`` are for results far smaller than
-that list, and stay cheap where points are dense: they judge a whole cell by the box around its
-points, and look inside, one finer grid at a time, only where the box leaves the answer open.
+All three joins are plain grid joins as long as those are cheap. Where points are dense they judge
+a whole cell by the box around its points instead, and look inside, one finer grid at a time, only
+where the box leaves the answer open. The work then follows the size of the result, which for
+``weights_within`` and ``nearest`` is far smaller than the list of pairs.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,6 +32,8 @@ from placemill.sources.scratch import materialize
 
 # A cell with more points than this is summarized or split rather than read point by point.
 CROWDED_POINTS = 128
+# A list of pairs visits every point in reach anyway, so it takes fuller cells to be worth that.
+VERY_CROWDED_POINTS = 2048
 # Another pass over the data only pays off if it can save about this many distance tests.
 WORTHWHILE_PAIRS = 20_000_000
 
@@ -67,7 +71,12 @@ def pairs_within(
 ) -> DataFrame:
     """Every centre with every point in its radius: both sides' columns and ``distance_m``."""
     disks, sizes = file_disks(centres, radius)
-    return keep_within(_meeting(disks, sizes, points, keys).rows(), sizes)
+    meeting = _meeting(disks, sizes, points, keys)
+    affordable = max(WORTHWHILE_PAIRS, meeting.estimated_lefts * VERY_CROWDED_POINTS)
+    if meeting.estimated_pairs > affordable:
+        found = _descend(disks, sizes, points, keys, _judge_by_radius)
+        meeting = _meeting(found.leaves.unionByName(found.whole), found.sizes, points, keys)
+    return keep_within(meeting.rows(), sizes)
 
 
 def weights_within(
@@ -84,23 +93,12 @@ def weights_within(
     wholly in reach. With ``slack_m``, points that close to the rim may be counted either way,
     which bounds the work per centre whatever the density. ``points`` is read several times.
     """
-    near = arc_sql(boxes.shortest_chord_sql("centre", "_box"))
-    far = arc_sql(boxes.longest_chord_sql("centre", "_box"))
-    mostly_inside = "(_near + _far) / 2 <= _radius"
-
-    def judge(reached: DataFrame) -> DataFrame:
-        return (
-            with_computed(reached, _near=F.expr(near), _far=F.expr(far))
-            .where(f"_near <= _radius - {slack_m} or {mostly_inside}")
-            .withColumn("_whole", F.expr(f"_far <= _radius + {slack_m} and {mostly_inside}"))
-        )
-
     columns = [*centres.columns, *labels, "weight"]
     disks, sizes = file_disks(centres, radius)
     direct = _meeting(disks, sizes, points, keys)
     if direct.estimated_pairs <= WORTHWHILE_PAIRS:
         return keep_within(direct.rows(), sizes).select(*columns, "distance_m")
-    found = _descend(disks, sizes, points, keys, judge)
+    found = _descend(disks, sizes, points, keys, partial(_judge_by_radius, slack_m=slack_m))
     singly = keep_within(_meeting(found.leaves, found.sizes, points, keys).rows(), sizes)
     singly = singly.select(*columns, "distance_m")
     if not found.whole_sizes:
@@ -144,6 +142,25 @@ def nearest(
     return first_rows(candidates, per, ["distance_m", tie], count, rank="nearness")
 
 
+def _judge_by_radius(reached: DataFrame, slack_m: float = 0.0) -> DataFrame:
+    """Drop the cells outside the radius and mark those inside it, give or take ``slack_m``."""
+    near = boxes.shortest_chord_sql("centre", "_box")
+    far = boxes.longest_chord_sql("centre", "_box")
+    mostly_inside = "(_near + _far) / 2 <= _radius"
+    return (
+        with_computed(reached, _near=F.expr(near), _far=F.expr(far))
+        .withColumn("_near", F.expr(arc_sql(_with_leeway_sql("_near", -1))))
+        .withColumn("_far", F.expr(arc_sql(_with_leeway_sql("_far", 1))))
+        .where(f"_near <= _radius - {slack_m} or {mostly_inside}")
+        .withColumn("_whole", F.expr(f"_far <= _radius + {slack_m} and {mostly_inside}"))
+    )
+
+
+def _with_leeway_sql(chord: str, sign: int) -> str:
+    """A chord as a safe bound. Long chords of equal distances differ by parts in a thousand."""
+    return f"({chord} + {sign} * if({chord} > {SHORT_RANGE_M}D, {chord} / 100D, {_ROUNDING_M}D))"
+
+
 def _close_meeting(
     disks: DataFrame,
     sizes: Sequence[float],
@@ -170,8 +187,7 @@ def _close_meeting(
     def judge(reached: DataFrame) -> DataFrame:
         """Shrink the reach to where enough points are certain, and drop the cells beyond it."""
         outwards = Window.partitionBy(*per).orderBy("_far")
-        # Over long distances a chord ranks points a few parts in a thousand differently.
-        safely = F.expr(f"if(_far > {SHORT_RANGE_M}D, _far * 1.01D, _far + {_ROUNDING_M}D)")
+        safely = F.expr(_with_leeway_sql("_far", 1))
         enough = F.min(F.when(F.col("_certain") >= count, safely)).over(Window.partitionBy(*per))
         in_reach = f"{boxes.shortest_chord_sql('centre', '_box')} <= _reach"
         return (

@@ -7,13 +7,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placemill.functions.text import folded_columns
-from placemill.operators.joins import union_all
+from placemill.operators.joins import rows_among, union_all
 from placemill.operators.ordering import number_rows
 from placemill.session import side_by_side
 from placemill.sources.incremental import BatchTable
+from placemill.sources.scratch import materialize
 
 DIMENSIONS = ("country_code", "region", "city", "location_name")
 
+_MEMBER = ["dimension", "member"]
 _SCHEMA = "dimension string, member string, member_id bigint, first_change_id bigint"
 
 
@@ -32,13 +34,14 @@ class GrowingDimensions:
     def add(self, delivery: int, changes: DataFrame) -> None:
         """Append the members that a numbered delivery is first to mention, in order of arrival."""
         arrival = F.struct("received_at", F.col("change_id").alias("first_change_id"))
-        newcomers = (
+        mentioned = materialize(
             self._members(changes.where("not is_delete"), arrival.alias("arrival"))
-            .groupBy("dimension", "member")
+            .groupBy(*_MEMBER)
             .agg(F.min("arrival").alias("arrival"))
-            .join(self.read(before=delivery), ["dimension", "member"], "left_anti")
-            .select("dimension", "member", "arrival.*")
+            .select(*_MEMBER, "arrival.*")
         )
+        known = rows_among(self.read(before=delivery), mentioned.select(*_MEMBER))
+        newcomers = mentioned.join(known, _MEMBER, "left_anti")
         self._append(delivery, newcomers, order=["received_at", "first_change_id"])
 
     def read(self, before: int | None = None) -> DataFrame:

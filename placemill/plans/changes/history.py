@@ -54,15 +54,13 @@ def weekly_turnover(stage: DataFrame, changes: DataFrame, moved_m: float = 100.0
         *folded_columns("country_code", "top_category", "location_name"),
         position_of().alias("position"),
     )
-    changed = rows_among(
-        stage.withColumn("id", folded("id")), changes.select(*folded_columns("id"))
-    )
+    changed_ids = changes.select(*folded_columns("id"))
+    changed = rows_among(stage.withColumn("id", folded("id")), changed_ids)
     events = _effective_events(changed, changes).select(
         "place_key", "changed_at", F.when(~F.col("is_delete"), state).alias("new")
     )
-    steps = OrderedGroups.of(events, ["place_key"], ["changed_at"]).with_previous(
-        "old", F.col("new")
-    )
+    ordered = OrderedGroups.of(events, ["place_key"], ["changed_at"])
+    steps = ordered.with_previous("old", F.col("new"))
     happenings = {
         "opened": "old is null and new is not null",
         "closed": "old is not null and new is null",

@@ -31,9 +31,8 @@ def country_sketches(stage: DataFrame) -> DataFrame:
         _sketch(F.xxhash64(*(folded(F.col(name).cast("string")) for name in key))).alias(dimension)
         for dimension, key in _SIZED_DIMENSIONS.items()
     )
-    return places.groupBy(*folded_columns("country_code")).agg(
-        F.count("*").alias("row_count"), *sketches
-    )
+    countries = places.groupBy(*folded_columns("country_code"))
+    return countries.agg(F.count("*").alias("row_count"), *sketches)
 
 
 def dimension_sizes(sketches: DataFrame) -> DataFrame:

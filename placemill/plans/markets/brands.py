@@ -105,6 +105,5 @@ def tenant_rules(stage: DataFrame, one_in: int = 200) -> DataFrame:
 
 def _filled_in(stage: DataFrame, *columns: str) -> DataFrame:
     """The folded columns of the rows that have text in all of them."""
-    return stage.select(*folded_columns(*columns)).where(
-        " and ".join(f"{c} != ''" for c in columns)
-    )
+    has_all = " and ".join(f"{name} != ''" for name in columns)
+    return stage.select(*folded_columns(*columns)).where(has_all)

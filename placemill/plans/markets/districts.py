@@ -30,12 +30,10 @@ def districts(stage: DataFrame, reach_m: float = 100.0, min_places: int = 5) ->
         .groupBy("position")
         .agg(F.lit("border").alias("point_kind"), F.min("district_id").alias("district_id"))
     )
-    kinds = labelled.selectExpr("position", "'core' as point_kind", "district_id").unionByName(
-        border
-    )
+    inner = labelled.selectExpr("position", "'core' as point_kind", "district_id")
     return (
         located(stage)
-        .join(kinds, "position", "left")
+        .join(inner.unionByName(border), "position", "left")
         .selectExpr("row_id", "coalesce(point_kind, 'noise') as point_kind", "district_id")
     )
 

@@ -21,15 +21,14 @@ def catchment_mix(stage: DataFrame, probes: DataFrame) -> DataFrame:
     sites = weighted_sites(stage, "top_category", "brand")
     disks = search_disks(probes, "probe_id")
     group = ["probe_id", "top_category"]
+    all_measured = F.every(F.col("distance_m").isNotNull())
     mix = materialize(
         weights_within(disks, sites, "radius_m", labels=["top_category", "brand"])
         .groupBy(*group)
         .agg(
             F.sum("weight").alias("poi_count"),
             F.count_distinct(null_if_empty("brand")).alias("brand_count"),
-            F.when(F.every(F.col("distance_m").isNotNull()), F.min("distance_m")).alias(
-                "nearest_m"
-            ),
+            F.when(all_measured, F.min("distance_m")).alias("nearest_m"),
         )
     )
     # Where a crowded cell was counted whole, its nearest place is still to be found.

@@ -10,7 +10,7 @@ from placemill.functions.clock import wall_clock
 from placemill.operators.ordering import number_rows
 from placemill.plans.staging.cleaning import is_complete
 from placemill.schema import TABLE_SCHEMAS
-from placemill.sources.files import exists, write_once
+from placemill.sources.files import exists, plain_name, write_once
 
 # The log's severities by ``log_type``.
 SEVERITIES = {1: "ERROR", 2: "WARNING", 3: "INFO"}
@@ -89,7 +89,7 @@ class AuditLog:
                 wall_clock(run_time).alias("logged_at"),
             ).write.parquet(path)
 
-        write_once(self._spark, f"{self._events}/load={load_id}", write)
+        write_once(self._spark, f"{self._events}/load={plain_name(load_id)}", write)
 
     def last_id(self) -> int:
         """The largest stored ``log_id``, 0 for an empty log."""

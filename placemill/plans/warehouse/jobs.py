@@ -99,6 +99,5 @@ def category_tag_bridge(
     tags = side_tables.place_tags(read_table(spark, tables_dir, "poi_stage"))
     dimension = write_table(side_tables.tag_dimension(tags), f"{folder}/tag")
     bridge = write_table(side_tables.tag_bridge(tags, dimension), f"{folder}/poi_tag")
-    return bridge.join(dimension, "tag_id").select(
-        "row_id", "tag", "tag_id", "tag_order", "tag_rows"
-    )
+    tagged = bridge.join(dimension, "tag_id")
+    return tagged.select("row_id", "tag", "tag_id", "tag_order", "tag_rows")

@@ -37,9 +37,8 @@ def fanout(stage: DataFrame) -> DataFrame:
     }
     counted = rows
     for name, (key, variant) in lookups.items():
-        counted = lookup(
-            counted, rows.groupBy(*key).agg(F.count_distinct(variant).alias(name)), key
-        )
+        variants = rows.groupBy(*key).agg(F.count_distinct(variant).alias(name))
+        counted = lookup(counted, variants, key)
     return counted.fillna(0, list(lookups)).selectExpr(
         "row_id",
         *lookups,

@@ -11,6 +11,7 @@ from placemill.plans.warehouse.key_checks import log_tables
 from placemill.plans.warehouse.model import Tables
 from placemill.plans.warehouse.store import Refresh
 from placemill.session import side_by_side
+from placemill.sources.files import plain_name
 
 
 def migrate(
@@ -24,9 +25,9 @@ def migrate(
 
     The output folder gets ``imports/<load_id>``, ``log`` and ``warehouse``. A later delivery adds
     to the log and replaces the warehouse's contents. Running a failed migration again under the
-    same ``load_id`` resumes it, and logs nothing twice.
+    same ``load_id`` resumes it with the files as first imported, and logs nothing twice.
     """
-    load_id = load_id or f"load-{uuid4().hex}"
+    load_id = plain_name(load_id or f"load-{uuid4().hex}")
     imported = import_files(spark, input_folder, f"{output_folder}/imports/{load_id}")
     log = AuditLog(spark, f"{output_folder}/log")
     _, warehouse = side_by_side(

@@ -26,9 +26,8 @@ def write_files(lines: DataFrame, folder: str) -> None:
 
     Each file becomes a folder ``file_name=<name>`` of parts, so no task writes a whole file.
     """
-    lines.select("file_name", "line_text").write.mode("append").partitionBy("file_name").text(
-        folder
-    )
+    writer = lines.select("file_name", "line_text").write
+    writer.mode("append").partitionBy("file_name").text(folder)
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Folder operations on whichever Hadoop file system a path belongs to."""
 
 import posixpath
+import re
 from collections.abc import Callable
 from uuid import uuid4
 
@@ -18,6 +19,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def plain_name(name: str) -> str:
+    """``name``, if it can serve as the name of one visible folder."""
+    if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9._-]*", name):
+        raise ValueError(f"{name!r} must be letters and digits, perhaps joined by '.', '_' or '-'")
+    return name
+
+
 def numbered_folders(spark: SparkSession, parent: str, name: str) -> list[int]:
     """The numbers ``n`` of the folders called ``<name>=<n>`` in ``parent``, ascending."""
     system, location = _locate(spark, parent)

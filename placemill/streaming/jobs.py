@@ -33,9 +33,8 @@ def stream_live_place_counts(
 ) -> DataFrame:
     """Keep the current places and their counts per region and category up to date."""
     stage = read_table(spark, tables_dir, "poi_stage")
-    return replay(
-        LivePlaceCounts(spark, *_folders(spark, output), stage), tables_dir, "poi_changes"
-    )
+    stream = LivePlaceCounts(spark, *_folders(spark, output), stage)
+    return replay(stream, tables_dir, "poi_changes")
 
 
 def stream_geofence_events(

@@ -70,16 +70,13 @@ class HourlyTraffic(TableStream):
         return requests.dropDuplicates(["request_id"])
 
     def process(self, batch: int, rows: DataFrame) -> None:
-        calls = rows.select("hour_start", "kind", "caller_id").dropna().distinct()
+        slot = ["hour_start", "kind"]
+        calls = rows.select(*slot, "caller_id").dropna().distinct()
         in_these_hours = F.col("hour_start").between(*time_span(rows, "hour_start"))
         known = self.callers.read(before=batch).where(in_these_hours)
         self.callers.append(batch, calls.join(known, calls.columns, "left_anti"))
-        requests = rows.selectExpr(
-            "hour_start", "kind", "1 as requests", "int(is_late) as late_requests"
-        )
-        callers = self.callers.read_batches([batch]).selectExpr(
-            "hour_start", "kind", "1 as callers"
-        )
+        requests = rows.selectExpr(*slot, "1 as requests", "int(is_late) as late_requests")
+        callers = self.callers.read_batches([batch]).selectExpr(*slot, "1 as callers")
         self.figures.add(batch, requests.unionByName(callers, allowMissingColumns=True).fillna(0))
 
     def read(self) -> DataFrame:
@@ -101,9 +98,8 @@ class CallerSessions(TableStream):
 
     def arrivals(self) -> DataFrame:
         requests = self.input("search_requests").where(F.col("caller_id").isNotNull())
-        return requests.select("request_id", "caller_id", "requested_at").dropDuplicates(
-            ["request_id"]
-        )
+        calls = requests.select("request_id", "caller_id", "requested_at")
+        return calls.dropDuplicates(["request_id"])
 
     def process(self, batch: int, rows: DataFrame) -> None:
         singles = rows.selectExpr(

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from placemill.catalog import all_jobs
-from placemill.operators import joins, proximity
+from placemill.operators import containment, joins, proximity
 from placemill.plans.quality import duplicates
 from placemill.session import build_session
 from tests.support.awkward import awkward_tables
@@ -51,6 +51,8 @@ def make_crowded(patch):
     patch.setattr(joins, "BLOCK_ROWS", 16)
     patch.setattr(proximity, "CROWDED_POINTS", 12)
     patch.setattr(proximity, "WORTHWHILE_PAIRS", 0)
+    patch.setattr(proximity, "VERY_CROWDED_POINTS", 12)
+    patch.setattr(containment, "MANY_TESTS_PER_ROW", 0)
     patch.setattr(duplicates, "CROWDED_NAMES", 12)
 
 

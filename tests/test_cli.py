@@ -2,6 +2,8 @@
 
 import json
 
+import pytest
+
 from placemill.cli import main
 from placemill.sources.deliveries import HEADER
 
@@ -29,6 +31,15 @@ def test_migrate_check_search_and_answer(spark, tmp_path, capsys):
     assert spark.read.parquet(f"{tmp_path}/batch/answers").first().feature_count == 2
 
 
+def test_mistaken_arguments_are_reported_before_anything_is_stored(spark, tmp_path, capsys):
+    migration = ["migrate", f"{tmp_path}/nowhere", f"{tmp_path}/home"]
+    assert main(migration) == 2
+    assert "nowhere" in capsys.readouterr().err
+    with pytest.raises(SystemExit):
+        main([*migration, "--load-id", "../elsewhere"])
+    assert not any(tmp_path.iterdir())
+
+
 def test_jobs_are_listed_and_can_be_run(awkward, tmp_path, capsys):
     assert main(["jobs"]) == 0
     assert "stage_clean" in capsys.readouterr().out

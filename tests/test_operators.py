@@ -151,6 +151,20 @@ def test_counting_in_a_dense_city_lists_few_of_the_pairs(spark, monkeypatch):
     assert summaries.count() < pairs.count() / 10
 
 
+@pytest.mark.parametrize("spot", [(0.001, 0.001), (1, 1), (0, 60), (70, 0), (2, 177)])
+def test_a_rim_through_a_crowd_is_exact_at_any_distance(spark, crowded, spot):
+    rng = np.random.default_rng(6)
+    crowd = spot + rng.normal(0, 0.0002, (300, 2))
+    radius_m = float(np.median(globe.vincenty((0, 0), crowd)))
+    points = located(spark.createDataFrame(crowd.tolist(), ["latitude", "longitude"]))
+    points = points.selectExpr("position", "1L as weight")
+    centre = located(spark.sql("select 0 as latitude, 0 as longitude"), "centre").select("centre")
+    assert proximity.weights_within(centre, points, radius_m).groupBy().sum("weight").first() == (
+        150,
+    )
+    assert proximity.pairs_within(centre, points, radius_m).count() == 150
+
+
 def test_texts_two_edits_apart_always_share_a_key(spark):
     rng = random.Random(4)
 
