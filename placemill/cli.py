@@ -59,6 +59,7 @@ def _parser() -> argparse.ArgumentParser:
     find = command("search", _search, home=home)
     find.add_argument("criteria", nargs="?", help="a JSON object; without it, the default search")
     find.add_argument("--geojson", help="a new folder for the whole answer as a FeatureCollection")
+    find.add_argument("--legacy", action="store_true", help="search by the legacy rules")
     command(
         "answer",
         _answer,
@@ -90,7 +91,8 @@ def _check(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _search(spark: SparkSession, options: argparse.Namespace) -> int:
     """Answer one search."""
-    found = search(spark, f"{options.home}/warehouse", options.criteria, options.geojson)
+    warehouse = f"{options.home}/warehouse"
+    found = search(spark, warehouse, options.criteria, options.geojson, options.legacy)
     return _show(
         found.select("poi_id", "location_name", "category", "city", "latitude", "longitude")
     )

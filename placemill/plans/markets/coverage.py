@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -13,6 +14,10 @@ from placemill.sources.scratch import materialize
 # Each shortlisted probe gets one bit of a 64-bit integer.
 SHORTLIST = 62
 
+_REPORT = pa.schema(
+    {"pick_no": "int32", "probe_id": "int64", "added_rows": "int64", "covered_rows": "int64"}
+)
+
 
 def greedy_cover(stage: DataFrame, probes: DataFrame, picks: int = 20) -> DataFrame:
     """Pick probes one by one, each the one that covers most places not covered yet.
@@ -48,8 +53,8 @@ def greedy_cover(stage: DataFrame, probes: DataFrame, picks: int = 20) -> DataFr
             break
         covered = reached.where(F.col("probes").bitwiseAND(picked) != 0)
         uncovered = materialize(uncovered.join(covered, "row_id", "left_anti"))
-    schema = "pick_no int, probe_id bigint, added_rows bigint, covered_rows bigint"
-    return stage.sparkSession.createDataFrame(chosen[:picks], schema)
+    report = [dict(zip(_REPORT.names, pick, strict=True)) for pick in chosen[:picks]]
+    return stage.sparkSession.createDataFrame(pa.Table.from_pylist(report, _REPORT))
 
 
 def _reached_by(disks: DataFrame, shortlist: list[int], sites: DataFrame) -> DataFrame:
