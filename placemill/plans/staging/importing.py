@@ -5,9 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placemill.session import side_by_side
+from placemill.schema import PLACE_COLUMNS, PLACE_SCHEMA
 from placemill.sources import deliveries
-from placemill.sources.files import write_once
+from placemill.sources.files import exists, rename, write_once
+
+_STAGE_SCHEMA = f"row_id bigint, {PLACE_SCHEMA}, completed_data boolean"
 
 
 @dataclass(frozen=True)
@@ -21,19 +23,35 @@ class Import:
 def import_files(spark: SparkSession, input_folder: str, output_folder: str) -> Import:
     """Store the records that fit the schema as ``stage`` and quarantine the rest as ``rejected``.
 
-    Staged rows get a unique ``row_id``. A table that an earlier attempt finished is kept.
+    The files are read and parsed once, so both tables describe the same lines even if the import
+    is resumed after the files have changed. Staged rows get a unique ``row_id``.
     """
-    parsed = deliveries.parse_lines(deliveries.read_lines(spark.read, input_folder))
-    row_id = F.monotonically_increasing_id().alias("row_id")
+    by_outcome = f"{output_folder}/_by_outcome"
+    write_once(spark, by_outcome, lambda path: _sort_lines(spark, input_folder, path))
 
-    def stored(name: str, rows: DataFrame) -> DataFrame:
-        write_once(spark, f"{output_folder}/{name}", rows.write.parquet)
-        return spark.read.schema(rows.schema).parquet(f"{output_folder}/{name}")
+    def published(name: str, outcome: str, schema: str) -> DataFrame:
+        part, path = f"{by_outcome}/outcome={outcome}", f"{output_folder}/{name}"
+        if exists(spark, part):
+            rename(spark, part, path)
+        # An outcome that no line had leaves no folder, and gets an empty table.
+        write_once(spark, path, spark.createDataFrame([], schema).limit(0).write.parquet)
+        return spark.read.schema(schema).parquet(path)
 
     return Import(
-        *side_by_side(
-            spark,
-            lambda: stored("stage", deliveries.accepted_records(parsed).select(row_id, "*")),
-            lambda: stored("rejected", deliveries.rejected_lines(parsed)),
-        )
+        stage=published("stage", "accepted", _STAGE_SCHEMA),
+        rejected=published("rejected", "rejected", deliveries.REJECTED_SCHEMA),
     )
+
+
+def _sort_lines(spark: SparkSession, input_folder: str, path: str) -> None:
+    """Write the parsed lines in a folder per outcome. Only rejected lines keep their text."""
+    parsed = deliveries.parse_lines(deliveries.read_lines(spark.read, input_folder))
+    parsed.where("outcome != 'skipped'").select(
+        F.monotonically_increasing_id().alias("row_id"),
+        *PLACE_COLUMNS,
+        F.lit(False).alias("completed_data"),
+        "file_name",
+        "reason",
+        F.when(F.col("outcome") == "rejected", F.col("line_text")).alias("line_text"),
+        "outcome",
+    ).write.partitionBy("outcome").parquet(path)

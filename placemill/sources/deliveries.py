@@ -51,8 +51,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     fields are null; all other text is kept as it is.
     """
     line = F.col("line_text")
-    well_quoted = line.rlike(rf"\A(?>{_FIELD})(?:,(?>{_FIELD}))*+\z")
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    # Matching stops at the first broken field, so only a sound line is matched to its end.
+    written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    well_quoted = F.concat_ws(",", "_written") == line
+
     values, misfits = [], []
     for index, (name, kind) in enumerate(PLACE_TYPES.items()):
         value = field = F.get("_fields", index)
@@ -71,7 +73,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     outcome = F.when(skipped, "skipped").when(reason.isNull(), "accepted").otherwise("rejected")
     return with_computed(
         lines,
-        _fields=F.when(well_quoted, F.transform(fields, _unquoted)),
+        _written=written,
+        _fields=F.when(well_quoted, F.transform("_written", _unquoted)),
         _record=F.struct(*values),
     ).select(*lines.columns, outcome.alias("outcome"), reason.alias("reason"), "_record.*")
 

@@ -3,11 +3,14 @@
 from collections import Counter
 from datetime import datetime
 
-from placemill.plans.staging import jobs
+import pytest
+
+from placemill.plans.staging import importing, jobs
 from placemill.plans.staging.audit import AuditLog, warnings
 from placemill.plans.staging.cleaning import cleaned, filled, trimmed
 from placemill.plans.staging.importing import import_files
 from placemill.sources.deliveries import HEADER
+from placemill.sources.files import rename
 from tests.support import plain
 from tests.support.tables import assert_same_rows
 
@@ -42,6 +45,24 @@ def test_ordinary_files_are_imported_and_rejections_say_why(spark, tmp_path):
     )
 
 
+def test_a_resumed_import_keeps_the_lines_as_first_read(spark, tmp_path, monkeypatch):
+    def stop_at_rejected(spark, source, target):
+        if target.endswith("rejected"):
+            raise InterruptedError
+        rename(spark, source, target)
+
+    delivery, output = tmp_path / "week.csv", f"{tmp_path}/out"
+    # The cut-off lines are made up for this test.
+    delivery.write_text("p1" + "," * 16 + "\np2,cut")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(importing, "rename", stop_at_rejected)
+        import_files(spark, str(delivery), output)
+    delivery.write_text("p3,cut")
+    imported = import_files(spark, str(delivery), output)
+    assert [row.id for row in imported.stage.collect()] == ["p1"]
+    assert [row.line_text for row in imported.rejected.collect()] == ["p2,cut"]
+
+
 def test_the_log_keeps_its_entries_and_continues_their_ids(tables):
     old = tables.rows("audit_log")
     log = tables.run(jobs.audit_log_append)
