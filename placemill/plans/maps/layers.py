@@ -4,9 +4,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placemill.functions.geodesy import is_valid_point
-from placemill.functions.geojson import feature, feature_collection, parse_feature
+from placemill.functions.geojson import (
+    feature,
+    feature_collection,
+    most_feature_bytes,
+    parse_feature,
+)
 from placemill.functions.text import folded_columns
 from placemill.plans.staging.cleaning import clean_postal_code
+from placemill.session import shuffle_width
 from placemill.sources.geojson_files import write_documents, write_feature_lines
 from placemill.sources.scratch import materialize
 
@@ -44,25 +50,38 @@ def write_postal_layers(
     An area whose Features exceed ``max_bytes`` keeps its row and figures but has no ``geojson``.
     All its Features are in ``<folder>/large_layers/min_row_id=<id>``, written by many tasks.
     """
-    features = materialize(
-        places.where(is_valid_point()).select(
-            *postal_area_columns(), "row_id", feature("row_id").alias("feature")
-        )
-    )
-    sizes = features.groupBy(*POSTAL_AREA).agg(
-        F.sum(F.octet_length("feature")).alias("bytes"), F.min("row_id").alias("min_row_id")
-    )
-    large = materialize(sizes.where(F.col("bytes") > max_bytes))
+    places = places.where(is_valid_point()).withColumn("area", F.struct(*postal_area_columns()))
+    text = feature("row_id")
+
+    # Only the areas that might be too large have their Features built for measuring.
+    large = _areas_above(places, most_feature_bytes("row_id"), max_bytes)
     if not large.isEmpty():
-        marked = features.join(large, POSTAL_AREA, "left")
-        in_large = F.col("bytes").isNotNull()
-        write_feature_lines(marked.where(in_large), f"{folder}/large_layers", by=["min_row_id"])
-        features = marked.withColumn("feature", F.when(~in_large, F.col("feature")))
-    collection = F.when(F.count("feature") > 0, feature_collection(F.collect_list("feature")))
-    layers = features.groupBy(*POSTAL_AREA).agg(
+        suspects = places.join(large, "area", "left_semi")
+        large = _areas_above(suspects, F.octet_length(text), max_bytes)
+        lines = places.join(large, "area").withColumn("feature", text)
+        write_feature_lines(lines, f"{folder}/large_layers", by=["min_row_id"])
+        places = places.join(large, "area", "left_anti")
+
+    # Features are larger than their rows, so they are built after the shuffle.
+    layers = (
+        places.repartition(shuffle_width(places.sparkSession), "area")
+        .groupBy("area")
+        .agg(*_layer_figures(), feature_collection(F.collect_list(text)).alias("geojson"))
+        .unionByName(large, allowMissingColumns=True)
+        .select("area.*", "feature_count", "min_row_id", "max_row_id", "geojson")
+    )
+    return write_documents(layers, f"{folder}/layers")
+
+
+def _layer_figures() -> list[Column]:
+    return [
         F.count("*").alias("feature_count"),
         F.min("row_id").alias("min_row_id"),
         F.max("row_id").alias("max_row_id"),
-        collection.alias("geojson"),
-    )
-    return write_documents(layers, f"{folder}/layers")
+    ]
+
+
+def _areas_above(places: DataFrame, size: Column, limit: int) -> DataFrame:
+    """The figures of each ``area`` whose places' sizes add up to more than ``limit``."""
+    sizes = places.groupBy("area").agg(*_layer_figures(), F.sum(size).alias("bytes"))
+    return materialize(sizes.where(F.col("bytes") > limit).drop("bytes"))

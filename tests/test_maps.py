@@ -5,6 +5,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from placemill.functions import geojson
 from placemill.operators.containment import overlapping_pairs, usable_polygons
 from placemill.plans.maps import jobs, layers, viewport
 from placemill.plans.warehouse.view import staged_view
@@ -64,6 +65,15 @@ def test_a_layer_too_large_for_one_task_is_written_as_lines(awkward, tmp_path):
         assert layer.feature_count == len(features)
 
 
+def test_no_feature_is_larger_than_foreseen(build):
+    point = {"latitude": "-89.123456789012345", "longitude": "-179.123456789012345"}
+    # The name of control characters, which JSON escapes at greatest length, is made up.
+    stage = [{"row_id": 1, **point}, {"row_id": 2, "location_name": "\x01" * 5000, **point}]
+    places = staged_view(build(poi_stage=stage).frame("poi_stage"))
+    fits = F.octet_length(geojson.feature("row_id")) <= geojson.most_feature_bytes("row_id")
+    assert places.where(fits).count() == len(stage)
+
+
 def test_the_parts_of_a_large_collection_join_up_to_one_document(spark, settings, tmp_path):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     features = spark.range(1000).withColumn("feature", F.to_json(F.struct("id")))
