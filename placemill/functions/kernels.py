@@ -1,4 +1,4 @@
-"""The three loops that Spark SQL cannot express, in NumPy, for use inside tasks.
+"""The few loops that Spark SQL runs badly or not at all, in NumPy and Arrow, for use inside tasks.
 
 This module travels with the tasks that use it, so executors need not have the package installed.
 It must therefore import nothing from the package.
@@ -10,6 +10,7 @@ from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -48,6 +49,28 @@ def _scrambled(values: np.ndarray, seed: int) -> np.ndarray:
     return mixed.view(np.int64)
 
 
+def read_wkt(texts: pa.Array) -> pa.ListArray:
+    """The coordinates in a batch of two-dimensional (MULTI)POLYGON texts; null for other text."""
+
+    def listed(item: str) -> str:
+        return rf"\s*\({item}(?:,{item})*\)\s*"
+
+    number = r"[+-]?(?:\d+\.?\d*|\.\d+)(?:e[+-]?\d+)?"
+    polygon = listed(listed(rf"\s*{number}\s+{number}\s*"))
+    # Arrow's patterns do not count the vertical tab as white space.
+    texts = pc.replace_substring(pc.ascii_lower(texts), "\v", " ")
+    well_formed = pc.match_substring_regex(
+        texts, rf"\A\s*(?:polygon{polygon}|multipolygon{listed(polygon)})\z"
+    )
+    polygons = pc.split_pattern_regex(pc.if_else(well_formed, texts, None), r"\)\s*\)\s*,")
+    rings = pc.split_pattern_regex(polygons.flatten(), r"\)\s*,")
+    positions = pc.split_pattern(pc.ascii_trim(rings.flatten(), "multipolygon() \t\n\f\r"), ",")
+    numbers = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(positions.flatten())).flatten()
+    lon_lat = pc.ascii_ltrim(numbers, "+").cast(pa.float64()).to_numpy().reshape(-1, 2)
+    layout = pa.ListArray.from_arrays(_bounds(polygons), rings, mask=polygons.is_null())
+    return _nested(lon_lat, _bounds(positions), like=layout)
+
+
 def simplify(parts: pa.ListArray, tolerance_m: float, fewest: int) -> pa.ListArray:
     """Douglas-Peucker on the sphere, for all rings of a batch of polygons together.
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from placemill.schema import COORDINATE
 
-NUMBER_PATTERN = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
+_NUMBER = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
 
 
 def to_integer(text: Column) -> Column:
@@ -15,7 +15,7 @@ def to_integer(text: Column) -> Column:
 
 def to_double(text: Column) -> Column:
     """Decimal digits with an optional sign, point and exponent as a double, or null."""
-    return F.when(text.rlike(rf"\A *+{NUMBER_PATTERN} *+\z"), text.try_cast("double"))
+    return F.when(text.rlike(rf"\A *+{_NUMBER} *+\z"), text.try_cast("double"))
 
 
 def to_coordinate(text: Column) -> Column:

@@ -15,7 +15,14 @@ from placemill.functions.geodesy import (
     distance_sql,
     positions_sql,
 )
-from placemill.functions.vectors import cross_sql, dot_sql, length_sql, unit_sql, vector_sql
+from placemill.functions.vectors import (
+    cross_sql,
+    dot_sql,
+    length_sql,
+    total_sql,
+    unit_sql,
+    vector_sql,
+)
 from placemill.functions.wkt import each_ring_sql, vertices_sql
 
 # A point this close to a ring is on it, and so outside.
@@ -24,6 +31,10 @@ _ON_RING_M = 1e-5
 _BESIDE_EDGE_M = 3e-4
 # Edges are kept in runs that know their longitudes, so a test skips most of a long ring.
 _EDGES_PER_RUN = 32
+# Up to this extent and latitude, both in degrees, an edge strays from its straight line on the map
+# by less than a twentieth of its squared extent. The slack allows twice that, and for rounding.
+_FLAT_EXTENT, _FLAT_LATITUDE = 1, 80
+_SLACK_SQL = "0.1D * extent * extent + 1e-9D"
 
 # The equal-area sphere of WGS84 and the series for latitudes on it (Snyder, 1987).
 _E2 = ECCENTRICITY_SQUARED
@@ -70,16 +81,20 @@ def shape_of(polygon: str) -> Column:
     """A polygon made ready for ``contains``, with each ring cut into runs of edges.
 
     A run is ``plain`` if it keeps clear of the antimeridian and the poles, so that comparing
-    longitudes is enough to rule its edges out.
+    longitudes is enough to rule its edges out. Its ``slack`` is how many degrees of latitude its
+    edges can lie from straight lines on the map, and is null for a long or polar run.
     """
     run = let_sql(
         lons=f"slice(ring.lons, i, {_EDGES_PER_RUN + 1})",
         lats=f"slice(ring.lats, i, {_EDGES_PER_RUN + 1})",
         west="array_min(lons)",
         east="array_max(lons)",
-        result="""named_struct('lons', lons, 'lats', lats, 'west', west, 'east', east, 'plain',
-            greatest(east - west, -west, east) < 180D
-            and array_min(lats) > -90D and array_max(lats) < 90D)""",
+        poleward="greatest(array_max(lats), -array_min(lats))",
+        extent="hypot(east - west, array_max(lats) - array_min(lats))",
+        result=f"""named_struct('lons', lons, 'lats', lats, 'west', west, 'east', east,
+            'plain', greatest(east - west, -west, east) < 180D and poleward < 90D,
+            'slack', if(extent < {_FLAT_EXTENT}D and poleward < {_FLAT_LATITUDE}D,
+                        {_SLACK_SQL}, null))""",
     )
     runs = f"transform(sequence(1, size(ring.lons) - 1, {_EDGES_PER_RUN}), i -> {run})"
     parts = each_ring_sql(f"{polygon}.parts", runs)
@@ -118,8 +133,16 @@ def _contains_sql(shape: str, position: str) -> str:
             and (a.x > 0D) = (sin(radians(run.lons[e - 1] - run.lons[e])) > 0D)
             and ((a.x > 0D) = ({side} < 0D)) = {shape}.northern))""",
     )
+    # Most edges cut the meridian well clear of the point, which takes no trigonometry to see.
+    clear_crossing = let_sql(
+        start="run.lons[e - 1] - spot.lon",
+        stop="run.lons[e] - spot.lon",
+        above="""if(start * stop < -1e-11D, run.lats[e] - spot.lat
+            + (run.lats[e - 1] - run.lats[e]) * stop / (stop - start), 0D)""",
+        result=f"if(abs(above) > run.slack, int((above < 0D) = {shape}.northern), {crossing})",
+    )
     in_run = f"""aggregate(sequence(1, size(run.lons) - 1), so_far,
-        (n, e) -> if({passes_by("run.lons[e - 1]", "run.lons[e]")}, n, n + {crossing}))"""
+        (n, e) -> if({passes_by("run.lons[e - 1]", "run.lons[e]")}, n, n + {clear_crossing}))"""
     crossings = f"""aggregate(runs, 0,
         (so_far, run) -> if({passes_by("run.west", "run.east")}, so_far, {in_run}))"""
     # The outline scores 1 and each hole 2, so only the ground between them scores exactly 1.
@@ -128,6 +151,25 @@ def _contains_sql(shape: str, position: str) -> str:
     return let_sql(spot=coordinates_sql(position), result=f"coalesce({holders} > 0, false)")
 
 
+def inner_point(polygon: str, shape: str) -> Column:
+    """A ``struct<lon, lat>`` inside a polygon, or null if none is found.
+
+    It is the mean of all vertices or, where a bend or hole puts that outside, of three in a row.
+    """
+    threes = "transform(sequence(1, size(corners) - 2), i -> slice(corners, i, 3))"
+    inside = _contains_sql(shape, "mean")
+    return F.expr(
+        let_sql(
+            corners=vertices_sql(f"{polygon}.parts"),
+            choices=f"array_prepend({threes}, slice(corners, 2, size(corners)))",
+            means=f"transform(choices, chosen -> {total_sql('chosen')})",
+            best=f"""aggregate(means, cast(null as struct<x: double, y: double, z: double>),
+                (found, mean) -> coalesce(found, if({inside}, mean, null)))""",
+            result=f"if(best is null, null, {coordinates_sql('best')})",
+        )
+    )
+
+
 def _arcs_sql(polygon: str) -> str:
     """For each ring its edges: their ends and the unit normal of their plane."""
     normal = let_sql(

@@ -39,3 +39,9 @@ def unit_sql(vector: str) -> str:
         norm=f"greatest(sqrt({dot_sql('unscaled', 'unscaled')}), 1e-300D)",
         result=vector_sql(lambda axis: f"unscaled.{axis} / norm"),
     )
+
+
+def total_sql(vectors: str) -> str:
+    """The sum of a list of vectors."""
+    return f"""aggregate({vectors}, {vector_sql(lambda axis: "0D")},
+        (total, v) -> {vector_sql(lambda axis: f"total.{axis} + v.{axis}")})"""

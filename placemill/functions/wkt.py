@@ -6,13 +6,14 @@ A parsed *polygon* is a struct of:
 * ``northern``: true if the south pole is certain to lie outside it, false if the north pole is.
 """
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from placemill.functions.binding import let_sql
 from placemill.functions.geodesy import positions_sql
-from placemill.functions.numbers import NUMBER_PATTERN
-from placemill.functions.vectors import dot_sql, unit_sql, vector_sql
+from placemill.functions.kernels import read_wkt
+from placemill.functions.vectors import dot_sql, total_sql, unit_sql, vector_sql
 
 MIN_RING_POSITIONS = 4
 PARTS_TYPE = "array<array<struct<lons: array<double>, lats: array<double>>>>"
@@ -25,35 +26,22 @@ _HEMISPHERE_SWEEPS = 2000
 _PLAIN_DECIMAL = "0." + "#" * 340
 
 
-def _listed(item: str) -> str:
-    # Possessive repeats keep the JVM's matcher from recursing once per vertex.
-    return rf"\s*+\({item}(?:,{item})*+\)\s*+"
-
-
-_POLYGON = _listed(_listed(rf"\s*+{NUMBER_PATTERN}\s++{NUMBER_PATTERN}\s*+"))
-_WELL_FORMED = rf"\A\s*+(?:(?i:POLYGON){_POLYGON}|(?i:MULTIPOLYGON){_listed(_POLYGON)})\z"
-# These three only have to take apart text that is well formed.
-_RING_TEXT = r"\([^()]++\)"
-_PART_TEXT = rf"{_RING_TEXT}(?:\s*+,\s*+{_RING_TEXT})*+"
-_NUMBER_TEXT = r"[^\s,()]++"
-
-
 def each_ring_sql(parts: str, result: str) -> str:
     """``parts`` with every ring replaced by ``result``, which may mention ``ring``."""
     return f"transform({parts}, part -> transform(part, ring -> {result}))"
 
 
-def parts_sql(wkt: str) -> str:
-    """The coordinates of a two-dimensional POLYGON or MULTIPOLYGON; null for other text."""
-    ring_texts = f"""transform(regexp_extract_all({wkt}, r'{_PART_TEXT}', 0),
-        part_text -> regexp_extract_all(part_text, r'{_RING_TEXT}', 0))"""
-    ring = let_sql(
-        numbers=f"cast(regexp_extract_all(ring, r'{_NUMBER_TEXT}', 0) as array<double>)",
-        result="""named_struct(
-            'lons', filter(numbers, (n, i) -> i & 1 = 0),
-            'lats', filter(numbers, (n, i) -> i & 1 = 1))""",
-    )
-    return f"if({wkt} rlike r'{_WELL_FORMED}', {each_ring_sql(ring_texts, ring)}, null)"
+def parse_parts(wkt: str) -> Column:
+    """The coordinates of a two-dimensional POLYGON or MULTIPOLYGON; null for other text.
+
+    Arrow splits a whole batch at once, several times faster than nested SQL lambdas do.
+    """
+
+    @F.arrow_udf(PARTS_TYPE)
+    def coordinates(texts: pa.Array) -> pa.Array:
+        return read_wkt(texts)
+
+    return coordinates(wkt)
 
 
 def all_values_sql(parts: str, axis: str) -> str:
@@ -72,17 +60,12 @@ def is_closed_sql(ring: str) -> str:
         and {ring}.lats[0] = element_at({ring}.lats, -1))"""
 
 
-def parse_polygon(wkt: str) -> Column:
-    """The polygon that a text describes, or null if it is unusable.
+def polygon_of(parts: str) -> Column:
+    """The polygon with the given coordinates, or null if it is unusable.
 
     Usable rings are closed and have at least four positions, all on the globe, and together
-    they fit in a hemisphere. Letter case, spacing and winding do not matter.
+    they fit in a hemisphere. Winding does not matter.
     """
-    return polygon_of(parts_sql(wkt))
-
-
-def polygon_of(parts: str) -> Column:
-    """The polygon with the given coordinates, or null if it is unusable."""
     sound_rings = f"""size(parts) > 0 and forall(flatten(parts),
         ring -> size(ring.lons) >= {MIN_RING_POSITIONS} and {is_closed_sql("ring")})"""
     northern = f"""case
@@ -108,8 +91,6 @@ def _hemisphere_sql(positions: str) -> str:
     Their mean nearly always is one. Otherwise it is reflected across the horizon of each position
     that it cannot see, which is Motzkin and Schoenberg's relaxation method (1954).
     """
-    total = f"""aggregate(corners, {vector_sql(lambda a: "0D")},
-        (total, v) -> {vector_sql(lambda a: f"total.{a} + v.{a}")})"""
     height = dot_sql("pole", "v")
     sees_all = f"forall(corners, v -> {height} >= {_CLEARANCE_M}D)"
     reflected = vector_sql(
@@ -120,7 +101,9 @@ def _hemisphere_sql(positions: str) -> str:
             (pole, v) -> if({height} >= {_CLEARANCE_M}D, pole, {reflected})),
         pole -> if({sees_all}, pole, null))"""
     return let_sql(
-        corners=positions, pole=unit_sql(total), result=f"if({sees_all}, pole, {searched})"
+        corners=positions,
+        pole=unit_sql(total_sql("corners")),
+        result=f"if({sees_all}, pole, {searched})",
     )
 
 

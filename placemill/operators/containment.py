@@ -8,7 +8,7 @@ from placemill.functions.binding import with_computed
 from placemill.functions.polygons import bounding_box, contains, outline_of, overlap, shape_of
 from placemill.functions.text import fingerprint
 from placemill.functions.vectors import AXES
-from placemill.functions.wkt import parse_polygon
+from placemill.functions.wkt import parse_parts, polygon_of
 from placemill.operators import grid
 from placemill.operators.joins import BalancedJoin, balanced_join
 from placemill.session import shuffle_width
@@ -23,7 +23,7 @@ _CONTAINMENT_COST = 50
 
 def with_polygon(rows: DataFrame, wkt: str = "polygon_wkt") -> DataFrame:
     """Add ``polygon``: the parsed text ``wkt``, null where that is missing or unusable."""
-    return with_computed(rows, polygon=parse_polygon(wkt))
+    return with_computed(rows, _parts=parse_parts(wkt), polygon=polygon_of("_parts")).drop("_parts")
 
 
 def usable_polygons(rows: DataFrame, wkt: str = "polygon_wkt") -> DataFrame:
@@ -66,14 +66,15 @@ def _inside(candidates: BalancedJoin) -> DataFrame:
     return candidates.rows(_CONTAINMENT_COST).where(inside).drop("cell", "box", "shape")
 
 
-def overlapping_pairs(polygons: DataFrame, id_column: str) -> DataFrame:
+def overlapping_pairs(polygons: DataFrame, id_column: str, with_itself: str = "true") -> DataFrame:
     """The ids ``one`` and ``other`` of each two polygons that share ground, in either order.
 
-    A polygon that has any ground at all is also paired with itself.
+    A polygon that meets the condition ``with_itself`` and has any ground is paired with itself.
     """
     prepared = materialize(
         polygons.select(
             F.col(id_column).alias("id"),
+            F.expr(with_itself).alias("with_itself"),
             bounding_box("polygon").alias("box"),
             outline_of("polygon").alias("outline"),
         )
@@ -97,7 +98,7 @@ def _touching_boxes(regions: DataFrame) -> DataFrame:
     corner = [f"greatest(one_box.low.{axis}, box.low.{axis})" for axis in AXES]
     return (
         balanced_join(guests, grid.file_regions(regions), ["cell"])
-        .where(boxes.intersect("one_box", "box"))
+        .where(boxes.intersect("one_box", "box") & F.expr("one != id or with_itself"))
         .where(f"one_standing <= standing and {grid.cell_sql(corner, 'cell_size')} = cell")
         .select("one", F.col("id").alias("other"))
     )

@@ -15,7 +15,7 @@ from placemill.functions.wkt import (
     each_ring_sql,
     format_polygon,
     is_closed_sql,
-    parts_sql,
+    parse_parts,
     polygon_of,
     position_count,
 )
@@ -42,7 +42,7 @@ def repaired_footprints(stage: DataFrame) -> DataFrame:
     salvaged = with_computed(
         stage.where(has_text("polygon_wkt")),
         whole_text=_completed(F.col("polygon_wkt")),
-        written=F.expr(parts_sql("whole_text")),
+        written=parse_parts("whole_text"),
         closed=_closed("written"),
         polygon=polygon_of("closed"),
     )

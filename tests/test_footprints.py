@@ -46,6 +46,42 @@ def test_a_ring_of_fifty_thousand_positions_is_parsed(build):
     }
 
 
+def test_only_plain_numbers_and_white_space_are_read(build):
+    # The odd spellings are made up for this test.
+    statuses = {
+        "\vpolygon\t((+0 0.,\n1E0\v.0 , 001 1e-0,0 1e-999\r)\f)\n": "usable",
+        "MultiPolygon(((0 0,1 0,1 1,0 0) ) , ( (5 5,6 5,6 6,5 5)))": "usable",
+        "POLYGON ((0 0, 1e999 0, 1 1, 0 0))": "unusable",
+        "POLYGON ((0 0, nan 0, 1 1, 0 0))": "unusable",
+        "POLYGON ((0 0, \u0661 0, 1 1, 0 0))": "unusable",
+        "POLYGON ((0 0, 1\u00a00, 1 1, 0 0))": "unusable",
+        "POLYGON (((0 0, 1 0, 1 1, 0 0)))": "unusable",
+        "POLYGON ((0 0, 1 0, 1 1, 0 0))\nx": "unusable",
+    }
+    rows = sorted(build(poi_stage=stage_of(*statuses)).run(jobs.footprint_parse))
+    assert [row.status for row in rows] == list(statuses.values())
+
+
+def test_points_beside_an_edge_are_judged_by_the_great_circle(build):
+    random, stage = np.random.default_rng(0), []
+    for row_id in range(3000):
+        middle = random.uniform([-170, -86], [170, 86])
+        corners = middle + random.uniform(-1, 1, (3, 2)) * 10 ** random.uniform(-1.5, 0.3)
+        x, y, z = globe.unit(corners[:2]).sum(axis=0)
+        on_arc = np.degrees([np.arctan2(y, x), np.arctan2(z, np.hypot(x, y))])
+        bulge = on_arc - corners[:2].mean(axis=0)
+        lon, lat = on_arc + bulge * random.choice([-50, -0.9, -0.1, 0.1, 50])
+        ring = ", ".join(f"{east} {north}" for east, north in corners[[0, 1, 2, 0]])
+        point = {"latitude": lat, "longitude": lon}
+        stage.append({"row_id": row_id, "polygon_wkt": f"POLYGON (({ring}))", **point})
+    tables = build(poi_stage=stage)
+    inside = {row.row_id for row in tables.run(jobs.search_own_footprint)}
+    for row, parts in usable(tables):
+        place = globe.Places([row])
+        if globe.gaps_m(parts[0][0], place.vectors).min() > 0.001:
+            assert (row.row_id in inside) == bool(place.inside(row.polygon_wkt))
+
+
 def test_area_and_perimeter(tables):
     expected = [(row.row_id, globe.area_m2(p), globe.perimeter_m(p)) for row, p in usable(tables)]
     assert_same_rows(tables.run(jobs.footprint_measures), expected)
