@@ -1,15 +1,19 @@
-"""Proposals for misplaced points, missing postal codes and missing brand ids."""
+"""Proposals for misplaced points and for missing points, localities, postal codes and brand ids."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placemill.functions.binding import with_computed
+from placemill.functions.boxes import shortest_chord_sql
 from placemill.functions.geodesy import distance, is_valid_point, located, position_of
+from placemill.functions.polygons import bounding_box, inner_point, shape_of
 from placemill.functions.text import folded_columns, has_text
+from placemill.operators.containment import usable_polygons
 from placemill.operators.joins import lookup
 from placemill.operators.ordering import OrderedGroups
 from placemill.operators.proximity import nearest
-from placemill.operators.ranking import most_frequent
+from placemill.operators.ranking import first_rows, most_frequent
+from placemill.schema import COORDINATE
 from placemill.sources.scratch import materialize
 
 _CITY = ["country_code", "region", "city"]
@@ -59,6 +63,49 @@ def misplaced(stage: DataFrame, limit_m: float = 100_000.0, min_points: int = 5)
     )
 
 
+def proposed_points(stage: DataFrame, far_m: float = 1_000.0) -> DataFrame:
+    """A point inside the footprint, for each row whose own is not valid or is far from it.
+
+    Rows without a usable footprint are left out. The coordinates are null for a footprint in
+    which no point is found, such as one without area.
+    """
+    drawn = with_computed(usable_polygons(stage), own=position_of(), box=bounding_box("polygon"))
+    is_far = F.expr(shortest_chord_sql("own", "box")) > far_m
+    fault = F.when(F.isnull("own"), "no_valid_point").when(is_far, "far_from_footprint")
+    needy = drawn.withColumn("fault", fault).where(F.col("fault").isNotNull())
+    found = with_computed(needy, shape=shape_of("polygon"), point=inner_point("polygon", "shape"))
+    return found.select(
+        "row_id",
+        "fault",
+        F.col("point.lat").cast(COORDINATE).alias("latitude"),
+        F.col("point.lon").cast(COORDINATE).alias("longitude"),
+    )
+
+
+def proposed_localities(stage: DataFrame, radius_m: float = 5_000.0, voters: int = 5) -> DataFrame:
+    """For each row that lacks its country, region or city, the three that its neighbours have.
+
+    The nearest fully named rows vote, unless they contradict what the row does say. Ties go to the
+    nearer voter. Rows at (0, 0) take no part, as suppliers put places there that they cannot find.
+    """
+    places = stage.select("row_id", *folded_columns(*_CITY), *_AXES)
+    is_named = F.expr(" and ".join(f"{name} != ''" for name in _CITY))
+    found = located(places.where("latitude != 0 or longitude != 0"))
+    centres = found.where(~is_named).select(
+        "row_id", F.col("position").alias("centre"), F.struct(*_CITY).alias("given")
+    )
+    named = found.where(is_named).selectExpr("row_id as voter", *_CITY, "position")
+    ballots = (
+        nearest(centres, named, radius_m, per=["row_id"], tie="voter", count=voters)
+        .where(" and ".join(f"given.{name} in ('', {name})" for name in _CITY))
+        .groupBy("row_id", *_CITY)
+        .agg(F.count("*").alias("votes"), F.min("nearness").alias("nearness"))
+    )
+    winners = first_rows(ballots, ["row_id"], [F.desc("votes"), "nearness"], 1)
+    proposals = places.where(~is_named).select("row_id").join(winners, "row_id", "left")
+    return proposals.select("row_id", *_CITY, "votes").fillna({"votes": 0})
+
+
 def proposed_postal_codes(stage: DataFrame, radius_m: float = 2_000.0) -> DataFrame:
     """For each row with a city but no postal code, that of its nearest neighbour in the city."""
     places = stage.where(has_text("city")).select(

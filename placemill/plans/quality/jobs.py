@@ -36,6 +36,16 @@ def misplaced_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return corrections.misplaced(read_table(spark, tables_dir, "poi_stage"))
 
 
+def point_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Propose a point inside the footprint for each place whose own is missing or far from it."""
+    return corrections.proposed_points(read_table(spark, tables_dir, "poi_stage", spread=True))
+
+
+def locality_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Propose a country, region and city for each place that lacks one, by its neighbours' vote."""
+    return corrections.proposed_localities(read_table(spark, tables_dir, "poi_stage"))
+
+
 def postal_code_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Propose a postal code for each place that lacks one, from its nearest neighbour."""
     return corrections.proposed_postal_codes(read_table(spark, tables_dir, "poi_stage"))
