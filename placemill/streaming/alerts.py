@@ -48,7 +48,7 @@ class SearchAlerts(TableStream):
         changes = located(self.input("poi_changes").where("not is_delete"))
         changes = changes.select("change_id", "id", "changed_at", "position")
         return search_disks(probes, "probe_id", "caller_id", "asked_at").unionByName(
-            changes.dropDuplicates(["change_id"]), allowMissingColumns=True
+            self.without_copies(changes, "change_id"), allowMissingColumns=True
         )
 
     def process(self, batch: int, rows: DataFrame) -> None:

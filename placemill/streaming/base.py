@@ -14,11 +14,16 @@ from placemill.sources.scratch import scratch_path, scratch_scope
 class TableStream(ABC):
     """A stream from the files in ``<landing>/<input name>`` to tables stored below ``folder``.
 
-    There are no watermarks, because a row counts however late it comes. Spark's state therefore
-    holds only the ids already seen. Everything else lives in the stored tables, of which a batch
-    reads the part it affects and to which it adds only what it changes.
+    A row counts however late it comes. Spark's state holds only the ids already seen. Everything
+    else lives in the stored tables, of which a batch reads the part it affects and to which it
+    adds only what it changes.
+
+    Ids are remembered for good. Where copies are known to come within some time of the original,
+    set ``copies_within`` to it, say "30 days", before the first start, and older ids are forgotten.
     """
 
+    copies_within: str | None = None
+
     def __init__(self, spark: SparkSession, landing: str, folder: str):
         self.spark = spark
         self.landing = landing
@@ -54,6 +59,15 @@ class TableStream(ABC):
         """The Parquet files landing for an input table, as a stream with its declared schema."""
         return self.spark.readStream.schema(TABLE_SCHEMAS[table]).parquet(f"{self.landing}/{table}")
 
+    def without_copies(self, rows: DataFrame, *key: str) -> DataFrame:
+        """The streaming rows whose ``key`` has not been seen before."""
+        if self.copies_within is None:
+            return rows.dropDuplicates(list(key))
+        # The watermark follows the time of processing, so it never drops a row for being late.
+        seen = rows.withColumn("_seen_at", F.current_timestamp())
+        expiring = seen.withWatermark("_seen_at", self.copies_within)
+        return expiring.dropDuplicatesWithinWatermark(list(key)).drop("_seen_at")
+
     def _on_batch(self, rows: DataFrame, batch_id: int) -> None:
         # Storing the batch runs its stateful part exactly once, and hands the rows to our own
         # session: the stream's session has adaptive execution, and so skew handling, turned off.

@@ -34,7 +34,7 @@ class ChangeAudit(TableStream):
         # Dropping copies after the audit keeps sound records out of the state.
         records = self.input("poi_changes").where("not is_delete")
         found = warnings(records, keep=["change_id", "received_at"])
-        return found.dropDuplicates(["change_id", "log_event_desc"])
+        return self.without_copies(found, "change_id", "log_event_desc")
 
     def process(self, batch: int, rows: DataFrame) -> None:
         self.log.append(batch, rows.withColumnRenamed("received_at", "logged_at"))
@@ -117,7 +117,7 @@ class GeofenceEvents(TableStream):
 
     def arrivals(self) -> DataFrame:
         events = change_events(self.input("poi_changes"))
-        return events.select(*_LOCATED, "changed_at").dropDuplicates(["change_id"])
+        return self.without_copies(events.select(*_LOCATED, "changed_at"), "change_id")
 
     def process(self, batch: int, rows: DataFrame) -> None:
         steps, _ = side_by_side(

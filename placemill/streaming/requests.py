@@ -31,7 +31,7 @@ class SearchAnswers(TableStream):
 
     def arrivals(self) -> DataFrame:
         requests = self.input("search_requests").select("request_id", "criteria")
-        return routed(requests.dropDuplicates(["request_id"]))
+        return routed(self.without_copies(requests, "request_id"))
 
     def process(self, batch: int, rows: DataFrame) -> None:
         def answer() -> None:
@@ -67,7 +67,7 @@ class HourlyTraffic(TableStream):
             request_kind().alias("kind"),
             (F.col("received_at") > plus("requested_at", 1, "HOUR")).alias("is_late"),
         )
-        return requests.dropDuplicates(["request_id"])
+        return self.without_copies(requests, "request_id")
 
     def process(self, batch: int, rows: DataFrame) -> None:
         slot = ["hour_start", "kind"]
@@ -99,7 +99,7 @@ class CallerSessions(TableStream):
     def arrivals(self) -> DataFrame:
         requests = self.input("search_requests").where(F.col("caller_id").isNotNull())
         calls = requests.select("request_id", "caller_id", "requested_at")
-        return calls.dropDuplicates(["request_id"])
+        return self.without_copies(calls, "request_id")
 
     def process(self, batch: int, rows: DataFrame) -> None:
         singles = rows.selectExpr(

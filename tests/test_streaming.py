@@ -1,7 +1,7 @@
 """Streams give the batch answer, whatever the order of arrival and wherever they fail."""
 
 from collections import Counter
-from datetime import timedelta
+from datetime import datetime, timedelta
 from itertools import pairwise
 
 import pytest
@@ -140,3 +140,24 @@ def test_shuffled_arrivals_and_a_crash_change_nothing(awkward, tmp_path, stream_
             stream = stream_type(*arguments)
             stream.start().awaitTermination()
     assert_same_rows(stream.read().collect(), awkward.run(job))
+
+
+@pytest.mark.parametrize(
+    ("copies_within", "remembered"), [(None, 3), ("1 hour", 3), ("1 millisecond", 1)]
+)
+def test_ids_are_forgotten_on_request_but_late_rows_still_count(
+    build, tmp_path, copies_within, remembered
+):
+    def change(change_id, year):
+        time = datetime(year, 1, 1)
+        return {"change_id": change_id, "changed_at": time, "received_at": time, "is_delete": False}
+
+    tables = build(poi_changes=[change(1, 2025), change(2, 2025), change(3, 1999)])
+    stream = ChangeAudit(tables.spark, f"{tmp_path}/landing", f"{tmp_path}/tables")
+    stream.copies_within = copies_within
+    for delivery in ("change_id <= 2", "change_id >= 2"):
+        land(tables.frame("poi_changes").where(delivery), stream.landing, "poi_changes")
+        query = stream.start()
+        query.awaitTermination()
+    assert sorted(row.change_id for row in stream.read().collect()) == [1, 2, 3]
+    assert query.lastProgress.stateOperators[0].numRowsTotal == remembered
