@@ -5,6 +5,7 @@ from itertools import groupby
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
@@ -55,6 +56,20 @@ def test_a_stopped_refresh_stays_invisible_and_can_be_resumed(awkward, tmp_path)
     assert written < {file.name for file in (tmp_path / "version=2").rglob("*.parquet")}
 
 
+def test_tasks_that_fail_and_run_again_leave_no_trace(awkward, stored, tmp_path):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("a failure made up for this test")
+
+    stage = awkward.frame("poi_stage")
+    flaky = stage.repartition(2, "row_id").mapInArrow(fail_once, stage.schema)
+    warehouse = Refresh(flaky, str(tmp_path)).run()
+    assert_holds_places_of(warehouse, stage)
+    for name, table in warehouse.items():
+        assert_same_rows(table.select("id").collect(), stored[name].select("id").collect())
+
+
 def test_resuming_with_other_rows_publishes_nothing(awkward, tmp_path):
     stage = awkward.frame("poi_stage")
     Refresh(stage.where("row_id > 500"), str(tmp_path), "load").write_dimensions()
