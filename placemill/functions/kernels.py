@@ -30,17 +30,23 @@ def merge_locally(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.R
         priorities, first, ranks = np.unique(
             _scrambled(ends, seed), return_index=True, return_inverse=True
         )
-        one, other = np.split(ranks, 2)
-        root = np.arange(len(priorities))
-        while (root[one] != root[other]).any():
-            lower, higher = np.minimum(root[one], root[other]), np.maximum(root[one], root[other])
-            np.minimum.at(root, higher, lower)
-            while (root[root] != root).any():
-                root = root[root]
+        root = lowest_connected(*np.split(ranks, 2), len(priorities))
         nodes = ends[first]
         yield pa.record_batch({"node": nodes, "root": nodes[root], "priority": priorities[root]})
 
 
+def lowest_connected(one: np.ndarray, other: np.ndarray, nodes: int) -> np.ndarray:
+    """For edges between nodes numbered from 0: the lowest node connected to each node."""
+    root = np.arange(nodes)
+    while (apart := one != other).any():
+        one, other = one[apart], other[apart]
+        np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
+        while (root[root] != root).any():
+            root = root[root]
+        one, other = root[one], root[other]
+    return root
+
+
 def _scrambled(values: np.ndarray, seed: int) -> np.ndarray:
     """A pseudo-random one-to-one map of 64-bit integers."""
     mixed = values.view(np.uint64)

@@ -13,6 +13,8 @@ from placemill.session import shuffle_width
 BLOCK_ROWS = 1024
 # Only the heaviest keys are cut. Any other key holds less than one part in this many of the work.
 MAX_HOT_KEYS = 10_000
+# So many rows of two numbers make a hash table of about 100 MB.
+MAX_BROADCAST_ROWS = 2_000_000
 
 _BLOCK = ("_left_slice", "_right_slice")
 _SLICES_PER_TASK = 4
@@ -27,6 +29,14 @@ def union_all(tables: Sequence[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """A stored table of one or two numbers a row, marked for broadcast if its count allows that.
+
+    Joining a longer one shuffles both sides.
+    """
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows.hint("merge")
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
 ) -> DataFrame:

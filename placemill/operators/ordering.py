@@ -93,6 +93,11 @@ class OrderedGroups:
         entry = F.struct(*self.order, value.alias("_value"))
         return self._scan(name, entry, F.max, lambda *found: F.coalesce(*found)["_value"], F.asc)
 
+    def with_latest(self, name: str, value: Column) -> "OrderedGroups":
+        """Add the last ``value`` that is not null on the group's earlier rows."""
+        entry = F.when(value.isNotNull(), F.struct(*self.order, value.alias("_value")))
+        return self._scan(name, entry, F.max, lambda *found: F.coalesce(*found)["_value"], F.asc)
+
     def with_next(self, name: str, value: Column) -> "OrderedGroups":
         """Add ``value`` as it is on the group's next row, null on the last."""
         entry = F.struct(*self.order, value.alias("_value"))

@@ -19,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of the file at ``path``, or of all files below it."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def plain_name(name: str) -> str:
     """``name``, if it can serve as the name of one visible folder."""
     if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9._-]*", name):
