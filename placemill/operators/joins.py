@@ -13,7 +13,7 @@ from placemill.session import shuffle_width
 BLOCK_ROWS = 1024
 # Only the heaviest keys are cut. Any other key holds less than one part in this many of the work.
 MAX_HOT_KEYS = 10_000
-# So many rows of two numbers make a hash table of about 100 MB.
+# So many rows of a few numbers make a hash table of 100 to 200 MB.
 MAX_BROADCAST_ROWS = 2_000_000
 
 _BLOCK = ("_left_slice", "_right_slice")
@@ -30,7 +30,7 @@ def union_all(tables: Sequence[DataFrame]) -> DataFrame:
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """A stored table of one or two numbers a row, marked for broadcast if its count allows that.
+    """A stored table of a few numbers a row, marked for broadcast if its count allows that.
 
     Joining a longer one shuffles both sides.
     """

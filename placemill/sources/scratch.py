@@ -3,7 +3,7 @@
 import posixpath
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -63,3 +63,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     tells the planner its real size when it decides whether a join side is small.
     """
     return write_table(rows, scratch_path(rows.sparkSession))
+
+
+def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Store the rows that ``build`` returns, and drop the tables that it made on the way."""
+    path = scratch_path(spark)
+    with scratch_scope(spark):
+        return write_table(build(), path)
