@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placemill.llm import toxicity, unigram
+from placemill.llm.decontamination import contamination
+from placemill.llm.jaccard_join import JaccardJoin
 from placemill.llm.language_id import LanguageModel
 from placemill.llm.pieces import Vocabulary
+from placemill.llm.substring_dedup import SubstringDedup
 from placemill.llm.tables import in_fold, read_table
 from placemill.llm.token_counts import count_tokens
 
@@ -14,6 +17,23 @@ def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "documents", spread=True)
 
 
+def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group the documents whose five-word shingles are at least 75 percent alike."""
+    return JaccardJoin().classes(_documents(spark, tables_dir))
+
+
+def deduplicated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cut from every document the passages of 50 words or more that an earlier one has too."""
+    return SubstringDedup().remove(_documents(spark, tables_dir))
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count in every document the words and benchmark items that ten-word windows match."""
+    found = contamination(_documents(spark, tables_dir), read_table(spark, tables_dir, "benchmark"))
+    digest = F.sha2(F.array_join("item_ids", ","), 256)
+    return found.withColumn("item_ids", digest).withColumnRenamed("item_ids", "items_sha256")
+
+
 def token_counts(spark: SparkSession, tables_dir: str, model: str | None = None) -> DataFrame:
     """Count the tokens of every document."""
     return count_tokens(_documents(spark, tables_dir), Vocabulary.load(model))

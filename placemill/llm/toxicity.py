@@ -5,7 +5,6 @@ of the term's weight, lowered for each edit, lowered where the term is quoted or
 raised where it is aimed at the reader. A logistic curve turns the evidence into a probability.
 """
 
-import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -21,6 +20,7 @@ from placemill.llm import ragged
 from placemill.llm.batches import map_batches, map_texts, plain_text, slices
 from placemill.llm.lexicon import LONGEST_TERM, Lexicon
 from placemill.llm.words import shingle_sets
+from placemill.operators.joins import lookup
 from placemill.session import shuffle_width
 from placemill.sources.scratch import materialize, scratch_scope
 
@@ -46,6 +46,8 @@ ADDRESSING_WORDS = (
 # Signs that stand in for letters to slip past filters, as in "tr@sh".
 _MASKING_SIGNS = "@$*"
 _FAMILY_SHINGLE_WORDS = 5
+_STEM_LETTERS = (4, 5)
+_SAFETY_NATS = 1.0
 
 
 class _Tokens(NamedTuple):
@@ -123,7 +125,7 @@ class ToxicityModel:
     lexicon: Lexicon
     coefficients: tuple[float, float, float] = (-4.0, 3.0, 3.0)
     context: Context = Context()
-    edit_factor: float = 0.6
+    edit_factor: float = 0.5
 
     @classmethod
     def fit(
@@ -216,38 +218,19 @@ def _one_per_family(labelled: DataFrame) -> DataFrame:
 
 
 def _learn_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
-    """The words that are in toxic examples far more often than chance allows.
-
-    A word's ``surprise`` is minus the logarithm of Chernoff's bound on that chance. It must exceed
-    the logarithm of the number of words that are in as many examples, so that about one of them
-    passes by luck. Words of clean examples that resemble a term become the harmless ones.
-    """
+    """The words that mark toxic examples, and those of clean examples that resemble them."""
     usage = materialize(
-        map_batches(examples, _word_usage, "word string, examples long, toxic long")
-        .groupBy("word")
+        map_batches(examples, _word_usage, "text string, examples long, toxic long")
+        .groupBy("text")
         .agg(F.sum("examples").alias("examples"), F.sum("toxic").alias("toxic"))
-        .where("examples > 1")
     )
     chance = usage.agg(F.try_divide(F.sum("toxic"), F.sum("examples"))).first()[0]
     if chance in (None, 0, 1):
         return Lexicon.of({})
-    toxic, clean = F.col("toxic"), F.col("examples") - F.col("toxic")
-    share = toxic / F.col("examples")
-    surprise = toxic * F.log(share / chance) + clean * F.log((1 - share + 1e-12) / (1 - chance))
-    # One row per number of examples, so at most max_examples rows.
-    rivals = F.broadcast(usage.groupBy("examples").agg(F.count("*").alias("rivals")))
-    terms = (
-        usage.where(share >= (1 + chance) / 2)
-        .join(rivals, "examples")
-        .where(surprise >= F.greatest(F.log("rivals") - 1, F.lit(-2 * math.log(chance))))
-        .orderBy(surprise.desc(), "word")
-        .limit(max_terms)
-        .select("word", ((toxic + chance) / (F.col("examples") + 1) - chance) / (1 - chance))
-    )
-    weights = dict(terms.collect())
-    ordinary = usage.where(clean > toxic).select("examples", F.col("word").alias("text"))
+    weights = dict(_marking_words(usage, chance).limit(max_terms).collect())
+    ordinary = usage.where("examples > 1 and examples > 2 * toxic")
     lookalikes = (
-        map_texts(ordinary, partial(_weigh, Lexicon.of(weights)), "weight double", ordinary.columns)
+        map_texts(ordinary, partial(_weigh, Lexicon.of(weights)), "weight double", usage.columns)
         .where("weight > 0")
         .orderBy(F.desc("examples"), "text")
         .limit(max_terms)
@@ -255,6 +238,41 @@ def _learn_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
     return Lexicon.of(weights, [row.text for row in lookalikes.collect()])
 
 
+def _marking_words(usage: DataFrame, chance: float) -> DataFrame:
+    """Words with their weights, clearest first, that are in toxic examples too often for chance.
+
+    A word is judged alone and together with those that begin like it, which lends a rare inflection
+    the evidence of its stem. The ``surprise`` is minus the logarithm of Chernoff's bound on the
+    chance. It must exceed the logarithm of the number of rivals that are as common, or some of
+    those would pass by luck.
+    """
+    stems = (F.concat(F.left("text", F.lit(letters)), F.lit("-")) for letters in _STEM_LETTERS)
+    members = usage.withColumn("unit", F.explode(F.array("text", *stems)))
+    units = materialize(
+        members.groupBy("unit")
+        .agg(F.sum("examples").alias("examples"), F.sum("toxic").alias("toxic"))
+        .where("examples > 2")
+    )
+    toxic, examples = F.col("toxic"), F.col("examples")
+    share = toxic / examples
+    clean_share = F.greatest(1 - share, F.lit(1e-12))
+    surprise = toxic * F.log(share / chance) + (examples - toxic) * F.log(clean_share / (1 - chance))
+    weight = ((toxic + chance) / (examples + 1) - chance) / (1 - chance)
+    is_mostly_toxic = share >= (1 + chance) / 2
+    marking = (
+        lookup(units.where(is_mostly_toxic), units.groupBy("examples").count(), "examples")
+        .where(surprise >= F.log("count") + _SAFETY_NATS)
+        .select("unit", surprise.alias("surprise"), weight.alias("weight"))
+    )
+    return (
+        lookup(members.where(is_mostly_toxic), marking, "unit", "inner")
+        .groupBy("text")
+        .agg(F.max("surprise").alias("surprise"), F.max("weight").alias("weight"))
+        .orderBy(F.desc("surprise"), "text")
+        .select("text", "weight")
+    )
+
+
 def _weigh(lexicon: Lexicon, words: pa.Array) -> Sequence:
     return lexicon.match(*ragged.code_points(words))[:1]
 
