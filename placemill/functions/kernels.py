@@ -20,6 +20,9 @@ _EDGE_BATCHES = 200
 _EARTH_RADIUS_M = 6_371_000
 # Edges that overshoot each other by less than this angle, a twentieth of a millimetre, only touch.
 _TOUCHING = 1e-11
+# Every vertex must lie this angle, a centimetre, above the rim of its polygon's hemisphere.
+_CLEARANCE = 0.01 / _EARTH_RADIUS_M
+_PAIRS_AT_ONCE = 2**16
 
 
 def merge_locally(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
@@ -77,6 +80,50 @@ def read_wkt(texts: pa.Array) -> pa.ListArray:
     return _nested(lon_lat, _bounds(positions), like=layout)
 
 
+def check_polygons(parts: pa.ListArray, fewest: int) -> pa.StructArray:
+    """The ``parts`` of a batch, and whether their hemisphere is ``northern``; null if unusable."""
+    lon_lat, bounds = _unnested(parts)
+    rings = _bounds(parts.flatten())[_bounds(parts)]
+    is_sound = np.diff(bounds) >= fewest
+    firsts, lasts = lon_lat[bounds[:-1][is_sound]], lon_lat[bounds[1:][is_sound] - 1]
+    is_sound[is_sound] = (firsts == lasts).all(axis=1)
+    faults = np.diff(np.concatenate([[0], np.cumsum(~is_sound)])[rings])
+    bounds = bounds[rings]
+    filled = np.diff(bounds) > 0
+    extremes = np.full((2, len(parts), 2), np.nan)
+    for values, extreme in zip(extremes, (np.minimum, np.maximum)):
+        values[filled] = extreme.reduceat(lon_lat, bounds[:-1][filled])
+    usable = (faults == 0) & (np.abs(extremes) <= (180, 90)).all(axis=(0, 2))
+    (west, south), (east, north) = np.where(usable, extremes.transpose(0, 2, 1), 0)
+    northern = south + north >= 0
+    for row in np.flatnonzero((east - west >= 180) | (np.maximum(-south, north) == 90)):
+        vertices = _unit_vectors(lon_lat[bounds[row] : bounds[row + 1]])
+        centre = vertices.mean(axis=0)
+        if (vertices @ centre).min() < _CLEARANCE:
+            centre, _ = _smallest_cap(np.random.default_rng(0).permutation(vertices), [])
+        usable[row], northern[row] = (vertices @ centre).min() >= _CLEARANCE, centre[2] >= 0
+    unusable = pa.array(~usable)
+    return pa.StructArray.from_arrays([parts, northern], ["parts", "northern"], mask=unusable)
+
+
+def _smallest_cap(points: np.ndarray, rim: list[np.ndarray]) -> tuple[np.ndarray, float]:
+    """The centre and rim height of the smallest cap that holds unit vectors and has ``rim`` on it.
+
+    A point outside the cap of those before it is on the rim of the next, which in random order
+    takes linear time on average (Welzl, 1991). The height is not positive if no hemisphere will do.
+    """
+    first, *others = rim or points[:1]
+    centre = np.cross(*(others - first)) if len(rim) == 3 else sum(others, first)
+    centre = centre * np.sign(centre @ first) / max(np.linalg.norm(centre), 1e-300)
+    height, held = centre @ first, 0
+    while height > 0 and len(outside := np.flatnonzero(points @ centre < height - _CLEARANCE / 10)):
+        if len(rim) == 3 or outside[0] < held:
+            return centre, 0.0
+        held = outside[0] + 1
+        centre, height = _smallest_cap(points[: held - 1], [*rim, points[held - 1]])
+    return centre, height
+
+
 def simplify(parts: pa.ListArray, tolerance_m: float, fewest: int) -> pa.ListArray:
     """Douglas-Peucker on the sphere, for all rings of a batch of polygons together.
 
@@ -130,29 +177,74 @@ def uncross(parts: pa.ListArray) -> pa.ListArray:
     the same lines as before, but all its lobes now turn the same way.
     """
     lon_lat, bounds = _unnested(parts)
-    rings = [lon_lat[:0]]
-    for start, end in pairwise(bounds):
-        ring, edge = lon_lat[start:end], 0
-        while crossing := _first_crossing(_unit_vectors(ring), edge):
-            edge, other, knot = crossing
-            ring = np.vstack([ring[: edge + 1], knot, ring[other:edge:-1], knot, ring[other + 1 :]])
-        rings.append(ring)
-    return _nested(np.vstack(rings), np.cumsum([len(ring) for ring in rings]), like=parts)
-
-
-def _first_crossing(ring: np.ndarray, start: int) -> tuple[int, int, np.ndarray] | None:
-    """The first edge from ``start`` on that crosses a later one, that edge, and where they meet."""
-    normals = _normals(ring[:-1], ring[1:])
-    for edge in range(start, len(ring) - 3):
-        heights = ring @ normals[edge]
+    one, other, knots = _crossings(_unit_vectors(lon_lat), bounds)
+    # Each knot is put into both of its edges, in the order in which the edge meets its knots.
+    edges, labels = np.concatenate([one, other]), np.tile(np.arange(len(knots)), 2)
+    along = np.linalg.norm(_unit_vectors(knots)[labels] - _unit_vectors(lon_lat[edges]), axis=1)
+    order = np.lexsort((along, edges))
+    edges, labels = edges[order], labels[order]
+    walk = np.insert(lon_lat, edges + 1, knots[labels], axis=0)
+    places = edges + 1 + np.arange(len(edges))
+    knots_before = np.searchsorted(edges, bounds)
+    for low, high in pairwise(np.unique(knots_before)):
+        _turn_loops(walk, places[low:high], labels[low:high])
+    return _nested(walk, bounds + knots_before, like=parts)
+
+
+def _turn_loops(walk: np.ndarray, places: np.ndarray, labels: np.ndarray) -> None:
+    """Reverse one ring's walk between the two places of each knot."""
+    for label in dict.fromkeys(labels.tolist()):
+        first, second = np.sort(places[labels == label])
+        walk[first + 1 : second] = walk[second - 1 : first : -1]
+        between = (places > first) & (places < second)
+        places[between] = first + second - places[between]
+
+
+def _crossings(vertices: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each two edges of a ring that cross, named by their first vertices, and where they do."""
+    onward = np.arange(1, len(vertices) + 1)
+    onward[bounds[1:] - 1] -= 1
+    start, end = vertices, vertices[onward]
+    normals = _normals(start, end)
+    found = [(onward[:0], onward[:0], np.zeros((0, 2)))]
+    for one, other in _edges_close_together(start, end, bounds):
         # Two arcs cross when these four heights of their ends all have the same sign.
-        sides = [heights[:-1], -heights[1:], -normals @ ring[edge], normals @ ring[edge + 1]]
-        crossed = (np.min(sides, axis=0) > _TOUCHING) | (np.max(sides, axis=0) < -_TOUCHING)
-        if crossed[edge + 2 :].any():
-            other = edge + 2 + crossed[edge + 2 :].argmax()
-            x, y, z = np.abs(heights[[other + 1, other]]) @ ring[[other, other + 1]]
-            return edge, other, np.degrees([np.arctan2(y, x), np.arctan2(z, np.hypot(x, y))])
-    return None
+        ends = [start[other], -end[other], -start[one], end[one]]
+        heights = (normals[[one, one, other, other]] * ends).sum(axis=2)
+        crossed = (heights.min(axis=0) > _TOUCHING) | (heights.max(axis=0) < -_TOUCHING)
+        one, other, weights = one[crossed], other[crossed], np.abs(heights[:2, crossed, None])
+        x, y, z = (weights[1] * start[other] + weights[0] * end[other]).T
+        found.append((one, other, np.degrees([np.arctan2(y, x), np.arctan2(z, np.hypot(x, y))]).T))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _edges_close_together(
+    start: np.ndarray, end: np.ndarray, bounds: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs of edges of one ring whose boxes meet, other than neighbours, some at a time.
+
+    Runs of 1, 2, 4, ... edges get a box each, and only runs whose boxes meet are split further.
+    The ring's number is a fourth axis of the boxes, which keeps different rings apart.
+    """
+    ring = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))[:, None]
+    bulge = ((end - start) ** 2).sum(axis=1, keepdims=True) / 4
+    lows = [np.hstack([np.minimum(start, end) - bulge, ring])]
+    highs = [np.hstack([np.maximum(start, end) + bulge, ring])]
+    while (runs := len(lows[-1])) > 1:
+        lows.append(np.minimum.reduceat(lows[-1], np.arange(0, runs, 2)))
+        highs.append(np.maximum.reduceat(highs[-1], np.arange(0, runs, 2)))
+    waiting = [(len(lows), np.zeros((2, 1), dtype=np.int64))]
+    while waiting:
+        level, pairs = waiting.pop()
+        low, high = lows[level - 1], highs[level - 1]
+        pairs = (2 * pairs[:, None] + [[[0], [0], [1], [1]], [[0], [1], [0], [1]]]).reshape(2, -1)
+        one, other = pairs = pairs[:, (pairs[0] <= pairs[1]) & (pairs[1] < len(low))]
+        pairs = pairs[:, ((low[one] <= high[other]) & (low[other] <= high[one])).all(axis=1)]
+        if level == 1:
+            yield pairs[:, pairs[1] - pairs[0] > 1]
+        else:
+            cuts = range(_PAIRS_AT_ONCE, pairs.shape[1], _PAIRS_AT_ONCE)
+            waiting.extend((level - 1, some) for some in np.split(pairs, cuts, axis=1))
 
 
 def _unit_vectors(lon_lat: np.ndarray) -> np.ndarray:

@@ -152,19 +152,38 @@ def _contains_sql(shape: str, position: str) -> str:
 
 
 def inner_point(polygon: str, shape: str) -> Column:
-    """A ``struct<lon, lat>`` inside a polygon, or null if none is found.
+    """A ``struct<lon, lat>`` inside a polygon, or null if it has no ground.
 
-    It is the mean of all vertices or, where a bend or hole puts that outside, of three in a row.
+    It is the mean of all vertices if that is inside. Otherwise the polygon is cut with the meridian
+    through the middle of an edge, and it is the middle of the widest stretch that lies inside.
     """
-    threes = "transform(sequence(1, size(corners) - 2), i -> slice(corners, i, 3))"
-    inside = _contains_sql(shape, "mean")
+    nothing = "cast(null as struct<x: double, y: double, z: double>)"
+    # Where an edge crosses the meridian's plane, as an angle round the whole great circle.
+    crossing = let_sql(
+        before="p.y * out.x - p.x * out.y",
+        after="q.y * out.x - q.x * out.y",
+        knot=vector_sql(lambda a: f"abs(after) * p.{a} + abs(before) * q.{a}"),
+        result=f"if((before > 0D) != (after > 0D), atan2(knot.z, {dot_sql('knot', 'out')}), null)",
+    )
+    stretches = _each_edge_sql(
+        "array_append(angles, get(angles, 0) + 2D * pi())", "struct(q - p, (p + q) / 2D as angle)"
+    )
+    along_meridian = let_sql(
+        out=unit_sql("named_struct('x', cut.x, 'y', cut.y, 'z', 0D)"),
+        angles=f"""sort_array(array_compact(flatten(
+            transform(rings, ring -> {_each_edge_sql("ring", crossing)}))))""",
+        result=f"""transform(sort_array({stretches}, false).angle, angle ->
+            named_struct('x', out.x * cos(angle), 'y', out.y * cos(angle), 'z', sin(angle)))""",
+    )
+    first_inside = f"""aggregate(if(cut is null, array(mean), {along_meridian}), {nothing},
+        (chosen, choice) -> coalesce(chosen, if({_contains_sql(shape, "choice")}, choice, null)))"""
+    middles = _each_edge_sql("ring", vector_sql(lambda a: f"p.{a} + q.{a}"))
     return F.expr(
         let_sql(
-            corners=vertices_sql(f"{polygon}.parts"),
-            choices=f"array_prepend({threes}, slice(corners, 2, size(corners)))",
-            means=f"transform(choices, chosen -> {total_sql('chosen')})",
-            best=f"""aggregate(means, cast(null as struct<x: double, y: double, z: double>),
-                (found, mean) -> coalesce(found, if({inside}, mean, null)))""",
+            rings=f"transform(flatten({polygon}.parts), ring -> {_RING_VERTICES})",
+            mean=total_sql("flatten(transform(rings, ring -> slice(ring, 2, size(ring))))"),
+            cuts=f"array_prepend(flatten(transform(rings, ring -> {middles})), {nothing})",
+            best=f"aggregate(cuts, {nothing}, (found, cut) -> coalesce(found, {first_inside}))",
             result=f"if(best is null, null, {coordinates_sql('best')})",
         )
     )

@@ -12,16 +12,11 @@ from pyspark.sql import functions as F
 
 from placemill.functions.binding import let_sql
 from placemill.functions.geodesy import positions_sql
-from placemill.functions.kernels import read_wkt
-from placemill.functions.vectors import dot_sql, total_sql, unit_sql, vector_sql
+from placemill.functions.kernels import check_polygons, read_wkt
 
 MIN_RING_POSITIONS = 4
 PARTS_TYPE = "array<array<struct<lons: array<double>, lats: array<double>>>>"
 
-# How far above the rim of its hemisphere every vertex must lie.
-_CLEARANCE_M = 0.01
-# Enough to find the hemisphere of any polygon that fits with a tenth of a degree to spare.
-_HEMISPHERE_SWEEPS = 2000
 # Prints every double exactly and without an exponent, which not all map tools read.
 _PLAIN_DECIMAL = "0." + "#" * 340
 
@@ -60,51 +55,19 @@ def is_closed_sql(ring: str) -> str:
         and {ring}.lats[0] = element_at({ring}.lats, -1))"""
 
 
-def polygon_of(parts: str) -> Column:
+def polygon_of(parts: Column | str) -> Column:
     """The polygon with the given coordinates, or null if it is unusable.
 
     Usable rings are closed and have at least four positions, all on the globe, and together
-    they fit in a hemisphere. Winding does not matter.
+    they fit in a hemisphere. Winding does not matter. Applied straight to ``parse_parts``, both
+    run in one pass over the batch.
     """
-    sound_rings = f"""size(parts) > 0 and forall(flatten(parts),
-        ring -> size(ring.lons) >= {MIN_RING_POSITIONS} and {is_closed_sql("ring")})"""
-    northern = f"""case
-        when greatest(-west, east) > 180D or greatest(-south, north) > 90D then null
-        when east - west < 180D and greatest(-south, north) < 90D then south + north >= 0D
-        else {_hemisphere_sql(vertices_sql("parts"))}.z >= 0D end"""
-    polygon = let_sql(
-        lons=all_values_sql("parts", "lons"),
-        lats=all_values_sql("parts", "lats"),
-        west="array_min(lons)",
-        east="array_max(lons)",
-        south="array_min(lats)",
-        north="array_max(lats)",
-        northern=northern,
-        result="if(northern is null, null, named_struct('parts', parts, 'northern', northern))",
-    )
-    return F.expr(let_sql(parts=parts, result=f"if({sound_rings}, {polygon}, null)"))
-
 
-def _hemisphere_sql(positions: str) -> str:
-    """The pole of a hemisphere that holds all positions, or null.
+    @F.arrow_udf(f"struct<parts: {PARTS_TYPE}, northern: boolean>")
+    def checked(coordinates: pa.Array) -> pa.Array:
+        return check_polygons(coordinates, MIN_RING_POSITIONS)
 
-    Their mean nearly always is one. Otherwise it is reflected across the horizon of each position
-    that it cannot see, which is Motzkin and Schoenberg's relaxation method (1954).
-    """
-    height = dot_sql("pole", "v")
-    sees_all = f"forall(corners, v -> {height} >= {_CLEARANCE_M}D)"
-    reflected = vector_sql(
-        lambda a: f"pole.{a} + 2D * ({_CLEARANCE_M}D - {height}) * v.{a} / {dot_sql('v', 'v')}"
-    )
-    searched = f"""aggregate(sequence(1, {_HEMISPHERE_SWEEPS}), pole,
-        (guess, sweep) -> aggregate(corners, guess,
-            (pole, v) -> if({height} >= {_CLEARANCE_M}D, pole, {reflected})),
-        pole -> if({sees_all}, pole, null))"""
-    return let_sql(
-        corners=positions,
-        pole=unit_sql(total_sql("corners")),
-        result=f"if({sees_all}, pole, {searched})",
-    )
+    return checked(parts)
 
 
 def position_count(parts: str) -> Column:

@@ -23,7 +23,7 @@ _CONTAINMENT_COST = 50
 
 def with_polygon(rows: DataFrame, wkt: str = "polygon_wkt") -> DataFrame:
     """Add ``polygon``: the parsed text ``wkt``, null where that is missing or unusable."""
-    return with_computed(rows, _parts=parse_parts(wkt), polygon=polygon_of("_parts")).drop("_parts")
+    return with_computed(rows, polygon=polygon_of(parse_parts(wkt)))
 
 
 def usable_polygons(rows: DataFrame, wkt: str = "polygon_wkt") -> DataFrame:
@@ -55,6 +55,15 @@ def pairs_inside(areas: DataFrame, points: DataFrame) -> DataFrame:
     return balanced_join(hit_areas.drop("_drawing"), points, ["position"])
 
 
+def points_inside(polygon: DataFrame, points: DataFrame) -> DataFrame:
+    """The points inside the ``polygon`` of a table of one row, whose box reaches their scan."""
+    area = prepare_areas(polygon)
+    low, high = area.select("box.*").first()
+    for axis in AXES:
+        points = points.where(F.col(f"position.{axis}").between(low[axis], high[axis]))
+    return pairs_inside(area, points)
+
+
 def _candidates(areas: DataFrame, points: DataFrame) -> BalancedJoin:
     areas, sizes = grid.with_cell_size(areas)
     filed = grid.file_regions(areas), grid.file_points(points, sizes)
@@ -79,12 +88,13 @@ def overlapping_pairs(polygons: DataFrame, id_column: str, with_itself: str = "t
             outline_of("polygon").alias("outline"),
         )
     )
-    # The candidates are a few bytes each but costly to test, so they are dealt out evenly.
     pairs = _touching_boxes(prepared.drop("outline"))
-    pairs = pairs.repartition(shuffle_width(polygons.sparkSession), "one", "other")
     for side in ("one", "other"):
         pairs = pairs.join(prepared.selectExpr(f"id as {side}", f"outline as {side}_outline"), side)
-    return pairs.where(overlap("one_outline", "other_outline")).select("one", "other")
+    # The tests are costly, so they come after a shuffle that no polygon can dominate.
+    pairs = pairs.repartition(shuffle_width(polygons.sparkSession), "one", "other")
+    tested = with_computed(pairs, overlaps=overlap("one_outline", "other_outline"))
+    return tested.where(F.col("overlaps")).select("one", "other")
 
 
 def _touching_boxes(regions: DataFrame) -> DataFrame:

@@ -66,8 +66,7 @@ def misplaced(stage: DataFrame, limit_m: float = 100_000.0, min_points: int = 5)
 def proposed_points(stage: DataFrame, far_m: float = 1_000.0) -> DataFrame:
     """A point inside the footprint, for each row whose own is not valid or is far from it.
 
-    Rows without a usable footprint are left out. The coordinates are null for a footprint in
-    which no point is found, such as one without area.
+    Rows without a usable footprint are left out. The coordinates are null for one without area.
     """
     drawn = with_computed(usable_polygons(stage), own=position_of(), box=bounding_box("polygon"))
     is_far = F.expr(shortest_chord_sql("own", "box")) > far_m

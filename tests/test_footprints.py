@@ -1,8 +1,13 @@
 """Footprint geometry against independent methods."""
 
+import time
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from placemill.functions.kernels import uncross
+from placemill.operators.containment import with_polygon
 from placemill.plans.footprints import jobs
 from tests.support import globe, plain
 from tests.support.awkward import LARGE_POLYGONS
@@ -208,3 +213,37 @@ def test_every_unusable_footprint_is_reported_and_every_repair_is_usable(tables)
     }
     texts = [row.repaired_wkt for row in repaired if row.repaired_wkt]
     assert texts and all(map(globe.polygon, texts))
+
+
+def test_the_hemisphere_test_is_exact_at_its_rim(build):
+    def ring(lats, lons):
+        positions = [f"{lon} {lat}" for lat, lon in zip(lats, lons)]
+        return f"POLYGON (({', '.join([*positions, positions[0]])}))"
+
+    def fits(lats, lons):
+        """Whether the plane through some two vertices has all others on one side."""
+        lat, lon = np.radians(lats), np.radians(lons)
+        points = np.array([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)]).T
+        heights = np.cross(points[:, None], points) @ points.T
+        return bool(((heights > 1e-12).sum(axis=2) == len(points) - 2).any())
+
+    lopsided, rng = [0, 10, 20, 30, 120, -120], np.random.default_rng(3)
+    rings = [(rng.uniform(-35, 60, 8), rng.uniform(-180, 180, 8)) for _ in range(300)]
+    expected = [fits(*each) for each in rings] + [True, True, False, False, True]
+    rings += [([latitude] * 6, lopsided) for latitude in (0.001, -0.00001, 0)]
+    rings += [([0.001] * 6 + [-0.01], [*lopsided, -60])]
+    rings += [([0.001] * 3002, [*np.linspace(0, 30, 3000), 120, -120])]
+    tables = build(poi_stage=stage_of(*(ring(*each) for each in rings)))
+    parsed = with_polygon(tables.frame("poi_stage")).orderBy("row_id").collect()
+    assert [row.polygon is not None for row in parsed] == expected
+
+
+def test_a_long_ring_is_untangled_in_about_linear_time():
+    turns = np.linspace(0, 2 * np.pi, 50_000, endpoint=False)
+    turns[[7, 8, 30_000, 30_001]] = turns[[8, 7, 30_001, 30_000]]
+    lons, lats = ([*axis, axis[0]] for axis in (5 * np.cos(turns), 5 * np.sin(turns)))
+    began = time.process_time()
+    untangled = uncross(pa.array([[[{"lons": lons, "lats": lats}]]]))
+    assert time.process_time() - began < 10
+    assert len(untangled[0][0][0]["lons"]) == len(lons) + 4
+    assert uncross(untangled) == untangled
