@@ -1,40 +1,50 @@
 """Grouping cities by their mix of place categories."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from placemill.functions.text import folded_columns
+from placemill.operators.ordering import number_rows
 from placemill.sources.scratch import materialize
 
 _CITY = ["country_code", "region", "city"]
-# The most common categories are an axis of the profile each, and all others share one.
-_MAX_AXES = 256
 
 
 def typed_cities(stage: DataFrame, types: int = 4, min_places: int = 10) -> DataFrame:
-    """Each large enough city with the ``city_type`` that k-means finds for its category shares."""
+    """Each large enough city with the ``city_type`` that k-means finds for its category shares.
+
+    Every category is an axis of its own. There are never more types than different profiles.
+    """
     columns = [*_CITY, "top_category"]
     counts = stage.groupBy(*folded_columns(*columns)).count()
     counts = materialize(counts.where(" and ".join(f"{name} != ''" for name in columns)))
-    common = counts.groupBy("top_category").agg(F.sum("count").alias("places"))
-    axes = [row[0] for row in common.orderBy(F.desc("places"), "top_category").take(_MAX_AXES)]
-    axis = F.array_position(F.lit(axes).cast("array<string>"), F.col("top_category"))
-    shares = f"transform(sequence(0L, {len(axes)}), axis -> coalesce(by_axis[axis], 0) / poi_count)"
+    axes = number_rows(counts.select("top_category").distinct(), "axis", ["top_category"])
+    shares = F.expr("transform(mix.count, places -> places / poi_count)")
     profiles = materialize(
-        counts.groupBy(*_CITY, axis.alias("axis"))
-        .agg(F.sum("count").alias("places"))
+        counts.join(axes, "top_category")
         .groupBy(*_CITY)
         .agg(
-            F.sum("places").alias("poi_count"),
-            F.map_from_entries(F.collect_list(F.struct("axis", "places"))).alias("by_axis"),
+            F.sum("count").alias("poi_count"),
+            F.sort_array(F.collect_list(F.struct("axis", "count"))).alias("mix"),
         )
         .where(F.col("poi_count") >= min_places)
-        .select(*_CITY, "poi_count", array_to_vector(F.expr(shares)).alias("features"))
+        .withColumn("features", _sparse_vector(axes.count() + 1, F.col("mix.axis"), shares))
+        .drop("mix")
     )
-    if profiles.isEmpty():
+    possible = profiles.select("features").distinct().limit(types).count()
+    if possible < 2:
         clustered = profiles.withColumn("prediction", F.lit(0))
     else:
-        clustered = KMeans(k=types, seed=1).fit(profiles).transform(profiles)
+        clustered = KMeans(k=possible, seed=1, solver="row").fit(profiles).transform(profiles)
     return clustered.selectExpr(*_CITY, "poi_count", "prediction + 1 as city_type")
+
+
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """SQL has no constructor for sparse vectors, but reads them from JSON."""
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    vector = F.struct(*(value.alias(name) for name, value in fields.items())).alias("vector")
+    schema = StructType().add("vector", VectorUDT())
+    return F.from_json(F.to_json(F.struct(vector)), schema)["vector"]

@@ -1,27 +1,32 @@
 """Predicting a place's category and size from the words that describe it."""
 
+import math
+
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from placemill.functions.binding import with_computed
 from placemill.functions.text import folded, has_text, null_if_empty
+from placemill.operators.joins import lookup
 from placemill.plans.footprints.measures import with_area
 from placemill.plans.models.holdout import split
+from placemill.sources.scratch import materialize
 
-# The models know this many of the most common terms, which bounds their size.
-_CATEGORY_TERMS = 2**15
-_AREA_TERMS = 2**9
+_SMOOTHING = 0.1
+# Every term of the area model is hashed to one of so many weights.
+_AREA_SLOTS = 2**18
 
 
 def predicted_categories(stage: DataFrame) -> DataFrame:
     """Naive Bayes from name, brand and tags to the top category, for the rows not trained on."""
     terms = F.concat(_terms("brand", F.array(folded("brand"))), _name_terms(), _tag_terms())
     rows = stage.select(
-        "row_id", null_if_empty(folded("top_category")).alias("true_category"), terms.alias("terms")
+        "row_id",
+        null_if_empty(folded("top_category")).alias("true_category"),
+        F.array_distinct(terms).alias("terms"),
     )
     training, others = split(rows, "row_id", F.col("true_category").isNotNull())
     if training.isEmpty():
@@ -29,22 +34,53 @@ def predicted_categories(stage: DataFrame) -> DataFrame:
             "*", "string(null) as predicted_category", "double(null) as confidence"
         )
     else:
-        stages = [
-            StringIndexer(inputCol="true_category", outputCol="label"),
-            CountVectorizer(
-                inputCol="terms", outputCol="features", vocabSize=_CATEGORY_TERMS, binary=True
-            ),
-            NaiveBayes(smoothing=0.1),
-        ]
-        model = Pipeline(stages=stages).fit(training)
-        names = IndexToString(
-            inputCol="prediction", outputCol="predicted_category", labels=model.stages[0].labels
-        )
-        scored = names.transform(model.transform(others))
-        scored = scored.withColumn("confidence", F.array_max(vector_to_array("probability")))
+        scored = _naive_bayes(training, others)
     return scored.select("row_id", "row_use", "true_category", "predicted_category", "confidence")
 
 
+def _naive_bayes(training: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add ``predicted_category`` and ``confidence``. The model is a table, so every term counts.
+
+    A known term costs each category the log probability of a term that it never had, and gives a
+    ``boost`` to the categories that did have it. Only the former, one per category, are collected.
+    """
+    used = training.selectExpr("true_category as category", "explode(terms) as term")
+    counts = materialize(used.groupBy("term", "category").count())
+    vocabulary = counts.select("term").distinct().count()
+    totals = training.groupBy("true_category").agg(F.count("*"), F.sum(F.size("terms"))).collect()
+    names, sizes, lengths = map(list, zip(*sorted(totals)))
+    priors = F.lit([math.log(size) for size in sizes])
+    costs = F.lit([-math.log(length / _SMOOTHING + vocabulary) for length in lengths])
+    boost = F.struct("category", F.log1p(F.col("count") / _SMOOTHING).alias("boost"))
+    model = counts.groupBy("term").agg(F.collect_list(boost).alias("boosts"))
+    evidence = (
+        lookup(rows.selectExpr("row_id", "explode(terms) as term"), model, "term", "inner")
+        .selectExpr("row_id", "posexplode(boosts) as (rank, entry)")
+        .groupBy("row_id", "entry.category")
+        .agg(F.sum("entry.boost").alias("boost"), F.expr("count_if(rank = 0) as known"))
+        .groupBy("row_id")
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("category", "boost"))).alias("boosts"),
+            F.sum("known").alias("known"),
+        )
+    )
+
+    def joint(name: Column, n: Column) -> Column:
+        return priors[n] + F.zeroifnull("known") * costs[n] + F.zeroifnull(F.col("boosts")[name])
+
+    scored = with_computed(
+        rows.join(evidence, "row_id", "left"),
+        joint=F.transform(F.lit(names), joint),
+        best=F.array_max("joint"),
+    )
+    return scored.withColumns(
+        {
+            "predicted_category": F.lit(names)[F.expr("int(array_position(joint, best)) - 1")],
+            "confidence": F.expr("1 / aggregate(joint, 0D, (odds, one) -> odds + exp(one - best))"),
+        }
+    )
+
+
 def predicted_areas(stage: DataFrame) -> DataFrame:
     """Ridge regression of log footprint area on what a place is, for the rows not trained on.
 
@@ -66,10 +102,9 @@ def predicted_areas(stage: DataFrame) -> DataFrame:
         scored = others.selectExpr("*", "double(null) as prediction")
     else:
         stages = [
-            CountVectorizer(
-                inputCol="terms", outputCol="features", vocabSize=_AREA_TERMS, binary=True
-            ),
-            LinearRegression(solver="normal", regParam=0.02),
+            HashingTF(inputCol="terms", outputCol="features", numFeatures=_AREA_SLOTS, binary=True),
+            # Unstandardized, the penalty pulls a term towards zero as much as so many rows would.
+            LinearRegression(regParam=10 / training.count(), standardization=False, maxIter=20),
         ]
         scored = Pipeline(stages=stages).fit(training).transform(others)
     return scored.selectExpr(

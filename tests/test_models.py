@@ -152,3 +152,36 @@ def test_planted_anomalies_rank_first_and_name_their_trait(build):
     assert [row.anomaly_rank for row in ranked] == list(range(1, len(stage) + 1))
     assert [(row.row_id, row.main_trait) for row in ranked[:4]] == list(enumerate(odd))
     assert ranked[3].anomaly_score > 5 and ranked[4].anomaly_score == 0
+
+
+def cities_of(*mixes):
+    """Staging rows for one city per list of categories."""
+    places = [(f"city {n}", category) for n, mix in enumerate(mixes) for category in mix]
+    return [
+        {"row_id": n, "country_code": "XA", "region": "ZV", "city": city, "top_category": category}
+        for n, (city, category) in enumerate(places)
+    ]
+
+
+def test_rare_categories_tell_cities_apart(build):
+    metropolis = [f"common {n % 260}" for n in range(260 * 21)]
+    stage = cities_of(metropolis, *[["rare a"] * 10, ["rare b"] * 10, ["rare c"] * 10] * 2)
+    types = [row.city_type for row in sorted(build(poi_stage=stage).run(jobs.city_types))]
+    assert sorted(types[:4]) == [1, 2, 3, 4] and types[1:4] == types[4:]
+
+
+def test_fewer_profiles_than_types(build):
+    stage = cities_of([f"common {n}" for n in range(256)], *[["other"] * 10] * 60)
+    types = Counter(row.city_type for row in build(poi_stage=stage).run(jobs.city_types))
+    assert sorted(types) == [1, 2] and sorted(types.values()) == [1, 60]
+
+
+def test_a_local_brand_counts_among_many_more_common_terms(build):
+    tags = ",".join(f"tag {n}" for n in range(40_000))
+    rows = [(None, "tagged", tags)] * 3 + [("Solo", "local", None), ("Solo", None, None)]
+    stage = [
+        {"row_id": n, "brand": brand, "top_category": category, "category_tags": listed}
+        for n, (brand, category, listed) in enumerate(rows, start=1)
+    ]
+    (proposal,) = build(poi_stage=stage).run(jobs.category_prediction)
+    assert proposal.predicted_category == "local"
