@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placemill.operators.ordering import OrderedGroups
 from placemill.sources.scratch import materialize
 
 # Each rung of the ladder reaches this many times as far as the one below.
@@ -61,32 +62,85 @@ class Forest:
             )
         return walk
 
-    def descendants(self, nodes: DataFrame, labels: Sequence[str]) -> DataFrame:
-        """Per ``node`` and ``labels`` below it: their ``descendants`` and greatest ``height``.
+    def descendants(self) -> DataFrame:
+        """Each ``node`` that has children, with its ``descendants`` and its ``height`` above them.
 
-        ``nodes`` gives the labels of each node. Nodes that lead into a loop are left out.
+        Nodes that lead into a loop are left out.
         """
+        children = self.sound_links().selectExpr("parent as node", "1L descendants", "1L height")
+        return self._totals_below(children, ["descendants"])
 
-        def totalled(rows: DataFrame) -> DataFrame:
-            return rows.groupBy("node", *labels).agg(
-                F.sum("descendants").alias("descendants"), F.max("height").alias("height")
-            )
+    def distinct_below(
+        self, nodes: DataFrame, labels: Sequence[str], descendants: DataFrame
+    ) -> DataFrame:
+        """Per ``node`` above any label: how many different values each of ``labels`` has below it.
 
-        children = self.sound_links().join(nodes.select("node", *labels), "node")
-        below = totalled(
-            children.selectExpr("parent as node", *labels, "1L as descendants", "1L as height")
+        ``nodes`` gives the labels, and ``descendants`` is the stored result of that method. In
+        preorder a subtree is a range. A value counts one at each parent of a node that has it, and
+        minus one where the chains of two such parents that are next in preorder meet. So it adds up
+        to one in every subtree that holds it (Hui, 1992), without a row per ancestor.
+        """
+        ranks = materialize(self._preorder(descendants))
+        parents = ranks.toDF("parent", "parent_rank")
+        links = materialize(self.sound_links().join(parents, "parent"))
+        ranked = Forest.of(links.join(ranks, "node").selectExpr("rank node", "parent_rank parent"))
+        marks = (
+            links.join(nodes.select("node", *labels), "node")
+            .unpivot("parent_rank", list(labels), "label", "value")
+            .dropna()
+            .distinct()
+            .withColumnRenamed("parent_rank", "node")
+        )
+        ordered = OrderedGroups.of(marks, ["label", "value"], ["node"])
+        repeats = ordered.with_previous("earlier", F.col("node")).rows.dropna()
+        counts = ordered.rows.selectExpr("node", "label", "1L as count").union(
+            ranked._meetings(repeats).selectExpr("node", "label", "-1L")
         )
+        amounts = (f"if(label = '{name}', count, 0) as {name}" for name in labels)
+        totals = ranked._totals_below(counts.selectExpr("node", *amounts, "0L height"), labels)
+        return totals.withColumnRenamed("node", "rank").join(ranks, "rank").select("node", *labels)
+
+    def _totals_below(self, amounts: DataFrame, names: Sequence[str]) -> DataFrame:
+        """Per ``node``, the sums of ``names`` and the greatest ``height`` at it and below it."""
+
+        def totalled(rows: DataFrame) -> DataFrame:
+            sums = (F.sum(name).alias(name) for name in names)
+            return rows.groupBy("node").agg(*sums, F.max("height").alias("height"))
+
+        below = totalled(amounts)
         # Totals that reach one stride down, handed up by zero to three strides, reach four.
-        receivers = f"concat(array(node), slice(coalesce(above, array()), 1, {_STEPS - 1}))"
         for level, rung in enumerate(self.rungs):
-            below = totalled(
-                below.join(rung.drop("parent"), "node", "left")
-                .selectExpr("*", f"posexplode({receivers}) as (strides, receiver)")
-                .selectExpr(
-                    "receiver as node",
-                    *labels,
-                    "descendants",
-                    f"height + strides * {_STEPS**level}L as height",
-                )
-            )
+            height = f"height + strides * {_STEPS**level}L as height"
+            below = totalled(_with_stops(below, rung).selectExpr("stop as node", *names, height))
         return below
+
+    def _preorder(self, descendants: DataFrame) -> DataFrame:
+        """Each ``node`` that has children with a ``rank`` that puts it right before its subtree."""
+        siblings = descendants.join(self.links, "node", "left").selectExpr(
+            "node", "struct(parent) as family", "descendants + 1 as size"
+        )
+        ordered = OrderedGroups.of(siblings, ["family"], ["node"])
+        ranks = ordered.with_running_total("through", F.col("size")).rows.selectExpr(
+            "node", "through - size + 1 as rank"
+        )
+        # A rank counts from the ancestor one stride up, and after each step from four.
+        for rung in self.rungs:
+            ranks = materialize(ranks)
+            stops = _with_stops(ranks.select("node"), rung).join(ranks.toDF("stop", "rank"), "stop")
+            ranks = stops.groupBy("node").agg(F.sum("rank").alias("rank"))
+        return ranks
+
+    def _meetings(self, walks: DataFrame) -> DataFrame:
+        """Move each ``node`` to its lowest ancestor that is ``earlier`` or less, if any."""
+        for rung in reversed(self.rungs):
+            climbed = F.expr("coalesce(array_min(filter(above, stop -> stop > earlier)), node)")
+            walks = walks.join(rung.drop("parent"), "node", "left")
+            walks = walks.withColumn("node", climbed).drop("above")
+        return walks.join(self.links, "node").withColumn("node", F.col("parent"))
+
+
+def _with_stops(rows: DataFrame, rung: DataFrame) -> DataFrame:
+    """Each row with every ``stop`` that lies zero to three ``strides`` above its ``node``."""
+    stops = f"concat(array(node), slice(coalesce(above, array()), 1, {_STEPS - 1}))"
+    reaching = rows.join(rung.drop("parent"), "node", "left")
+    return reaching.selectExpr("*", f"posexplode({stops}) as (strides, stop)")

@@ -23,6 +23,13 @@ CROWDED_NAMES = 1000
 # Names of similarity 0.7 share a band 99 times in 100, and names of similarity 0.2 under once.
 _BANDS, _HASHES_PER_BAND = 25, 5
 
+# Columns whose values depend on each other.
+_RELATED = (
+    ("brand", "brand_id"),
+    ("top_category", "sub_category"),
+    ("country_code", "region", "city", "postal_code"),
+)
+
 
 def duplicate_pairs(stage: DataFrame) -> DataFrame:
     """The pairs of rows within 50 m of each other whose names are at most two edits apart.
@@ -99,29 +106,50 @@ def duplicate_groups(stage: DataFrame) -> DataFrame:
 def merged_records(stage: DataFrame, groups: DataFrame) -> DataFrame:
     """One record per group of ``duplicate_groups``: the survivor, with its gaps filled.
 
-    A value that the survivor lacks comes from the group's latest row that has it. Columns that
-    only make sense together, such as the two coordinates, come from the same row.
+    A value that the survivor lacks comes from the group's latest row that has it. A point, and a
+    footprint with its type, come whole from one row. Within each of ``_RELATED``, a row gives its
+    values only if it contradicts none taken so far, so no brand gets the id of another.
     """
+    related = [name for names in _RELATED for name in names]
     usable = {
         ("latitude", "longitude"): is_valid_point(),
-        ("top_category", "sub_category"): has_text("top_category"),
         ("polygon_wkt", "geometry_type"): has_text("polygon_wkt"),
-        ("postal_code",): F.col("postal_code") > 0,
-    }
-    bundled = {name for bundle in usable for name in bundle}
-    usable |= {(name,): has_text(name) for name in PLACE_COLUMNS if name not in bundled}
-    standing = F.struct(F.col("row_id") == F.col("survivor_row_id"), "row_id")
-    best = {
-        name: F.max_by(name, F.when(is_usable, standing)).alias(name)
-        for bundle, is_usable in usable.items()
-        for name in bundle
     }
-    return (
-        trimmed(stage)
-        .join(groups, "row_id")
-        .groupBy("group_id", "group_size", "survivor_row_id")
-        .agg(*(best[name] for name in PLACE_COLUMNS))
+    single = set(PLACE_COLUMNS).difference(related, *usable)
+    usable |= {(name,): has_text(name) for name in sorted(single)}
+    given = {name: F.when(has_text(name), F.col(name)) for name in related}
+    given["postal_code"] = F.when(F.col("postal_code") > 0, F.col("postal_code"))
+    standing = F.struct((F.col("row_id") == F.col("survivor_row_id")).alias("survives"), "row_id")
+    members = trimmed(stage).join(groups, "row_id").withColumns({**given, "standing": standing})
+    members = materialize(members)
+
+    def best(value: Column | str, is_usable: Column) -> Column:
+        return F.max_by(value, F.when(is_usable, F.col("standing")))
+
+    group = ["group_id", "group_size", "survivor_row_id"]
+    merged = members.groupBy(*group).agg(
+        *(best(name, test).alias(name) for names, test in usable.items() for name in names)
     )
+    survivors = members.where("row_id = survivor_row_id").select("group_id", "group_size", *related)
+    offer = F.struct(*related).alias("offer")
+    donors = members.where("group_size > 1").select("group_id", "standing", offer)
+    taken = survivors.where("group_size > 1")
+    for _ in range(max(map(len, _RELATED))):
+        gifts = (
+            F.coalesce(F.max(name), best(f"offer.{name}", _completes(names))).alias(name)
+            for names in _RELATED
+            for name in names
+        )
+        taken = lookup(donors, taken, "group_id").groupBy("group_id", "group_size").agg(*gifts)
+    filled = survivors.where("group_size = 1").union(taken).drop("group_size")
+    return merged.join(filled, "group_id").select(*group, *PLACE_COLUMNS)
+
+
+def _completes(names: tuple[str, ...]) -> Column:
+    """Whether a row's ``offer`` adds to the values of these columns and contradicts none."""
+    adds = " or ".join(f"{name} is null and offer.{name} is not null" for name in names)
+    agrees = (f"coalesce(lower(string({n})) = lower(string(offer.{n})), true)" for n in names)
+    return F.expr(f"({adds}) and {' and '.join(agrees)}")
 
 
 def similar_names(stage: DataFrame, threshold: float = 0.7) -> DataFrame:

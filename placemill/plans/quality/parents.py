@@ -98,19 +98,20 @@ def parent_totals(stage: DataFrame) -> DataFrame:
     places = materialize(_places(stage))
     forest = _forest(places)
     children = forest.sound_links().groupBy(F.col("parent").alias("node")).count()
-    totals = (
-        forest.descendants(places, ["brand", "category"])
-        .groupBy("node")
-        .agg(
-            F.sum("descendants").alias("descendants"),
-            F.max("height").cast("int").alias("height"),
-            F.count_distinct("brand").alias("brands"),
-            F.count_distinct("category").alias("categories"),
+    sizes = materialize(forest.descendants())
+    variety = forest.distinct_below(places, ["brand", "category"], sizes)
+    return (
+        children.join(sizes, "node")
+        .join(variety, "node", "left")
+        .selectExpr(
+            "node as place_key",
+            "count as children",
+            "descendants",
+            "int(height) as height",
+            "coalesce(brand, 0) as brands",
+            "coalesce(category, 0) as categories",
         )
     )
-    return children.join(totals, "node").withColumnsRenamed(
-        {"node": "place_key", "count": "children"}
-    )
 
 
 def _places(stage: DataFrame) -> DataFrame:

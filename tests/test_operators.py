@@ -134,7 +134,7 @@ def test_a_chain_thousands_deep_beside_a_long_loop(spark):
     forest = Forest.of(chain.union(loop))
     assert forest.looping.count() == 700
     assert_same_rows(forest.roots().collect(), [(n, 0, n) for n in range(1, 3000)])
-    below = forest.descendants(chain.union(loop), []).collect()
+    below = forest.descendants().collect()
     assert_same_rows(below, [(n, 2999 - n, 2999 - n) for n in range(2999)])
 
 
