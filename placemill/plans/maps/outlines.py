@@ -1,48 +1,47 @@
 """Outlines of postal areas, derived from their places' points.
 
-An outline is the convex hull of an area's points, cut back along a border with every neighbour
-that it could touch. Each border is one great circle that both areas obey, so outlines never
-overlap. Hulls and cuts are maxima and minima along fixed bearings, which Spark aggregates in
-parallel however many places or neighbours an area has.
-
-Each area works on the plane that touches the globe at its centre. Seen from the middle of the
-Earth, great circles are straight lines on that plane.
+The globe is seen from its centre on the faces of a cube, where the lines of a square grid are great
+circles. Each cell of about 250 m goes to the area with the most places in it, so outlines never
+overlap. An area also gets every larger square in which it is alone and present in three quarters,
+which fills the land between its places at whatever spacing they have. An area that wins no cell
+gets the spots of about 2 m on which it is in the majority.
 """
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placemill.functions.binding import let_sql, with_computed
-from placemill.functions.geodesy import EQUATOR_RADIUS_M, chord_sql, coordinates_sql, located
-from placemill.functions.vectors import cross_sql, dot_sql, unit_sql, vector_sql
-from placemill.functions.wkt import format_polygon
-from placemill.operators.clumps import clump_of
-from placemill.operators.joins import lookup
-from placemill.operators.proximity import pairs_within
+from placemill.functions.geodesy import POLE_RADIUS_M, chord_sql, coordinates_sql, located
+from placemill.functions.vectors import AXES, vector_sql
+from placemill.functions.wkt import each_ring_sql, format_polygon
+from placemill.operators.joins import lookup, union_all
 from placemill.operators.ranking import first_rows
 from placemill.plans.maps.layers import POSTAL_AREA, postal_area_columns
+from placemill.plans.maps.tracing import trace_regions
 from placemill.session import shuffle_width
 from placemill.sources.scratch import materialize
 
-# Smaller areas are mostly mistyped codes, and would only take ground from the real ones.
-MIN_PLACES = 3
-# Points beyond this many times the area's usual distance from its centre are taken as misplaced.
-OUTLIER_FACTOR = 4
-MIN_FENCE_M, MAX_FENCE_M = 2_000, 25_000
-MARGIN_M = 50
+# A point is misplaced, as by swapped coordinates, if it is further from its area's centre than this
+# and than so many times the area's usual distance.
+MISPLACED_M = 500_000
+MISPLACED_FACTOR = 10
 
-_BEARINGS = [2 * math.pi * n / 32 for n in range(32)]
-_RAYS = "array({})".format(
-    ", ".join(f"named_struct('x', {math.cos(b)}D, 'y', {math.sin(b)}D)" for b in _BEARINGS)
-)
+# A face has this many spots a side. An odd number keeps the equator and the poles off the lines.
+_SPOTS = 5_999_999
+# A square of level n has 2**n spots a side.
+_CELL_LEVEL, _TOP_LEVEL = 7, 20
+# The chord of 60 degrees: with its largest squares, an outline then still fits in a hemisphere.
+_HEMISPHERE_M = 2 * POLE_RADIUS_M * math.sin(math.radians(30))
+_SQUARE = ["face", "level", "x", "y"]
 
 
 def postal_outlines(stage: DataFrame) -> DataFrame:
-    """Every fully named postal area with its ``poi_count`` and ``outline_wkt``.
+    """Every fully named postal area with its ``poi_count`` and its ``outline_wkt``.
 
-    The outline is null for an area with too few places, or centred on the spot of a larger one.
+    The outline is a MULTIPOLYGON, or null if all the area's places stand on those of larger ones.
     """
     points = materialize(
         located(stage)
@@ -50,22 +49,18 @@ def postal_outlines(stage: DataFrame) -> DataFrame:
         .where("country_code != '' and region != '' and city != '' and postal_code > 0")
     )
     areas = materialize(_centred_areas(points))
-    hulls = materialize(_hulls(points, materialize(_with_planes(areas))))
-    cuts = _cuts(materialize(_borders(hulls)))
-    corner = let_sql(
-        slope=f"least(reaches[n], limits[n]) / {EQUATOR_RADIUS_M}D",
-        v=vector_sql(lambda a: f"up.{a} + slope * (east.{a} * ray.x + north.{a} * ray.y)"),
-        result=coordinates_sql("v"),
-    )
-    lons, lats = (
-        f"transform(concat(corners, slice(corners, 1, 1)), corner -> round(corner.{axis}, 8))"
-        for axis in ("lon", "lat")
-    )
-    text = format_polygon(f"array(array(named_struct('lons', {lons}, 'lats', {lats})))")
-    corners = F.expr(f"transform({_RAYS}, (ray, n) -> {corner})")
-    drawn = with_computed(hulls.join(cuts, "area", "left"), corners=corners)
-    outlines = drawn.select("area", text.alias("outline_wkt"))
-    return areas.join(outlines, "area", "left").select(*POSTAL_AREA, "poi_count", "outline_wkt")
+    spots = materialize(_counted_spots(_well_placed(points, areas)))
+    cells = materialize(_winners(spots.select("area", "poi_count", "count", *_around(_CELL_LEVEL))))
+    housed = cells.select("area").distinct()
+    enclaves = materialize(_winners(spots).join(housed, "area", "left_anti"))
+    hosts = enclaves.select(F.struct(*_SQUARE).alias("spot"), *_around(_CELL_LEVEL))
+    squares = [
+        _filled(cells).withColumn("sign", F.lit(1)),
+        enclaves.withColumn("sign", F.lit(1)),
+        hosts.join(cells, _SQUARE).selectExpr("area", "spot.*", "-1 as sign"),
+    ]
+    outlined = areas.join(_drawn(union_all(squares)), "area", "left")
+    return outlined.select(*POSTAL_AREA, "poi_count", "outline_wkt")
 
 
 def _centred_areas(points: DataFrame) -> DataFrame:
@@ -79,86 +74,98 @@ def _centred_areas(points: DataFrame) -> DataFrame:
     return central.selectExpr(*POSTAL_AREA, "poi_count", "row_id as area", "position as centre")
 
 
-def _with_planes(areas: DataFrame) -> DataFrame:
-    """The areas that get an outline, with the unit vectors ``up``, ``east`` and ``north``."""
-    eligible = areas.where(F.col("poi_count") >= MIN_PLACES).withColumn("position", F.col("centre"))
-    spots = eligible.withColumn("spot", clump_of(MARGIN_M))
-    largest = first_rows(spots, ["spot"], [F.desc("poi_count"), "area"], 1)
-    return with_computed(
-        largest.select(*POSTAL_AREA, "area", "centre"),
-        up=F.expr(unit_sql("centre")),
-        east=F.expr(unit_sql("named_struct('x', -centre.y, 'y', centre.x, 'z', 0D)")),
-        north=F.expr(cross_sql("up", "east")),
-    )
-
+def _well_placed(points: DataFrame, areas: DataFrame) -> DataFrame:
+    away = F.expr(chord_sql("position", "centre")).alias("away")
+    measured = points.join(areas, POSTAL_AREA).select("area", "poi_count", "position", away)
+    usual = measured.groupBy("area").agg(F.expr("percentile_approx(away, 0.5, 1000) as usual"))
+    fence = f"least(greatest({MISPLACED_M}, {MISPLACED_FACTOR} * usual), {_HEMISPHERE_M}D)"
+    return lookup(measured, usual, "area").where(f"away <= {fence}")
 
-def _on_plane(rows: DataFrame) -> DataFrame:
-    """Add ``x`` and ``y``: the metres east and north at which ``position`` lies on the plane."""
-    scale = f"{EQUATOR_RADIUS_M}D / {dot_sql('position', 'up')}"
-    x, y = (f"{dot_sql('position', axis)} * {scale}" for axis in ("east", "north"))
-    return with_computed(rows, x=F.expr(x), y=F.expr(y))
 
+def _counted_spots(points: DataFrame) -> DataFrame:
+    """The ``count`` of each area's points in each square of level 0.
 
-def _hulls(points: DataFrame, areas: DataFrame) -> DataFrame:
-    """Per ``area`` and bearing, the ``extents`` of its points and how far its hull ``reaches``."""
-    fenced = f"{chord_sql('position', 'centre')} <= {MAX_FENCE_M}"
-    flat = _on_plane(points.join(areas, POSTAL_AREA).where(fenced)).select("area", "x", "y")
-    usual = flat.groupBy("area").agg(F.expr("percentile_approx(hypot(x, y), 0.5, 1000) as usual"))
-    extents = (f"max(x * {math.cos(b)}D + y * {math.sin(b)}D) + {MARGIN_M}" for b in _BEARINGS)
-    facing = "(ray.x * side.x + ray.y * side.y)"
-    reaches = f"""transform({_RAYS}, ray -> array_min(zip_with({_RAYS}, extents,
-        (side, extent) -> if({facing} > 1e-9D, extent / {facing}, null))))"""
-    return (
-        lookup(flat, usual, "area")
-        .where(f"hypot(x, y) <= greatest({OUTLIER_FACTOR} * usual, {MIN_FENCE_M})")
-        .groupBy("area")
-        .agg(F.expr(f"array({', '.join(extents)})").alias("extents"))
-        .join(areas.drop(*POSTAL_AREA), "area")
-        .repartition(shuffle_width(points.sparkSession), "area")
-        .withColumn("reaches", F.expr(reaches))
+    Faces 1 to 3 lie in the direction of the three axes, and -1 to -3 opposite them.
+    """
+    faced = with_computed(
+        points,
+        vector=F.array(*(f"position.{axis}" for axis in AXES)),
+        axis=F.greatest(*(F.expr(f"struct(abs(vector[{n}]), {n} as n)") for n in range(3)))["n"],
     )
+    slopes = "vector[(axis + 1) % 3] / vector[axis]", "vector[(axis + 2) % 3] / abs(vector[axis])"
+    x, y = (f"least(int(({slope} + 1D) / 2D * {_SPOTS}), {_SPOTS - 1})" for slope in slopes)
+    face = "int(sign(vector[axis])) * (axis + 1)"
+    spots = faced.selectExpr("area", "poi_count", f"{face} face", "0 level", f"{x} x", f"{y} y")
+    return spots.groupBy(spots.columns).count()
 
 
-def _borders(hulls: DataFrame) -> DataFrame:
-    """Each ``area``'s borders, as the lines ``a * x + b * y = 1`` on its plane.
+def _around(level: int | str) -> Sequence[Column | str]:
+    """The ``_SQUARE`` of a given level around a row's square."""
+    shifted = (F.expr(f"shiftright({axis}, {level} - level) as {axis}") for axis in "xy")
+    return "face", F.expr(f"{level} as level"), *shifted
 
-    A border is drawn once, by the area with the wider hull: across the bearing on which the two
-    hulls are furthest apart or overlap least, midway between them, and between the two centres.
-    """
-    sized = hulls.withColumn("standing", F.struct(F.array_max("reaches").alias("reach"), "area"))
-    plane = ["area", "up", "east", "north"]
-    others = sized.selectExpr(
-        "centre as position", *(f"{n} as other_{n}" for n in (*plane, "extents", "standing"))
-    )
-    wide = sized.withColumn("radius_m", F.col("standing.reach") * 2.01).drop("reaches")
-    pairs = _on_plane(pairs_within(wide, others, "radius_m").where("other_standing < standing"))
-    option = let_sql(
-        apart="x * ray.x + y * ray.y",
-        begins=f"apart - other_extents[(n + {len(_BEARINGS) // 2}) % {len(_BEARINGS)}]",
-        midway="least(greatest((extents[n] + begins) / 2D, 0.02D * apart), 0.98D * apart)",
-        result="""if(apart < 0.1D * distance_m, null,
-            named_struct('gap', begins - extents[n], 'x', ray.x, 'y', ray.y, 'offset', midway))""",
+
+def _winners(counts: DataFrame) -> DataFrame:
+    """Each square with the ``area`` that has most places in it. A tie goes to the larger area."""
+    votes = counts.groupBy(*_SQUARE, "area", "poi_count").agg(F.sum("count").alias("votes"))
+    order = [F.desc("votes"), F.desc("poi_count"), "area"]
+    return first_rows(votes, _SQUARE, order, 1).select("area", *_SQUARE)
+
+
+def _filled(cells: DataFrame) -> DataFrame:
+    """For each cell the largest square around it that its area gets, each square once."""
+    quarter = "(shiftright(x, above - level - 1) & 1) * 2 + (shiftright(y, above - level - 1) & 1)"
+    ancestors = (
+        cells.withColumn("cell", F.struct(*_SQUARE))
+        .withColumn("above", F.expr(f"explode(sequence(level, {_TOP_LEVEL}))"))
+        .select("area", "cell", F.expr(quarter).alias("quarter"), *_around("above"))
     )
-    slope = f"best.offset / {EQUATOR_RADIUS_M}D"
-    normal = vector_sql(lambda a: f"east.{a} * best.x + north.{a} * best.y - up.{a} * {slope}")
-    best = F.expr(f"array_max(transform({_RAYS}, (ray, n) -> {option}))")
-    both_sides = F.stack(F.lit(2), *plane, *(f"other_{name}" for name in plane)).alias(*plane)
-    depth = f"(-{EQUATOR_RADIUS_M}D * {dot_sql('normal', 'up')})"
-    return (
-        with_computed(pairs, best=best, normal=F.expr(normal))
-        .select("normal", both_sides)
-        .selectExpr(
-            "area",
-            f"{dot_sql('normal', 'east')} / {depth} as a",
-            f"{dot_sql('normal', 'north')} / {depth} as b",
+    won = (
+        ancestors.groupBy(*_SQUARE)
+        .agg(
+            F.expr("min(area) = max(area) as is_alone"),
+            F.expr("bit_count(bit_or(shiftleft(1, quarter))) as quarters"),
         )
+        .where(f"is_alone and quarters >= 3 or level = {_CELL_LEVEL}")
     )
+    largest = first_rows(lookup(ancestors, won, _SQUARE, "inner"), ["cell"], [F.desc("level")], 1)
+    return largest.select("area", *_SQUARE).distinct()
 
 
-def _cuts(borders: DataFrame) -> DataFrame:
-    """Per ``area`` and bearing, the ``limits`` that its nearest border sets."""
-    # Both sides stop a thousandth short of the border, which leaves room for rounded coordinates.
-    limits = (
-        f"0.999D / greatest(max(a * {math.cos(b)}D + b * {math.sin(b)}D), 1e-9D)" for b in _BEARINGS
+def _drawn(squares: DataFrame) -> DataFrame:
+    """Each area's ``outline_wkt``, from squares that add to it or, with ``sign`` -1, cut it."""
+    corners = (
+        squares.selectExpr("*", "stack(4, 0, 0, 0, 1, 1, 0, 1, 1) as (east, north)")
+        .groupBy(
+            "area",
+            "face",
+            F.expr(f"least(shiftleft(x + east, level), {_SPOTS}) as x"),
+            F.expr(f"least(shiftleft(y + north, level), {_SPOTS}) as y"),
+        )
+        .agg(F.expr("sum(if(east = north, sign, -sign)) as sign"))
+        .where("sign != 0")
+    )
+    trace = F.arrow_udf(trace_regions, "array<array<array<struct<x: double, y: double>>>>")
+    traced = (
+        corners.repartition(shuffle_width(squares.sparkSession), "area")
+        .groupBy("area", "face")
+        .agg(F.collect_list(F.struct("x", "y", "sign")).alias("corners"))
+        .withColumn("polygons", trace("corners"))
+    )
+    lon_lat = let_sql(
+        side="sign(face)",
+        turned=f"array(side, side * (2D * at.x / {_SPOTS} - 1D), 2D * at.y / {_SPOTS} - 1D)",
+        v=vector_sql(lambda axis: f"turned[pmod({AXES.index(axis) + 1} - abs(face), 3)]"),
+        result=coordinates_sql("v"),
+    )
+    ring = let_sql(
+        points=f"transform(ring, at -> {lon_lat})",
+        result="""named_struct('lons', transform(points.lon, lon -> round(lon, 9)),
+            'lats', transform(points.lat, lat -> round(lat, 9)))""",
+    )
+    return (
+        traced.withColumn("parts", F.expr(each_ring_sql("polygons", ring)))
+        .groupBy("area")
+        .agg(F.flatten(F.sort_array(F.collect_list("parts"))).alias("parts"))
+        .select("area", format_polygon("parts", like="'MULTIPOLYGON'").alias("outline_wkt"))
     )
-    return borders.groupBy("area").agg(F.expr(f"array({', '.join(limits)})").alias("limits"))
