@@ -10,10 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from placemill.catalog import all_jobs
 from placemill.plans.search.answers import InvalidCriteria, answer_requests, search
+from placemill.plans.search.legacy_answers import answer_legacy_requests, legacy_search
 from placemill.plans.staging.audit import AuditLog
 from placemill.plans.warehouse.key_checks import key_violations, log_tables
 from placemill.plans.warehouse.migration import migrate
 from placemill.plans.warehouse.store import open_warehouse, table_sizes
+from placemill.plans.warehouse.updates import apply_changes
+from placemill.schema import TABLE_SCHEMAS
 from placemill.session import build_session
 from placemill.sources.files import plain_name
 
@@ -33,6 +36,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         print(f"invalid criteria: {error}", file=sys.stderr)
     except FileNotFoundError as error:
         print(error, file=sys.stderr)
+    except FileExistsError as error:
+        print(f"{error} exists already", file=sys.stderr)
     except AnalysisException as error:
         if error.getCondition() not in ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS"):
             raise
@@ -55,18 +60,20 @@ def _parser() -> argparse.ArgumentParser:
     home = "the folder that holds the warehouse and its log"
     load = command("migrate", _migrate, delivery="a folder of CSV files", home=home)
     load.add_argument("--load-id", type=plain_name, help="give it again to resume a failed load")
+    command("apply", _apply, changes="Parquet with a delivery of changes", home=home)
     command("check", _check, home=home)
     find = command("search", _search, home=home)
     find.add_argument("criteria", nargs="?", help="a JSON object; without it, the default search")
-    find.add_argument("--geojson", help="a new folder for the whole answer as a FeatureCollection")
-    find.add_argument("--legacy", action="store_true", help="search by the legacy rules")
-    command(
+    find.add_argument("--geojson", help="a new file for the whole answer as a FeatureCollection")
+    batch = command(
         "answer",
         _answer,
         home=home,
         requests="Parquet with request_id and criteria",
         output="a new folder for the answers",
     )
+    for searching in (find, batch):
+        searching.add_argument("--legacy", action="store_true", help="search by the legacy rules")
     run = command("run", _run)
     run.add_argument("job", choices=all_jobs(), metavar="job", help="see 'placemill jobs'")
     run.add_argument("tables", help="the folder of input tables")
@@ -79,6 +86,13 @@ def _migrate(spark: SparkSession, options: argparse.Namespace) -> int:
     return _show(table_sizes(migrate(spark, options.delivery, options.home, options.load_id)))
 
 
+def _apply(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Apply a delivery of changes to the warehouse."""
+    changes = spark.read.schema(TABLE_SCHEMAS["poi_changes"]).parquet(options.changes)
+    apply_changes(changes, f"{options.home}/warehouse")
+    return _show(table_sizes(open_warehouse(spark, f"{options.home}/warehouse")))
+
+
 def _check(spark: SparkSession, options: argparse.Namespace) -> int:
     """Check all primary and foreign keys, and exit with 1 if any is violated."""
     tables = open_warehouse(spark, f"{options.home}/warehouse")
@@ -91,8 +105,14 @@ def _check(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _search(spark: SparkSession, options: argparse.Namespace) -> int:
     """Answer one search."""
-    warehouse = f"{options.home}/warehouse"
-    found = search(spark, warehouse, options.criteria, options.geojson, options.legacy)
+    call = spark, f"{options.home}/warehouse", options.criteria, options.geojson
+    if options.legacy:
+        response = legacy_search(*call)
+        found = response.places
+        if response.error_text:
+            print(response.error_text, file=sys.stderr)
+    else:
+        found = search(*call)
     return _show(
         found.select("poi_id", "location_name", "category", "city", "latitude", "longitude")
     )
@@ -101,7 +121,8 @@ def _search(spark: SparkSession, options: argparse.Namespace) -> int:
 def _answer(spark: SparkSession, options: argparse.Namespace) -> int:
     """Answer a table of searches."""
     requests = spark.read.parquet(options.requests)
-    answers = answer_requests(requests, f"{options.home}/warehouse", options.output)
+    answer = answer_legacy_requests if options.legacy else answer_requests
+    answers = answer(requests, f"{options.home}/warehouse", options.output)
     return _show(answers.groupBy("search_mode", "error_text").count())
 
 

@@ -25,6 +25,7 @@ HALF_THE_GLOBE_M = math.pi * EQUATOR_RADIUS_M
 SHORT_RANGE_M = 150_000.0
 
 _BISECTIONS = 44
+_Z_ORDER_BITS = 24
 
 
 def is_valid_point(latitude: str = "latitude", longitude: str = "longitude") -> Column:
@@ -35,6 +36,20 @@ def is_valid_point(latitude: str = "latitude", longitude: str = "longitude") ->
     )
 
 
+def z_order() -> Column:
+    """Where ``latitude`` and ``longitude`` lie on a curve that keeps most neighbours together.
+
+    It is null unless they are a valid point.
+    """
+
+    def spread(degrees: str) -> str:
+        # Reading a number's binary digits in base four puts a zero bit between any two.
+        step = f"bigint((double({degrees}) + 180D) / 361D * {2**_Z_ORDER_BITS})"
+        return f"bigint(conv(bin({step}), 4, 10))"
+
+    return F.when(is_valid_point(), F.expr(f"{spread('latitude')} * 2 + {spread('longitude')}"))
+
+
 def position_sql(latitude: str, longitude: str) -> str:
     """The position of a valid point, given as degrees in doubles.
 

@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from heapq import nlargest
+from itertools import batched, chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
@@ -17,6 +19,7 @@ MAX_HOT_KEYS = 10_000
 MAX_BROADCAST_ROWS = 2_000_000
 
 _BLOCK = ("_left_slice", "_right_slice")
+_ID_RANGES = 16
 _SLICES_PER_TASK = 4
 _COUNTED_PER_BLOCK = 32
 _TOO_MANY_TO_BROADCAST = 200_000
@@ -57,6 +60,21 @@ def rows_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup(rows, keys.distinct(), keys.columns, "left_semi").select(*rows.columns)
 
 
+def rows_with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """``rows_among`` a stored column of ids from 0 up, skipping the files that hold none of them.
+
+    The ids are summed up as a few ranges, which reach the scan as literals. Sizing them takes one
+    row per step of a logarithmic scale, so at most 16,384 however many ids there are.
+    """
+    (name,) = ids.columns
+    steps = ids.groupBy(F.floor(F.log2(F.col(name) + 1) * 256)).agg(F.min(name), F.max(name))
+    limits = [limit for _, *ends in sorted(steps.collect()) for limit in ends]
+    gaps = nlargest(_ID_RANGES - 1, batched(limits[1:-1], 2), key=lambda gap: gap[1] - gap[0])
+    limits = sorted([*limits[:1], *chain(*gaps), *limits[-1:]])
+    ranges = (f"{name} >= {low} and {name} <= {high}" for low, high in batched(limits, 2))
+    return rows_among(rows.where(" or ".join(ranges) or "false"), ids)
+
+
 def balanced_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], pair_cost: float = 1.0
 ) -> DataFrame:

@@ -23,7 +23,7 @@ EVENT_SCHEMA = (
 
 def staged_places(stage: DataFrame) -> DataFrame:
     """Each place's raw staging row with the largest ``row_id``, with its ``place_key``."""
-    return first_rows(_with_place_key(stage), ["place_key"], [F.desc("row_id")], 1).drop("rank")
+    return first_rows(with_place_key(stage), ["place_key"], [F.desc("row_id")], 1).drop("rank")
 
 
 def staged_events(stage: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def staged_events(stage: DataFrame) -> DataFrame:
 
 def change_events(changes: DataFrame) -> DataFrame:
     """The changes that name a place, redelivered copies included."""
-    return _as_events(_with_place_key(changes))
+    return _as_events(with_place_key(changes))
 
 
 def latest_events(events: DataFrame) -> DataFrame:
@@ -56,11 +56,12 @@ class CurrentPlaces:
     """The stored last event of every place.
 
     Deletes are kept as events too, so that an older change that arrives later cannot revive the
-    place. A delivery reads and writes only the places that it names.
+    place. A delivery writes only the places that it names, and reads only their buckets.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = KeyedTable(spark, folder, EVENT_SCHEMA, key=["place_key"])
+        key = ["place_key"]
+        self._table = KeyedTable(spark, folder, EVENT_SCHEMA, key, filed_by=key)
 
     def start_from(self, stage: DataFrame) -> None:
         """Store the staged places as delivery 0."""
@@ -69,7 +70,7 @@ class CurrentPlaces:
     def merge(self, delivery: int, changes: DataFrame) -> None:
         """Apply a numbered delivery. Changes that were seen or overtaken before have no effect."""
         incoming = latest_events(change_events(changes))
-        named = _with_place_key(changes).select("place_key")
+        named = with_place_key(changes).select("place_key")
         stored = self._table.read(before=delivery, matching=named)
         known = stored.select("place_key", F.struct(*EVENT_ORDER).alias("known"))
         is_newer = F.isnull("known") | (F.struct(*EVENT_ORDER) > F.col("known"))
@@ -111,7 +112,8 @@ def net_changes(stage: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def _with_place_key(records: DataFrame) -> DataFrame:
+def with_place_key(records: DataFrame) -> DataFrame:
+    """The records that name a place, with its ``place_key``."""
     return records.withColumn("place_key", folded("id")).where("place_key != ''")
 
 

@@ -1,25 +1,20 @@
 """GeoJSON exports of all places."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from placemill.functions.geodesy import is_valid_point
-from placemill.functions.geojson import (
-    feature,
-    feature_collection,
-    most_feature_bytes,
-    parse_feature,
-)
+from placemill.functions.geojson import feature, feature_collection, parse_feature
 from placemill.functions.text import folded_columns
 from placemill.plans.staging.cleaning import clean_postal_code
 from placemill.session import shuffle_width
-from placemill.sources.geojson_files import write_documents, write_feature_lines
-from placemill.sources.scratch import materialize
+from placemill.sources.geojson_files import write_documents
 
 POSTAL_AREA = ["country_code", "region", "city", "postal_code"]
 
-# A layer is a single value in a single task, so this bounds what that task has to hold.
-MAX_LAYER_BYTES = 256 * 2**20
+_FRAGMENTS = 16
+# Spark cannot hold a longer value, or row.
+_SPARK_VALUE_BYTES = 2**31 - 2**20
 
 
 def postal_area_columns() -> list[Column]:
@@ -42,46 +37,37 @@ def read_features(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def write_postal_layers(
-    places: DataFrame, folder: str, max_bytes: int = MAX_LAYER_BYTES
-) -> DataFrame:
+def write_postal_layers(places: DataFrame, folder: str) -> DataFrame:
     """Store one FeatureCollection per postal area in ``<folder>/layers`` and return that table.
 
-    An area whose Features exceed ``max_bytes`` keeps its row and figures but has no ``geojson``.
-    All its Features are in ``<folder>/large_layers/min_row_id=<id>``, written by many tasks.
+    Every area's places are salted into fragments, whose text many tasks build. The task that
+    stores the layer only strings those together.
     """
-    places = places.where(is_valid_point()).withColumn("area", F.struct(*postal_area_columns()))
-    text = feature("row_id")
-
-    # Only the areas that might be too large have their Features built for measuring.
-    large = _areas_above(places, most_feature_bytes("row_id"), max_bytes)
-    if not large.isEmpty():
-        suspects = places.join(large, "area", "left_semi")
-        large = _areas_above(suspects, F.octet_length(text), max_bytes)
-        lines = places.join(large, "area").withColumn("feature", text)
-        write_feature_lines(lines, f"{folder}/large_layers", by=["min_row_id"])
-        places = places.join(large, "area", "left_anti")
-
-    # Features are larger than their rows, so they are built after the shuffle.
+    salted = places.where(is_valid_point()).withColumns(
+        {"area": F.struct(*postal_area_columns()), "salt": F.pmod(F.xxhash64("row_id"), _FRAGMENTS)}
+    )
+    # Features are larger than their rows, so they are built after the first shuffle.
+    fragments = (
+        salted.repartition(shuffle_width(places.sparkSession), "area", "salt")
+        .groupBy("area", "salt")
+        .agg(
+            F.count("*").alias("features"),
+            F.min("row_id").alias("lowest"),
+            F.max("row_id").alias("highest"),
+            F.array_join(F.collect_list(feature("row_id")), ",").alias("text"),
+        )
+    )
+    size = F.sum(F.octet_length("text")).over(Window.partitionBy("area"))
+    complaint = F.printf(F.lit("the layer of %s exceeds 2 GB"), F.col("area").cast("string"))
+    fitting = F.when(size < _SPARK_VALUE_BYTES, F.col("text")).otherwise(F.raise_error(complaint))
     layers = (
-        places.repartition(shuffle_width(places.sparkSession), "area")
+        fragments.withColumn("text", fitting)
         .groupBy("area")
-        .agg(*_layer_figures(), feature_collection(F.collect_list(text)).alias("geojson"))
-        .unionByName(large, allowMissingColumns=True)
-        .select("area.*", "feature_count", "min_row_id", "max_row_id", "geojson")
+        .agg(
+            F.sum("features").alias("feature_count"),
+            F.min("lowest").alias("min_row_id"),
+            F.max("highest").alias("max_row_id"),
+            feature_collection(F.collect_list("text")).alias("geojson"),
+        )
     )
-    return write_documents(layers, f"{folder}/layers")
-
-
-def _layer_figures() -> list[Column]:
-    return [
-        F.count("*").alias("feature_count"),
-        F.min("row_id").alias("min_row_id"),
-        F.max("row_id").alias("max_row_id"),
-    ]
-
-
-def _areas_above(places: DataFrame, size: Column, limit: int) -> DataFrame:
-    """The figures of each ``area`` whose places' sizes add up to more than ``limit``."""
-    sizes = places.groupBy("area").agg(*_layer_figures(), F.sum(size).alias("bytes"))
-    return materialize(sizes.where(F.col("bytes") > limit).drop("bytes"))
+    return write_documents(layers.select("area.*", *layers.columns[1:]), f"{folder}/layers")

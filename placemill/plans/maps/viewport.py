@@ -5,13 +5,12 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placemill.functions.geodesy import is_valid_point
+from placemill.functions.geodesy import is_valid_point, z_order
 from placemill.schema import COORDINATE, TABLE_SCHEMAS
 
 # Folders are blocks of this many degrees a side.
 BLOCK_DEGREES = 30
 
-_Z_ORDER_BITS = 24
 _NOWHERE = 99
 
 Degrees = Decimal | str | float
@@ -29,20 +28,9 @@ def write_store(stage: DataFrame, folder: str) -> None:
         f"{axis}_block": F.when(valid, _block(F.col(axis))).otherwise(_NOWHERE)
         for axis in ("latitude", "longitude")
     }
-    steps = stage.withColumns(
-        {
-            **blocks,
-            "_north": F.expr(f"bigint((double(latitude) + 90D) / 361D * {2**_Z_ORDER_BITS})"),
-            "_east": F.expr(f"bigint((double(longitude) + 180D) / 361D * {2**_Z_ORDER_BITS})"),
-        }
-    )
-    interleaved = " + ".join(
-        f"shiftleft((_north & {2**bit}) * 2 + (_east & {2**bit}), {bit})"
-        for bit in range(_Z_ORDER_BITS)
-    )
     order = [*blocks, "_z_order", "row_id"]
     (
-        steps.withColumn("_z_order", F.expr(interleaved))
+        stage.withColumns({**blocks, "_z_order": z_order()})
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .select(*stage.columns, *blocks)

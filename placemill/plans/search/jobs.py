@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placemill.functions.geodesy import located
+from placemill.functions.geojson import parse_feature
 from placemill.functions.text import has_text
 from placemill.plans.search import answers, criteria, literal, matching, probes, unmet
+from placemill.plans.search.legacy_answers import answer_legacy_requests
 from placemill.plans.warehouse.store import Refresh
 from placemill.plans.warehouse.view import RESULT_COLUMNS, lower_cased, staged_view
+from placemill.sources.geojson_files import read_collections
 from placemill.sources.scratch import output_folder
 from placemill.sources.tables import read_table, read_tables
 
@@ -28,10 +31,49 @@ def poi_search_single(
     """Load the warehouse and answer one request from it, as rows and as a GeoJSON file."""
     folder = output_folder(spark, output)
     Refresh(read_table(spark, tables_dir, "poi_stage"), f"{folder}/warehouse").run()
-    found = answers.search(spark, f"{folder}/warehouse", request, f"{folder}/answer")
+    found = answers.search(spark, f"{folder}/warehouse", request, f"{folder}/answer.geojson")
     return lower_cased(found.select(*RESULT_COLUMNS))
 
 
+def search_geojson_documents(
+    spark: SparkSession, tables_dir: str, output: str | None = None
+) -> DataFrame:
+    """Deliver all places, and those of each country, as one GeoJSON file each."""
+    folder = output_folder(spark, output)
+    tables = Refresh(read_table(spark, tables_dir, "poi_stage"), f"{folder}/warehouse").run()
+    by_country = tables["country"].selectExpr(
+        "id as request_id",
+        "'country:' || lower(country_code) as search_name",
+        "to_json(named_struct('Country', country_code)) as criteria",
+    )
+    requests = by_country.union(spark.sql("values (0L, 'all', '{}')"))
+    files = answers.answer_as_files(requests, f"{folder}/warehouse", f"{folder}/documents")
+    extremes = (
+        F.expr(f"{extreme}(point[{index}]) as {extreme}_{axis}")
+        for index, axis in enumerate(["longitude", "latitude"])
+        for extreme in ("min", "max")
+    )
+    contents = (
+        read_collections(spark, f"{folder}/documents")
+        .withColumn("point", parse_feature("feature")["geometry"]["coordinates"])
+        .groupBy("file_name")
+        .agg(F.count("*").alias("feature_count"), F.count("point").alias("point_count"), *extremes)
+    )
+    described = requests.join(files, "request_id").join(contents, "file_name", "left")
+    counted = described.fillna(0, ["feature_count", "point_count"])
+    return counted.select("search_name", *contents.columns)
+
+
+def legacy_search_answers(
+    spark: SparkSession, tables_dir: str, output: str | None = None
+) -> DataFrame:
+    """Load the warehouse and give every request its legacy response: message and GeoJSON."""
+    stage, requests = read_tables(spark, tables_dir, "poi_stage", "search_requests")
+    folder = output_folder(spark, output)
+    Refresh(stage, f"{folder}/warehouse").run()
+    return answer_legacy_requests(requests, f"{folder}/warehouse", folder)
+
+
 def poi_search_literal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count what each request finds under the legacy rules, which ignore radius and polygon."""
     places = staged_view(read_table(spark, tables_dir, "poi_stage", spread=True))

@@ -3,26 +3,42 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placemill.functions.text import folded
+from placemill.operators.joins import lookup
 from placemill.plans.staging.cleaning import cleaned
 from placemill.plans.warehouse import dimensions, loose_keys, side_tables, view
 from placemill.plans.warehouse.migration import migrate
-from placemill.plans.warehouse.model import DIMENSION_SCHEMAS
-from placemill.plans.warehouse.store import Refresh, table_sizes
-from placemill.schema import DETAIL_COLUMNS
+from placemill.plans.warehouse.model import DIMENSION_SCHEMAS, Tables
+from placemill.plans.warehouse.store import Refresh, open_warehouse, table_sizes
+from placemill.plans.warehouse.updates import apply_changes
+from placemill.schema import DETAIL_COLUMNS, PLACE_COLUMNS
 from placemill.sources.deliveries import write_files
 from placemill.sources.files import write_table
 from placemill.sources.scratch import output_folder
-from placemill.sources.tables import read_table
+from placemill.sources.tables import in_deliveries, read_table, read_tables
 
 
 def warehouse_load(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Load the warehouse from staging and rebuild every place from its eleven stored tables."""
     stage = read_table(spark, tables_dir, "poi_stage")
     tables = Refresh(stage, output_folder(spark, output)).run()
-    places = view.resolved_fact(tables, list(DIMENSION_SCHEMAS))
-    loaded = (name for name in DETAIL_COLUMNS if name != "category_tags")
-    places = places.withColumnRenamed("external_brand_id", "brand_id")
-    return view.lower_cased(places.select("row_id", "poi_id", "external_id", *loaded))
+    return _rebuilt_places(tables, "row_id")
+
+
+def warehouse_apply_changes(
+    spark: SparkSession, tables_dir: str, output: str | None = None
+) -> DataFrame:
+    """Load the warehouse, apply the change feed to it in two deliveries and rebuild every place."""
+    stage, changes = read_tables(spark, tables_dir, "poi_stage", "poi_changes")
+    folder = output_folder(spark, output)
+    Refresh(stage, folder).run()
+    for delivery in in_deliveries(changes, "received_at", 2):
+        apply_changes(delivery, folder)
+    return _rebuilt_places(
+        open_warehouse(spark, folder),
+        "if(change_id is null, 'stage', 'change') as source",
+        "coalesce(change_id, row_id) as source_id",
+    )
 
 
 def warehouse_refresh_restart(
@@ -38,9 +54,18 @@ def warehouse_refresh_restart(
 
 def file_to_warehouse(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Run the whole migration on the delivered CSV files and size its fifteen tables."""
-    folder = output_folder(spark, output)
-    write_files(read_table(spark, tables_dir, "poi_file_lines"), f"{folder}/delivery")
-    return table_sizes(migrate(spark, f"{folder}/delivery", folder))
+    return table_sizes(_migrated(spark, tables_dir, output))
+
+
+def migration_dirty_rows(
+    spark: SparkSession, tables_dir: str, output: str | None = None
+) -> DataFrame:
+    """Migrate the delivered files and list the incomplete staging rows with their log entries."""
+    tables = _migrated(spark, tables_dir, output)
+    logged = tables["log_event"].groupBy(folded("data_id").alias("place_key")).count()
+    dirty = tables["stage"].where("not completed_data").withColumn("place_key", folded("id"))
+    counted = lookup(dirty, logged.where("place_key != ''"), "place_key")
+    return counted.select(*PLACE_COLUMNS, "completed_data", F.col("count").alias("log_entries"))
 
 
 def location_name_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,3 +126,16 @@ def category_tag_bridge(
     bridge = write_table(side_tables.tag_bridge(tags, dimension), f"{folder}/poi_tag")
     tagged = bridge.join(dimension, "tag_id")
     return tagged.select("row_id", "tag", "tag_id", "tag_order", "tag_rows")
+
+
+def _rebuilt_places(tables: Tables, *origin: str) -> DataFrame:
+    places = view.resolved_fact(tables, list(DIMENSION_SCHEMAS))
+    loaded = (name for name in DETAIL_COLUMNS if name != "category_tags")
+    places = places.withColumnRenamed("external_brand_id", "brand_id")
+    return view.lower_cased(places.selectExpr(*origin, "poi_id", "external_id", *loaded))
+
+
+def _migrated(spark: SparkSession, tables_dir: str, output: str | None) -> Tables:
+    folder = output_folder(spark, output)
+    write_files(read_table(spark, tables_dir, "poi_file_lines"), f"{folder}/delivery")
+    return migrate(spark, f"{folder}/delivery", folder)

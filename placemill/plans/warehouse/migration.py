@@ -6,12 +6,13 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 from placemill.plans.staging.audit import AuditLog, warnings
+from placemill.plans.staging.cleaning import cleaned
 from placemill.plans.staging.importing import import_files
 from placemill.plans.warehouse.key_checks import log_tables
 from placemill.plans.warehouse.model import Tables
 from placemill.plans.warehouse.store import Refresh
 from placemill.session import side_by_side
-from placemill.sources.files import plain_name
+from placemill.sources.files import plain_name, write_once
 
 
 def migrate(
@@ -23,16 +24,20 @@ def migrate(
 ) -> Tables:
     """Import a delivery, log its warnings and refresh the warehouse. Returns all 15 tables.
 
-    The output folder gets ``imports/<load_id>``, ``log`` and ``warehouse``. A later delivery adds
+    The output folder gets ``imports/<load_id>``, ``log`` and ``warehouse``. The ``stage`` returned
+    is the import's ``clean_stage``: all its rows, flagged and then cleaned. A later delivery adds
     to the log and replaces the warehouse's contents. Running a failed migration again under the
     same ``load_id`` resumes it with the files as first imported, and logs nothing twice.
     """
     load_id = plain_name(load_id or f"load-{uuid4().hex}")
     imported = import_files(spark, input_folder, f"{output_folder}/imports/{load_id}")
     log = AuditLog(spark, f"{output_folder}/log")
-    _, warehouse = side_by_side(
+    clean, clean_path = cleaned(imported.stage), f"{output_folder}/imports/{load_id}/clean_stage"
+    warehouse, *_ = side_by_side(
         spark,
-        lambda: log.create().append(warnings(imported.stage), load_id, run_time or datetime.now()),
         Refresh(imported.stage, f"{output_folder}/warehouse", load_id).run,
+        lambda: log.create().append(warnings(imported.stage), load_id, run_time or datetime.now()),
+        lambda: write_once(spark, clean_path, clean.write.parquet),
     )
-    return {"stage": imported.stage, "rejected": imported.rejected, **log_tables(log), **warehouse}
+    stage = spark.read.schema(clean.schema).parquet(clean_path)
+    return {"stage": stage, "rejected": imported.rejected, **log_tables(log), **warehouse}

@@ -3,10 +3,13 @@
 import posixpath
 import re
 from collections.abc import Callable
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+_COPY_BUFFER_BYTES = 2**20
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -42,7 +45,7 @@ def numbered_folders(spark: SparkSession, parent: str, name: str) -> list[int]:
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
-    """Give a folder a new name that is not taken yet."""
+    """Give a file or folder a new name that is not taken yet."""
     system, old = _locate(spark, source)
     _, new = _locate(spark, target)
     if system.exists(new):
@@ -58,11 +61,39 @@ def write_once(spark: SparkSession, path: str, write: Callable[[str], object]) -
     A step built on this can be repeated after a failure without overwriting anything.
     """
     if not exists(spark, path):
-        draft = posixpath.join(posixpath.dirname(path), f"_draft-{uuid4().hex}")
+        draft = _draft_beside(path)
         write(draft)
         rename(spark, draft, path)
 
 
+def _draft_beside(path: str) -> str:
+    return posixpath.join(posixpath.dirname(path), f"_draft-{uuid4().hex}")
+
+
+def join_files(
+    spark: SparkSession, folder: str, path: str, start: str, end: str, skipped_bytes: int = 0
+) -> None:
+    """Make a new file of ``start``, the parts that Spark wrote in ``folder`` if any, and ``end``.
+
+    The bytes are streamed between the files, less the first ``skipped_bytes``, and never parsed.
+    """
+    if exists(spark, path):
+        raise FileExistsError(path)
+    source, location = _locate(spark, folder)
+    entries = source.listStatus(location) if source.exists(location) else []
+    parts = [entry.getPath() for entry in entries if entry.getPath().getName().startswith("part-")]
+    draft = _draft_beside(path)
+    target, draft_location = _locate(spark, draft)
+    with closing(target.create(draft_location, False)) as joined:
+        joined.write(start.encode())
+        for number, part in enumerate(parts):
+            with closing(source.open(part)) as lines:
+                lines.seek(0 if number else skipped_bytes)
+                spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(lines, joined, _COPY_BUFFER_BYTES)
+        joined.write(end.encode())
+    rename(spark, draft, path)
+
+
 def write_table(rows: DataFrame, path: str, **options: str) -> DataFrame:
     """Write ``rows`` as a new Parquet table and return them as read back."""
     rows.write.options(**options).parquet(path)

@@ -5,7 +5,7 @@ tables as they were ``before=n``, so repeating it after a failure gives the same
 writes skip the folders that are already there.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,14 +15,25 @@ from placemill.operators.joins import rows_among
 from placemill.operators.ranking import first_rows
 from placemill.sources.files import numbered_folders, write_once
 
+# A key's hash picks one of so many slots. A folder holds a range of slots, and is sorted by them.
+_SLOTS = 2**16
+_SLOTS_PER_FOLDER = 2**13
+_MOST_LISTED_SLOTS = 256
+
 
 class BatchTable:
-    """A table that only grows, stored as ``<folder>/batch=<n>``."""
+    """A table that only grows, stored as ``<folder>/batch=<n>``.
+
+    With ``filed_by``, each batch has folders ``bucket=<b>`` by a hash of those columns, so that
+    reading the rows of a few keys opens few files, and few pages of those.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str):
+    def __init__(self, spark: SparkSession, folder: str, schema: str, filed_by: Sequence[str] = ()):
         self._spark = spark
         self._folder = folder
         self._schema = StructType.fromDDL(schema)
+        self._stored_schema = f"{schema}, _slot int, bucket int" if filed_by else schema
+        self._slot = F.pmod(F.hash(*filed_by), _SLOTS) if filed_by else None
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the stored batches."""
@@ -34,24 +45,49 @@ class BatchTable:
         rows = rows.selectExpr(
             *(f"cast({f.name} as {f.dataType.simpleString()}) as {f.name}" for f in self._schema)
         )
-        write_once(self._spark, f"{self._folder}/batch={batch}", rows.write.parquet)
+        writer = rows.write
+        if self._slot is not None:
+            bucket = (self._slot / _SLOTS_PER_FOLDER).cast("int")
+            filed = rows.withColumns({"_slot": self._slot, "bucket": bucket})
+            arranged = filed.hint("rebalance", "bucket").sortWithinPartitions("bucket", "_slot")
+            writer = arranged.write.partitionBy("bucket")
+        write_once(self._spark, f"{self._folder}/batch={batch}", writer.parquet)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or those of the batches before a given one."""
-        return self.read_batches(self.batches(before))
-
-    def read_batches(self, batches: Sequence[int]) -> DataFrame:
-        """The rows of the given batches."""
-        folders = (f"{self._folder}/batch={batch}" for batch in batches)
-        rows = self._spark.read.schema(self._schema).parquet(*folders)
-        return rows if batches else rows.limit(0)
+    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """All rows or those before a batch, or just those that equal a row of ``matching``."""
+        return self.read_batches(self.batches(before), self.selection(matching))
+
+    def selection(self, matching: DataFrame | None) -> Callable[[DataFrame], DataFrame] | None:
+        """What cuts the stored rows down to those that equal a row of ``matching``."""
+        if matching is None:
+            return None
+        touched = F.lit(True)
+        if self._slot is not None:
+            slots = matching.agg(F.collect_set(self._slot)).first()[0]
+            touched = F.col("bucket").isin({slot // _SLOTS_PER_FOLDER for slot in slots})
+            if len(slots) <= _MOST_LISTED_SLOTS:
+                touched &= F.col("_slot").isin(slots)
+        return lambda rows: rows_among(rows.where(touched), matching)
+
+    def read_batches(
+        self, batches: Sequence[int], selection: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """The rows of the given batches, or a ``selection`` of them."""
+        reader = self._spark.read.schema(self._stored_schema)
+        if batches:
+            folders = (f"{self._folder}/batch={batch}" for batch in batches)
+            rows = reader.option("basePath", self._folder).parquet(*folders)
+        else:
+            rows = reader.parquet().limit(0)
+        return (selection(rows) if selection else rows).select(*self._schema.names)
 
 
 class KeyedTable:
     """A table with one row per key, in which a batch replaces and deletes rows.
 
-    A batch stores only what it changes, and readers lay the changes over the latest snapshot. A
-    new snapshot every ``snapshot_every`` batches keeps that overlay small.
+    The first batch is never rewritten. A later one stores only what it changes, and readers lay
+    the changes over the first. Every ``snapshot_every`` batches the changes so far are merged into
+    a snapshot, which keeps the folders to read few. ``filed_by`` is as for ``BatchTable``.
     """
 
     def __init__(
@@ -60,11 +96,12 @@ class KeyedTable:
         folder: str,
         schema: str,
         key: Sequence[str],
+        filed_by: Sequence[str] = (),
         snapshot_every: int = 20,
     ):
         stored_schema = f"{schema}, _batch bigint, _deleted boolean"
-        self._changes = BatchTable(spark, f"{folder}/changes", stored_schema)
-        self._snapshots = BatchTable(spark, f"{folder}/snapshots", stored_schema)
+        self._changes = BatchTable(spark, f"{folder}/changes", stored_schema, filed_by)
+        self._snapshots = BatchTable(spark, f"{folder}/snapshots", stored_schema, filed_by)
         self._key = list(key)
         self._snapshot_every = snapshot_every
 
@@ -95,7 +132,13 @@ class KeyedTable:
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The table now or before a batch, or just its rows that equal a row of ``matching``."""
-        return self._current(before, matching).drop("_batch", "_deleted")
+        selection = self._changes.selection(matching)
+        batches = self._changes.batches(before)
+        rows = self._changes.read_batches(batches[:1], selection)
+        if batches[1:]:
+            overlay = self._overlay(before, selection)
+            rows = self._newest(overlay).unionByName(rows.join(overlay, self._key, "left_anti"))
+        return rows.where("not _deleted").drop("_batch", "_deleted")
 
     def set_by(self, batch: int) -> DataFrame:
         """The rows that a stored batch set."""
@@ -104,23 +147,18 @@ class KeyedTable:
     def _store(self, batch: int, changes: DataFrame) -> None:
         self._changes.append(batch, changes.withColumn("_batch", F.lit(batch)))
         if len(self._pieces(before=batch + 1)[1]) >= self._snapshot_every:
-            self._snapshots.append(batch, self._current(batch + 1, None))
+            self._snapshots.append(batch, self._newest(self._overlay(batch + 1, None)))
 
-    def _pieces(self, before: int | None) -> tuple[DataFrame, list[int]]:
-        """The latest snapshot, or else the first batch, and the batches that came after it."""
-        batches = self._changes.batches(before)
-        if snapshot := self._snapshots.batches(before)[-1:]:
-            return self._snapshots.read_batches(snapshot), [n for n in batches if n > snapshot[0]]
-        return self._changes.read_batches(batches[:1]), batches[1:]
-
-    def _current(self, before: int | None, matching: DataFrame | None) -> DataFrame:
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if matching is None else rows_among(rows, matching)
-
-        base, later = self._pieces(before)
-        rows = wanted(base)
-        if later:
-            overlay = wanted(self._changes.read_batches(later))
-            newest = first_rows(overlay, self._key, [F.desc("_batch")], 1).drop("rank")
-            rows = newest.unionByName(rows.join(overlay, self._key, "left_anti"))
-        return rows.where("not _deleted")
+    def _pieces(self, before: int | None) -> tuple[list[int], list[int]]:
+        """The latest snapshot if there is one, and the batches after it and after the first."""
+        snapshot = self._snapshots.batches(before)[-1:]
+        later = self._changes.batches(before)[1:]
+        return snapshot, [batch for batch in later if not snapshot or batch > snapshot[0]]
+
+    def _overlay(self, before: int | None, selection: Callable | None) -> DataFrame:
+        snapshot, later = self._pieces(before)
+        merged = self._snapshots.read_batches(snapshot, selection)
+        return merged.union(self._changes.read_batches(later, selection))
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        return first_rows(changes, self._key, [F.desc("_batch")], 1).drop("rank")

@@ -19,17 +19,25 @@ def test_migrate_check_search_and_answer(spark, tmp_path, capsys):
     assert main(["check", home]) == 0
     assert main(["search", home, '{"City": "datum"}', "--geojson", f"{tmp_path}/answer"]) == 0
     assert "North Pier" in capsys.readouterr().out
-    (file,) = (tmp_path / "answer").glob("part-*")
-    (feature,) = json.loads(file.read_text())["features"]
+    (feature,) = json.loads((tmp_path / "answer").read_text())["features"]
     assert feature["geometry"]["coordinates"] == [2.5, 1.5]
 
     assert main(["search", home, '{"LocationRadius": 5}']) == 2
     assert "radius" in capsys.readouterr().err
+    assert main(["search", home, '{"LocationRadius": 5}', "--legacy"]) == 0
+    shown = capsys.readouterr()
+    assert "radius" in shown.err and "North Pier" in shown.out
 
     spark.sql("select 1L as request_id, '{}' as criteria").write.parquet(f"{tmp_path}/requests")
     assert main(["answer", home, f"{tmp_path}/requests", f"{tmp_path}/batch"]) == 0
     assert spark.read.parquet(f"{tmp_path}/batch/answers").first().feature_count == 2
 
+    closure = "select 1L change_id, localtimestamp() changed_at, true is_delete, 'p2' id"
+    spark.sql(closure).write.parquet(f"{tmp_path}/changes")
+    assert main(["apply", f"{tmp_path}/changes", home]) == main(["check", home]) == 0
+    assert main(["search", home, "{}"]) == 0
+    assert "Kiosk" not in capsys.readouterr().out
+
 
 def test_mistaken_arguments_are_reported_before_anything_is_stored(spark, tmp_path, capsys):
     migration = ["migrate", f"{tmp_path}/nowhere", f"{tmp_path}/home"]

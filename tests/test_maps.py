@@ -1,11 +1,13 @@
 """GeoJSON exports, the store by location and postal outlines."""
 
 import json
+from collections import Counter
 from decimal import Decimal
 
+import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from placemill.functions import geojson
 from placemill.operators.containment import overlapping_pairs, usable_polygons
 from placemill.plans.maps import jobs, layers, viewport
 from placemill.plans.warehouse.view import staged_view
@@ -53,35 +55,25 @@ def test_each_postal_area_gets_all_its_features(tables):
         assert by_id(document["features"]) == by_id(map(plain.feature, rows))
 
 
-def test_a_layer_too_large_for_one_task_is_written_as_lines(awkward, tmp_path):
-    areas, places = postal_areas(awkward), staged_view(awkward.frame("poi_stage"))
-    collections = layers.write_postal_layers(places, str(tmp_path), max_bytes=5000).collect()
-    assert {layer.geojson is None for layer in collections} == {True, False}
-    for layer in collections:
-        parts = (tmp_path / f"large_layers/min_row_id={layer.min_row_id}").glob("part-*")
-        features = [parsed(line) for part in parts for line in part.read_bytes().splitlines()]
-        features += parsed(layer.geojson)["features"] if layer.geojson else []
-        assert by_id(features) == by_id(map(plain.feature, areas[layer[:4]]))
-        assert layer.feature_count == len(features)
-
-
-def test_no_feature_is_larger_than_foreseen(build):
-    point = {"latitude": "-89.123456789012345", "longitude": "-179.123456789012345"}
-    # The name of control characters, which JSON escapes at greatest length, is made up.
-    stage = [{"row_id": 1, **point}, {"row_id": 2, "location_name": "\x01" * 5000, **point}]
+def test_the_features_of_one_large_area_are_built_by_many_tasks(build, tmp_path):
+    stage = [{"row_id": n, "latitude": 1, "longitude": 2} for n in range(4000)]
     places = staged_view(build(poi_stage=stage).frame("poi_stage"))
-    fits = F.octet_length(geojson.feature("row_id")) <= geojson.most_feature_bytes("row_id")
-    assert places.where(fits).count() == len(stage)
+    with pytest.MonkeyPatch.context() as patch:
+        task = F.udf(lambda _: str(TaskContext.get().partitionId()))
+        patch.setattr(layers, "feature", task)
+        (layer,) = layers.write_postal_layers(places, str(tmp_path)).collect()
+    builders = Counter(parsed(layer.geojson)["features"])
+    assert builders.total() == len(stage) and max(builders.values()) < len(stage) / 3
 
 
-def test_the_parts_of_a_large_collection_join_up_to_one_document(spark, settings, tmp_path):
-    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    features = spark.range(1000).withColumn("feature", F.to_json(F.struct("id")))
-    write_collection(features, f"{tmp_path}/all", order="id")
-    parts = sorted((tmp_path / "all").glob("part-*"))
-    document = json.loads(b"".join(part.read_bytes() for part in parts))
-    assert len(parts) > 1
-    assert document["features"] == [{"id": n} for n in range(1000)]
+def test_a_collection_written_by_many_tasks_is_one_file(spark, tmp_path):
+    features = spark.range(1000, numPartitions=7).withColumn("feature", F.to_json(F.struct("id")))
+    write_collection(features, f"{tmp_path}/all.geojson")
+    document = json.loads((tmp_path / "all.geojson").read_bytes())
+    assert sorted(feature["id"] for feature in document["features"]) == list(range(1000))
+    with pytest.raises(FileExistsError):
+        write_collection(features, f"{tmp_path}/all.geojson")
+    assert [file.name for file in tmp_path.glob("[!.]*")] == ["all.geojson"]
 
 
 def test_the_store_answers_any_box_and_skips_distant_folders(awkward, tmp_path):
@@ -117,8 +109,26 @@ def test_outlines_do_not_overlap(tables):
     ]
 
 
-def test_outlines_hold_nearly_all_of_their_own_places(sample):
-    areas = postal_areas(sample)
-    outlines = [row for row in sample.run(jobs.postal_area_outlines) if row.outline_wkt]
-    held = sum(len(globe.Places(areas[row[:4]]).inside(row.outline_wkt)) for row in outlines)
-    assert held >= 0.93 * sum(row.poi_count for row in outlines)
+def test_outlines_hold_nearly_all_of_their_own_places(large_sample):
+    areas, outlines = postal_areas(large_sample), large_sample.run(jobs.postal_area_outlines)
+    drawn = [row for row in outlines if row.outline_wkt]
+    held = sum(len(globe.Places(areas[row[:4]]).inside(row.outline_wkt)) for row in drawn)
+    assert held >= 0.97 * sum(row.poi_count for row in outlines)
+    assert len(drawn) >= 0.9 * len(outlines)
+
+
+def test_outlines_cover_a_wide_area_and_a_single_place_within_it(build):
+    farms = [(7, 50 + n // 28 * 0.02, 10 + n % 28 * 0.032) for n in range(28 * 28)]
+    rows = [*farms, (8, 50.2001, 10.3201), (9, 90, 0), (10, 0, 180), (7, 10.3, 50.3)]
+    town = {"country_code": "XA", "region": "ZV", "city": "Datum"}
+    stage = [
+        {"row_id": n, "postal_code": code, "latitude": lat, "longitude": lon, **town}
+        for n, (code, lat, lon) in enumerate(rows)
+    ]
+    tables = build(poi_stage=stage)
+    outlines = {row.postal_code: row.outline_wkt for row in tables.run(jobs.postal_area_outlines)}
+    for code, outline in outlines.items():
+        inside = globe.Places(tables.rows("poi_stage")).inside(outline)
+        well_placed = [n for n, row in enumerate(rows[:-1]) if row[0] == code]
+        assert [row.row_id for row in inside] == well_placed
+    assert globe.area_m2(globe.polygon(outlines[7])) > 0.75 * 60_000**2

@@ -1,14 +1,26 @@
 """The core jobs get the physical plans that they are written for."""
 
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from placemill.catalog import all_jobs
+from placemill.operators.containment import overlapping_pairs, usable_polygons
 from placemill.plans.search.answers import search
+from placemill.plans.search.criteria import with_criteria
+from placemill.plans.search.matching import attribute_matches, place_anchors
 from placemill.plans.warehouse.store import Refresh
+from placemill.plans.warehouse.view import staged_view
 from tests.support.tables import final_plan
 
+NOTHING_SMALL = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 @pytest.fixture
 def plan_of(spark, sample_root):
@@ -46,3 +58,59 @@ def test_a_single_search_filters_the_large_dimensions_in_place(
     settings({"spark.sql.autoBroadcastJoinThreshold": "20kb"})
     plan = final_plan(search(spark, str(tmp_path), None))
     assert len(re.findall("BroadcastHashJoin.*LeftSemi", plan)) == 2
+
+
+def spoil_pages(file: Path) -> None:
+    """Overwrite a Parquet file's data on purpose, and leave its footer with the statistics."""
+    data = file.read_bytes()
+    footer = 8 + int.from_bytes(data[-8:-4], "little")
+    file.write_bytes(data[:4] + b"\xff" * (len(data) - 4 - footer) + data[-footer:])
+    file.with_name(f".{file.name}.crc").unlink()
+
+
+def test_single_searches_skip_the_files_of_distant_places(build, settings, tmp_path):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    stage = [
+        {"row_id": n, "region": f"R{n % 8}", "latitude": 5 + n / 1e7, "longitude": 20 * (n % 8)}
+        for n in range(800)
+    ]
+    tables = build(poi_stage=stage)
+    Refresh(tables.frame("poi_stage"), str(tmp_path)).run()
+    for table, column, value in [("location", "longitude", 60), ("poi", "region_id", 4)]:
+        files = list((tmp_path / "version=1" / table).glob("part-*"))
+        distant = [file for file in files if value not in pq.read_table(file)[column].to_pylist()]
+        assert len(distant) >= len(files) - 3 >= 5
+        for file in distant:
+            spoil_pages(file)
+    for criteria in [
+        '{"Region": "r3"}',
+        '{"Area": "5 60", "LocationRadius": 500}',
+        '{"WktPolygon": "POLYGON ((59 4, 61 4, 60 6, 59 4))"}',
+    ]:
+        found = search(tables.spark, str(tmp_path), criteria).collect()
+        assert sorted(row.row_id for row in found) == list(range(3, 800, 8))
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        search(tables.spark, str(tmp_path), "{}").collect()
+
+
+def test_no_task_takes_all_of_a_search_for_everything(sample, settings):
+    settings(NOTHING_SMALL)
+    requests = with_criteria(sample.spark.sql("select 1L request_id, '{}' criteria"))
+    places = staged_view(sample.frame("poi_stage"))
+    sizes = attribute_matches(places, requests).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(size for _, size in sizes) == places.count() > 3 * max(size for _, size in sizes)
+    assert places.select(place_anchors()).count() == 5 * places.count()
+
+
+def test_the_shops_of_one_campus_are_tested_by_all_tasks(spark, settings):
+    settings(NOTHING_SMALL)
+
+    def triangle(x: float, y: float, size: float) -> str:
+        return f"POLYGON (({x} {y}, {x + size} {y}, {x} {y + size}, {x} {y}))"
+
+    shops = [triangle(n % 45 * 1e-4, n // 45 * 1e-4, 5e-5) for n in range(2000)]
+    rows = list(enumerate([triangle(-0.001, -0.001, 0.02), *shops]))
+    polygons = usable_polygons(spark.createDataFrame(rows, "id int, polygon_wkt string"))
+    pairs = overlapping_pairs(polygons, "id", with_itself="false")
+    sizes = [size for _, size in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == len(shops) > 5 * max(sizes)

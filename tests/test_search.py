@@ -3,11 +3,13 @@
 import json
 import math
 from collections import Counter
+from decimal import Decimal
 from statistics import mean
 
 import pytest
 
 from placemill.plans.search import answers, jobs
+from placemill.plans.search.criteria import HALF_A_COORDINATE, HALF_A_RADIUS_SEARCH
 from placemill.plans.warehouse.store import Refresh
 from tests.support import globe, plain
 from tests.support.tables import assert_same_rows, clean, fold
@@ -20,6 +22,20 @@ def as_object(text):
     return criteria if isinstance(criteria, dict) else None
 
 
+def assert_shows(document, rows):
+    """The FeatureCollection has the rows' whole Features, apart from ids and letter case."""
+
+    def comparable(feature):
+        properties = [value and value.lower() for value in feature["properties"].values()]
+        point = feature["geometry"] and tuple(feature["geometry"]["coordinates"])
+        return feature["type"], point, *feature["properties"], *properties[1:]
+
+    collection = json.loads(document, parse_float=Decimal)
+    assert collection["type"] == "FeatureCollection"
+    expected = Counter(comparable(plain.feature(row)) for row in rows)
+    assert Counter(map(comparable, collection["features"])) == expected
+
+
 @pytest.fixture(scope="module")
 def warehouse(awkward, tmp_path_factory):
     """The folder of the awkward places' warehouse, and the staging row behind each Feature id."""
@@ -137,11 +153,8 @@ def test_batch_answers_hold_one_feature_per_match(tables):
         if answer.error_text:
             assert answer.feature_count is answer.geojson is None
         else:
-            features = json.loads(answer.geojson)["features"]
             assert answer.feature_count == len(found)
-            assert Counter(f["properties"]["LocationName"].lower() for f in features) == Counter(
-                fold(row.location_name) for row in found
-            )
+            assert_shows(answer.geojson, found)
 
 
 def test_large_answers_are_written_in_full_as_lines(awkward, warehouse, tmp_path):
@@ -179,8 +192,7 @@ def test_a_single_search_gives_rows_and_one_document(awkward, warehouse, tmp_pat
     expected = [row.row_id for row in plain.found_by(criteria, stage, globe.Places(stage))]
     found = answers.search(awkward.spark, folder, criteria, f"{tmp_path}/answer")
     assert sorted(row.row_id for row in found.collect()) == expected
-    (file,) = (tmp_path / "answer").glob("part-*")
-    document = json.loads(file.read_bytes())
+    document = json.loads((tmp_path / "answer").read_bytes())
     assert document["type"] == "FeatureCollection"
     assert sorted(row_ids[f["properties"]["id"]] for f in document["features"]) == expected
 
@@ -190,7 +202,8 @@ def test_a_single_search_rejects_bad_criteria(spark, warehouse):
         answers.search(spark, warehouse[0], '{"Area":"33.5","LocationRadius":50}')
 
 
-def test_legacy_rules(tables):
+def legacy_replay(tables):
+    """By request: its legacy mode, both errors, the places it finds and those that it shows."""
     stage = tables.rows("poi_stage")
     places = globe.Places(stage)
     by_point = plain.grouped(places.rows, lambda row: (row.latitude, row.longitude))
@@ -211,18 +224,71 @@ def test_legacy_rules(tables):
         else:
             mode, found = "attributes", plain.by_attributes(stage, criteria)
         given = sum(plain.coordinate(token) != 0 for token in tokens)
-        features = sum(
-            None not in (r.latitude, r.longitude) and all(
-                map(clean, (r.top_category, r.sub_category))
-            )
-            for r in found
-        )
-        return mode, given == 1, given == (0 if radius else 2), len(found), features
+        located = (row for row in found if None not in (row.latitude, row.longitude))
+        shown = [row for row in located if clean(row.top_category) and clean(row.sub_category)]
+        return mode, given == 1, given == (0 if radius else 2), found, shown
+
+    return {request.request_id: replayed(request.criteria) for request in plain.requests(tables)}
 
-    expected = [(r.request_id, *replayed(r.criteria)) for r in plain.requests(tables)]
+
+def test_legacy_rules(tables):
+    expected = [
+        (number, *outcome[:3], *(None if rows is None else len(rows) for rows in outcome[3:]))
+        for number, outcome in legacy_replay(tables).items()
+    ]
     assert_same_rows(tables.run(jobs.poi_search_literal), expected)
 
 
+def test_legacy_responses(tables, tmp_path):
+    expected = legacy_replay(tables)
+    responses = tables.run(jobs.legacy_search_answers, str(tmp_path))
+    assert sorted(row.request_id for row in responses) == sorted(expected)
+    for row in responses:
+        mode, coordinate_error, radius_error, _, shown = expected[row.request_id]
+        error = HALF_A_RADIUS_SEARCH if radius_error else None
+        error = HALF_A_COORDINATE if coordinate_error else error
+        assert row[1:4] == (mode, error, None if shown is None else len(shown))
+        assert bool(row.geojson) + bool(row.file_name) == bool(shown)
+        if shown:
+            assert bool(row.file_name) == (mode == "footprint")
+            assert_shows(row.geojson or (tmp_path / "files" / row.file_name).read_bytes(), shown)
+
+
+@pytest.mark.parametrize("name", ["large_sample", "awkward"])
+def test_country_wide_answers_are_one_loadable_file_each(request, tmp_path, name):
+    tables = request.getfixturevalue(name)
+    stage = tables.rows("poi_stage")
+    expected = {"all": stage} | plain.grouped(stage, lambda r: f"country:{fold(r.country_code)}")
+    documents = tables.run(jobs.search_geojson_documents, str(tmp_path))
+    assert sorted(row.search_name for row in documents) == sorted(expected)
+    assert len(list((tmp_path / "documents").glob("[!.]*"))) == len(expected)
+    for document in documents:
+        rows = expected[document.search_name]
+        assert_shows((tmp_path / "documents" / document.file_name).read_bytes(), rows)
+        points = [(row.longitude, row.latitude) for row in rows if globe.point_of(row)]
+        extremes = [limit(axis) for axis in zip(*points) for limit in (min, max)] or [None] * 4
+        assert document[2:] == (len(rows), len(points), *extremes)
+
+
+def test_numbers_in_criteria_keep_their_own_text(build):
+    asked = [
+        '{"City": 1.50, "Region": 12345678.0, "Country": 1e400, "Area": 111.123456789012345}',
+        r'{"City": [1.0, "n2", {"s": -0}], "Region": "n\"5", "Country": true, "Area": "s 1"}',
+        '{"City": 01}',
+        '{1: 2, "City": "Datum"}',
+    ]
+    read = [
+        ("1e400", "12345678.0", "1.50", None, None, "111.123456789012345"),
+        ("true", 'n"5', '[1.0,"n2",{"s":-0}]', None, None, "s 1"),
+    ]
+    texts = enumerate([*asked, f"[{asked[0]}, {asked[1]}]"])
+    tables = build(search_requests=[{"request_id": n, "criteria": text} for n, text in texts])
+    extracted = sorted(tables.run(jobs.criteria_extract))
+    assert [row[1:7] for row in extracted] == read + [(None,) * 6] * 3
+    assert extracted[0].area_latitude == Decimal("111.123456789012345")
+    assert [row[2:8] for row in sorted(tables.run(jobs.criteria_rows))] == read * 2
+
+
 def test_unmet_searches(tables):
     supply = [(fold(row.city), fold(row.top_category)) for row in tables.rows("poi_stage")]
     cities, categories = (Counter(column) for column in zip(*supply))

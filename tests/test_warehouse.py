@@ -14,9 +14,9 @@ from placemill.plans.warehouse import jobs, loose_keys
 from placemill.plans.warehouse.key_checks import key_violations, log_tables
 from placemill.plans.warehouse.store import Refresh, open_warehouse
 from placemill.plans.warehouse.view import RESULT_COLUMNS, lower_cased, place_view, staged_view
-from placemill.schema import PLACE_COLUMNS
+from placemill.schema import PLACE_COLUMNS, REQUIRED_COLUMNS
 from tests.support import globe, plain
-from tests.support.tables import assert_same_rows
+from tests.support.tables import assert_same_rows, clean, fold
 
 
 @pytest.fixture(scope="module")
@@ -133,3 +133,23 @@ def test_opening_intervals_are_the_runs_of_open_minutes(tables):
             run = [minute for _, minute in run]
             expected += [(row.row_id, run[0], run[-1] + 1) for row in rows]
     assert_same_rows(tables.run(jobs.opening_hours_table), expected)
+
+
+def test_dirty_rows_are_listed_clean_with_their_warnings(tables):
+    lines = plain.delivered_lines(tables)
+    records = [dict(zip(PLACE_COLUMNS, line.record)) for line in lines if line.record]
+    logged, dirty = Counter(), []
+    for raw in records:
+        incomplete = any(raw[name] is None for name in REQUIRED_COLUMNS)
+        lacks = (("brand", "brand_id"), ("city", "postal_code"))
+        logged[fold(raw["id"])] += incomplete + sum(raw[a] is not None is raw[b] for a, b in lacks)
+        dirty += [raw] * incomplete
+
+    def cleaned(name, value):
+        if name in ("latitude", "longitude") or (name, value) == ("id", None):
+            return value
+        return value or 0 if name == "postal_code" else clean(value)
+
+    logged[""] = None
+    expected = [(*map(cleaned, raw, raw.values()), False, logged[fold(raw["id"])]) for raw in dirty]
+    assert_same_rows(tables.run(jobs.migration_dirty_rows), expected)

@@ -5,9 +5,12 @@ import json
 import pytest
 
 from placemill.plans.search.answers import InvalidCriteria, search
+from placemill.plans.search.legacy_answers import answer_legacy_requests, legacy_search
 from placemill.plans.staging.audit import warnings
 from placemill.plans.warehouse.loose_keys import multiplied_fact
+from placemill.plans.warehouse.migration import migrate
 from placemill.plans.warehouse.store import Refresh, table_sizes
+from placemill.sources.deliveries import HEADER
 from tests.support.tables import TableSet
 
 COLUMNS = "brand brand_id top_category sub_category postal_code location_name city".split()
@@ -72,18 +75,51 @@ def test_warnings_and_table_sizes(example):
     ],
 )
 def test_searches_under_both_rules(spark, example, criteria, now, legacy):
-    def outcome(**rules):
+    def outcome(find):
         try:
-            found = search(spark, example[1], json.dumps(criteria), **rules)
+            found = find(spark, example[1], json.dumps(criteria))
         except InvalidCriteria:
             return "error"
         return sorted(row.row_id for row in found.collect())
 
-    assert (outcome(), outcome(legacy=True)) == (now, legacy)
+    assert (outcome(search), outcome(lambda *call: legacy_search(*call).places)) == (now, legacy)
 
 
 def test_legacy_geojson_leaves_out_places_without_both_categories(spark, example, tmp_path):
-    search(spark, example[1], None, f"{tmp_path}/answer", legacy=True)
-    (file,) = (tmp_path / "answer").glob("part-*")
-    (feature,) = json.loads(file.read_text())["features"]
+    assert legacy_search(spark, example[1], None, f"{tmp_path}/answer").error_text is None
+    (feature,) = json.loads((tmp_path / "answer").read_text())["features"]
     assert feature["properties"]["LocationName"] == "Acme East"
+
+
+def test_a_legacy_search_reports_its_error_beside_its_places(spark, example):
+    response = legacy_search(spark, example[1], '{"Area": "33.5 -112.1"}')
+    assert response.error_text == "Please complet Exact location with given radius"
+    assert response.places.count() == 2
+
+
+def test_a_table_of_legacy_requests_gets_messages_and_documents(spark, example, tmp_path):
+    asked = ['{"Area": "33.5 -112.1"}', '{"Area": "33.5"}', '{"WktPolygon": "?"}', "{}", "{ }", "?"]
+    requests = spark.createDataFrame(list(enumerate(asked)), "request_id long, criteria string")
+    rows = sorted(answer_legacy_requests(requests, example[1], str(tmp_path), inline=5).collect())
+    assert [row[1:4] for row in rows] == [
+        ("point", "Please complet Exact location with given radius", 2),
+        ("point", "Exact location has to contain Latitude and Longitude", 0),
+        ("footprint", None, 4),
+        ("attributes", None, 6),
+        ("attributes", None, 6),
+        ("invalid", None, None),
+    ]
+    assert [bool(row.geojson) for row in rows] == [True, *[False] * 5]
+    files = [row.file_name for row in rows]
+    assert files == [None, None, "answer-2.geojson", "answer-3.geojson", "answer-3.geojson", None]
+    assert len(json.loads((tmp_path / "files" / files[2]).read_text())["features"]) == 4
+
+
+def test_a_migration_leaves_flagged_and_cleaned_staging(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    lines = [HEADER, "p1,,,,Ferries,,,7, Pier ,1,2,XA,Datum,ZV,,,", "p2,,,,,,,,Kiosk,,,,,,,,"]
+    (tmp_path / "in" / "places.csv").write_text("\n".join(lines))
+    migrate(spark, f"{tmp_path}/in", f"{tmp_path}/home", "first")
+    stage = spark.read.parquet(f"{tmp_path}/home/imports/first/clean_stage")
+    rows = stage.select("id", "location_name", "city", "postal_code", "completed_data").collect()
+    assert sorted(rows) == [("p1", "Pier", "Datum", 7, True), ("p2", "Kiosk", "", 0, False)]
