@@ -15,8 +15,8 @@ class TableStream(ABC):
     """A stream from the files in ``<landing>/<input name>`` to tables stored below ``folder``.
 
     A row counts however late it comes. Spark's state holds only the ids already seen. Everything
-    else lives in the stored tables, of which a batch reads the part it affects and to which it
-    adds only what it changes.
+    else lives in the stored tables, to which a batch adds only what it changes. Those that grow
+    with the input are filed by key or time, and a batch reads only the files that it can affect.
 
     Ids are remembered for good. Where copies are known to come within some time of the original,
     set ``copies_within`` to it, say "30 days", before the first start, and older ids are forgotten.

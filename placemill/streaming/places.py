@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from placemill.functions.geodesy import located
 from placemill.functions.text import folded_columns
 from placemill.operators.containment import pairs_inside, prepare_areas, usable_polygons
-from placemill.operators.joins import rows_among
 from placemill.operators.ordering import OrderedGroups
 from placemill.plans.changes.current import EVENT_ORDER, CurrentPlaces, change_events, staged_events
 from placemill.plans.staging.audit import warnings
@@ -93,13 +92,19 @@ class GeofenceEvents(TableStream):
         self, spark: SparkSession, landing: str, folder: str, stage: DataFrame, areas: DataFrame
     ):
         super().__init__(spark, landing, folder)
-        self.timeline = BatchTable(
+        self.timeline = KeyedTable(
             spark,
             f"{folder}/timeline",
             "place_key string, changed_at timestamp_ntz, change_id bigint, arrived_in bigint",
+            key=["change_id"],
+            filed_by=["place_key"],
         )
-        self.whereabouts = BatchTable(
-            spark, f"{folder}/whereabouts", "place_key string, change_id bigint, area_id bigint"
+        self.whereabouts = KeyedTable(
+            spark,
+            f"{folder}/whereabouts",
+            "place_key string, change_id bigint, area_id bigint",
+            key=["place_key", "change_id", "area_id"],
+            filed_by=["place_key"],
         )
         self.crossings = KeyedTable(
             spark,
@@ -107,6 +112,7 @@ class GeofenceEvents(TableStream):
             "change_id bigint, area_id bigint, place_key string, changed_at timestamp_ntz, "
             "crossing string",
             key=["change_id", "area_id"],
+            filed_by=["change_id"],
         )
         self._stage = stage
         self._areas = prepare_areas(usable_polygons(areas).select("area_id", "polygon"))
@@ -124,7 +130,8 @@ class GeofenceEvents(TableStream):
             self.spark, lambda: self._new_steps(batch, rows), lambda: self._locate(batch, rows)
         )
         ends = steps.selectExpr("*", "stack(2, change_id, 1, previous_id, -1) as (event, sign)")
-        areas = self.whereabouts.read(before=batch + 1).toDF("place", "located", "area_id")
+        areas = self.whereabouts.read(before=batch + 1, matching=rows.select("place_key"))
+        areas = areas.toDF("place", "located", "area_id")
         crossings = (
             ends.join(areas, F.expr("place_key = place and event <=> located"))
             .groupBy("change_id", "area_id", "place_key", "changed_at")
@@ -139,12 +146,12 @@ class GeofenceEvents(TableStream):
 
     def _locate(self, batch: int, events: DataFrame) -> None:
         points = located(events.where("not is_delete"))
-        self.whereabouts.append(batch, pairs_inside(self._areas, points))
+        self.whereabouts.merge(batch, pairs_inside(self._areas, points))
 
     def _new_steps(self, batch: int, events: DataFrame) -> DataFrame:
         """The changes that are new or follow a new one, with the ``previous_id`` of their place."""
-        self.timeline.append(batch, events.withColumn("arrived_in", F.lit(batch)))
-        affected = rows_among(self.timeline.read(before=batch + 1), events.select("place_key"))
+        self.timeline.merge(batch, events.withColumn("arrived_in", F.lit(batch)))
+        affected = self.timeline.read(before=batch + 1, matching=events.select("place_key"))
         ordered = OrderedGroups.of(affected, ["place_key"], EVENT_ORDER)
         return materialize(
             ordered.with_previous("previous", F.struct("change_id", "arrived_in"))

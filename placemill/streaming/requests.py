@@ -5,17 +5,20 @@ from pyspark.sql import functions as F
 
 from placemill.functions.clock import hour_start, plus
 from placemill.plans.search.criteria import request_kind, routed, with_criteria
-from placemill.plans.search.matching import SEARCHED_COLUMNS, all_matches
+from placemill.plans.search.filed_places import FiledPlaces
+from placemill.plans.search.matching import all_matches
 from placemill.session import side_by_side
 from placemill.sources.incremental import BatchTable, KeyedTable
-from placemill.sources.scratch import materialize
 from placemill.streaming.base import TableStream, time_span
 
 SESSION_GAP_MINUTES = 30
 
 
 class SearchAnswers(TableStream):
-    """Answers each request once from a place view: ``matches``, or a row in ``invalid``."""
+    """Answers each request once from a place view: ``matches``, or a row in ``invalid``.
+
+    The places are filed at the first start, and stay as they were then.
+    """
 
     def __init__(self, spark: SparkSession, landing: str, folder: str, places: DataFrame):
         super().__init__(spark, landing, folder)
@@ -25,9 +28,11 @@ class SearchAnswers(TableStream):
         self.invalid = BatchTable(
             spark, f"{folder}/invalid", "request_id bigint, criteria string, error_text string"
         )
-        self._places = materialize(
-            places.selectExpr("row_id as poi_id", "position", *SEARCHED_COLUMNS.values())
-        )
+        self.filed = FiledPlaces(spark, f"{folder}/places")
+        self._places = places
+
+    def prepare(self) -> None:
+        self.filed.file(self._places.withColumn("poi_id", F.col("row_id")))
 
     def arrivals(self) -> DataFrame:
         requests = self.input("search_requests").select("request_id", "criteria")
@@ -35,7 +40,7 @@ class SearchAnswers(TableStream):
 
     def process(self, batch: int, rows: DataFrame) -> None:
         def answer() -> None:
-            matches = all_matches(self._places, rows)
+            matches = all_matches(self.filed.within_reach(rows), rows)
             self.matches.append(batch, matches.withColumnRenamed("poi_id", "row_id"))
 
         errors = rows.where(F.col("error_text").isNotNull())
@@ -94,6 +99,7 @@ class CallerSessions(TableStream):
             "caller_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, "
             "requests bigint, first_request_id bigint",
             key=["caller_id", "session_start"],
+            filed_by=["caller_id"],
         )
 
     def arrivals(self) -> DataFrame:

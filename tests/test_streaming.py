@@ -4,12 +4,17 @@ from collections import Counter
 from datetime import datetime, timedelta
 from itertools import pairwise
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from placemill.plans.search.criteria import distinct_requests, routed
+from placemill.plans.search.filed_places import FiledPlaces
+from placemill.plans.search.matching import all_matches
 from placemill.plans.warehouse.view import staged_view
 from placemill.schema import PLACE_COLUMNS, REQUIRED_COLUMNS
+from placemill.sources.scratch import materialize
 from placemill.streaming import jobs
 from placemill.streaming.alerts import SearchAlerts
 from placemill.streaming.imports import FileImport
@@ -161,3 +166,64 @@ def test_ids_are_forgotten_on_request_but_late_rows_still_count(
         query.awaitTermination()
     assert sorted(row.change_id for row in stream.read().collect()) == [1, 2, 3]
     assert query.lastProgress.stateOperators[0].numRowsTotal == remembered
+
+
+def spoil_unrelated(folder, column, value):
+    """Make the files without a row of that value unreadable, and count them."""
+    files = folder.rglob("*.parquet")
+    unrelated = [file for file in files if value not in pq.read_table(file)[column].to_pylist()]
+    for file in unrelated:
+        file.write_text("unreadable on purpose")
+    return len(unrelated)
+
+
+@pytest.fixture
+def scattered(build):
+    """Places along the equator in one watched area, a move out of it, and a search for one."""
+    time = {"received_at": datetime(2025, 3, 3), "changed_at": datetime(2025, 3, 3)}
+    stage = [{"row_id": n, "id": f"p{n}", "latitude": 0.3, "longitude": n} for n in range(80)]
+    return build(
+        poi_stage=stage,
+        polygon_probes=[{"area_id": 1, "polygon_wkt": "POLYGON ((-5 -1, 85 -1, 40 20, -5 -1))"}],
+        poi_changes=[{"change_id": 1, "is_delete": False, "id": "p7", "region": "ZV", **time}],
+        search_requests=[{"request_id": 1, "criteria": '{"Area": "0.3 7", "LocationRadius": 5}'}],
+    )
+
+
+@pytest.mark.parametrize("stream_type", [LivePlaceCounts, GeofenceEvents, SearchAnswers])
+def test_a_batch_of_one_row_leaves_unrelated_files_unread(scattered, tmp_path, stream_type):
+    stage, areas = scattered.frame("poi_stage"), scattered.frame("polygon_probes")
+    static, table, stored, expected = {
+        LivePlaceCounts: (
+            [stage],
+            "poi_changes",
+            "places",
+            [("", "", "", 79, 0), ("", "zv", "", 1, 1)],
+        ),
+        GeofenceEvents: (
+            [stage, areas],
+            "poi_changes",
+            "whereabouts",
+            [(1, 1, "p7", datetime(2025, 3, 3), "exit")],
+        ),
+        SearchAnswers: ([staged_view(stage)], "search_requests", "places", [(1, 7, "radius")]),
+    }[stream_type]
+    stream = stream_type(scattered.spark, f"{tmp_path}/in", f"{tmp_path}/out", *static)
+    stream.prepare()
+    key = ("poi_id", 7) if stream_type is SearchAnswers else ("place_key", "p7")
+    assert spoil_unrelated(tmp_path / "out" / stored, *key) >= 7
+    land(scattered.frame(table), stream.landing, table)
+    stream.start().awaitTermination()
+    assert sorted(stream.read().collect()) == expected
+
+
+def test_filed_places_hold_all_matches_of_a_small_batch(sample, tmp_path):
+    places = staged_view(sample.frame("poi_stage"))
+    filed = FiledPlaces(sample.spark, str(tmp_path))
+    filed.file(places)
+    requests = distinct_requests(sample.frame("search_requests")).where("request_id % 9 = 0")
+    is_narrow = "search_mode != 'attributes' or coalesce(city, poi_name) is not null"
+    requests = materialize(routed(requests).where(is_narrow))
+    in_reach = filed.within_reach(requests)
+    assert in_reach.count() < places.count()
+    assert_same_rows(*(all_matches(rows, requests).collect() for rows in (in_reach, places)))
