@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from placemill.functions.kernels import merge_locally
 from placemill.operators.joins import lookup
-from placemill.sources.scratch import materialize
+from placemill.sources.scratch import materialize, materialize_alone
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,9 +21,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Nodes are 64-bit integers. A node that is only linked to itself is left out.
     """
-    roots = _roots(materialize(edges.select("one", "other").where("one != other")), seed=0)
-    smallest = roots.groupBy("root").agg(F.min("node").alias("component"))
-    return lookup(roots, smallest, "root").select("node", "component")
+
+    def build() -> DataFrame:
+        roots = _roots(materialize(edges.select("one", "other").where("one != other")), seed=0)
+        smallest = roots.groupBy("root").agg(F.min("node").alias("component"))
+        return lookup(roots, smallest, "root").select("node", "component")
+
+    return materialize_alone(edges.sparkSession, build)
 
 
 def _roots(edges: DataFrame, seed: int) -> DataFrame:

@@ -1,5 +1,6 @@
 """Intermediate tables in the cluster's shared folder, which outlive any executor."""
 
+import atexit
 import posixpath
 import re
 import tempfile
@@ -24,7 +25,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="placemill-"))
+    own = tempfile.TemporaryDirectory(prefix="placemill-", ignore_cleanup_errors=True)
+    atexit.register(own.cleanup)
+    context.setCheckpointDir(own.name)
     return context.getCheckpointDir()
 
 
