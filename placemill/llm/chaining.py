@@ -15,7 +15,7 @@ _SKIPS = ((1, 1), (1, 0), (0, 1), (2, 2), (2, 1), (1, 2), (2, 0), (0, 2))
 
 
 class Fragment(NamedTuple):
-    """An exact match of ``length`` words, from ``target`` in one text and ``source`` in the other."""
+    """An exact match of ``length`` words, from ``target`` in one text, ``source`` in another."""
 
     target: int
     source: int
@@ -129,7 +129,8 @@ class Aligner:
 
     def _extended(self, first: Fragment, last: Fragment, target: list, source: list) -> Passage:
         """The passage from ``first`` to ``last``, with only the edits of its extensions."""
-        end, source_end, reach = last.target + last.length, last.source + last.length, self.min_words
+        reach = self.min_words
+        end, source_end = last.target + last.length, last.source + last.length
         left, source_left, left_edits = self._agreement(
             target[max(first.target - reach, 0) : first.target][::-1],
             source[max(first.source - reach, 0) : first.source][::-1],
@@ -151,9 +152,11 @@ class Aligner:
         edits = 0
         while True:
             for skip, other_skip in _SKIPS:
-                cost, equal = max(skip, other_skip), _common(one, other, here + skip, there + other_skip)
+                cost = max(skip, other_skip)
+                equal = _common(one, other, here + skip, there + other_skip)
                 if 100 * cost <= (100 - self.identity) * (skip + equal):
-                    here, there, edits = here + skip + equal, there + other_skip + equal, edits + cost
+                    here, there = here + skip + equal, there + other_skip + equal
+                    edits += cost
                     break
             else:
                 return here, there, edits

@@ -255,8 +255,8 @@ def _marking_words(usage: DataFrame, chance: float) -> DataFrame:
     )
     toxic, examples = F.col("toxic"), F.col("examples")
     share = toxic / examples
-    clean_share = F.greatest(1 - share, F.lit(1e-12))
-    surprise = toxic * F.log(share / chance) + (examples - toxic) * F.log(clean_share / (1 - chance))
+    rest = F.greatest(1 - share, F.lit(1e-12))
+    surprise = examples * (share * F.log(share / chance) + rest * F.log(rest / (1 - chance)))
     weight = ((toxic + chance) / (examples + 1) - chance) / (1 - chance)
     is_mostly_toxic = share >= (1 + chance) / 2
     marking = (

@@ -39,6 +39,10 @@ def brute_force_matches(slop: int) -> set[tuple]:
     docs = [words_of(text) for text in TEXTS]
     counts = Counter(word for words in docs for word in words)
     found = set()
+
+    def nearby(at: int) -> slice:
+        return slice(max(at - slop, 0), max(at + slop + 1, 0))
+
     for item_id, text in ITEMS:
         item = words_of(text)
         for item_start in range(max(len(item) - 9, 1) if item else 0):
@@ -47,7 +51,7 @@ def brute_force_matches(slop: int) -> set[tuple]:
             for doc_id, words in enumerate(docs):
                 for start in (n - rarest for n, word in enumerate(words) if word == window[rarest]):
                     places = [
-                        [n for n in range(max(at - slop, 0), at + slop + 1) if words[n : n + 1] == [word]]
+                        [n for n in range(len(words))[nearby(at)] if words[n] == word]
                         for at, word in enumerate(window, start)
                     ]
                     if start >= 0 and words[start : start + len(window)] == window:

@@ -40,7 +40,7 @@ def test_likeness_and_shift(spark):
     text, unrelated = " ".join(prose(rng, 100)), " ".join(prose(rng, 100))
     pairs = [(text, text), (text, unrelated[:37] + text[:600]), (text, unrelated), (None, "")]
     rows = [(number, *pair, "clash") for number, pair in enumerate([*pairs, ("a", None)])]
-    table = spark.createDataFrame(rows, "doc_id long, text string, other string, fingerprint string")
+    table = spark.createDataFrame(rows, ["doc_id", "text", "other", "fingerprint"])
     same, moved, apart, empty, half = syncmers.compare(table, ["other"], table.columns).collect()
     one, other = (set(closed_syncmers(syncmers, side).values()) for side in pairs[1])
     assert same.other == (same.fingerprint, same.n_anchors, 1.0, 0, 1.0)

@@ -19,6 +19,11 @@ def made_up_texts() -> list:
     template = prose(rng, 120)
     texts += [edited(rng, template, rng.randrange(5)) for _ in range(90)]
     texts += [template[:100] + prose(rng, rng.randrange(40)) for _ in range(30)]
+    # Letters from one form that link with each other, only through the bare form, and not at all.
+    for filled_in, has_bare_form in [(2, False), (24, True), (24, False)]:
+        form = prose(rng, 100)
+        letters = [form + prose(rng, filled_in) for _ in range(5)]
+        texts += letters + letters[:2] + [form] * has_bare_form
     drifting = prose(rng, 90)
     texts += [drifting := edited(rng, drifting, 2) for _ in range(25)]
     # 75 of 100 shingles are shared, which links; 74 of 100 do not.

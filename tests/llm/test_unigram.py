@@ -42,7 +42,7 @@ def test_pieces_and_counts_equal_a_plain_search_even_in_ties(log_scores, texts):
     vocabulary = Vocabulary.of([*range(256), *log_scores], [0] * 256 + list(log_scores.values()))
     surfaces = [bytes([n]) for n in range(256)] + [p.replace("▁", " ").encode() for p in log_scores]
     scores = dict(zip(surfaces, vocabulary.scores))
-    expected = [best_by_plain_search(scores, f" {text}".encode() if text else b"") for text in texts]
+    expected = [best_by_plain_search(scores, (text and f" {text}").encode()) for text in texts]
     assert [[surfaces[n] for n in ids] for ids in tokenize(vocabulary, texts)] == expected
     words = unigram.pre_tokenize(vocabulary, pa.array(texts, pa.string()))
     counts = terminal_counts(vocabulary, words.data, words.bounds)[words.numbers]
@@ -101,7 +101,8 @@ def test_every_text_comes_back_exactly_and_is_counted_alike(spark, vocabulary):
 
 def test_decoding_ids_that_no_encoder_made(spark, vocabulary):
     lone_byte = read_pieces()[0].index(0xC3)
-    lists = [(1, None), (2, [1, None, -5, 10**6, *tokenize(vocabulary, ["ok"])[0]]), (3, [lone_byte])]
+    (sound,) = tokenize(vocabulary, ["ok"])
+    lists = [(1, None), (2, [1, None, -5, 10**6, *sound]), (3, [lone_byte])]
     rows = spark.createDataFrame(lists, "doc_id long, token_ids array<int>")
     assert unigram.decode(rows, vocabulary).collect() == [(1, ""), (2, "ok"), (3, "�")]
 
@@ -120,5 +121,5 @@ def test_empty_tables(spark, vocabulary):
 def test_the_jobs_agree_on_the_sample(spark, corpus):
     encoded = jobs.sentencepiece_tokens(spark, corpus).where("round_trip")
     counted = jobs.token_counts(spark, corpus)
-    one, other = (sorted(rows.select("doc_id", "n_tokens").collect()) for rows in (encoded, counted))
+    one, other = (dict(rows.select("doc_id", "n_tokens").collect()) for rows in (encoded, counted))
     assert one == other and len(one) == read_table(spark, corpus, "documents").count()

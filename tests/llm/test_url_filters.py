@@ -1,6 +1,7 @@
 """The temporal list join against replaying the lists. All URLs and lists are made up."""
 
 import random
+from operator import itemgetter
 
 from pyspark.sql import functions as F
 
@@ -38,12 +39,12 @@ def test_verdicts_equal_a_replay_of_the_lists(spark, settings):
     captures = [
         (rng.choice(hosts), rng.choice(paths), rng.choice([None, *range(70)])) for _ in range(1500)
     ]
-    rows = [(n, f"https://{host}{path}?{n % 3}", time) for n, (host, path, time) in enumerate(captures)]
+    rows = [(n, f"//{host}{path}?{n % 3}", time) for n, (host, path, time) in enumerate(captures)]
     judged = judge_captures(
         spark.createDataFrame(rows, CAPTURES), spark.createDataFrame(entries, ENTRIES)
     )
     for row, capture in zip(sorted(judged.collect()), captures, strict=True):
-        rule = row.rule and (row.rule.action, row.rule.list_name, row.rule.pattern, row.rule.valid_from)
+        rule = row.rule and itemgetter("action", "list_name", "pattern", "valid_from")(row.rule)
         assert rule == replay(entries, *capture)
         assert row.blocked == (rule is not None and rule[0] == "block")
 
