@@ -26,11 +26,11 @@ from pyspark.sql import functions as F
 from placemill.llm import ragged
 from placemill.llm.batches import map_texts
 from placemill.llm.recurrences import Entries, Keys, recurring_keys
-from placemill.llm.set_blocks import links_between, links_of_neighbours, with_parts
+from placemill.llm.set_blocks import links_between, some_links_between, with_parts
 from placemill.llm.tables import one_row_per_id
 from placemill.llm.words import shingle_sets
 from placemill.operators.components import connected_components
-from placemill.operators.joins import balanced_join, broadcast_if_small, lookup
+from placemill.operators.joins import balanced_join, broadcast_if_small, lookup, union_all
 from placemill.sources.scratch import materialize, materialize_alone
 
 # Where links are not counted, a family of more blocks is first connected with linear work.
@@ -39,7 +39,7 @@ CROWDED_PARTS = 8
 _LARGEST_BOUNDARY = 4096
 _CANDIDATE_SCHEMA = (
     "set_id long, size long, copies long, family long, prefix array<long>, n_indexed int, "
-    "shingles binary"
+    "n_recurring long, variant binary, shingles binary"
 )
 
 
@@ -67,7 +67,7 @@ class JaccardJoin:
 
         ``component_id`` is the smallest id that links lead to, the document's own included, and
         ``n_links`` counts the documents that it links to. Counting them takes a test of every two
-        different sets in a group of near copies, which ``duplicates`` does without.
+        variants in a group of near copies, which ``duplicates`` does without.
         """
 
         def build() -> DataFrame:
@@ -77,8 +77,8 @@ class JaccardJoin:
             return lookup(members, linked, "set_id").selectExpr(
                 "doc_id",
                 "n_shingles",
-                "coalesce(component, set_id) as component_id",
-                "copies - 1 + coalesce(links, 0) as n_links",
+                "coalesce(component, clique.first) as component_id",
+                "clique.copies - 1 + coalesce(links, 0) as n_links",
             )
 
         return materialize_alone(docs.sparkSession, build)
@@ -90,23 +90,25 @@ class JaccardJoin:
             members, links = self._join(docs, count_links=False)
             return (
                 lookup(members, _components(links), "set_id")
-                .selectExpr("doc_id", "coalesce(component, set_id) as component_id")
+                .selectExpr("doc_id", "coalesce(component, clique.first) as component_id")
                 .where("component_id != doc_id")
             )
 
         return materialize_alone(docs.sparkSession, build)
 
     def _join(self, docs: DataFrame, count_links: bool) -> tuple[DataFrame, DataFrame]:
+        """The documents as ``_variants`` describes them, and the links between their sets."""
         docs = one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text"))
         members = materialize(self._equal_sets(docs))
-        sets = materialize(self._candidates(docs, members))
-        early_links = None if count_links else self._connect_crowds(with_parts(sets))
-        sets = with_parts(_regrouped(sets, early_links))
-        own = F.struct("family", "parts")
-        inner = sets.where("not connected").select(own.alias("one"), own.alias("other"))
-        family_pairs = self._meeting_families(sets).union(inner).distinct()
-        links = links_between(sets, family_pairs, self.percent)
-        return members, links if early_links is None else links.union(early_links)
+        members, sets = self._variants(members, materialize(self._candidates(docs, members)))
+        sets, links = with_parts(sets.withColumn("connected", F.lit(False))), []
+        if not count_links and not sets.where(F.col("parts") > CROWDED_PARTS).isEmpty():
+            is_crowded = F.greatest("one.parts", "other.parts") > CROWDED_PARTS
+            crowds = self._family_pairs(sets).where(is_crowded)
+            links.append(some_links_between(sets, crowds, self.percent))
+            sets = with_parts(_regrouped(sets, links[0]))
+        links.append(links_between(sets, self._family_pairs(sets), self.percent))
+        return members, union_all(links)
 
     def _equal_sets(self, docs: DataFrame) -> DataFrame:
         """Each document with the first id, ``set_id``, and the number of ``copies`` of its set."""
@@ -123,8 +125,7 @@ class JaccardJoin:
 
     def _describe(self, texts: pa.Array) -> Sequence:
         shingles, bounds = shingle_sets(texts, self.width)
-        sets = (shingles[start:end] for start, end in pairwise(bounds.tolist()))
-        return np.diff(bounds), [hashlib.sha256(hashes).digest()[:16] for hashes in sets]
+        return np.diff(bounds), _digests(shingles, bounds)
 
     def _candidates(self, docs: DataFrame, members: DataFrame) -> DataFrame:
         """The different sets that have enough recurring shingles to link, with those shingles."""
@@ -155,7 +156,8 @@ class JaccardJoin:
         probing = recurring + 1 + (-self.percent * sizes // 100)
         indexed = recurring + 1 + (-2 * self.percent * sizes // (100 + self.percent))
         can_link = (probing > 0) & (sizes > 1)
-        rows, counts, keys = (found[name][can_link[found["row"]]] for name in ("row", "count", "key"))
+        wanted = can_link[found["row"]]
+        rows, counts, keys = (found[name][wanted] for name in ("row", "count", "key"))
         order = np.lexsort((keys, counts, rows))
         counts, keys = counts[order].astype(np.int64), keys[order]
         bounds, probing = ragged.bounds_of(recurring[can_link]), probing[can_link]
@@ -168,15 +170,47 @@ class JaccardJoin:
             np.minimum.reduceat(ranks, bounds[:-1]),
             ragged.to_lists(prefixes, ragged.bounds_of(probing + 1)),
             indexed[can_link],
+            np.diff(bounds),
+            _digests(keys, bounds),
             ragged.to_binaries(keys, bounds),
         )
 
-    def _connect_crowds(self, sets: DataFrame) -> DataFrame | None:
-        crowds = sets.where(F.col("parts") > CROWDED_PARTS)
-        return None if crowds.isEmpty() else links_of_neighbours(crowds, self.percent)
+    def _variants(self, members: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Merge the sets of one size that differ only in shingles that occur nowhere else.
+
+        Those have the same links to all others, like the letters made from one form. Returns the
+        sets that are left, and each document with the ``set_id`` that stands for it. Its ``clique``
+        has the ``first`` id and the number of ``copies`` that are linked without any test.
+        """
+        shared, size = F.col("n_recurring"), F.col("size")
+        is_repeated = (F.count("*") > 1).alias("is_repeated")
+        merged = (
+            sets.groupBy("variant", "size", "n_recurring")
+            .agg(F.min("set_id").alias("first"), F.sum("copies").alias("total"), is_repeated)
+            .where("is_repeated")
+            .withColumn("alike", 100 * shared >= self.percent * (2 * size - shared))
+            .select("variant", "size", "first", "total", "alike")
+        )
+        twins = lookup(sets, merged, ["variant", "size"], "inner")
+        twins = materialize(twins.select("set_id", "first", "total", "alike"))
+        members = lookup(members, twins, "set_id").selectExpr(
+            "doc_id",
+            "n_shingles",
+            "coalesce(first, set_id) as set_id",
+            "struct(if(alike, first, set_id) as first, if(alike, total, copies) as copies) clique",
+        )
+        left = (
+            sets.join(broadcast_if_small(twins.drop("alike")), "set_id", "left")
+            .where("first is null or first = set_id")
+            .withColumn("copies", F.coalesce("total", "copies"))
+        )
+        return members, left.drop("first", "total", "variant", "n_recurring")
 
-    def _meeting_families(self, sets: DataFrame) -> DataFrame:
-        """Different families, ``one`` and ``other``, whose sets meet on a list or in a subset."""
+    def _family_pairs(self, sets: DataFrame) -> DataFrame:
+        """The families ``one`` and ``other`` whose sets meet on a list or in a subset.
+
+        Each family is also paired with itself, unless it is known to be ``connected``.
+        """
         shingles = sets.selectExpr(
             "*", "posexplode(slice(prefix, 1, size(prefix) - 1)) as (rank, signature)"
         )
@@ -190,14 +224,22 @@ class JaccardJoin:
         )
         subsets = materialize(_by_family(pairs, "rank <= n_indexed"))
         probes = lists.where(F.col("size") >= boundary).union(subsets)
+        entries = lists.union(subsets).where("indexed")
         met = balanced_join(
             probes.selectExpr("signature", "struct(family, parts) as one"),
-            lists.union(subsets).where("indexed").selectExpr("signature", "struct(family, parts) other"),
+            entries.selectExpr("signature", "struct(family, parts) as other"),
             ["signature"],
         )
-        return met.where("one != other").selectExpr(
+        different = met.where("one != other").selectExpr(
             "least(one, other) as one", "greatest(one, other) as other"
         )
+        own = F.struct("family", "parts")
+        return different.union(sets.where("not connected").select(own, own)).distinct()
+
+
+def _digests(values: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    rows = (values[start:end] for start, end in pairwise(bounds.tolist()))
+    return [hashlib.sha256(row).digest()[:16] for row in rows]
 
 
 def _by_family(signatures: DataFrame, is_indexed: str) -> DataFrame:
@@ -233,13 +275,11 @@ def _components(links: DataFrame) -> DataFrame:
     return connected_components(edges).withColumnRenamed("node", "set_id")
 
 
-def _regrouped(sets: DataFrame, links: DataFrame | None) -> DataFrame:
+def _regrouped(sets: DataFrame, links: DataFrame) -> DataFrame:
     """Make each component of ``links`` a ``connected`` family, which needs no tests within.
 
     Such a family is named after its first set. Any other with that name by chance only costs tests.
     """
-    if links is None:
-        return sets.withColumn("connected", F.lit(False))
     known = sets.join(_components(links), "set_id", "left").withColumns(
         {"family": F.coalesce("component", "family"), "connected": F.isnotnull("component")}
     )

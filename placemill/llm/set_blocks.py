@@ -42,19 +42,15 @@ def links_between(sets: DataFrame, family_pairs: DataFrame, percent: int) -> Dat
         .hint("rebalance")
         .withColumn("other_part", F.expr("explode(sequence(0, other.parts - 1))"))
         .where("one != other or one_part <= other_part")
-        .selectExpr("one.family as one", "one_part", "other.family as other", "other_part")
     )
     return _links(sets, block_pairs, percent)
 
 
-def links_of_neighbours(sets: DataFrame, percent: int) -> DataFrame:
-    """Test each block only with itself and the next of its family, which is linear work."""
-    block_pairs = (
-        sets.select("family", "parts")
-        .distinct()
-        .selectExpr("family as one", "family as other", "explode(sequence(0, parts - 1)) one_part")
-        .withColumn("other_part", F.expr("explode(array(one_part, one_part + 1))"))
-    )
+def some_links_between(sets: DataFrame, family_pairs: DataFrame, percent: int) -> DataFrame:
+    """Test a block only with the other family's of the same and the next number: linear work."""
+    block_pairs = family_pairs.selectExpr(
+        "*", "explode(sequence(0, least(one.parts, other.parts) - 1)) as one_part"
+    ).withColumn("other_part", F.expr("explode(array(one_part, one_part + 1))"))
     return _links(sets, block_pairs, percent)
 
 
@@ -67,7 +63,8 @@ def _links(sets: DataFrame, block_pairs: DataFrame, percent: int) -> DataFrame:
         )
     )
     paired = (
-        block_pairs.join(blocks.toDF("one", "one_part", "one_sets"), ["one", "one_part"])
+        block_pairs.selectExpr("one.family as one", "one_part", "other.family other", "other_part")
+        .join(blocks.toDF("one", "one_part", "one_sets"), ["one", "one_part"])
         .join(blocks.toDF("other", "other_part", "other_sets"), ["other", "other_part"])
         .withColumn("same", F.expr("one = other and one_part = other_part"))
         .where("not same or size(one_sets) > 1")
