@@ -7,12 +7,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from placemill.llm.ragged import bounds_of
+from placemill.llm.ragged import bounds_of, from_lists
+from placemill.llm.tables import plain_text
 
 # A task's working arrays take some tens of times this much.
 SLICE_BYTES = 2**21
@@ -20,11 +21,6 @@ SLICE_BYTES = 2**21
 SLICE_ROWS = 2**13
 
 
-def plain_text(column: str = "text") -> Column:
-    """The text with null as empty and bytes that are not UTF-8 as U+FFFD."""
-    return F.coalesce(F.make_valid_utf8(column), F.lit("")).alias(column)
-
-
 def shared[T](spark: SparkSession, model: T) -> Callable[[], T]:
     """Broadcast a model of bounded size. Tasks call the result to get their executor's copy."""
     broadcast = spark.sparkContext.broadcast(cloudpickle.dumps(model))
@@ -34,15 +30,12 @@ def shared[T](spark: SparkSession, model: T) -> Callable[[], T]:
 def slices(
     batches: Iterable[pa.RecordBatch], column: str | int, limit: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches into slices with up to ``limit`` bytes of text, or list items, in ``column``.
+    """Cut batches into slices with up to ``limit`` bytes in ``column``.
 
     Rows are never cut: a longer one is a slice of its own.
     """
     for batch in batches:
-        values = batch.column(column)
-        measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
-        bounds = bounds_of(measure(values).fill_null(0).to_numpy())
-        start = 0
+        bounds, start = _byte_bounds(batch.column(column)), 0
         while start < len(batch):
             fitting = np.searchsorted(bounds, bounds[start] + limit, "right") - 1 - start
             rows = int(np.clip(fitting, 1, SLICE_ROWS))
@@ -50,6 +43,30 @@ def slices(
             start += rows
 
 
+def _byte_bounds(values: pa.Array) -> np.ndarray:
+    if pa.types.is_list(values.type):
+        items, bounds = from_lists(values)
+        return _byte_bounds(items)[bounds]
+    if pa.types.is_primitive(values.type):
+        return np.arange(len(values) + 1) * values.type.byte_width
+    return bounds_of(pc.binary_length(values).fill_null(0).to_numpy())
+
+
+def weighed_groups[T](
+    items: Iterable[T], weigh: Callable[[T], int], limit: int
+) -> Iterator[list[T]]:
+    """Consecutive items, in groups that are closed as soon as they weigh ``limit``."""
+    group, weight = [], 0
+    for item in items:
+        group.append(item)
+        weight += weigh(item)
+        if weight >= limit:
+            yield group
+            group, weight = [], 0
+    if group:
+        yield group
+
+
 def map_batches(
     rows: DataFrame,
     transform: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]],

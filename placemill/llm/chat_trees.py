@@ -7,7 +7,7 @@ which also spread a system prompt that opens most conversations over many tasks.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
-from itertools import batched, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placemill.llm import ragged
-from placemill.llm.batches import map_batches, plain_text, shared, slices
+from placemill.llm.batches import map_batches, shared, slices, weighed_groups
 from placemill.llm.chat_template import ChatTemplate, parse_turns
+from placemill.llm.tables import plain_text
 from placemill.session import shuffle_width
 
 _INTERVAL = "struct<start: int, end: int>"
@@ -30,7 +31,6 @@ CONVERSATION_SCHEMA = (
     "loss_text string, n_tokens long"
 )
 
-_TURNS_AT_ONCE = 2**11
 _TOKENS_AT_ONCE = 2**19
 
 
@@ -65,7 +65,7 @@ def pack_conversations(
 
     def transform(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         trees = _grow(_encoded(batches, load()), max_tokens)
-        for group in batched(trees, max(8 * _TOKENS_AT_ONCE // max_tokens, 1)):
+        for group in weighed_groups(trees, lambda tree: tree.size, _TOKENS_AT_ONCE):
             yield _columns(group)
 
     ranges = conversations.repartitionByRange(shuffle_width(turns.sparkSession), "path", "conv_id")
@@ -83,10 +83,10 @@ def unpack_conversations(trees: DataFrame, template: ChatTemplate) -> DataFrame:
 
     def transform(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         chat = load()
-        for part in slices(batches, "token_ids", _TOKENS_AT_ONCE):
+        for part in slices(batches, "token_ids"):
             ids = part["token_ids"].flatten().to_numpy()
             mask = part["loss_mask"].flatten().to_numpy(zero_copy_only=False)
-            for group in batched(_attended(part), 128):
+            for group in weighed_groups(_attended(part), lambda it: len(it[1]), _TOKENS_AT_ONCE):
                 conv_ids, paths = zip(*group)
                 seen, bounds = np.concatenate(paths), ragged.bounds_of(list(map(len, paths)))
                 formatted = chat.render(ids[seen], bounds)
@@ -151,7 +151,7 @@ class _Tree:
 def _encoded(
     batches: Iterator[pa.RecordBatch], template: ChatTemplate
 ) -> Iterator[tuple[int, list[_Node]]]:
-    for part in slices(batches, "texts", _TURNS_AT_ONCE):
+    for part in slices(batches, "texts"):
         texts, turn_bounds = ragged.from_lists(part["texts"])
         ids, loss, bounds = template.encode(part["roles"].flatten(), texts)
         turns = [_Node(ids[start:end], loss[start:end]) for start, end in pairwise(bounds.tolist())]

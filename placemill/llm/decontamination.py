@@ -14,8 +14,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from placemill.llm.batches import plain_text
-from placemill.llm.tables import one_row_per_id
+from placemill.llm.tables import one_row_per_id, plain_text
 from placemill.operators.joins import broadcast_if_small, lookup
 from placemill.sources.files import write_table
 from placemill.sources.scratch import materialize, materialize_alone, scratch_path

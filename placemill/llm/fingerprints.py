@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from placemill.llm import ragged
-from placemill.llm.batches import map_batches, map_texts, plain_text, slices
+from placemill.llm.batches import map_batches, map_texts, slices
+from placemill.llm.tables import plain_text
 
 MATCH_FIELDS = "fingerprint string, n_anchors long, likeness double, shift long, in_line double"
 

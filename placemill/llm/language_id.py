@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placemill.llm import ragged
-from placemill.llm.batches import map_batches, map_texts, plain_text, slices
+from placemill.llm.batches import map_batches, map_texts, slices
+from placemill.llm.tables import plain_text
 
 UNDETERMINED = "und"
 # The model has one row of 4 * 2**FEATURE_BITS bytes per language, so at most 128 MB.

@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from placemill.llm import ragged
-from placemill.llm.batches import map_batches, plain_text, slices
+from placemill.llm.batches import map_batches, slices
+from placemill.llm.tables import plain_text
 from placemill.session import shuffle_width
 
 # Either keeps a task's arrays near 150 MB. Larger values make fewer, larger blocks.

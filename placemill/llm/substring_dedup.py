@@ -13,7 +13,6 @@
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from placemill.llm import ragged
-from placemill.llm.batches import map_batches, map_texts, plain_text, slices
+from placemill.llm.batches import map_batches, map_texts, slices
 from placemill.llm.chaining import Aligner, Fragment, collinear_chains
 from placemill.llm.recurrences import Entries, Keys, recurring_keys
-from placemill.llm.tables import one_row_per_id
+from placemill.llm.tables import one_row_per_id, plain_text
 from placemill.llm.words import gram_hashes, split_words
-from placemill.operators.joins import broadcast_if_small, lookup
+from placemill.operators.joins import balanced_join, broadcast_if_small, lookup
 from placemill.sources.scratch import materialize, materialize_alone
 
 PASSAGES = (
@@ -105,8 +104,9 @@ class SubstringDedup:
         def build() -> DataFrame:
             size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
             seeds = 2 * size // (_TYPICAL_WORD_BYTES * (self.seed_window + 1))
-            chains = materialize(recurring_keys(docs, self._seeds, seeds, self._chain, _CHAIN_SCHEMA))
-            aligned = materialize(map_batches(_with_words(chains, docs), self._align, _ALIGNED_SCHEMA))
+            chains = recurring_keys(docs, self._seeds, seeds, self._chain, _CHAIN_SCHEMA)
+            worded = _with_words(materialize(chains), docs)
+            aligned = materialize(map_batches(worded, self._align, _ALIGNED_SCHEMA))
             return (
                 aligned.select("doc_id", F.explode("passages").alias("passage"))
                 .union(self._repeated_runs(aligned))
@@ -166,7 +166,7 @@ class SubstringDedup:
         return ids, [repetitive[doc] for doc in ids], [by_doc[doc] for doc in ids]
 
     def _repetitive(self, docs: np.ndarray, positions: np.ndarray) -> tuple[dict, np.ndarray]:
-        """By document, the long stretches with one of these seeds in every window; and who is in."""
+        """By document, the long stretches with such a seed in every window; and their seeds."""
         runs = ragged.run_bounds(docs, _jumps(positions, self.seed_window))
         starts = np.maximum(positions[runs[:-1]] - self.seed_window + 1, 0)
         ends = positions[runs[1:] - 1] + self.seed_words + self.seed_window - 1
@@ -230,9 +230,8 @@ class SubstringDedup:
     def _repeated_runs(self, aligned: DataFrame) -> DataFrame:
         """A passage for every occurrence of a long seed that an earlier document has too."""
         runs = aligned.select("doc_id", F.inline("runs"))
-        firsts = (
-            runs.groupBy("seed")
-            .agg(F.expr("min(doc_id) as source_id"), F.expr("min_by(starts[0], doc_id) as origin"))
+        firsts = runs.groupBy("seed").agg(
+            F.expr("min(doc_id) as source_id"), F.expr("min_by(starts[0], doc_id) as origin")
         )
         return (
             lookup(runs, firsts, "seed", "inner")
@@ -240,8 +239,8 @@ class SubstringDedup:
             .withColumn("start", F.explode("starts"))
             .selectExpr(
                 "doc_id",
-                f"struct(start, start + {self.min_words} as end, source_id, origin as source_start, "
-                f"origin + {self.min_words} as source_end, 0 as edits)",
+                f"""struct(start, start + {self.min_words} as end, source_id,
+                    origin as source_start, origin + {self.min_words} as source_end, 0 as edits)""",
             )
         )
 
@@ -252,14 +251,17 @@ def _jumps(positions: np.ndarray, step: int) -> np.ndarray:
 
 
 def _with_words(chains: DataFrame, docs: DataFrame) -> DataFrame:
-    """Add each document's ``words``, and to each of its sources those that its chains need."""
+    """Add each document's ``words``, and to each of its sources those that its chains need.
+
+    The source of a widespread passage is a hot key, which the join salts.
+    """
     wanted = chains.select("doc_id", F.inline("sources"))
     involved = materialize(chains.select("doc_id").union(wanted.select("source_id")).distinct())
     texts = docs.join(broadcast_if_small(involved), "doc_id", "left_semi")
     words = materialize(map_texts(texts, _packed_words, "words binary"))
     excerpt = f"substring(words, start * {_WORD_BYTES} + 1, (end - start) * {_WORD_BYTES})"
     sources = (
-        wanted.join(words.withColumnRenamed("doc_id", "source_id"), "source_id")
+        balanced_join(wanted, words.withColumnRenamed("doc_id", "source_id"), ["source_id"])
         .groupBy("doc_id")
         .agg(F.expr(f"collect_list(struct(source_id, start, chains, {excerpt} as words)) sources"))
     )

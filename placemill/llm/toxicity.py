@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placemill.llm import ragged
-from placemill.llm.batches import map_batches, map_texts, plain_text, slices
+from placemill.llm.batches import map_batches, map_texts, slices
 from placemill.llm.lexicon import LONGEST_TERM, Lexicon
+from placemill.llm.tables import one_row_per_id, plain_text
 from placemill.llm.words import shingle_sets
 from placemill.operators.joins import lookup
-from placemill.session import shuffle_width
 from placemill.sources.scratch import materialize, scratch_scope
 
 # A document that scores this or more is taken to be toxic.
@@ -45,7 +45,8 @@ ADDRESSING_WORDS = (
 
 # Signs that stand in for letters to slip past filters, as in "tr@sh".
 _MASKING_SIGNS = "@$*"
-_FAMILY_SHINGLE_WORDS = 5
+_SHINGLE_WORDS = 5
+_SKETCH_SHINGLES = 16
 _STEM_LETTERS = (4, 5)
 _SAFETY_NATS = 1.0
 
@@ -152,14 +153,10 @@ class ToxicityModel:
         )
         with scratch_scope(docs.sparkSession):
             labelled = docs.select("doc_id", plain_text()).join(F.broadcast(verdicts), "doc_id")
-            examples = materialize(_one_per_family(labelled))
+            examples = _originals(one_row_per_id(materialize(labelled)))
             model = cls(_learn_lexicon(examples, max_terms), context=context)
-            table = (
-                map_texts(examples, model._features, "amount double, density double", ["toxic"])
-                .orderBy(F.xxhash64("amount", "density"))
-                .limit(max_examples)
-                .toArrow()
-            )
+            schema = "amount double, density double"
+            table = map_texts(examples, model._features, schema, ["toxic"]).toArrow()
         toxic, *features = (column.to_numpy() for column in table.columns)
         return replace(model, coefficients=_logistic_fit(features, toxic, model.coefficients))
 
@@ -201,20 +198,28 @@ class ToxicityModel:
         return np.log1p(evidence), np.log1p(per_hundred_words), *counts
 
 
-def _one_per_family(labelled: DataFrame) -> DataFrame:
-    """One example per label and smallest shingle, or all words of a much-copied text seem toxic."""
+def _originals(examples: DataFrame) -> DataFrame:
+    """The examples that are no copies, or all words of a much-copied text would seem toxic.
 
-    def smallest_shingles(texts: pa.Array) -> Sequence:
-        shingles, bounds = shingle_sets(texts, _FAMILY_SHINGLE_WORDS)
-        return [np.pad(shingles, (0, 1)).view(np.int64)[bounds[:-1]] * (np.diff(bounds) > 0)]
+    An example stays if it is the first with its label to have most of its smallest shingles.
+    """
 
-    return (
-        map_texts(labelled, smallest_shingles, "family long", ["toxic", "text"])
-        .groupBy("family", "toxic")
-        .agg(F.min("text").alias("text"))
-        .select("toxic", "text")
-        .repartition(shuffle_width(labelled.sparkSession))
+    def smallest_shingles(texts: pa.Array) -> Sequence:
+        shingles, bounds = shingle_sets(texts, _SHINGLE_WORDS)
+        counts = np.minimum(np.diff(bounds), _SKETCH_SHINGLES)
+        sketches = shingles[ragged.ranges(bounds[:-1], counts)].view(np.int64)
+        return [ragged.to_lists(sketches, ragged.bounds_of(counts))]
+
+    originals = (
+        map_texts(examples, smallest_shingles, "sketch array<long>", ["doc_id", "toxic"])
+        .selectExpr("toxic", "explode(sketch) as shingle", "(doc_id, size(sketch) as size) holder")
+        .groupBy("toxic", "shingle")
+        .agg(F.min("holder").alias("first"))
+        .groupBy("first.doc_id", "first.size")
+        .count()
+        .where("2 * count > size")
     )
+    return examples.join(F.broadcast(materialize(originals)), "doc_id", "left_semi")
 
 
 def _learn_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:

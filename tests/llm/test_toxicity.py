@@ -11,7 +11,7 @@ from placemill.llm import jobs, ragged
 from placemill.llm.lexicon import Lexicon, allowed_edits
 from placemill.llm.tables import read_table
 from placemill.llm.toxicity import THRESHOLD, ToxicityModel
-from tests.llm.support import ODD_TEXTS, documents, levenshtein, prose, with_odd_ids
+from tests.llm.support import ODD_TEXTS, documents, edited, levenshtein, prose, with_odd_ids
 
 MODEL = ToxicityModel(Lexicon.of({"dunce": 1.0, "nincompoop": 1.0, "oaf": 1.0}, ["dance"]))
 
@@ -73,7 +73,8 @@ def test_odd_rows(spark):
 def test_terms_are_learned_but_not_the_words_of_a_much_copied_text(spark):
     rng = random.Random(7)
     texts = [prose(rng, 40, 300) + ["dunce", "oaf"] * (n % 8 == 0) for n in range(240)]
-    texts += [["innocent", "bystanders", "dunce", "oaf"]] * 60
+    rant = prose(rng, 100, 300)
+    texts += [edited(rng, rant, 3) + ["innocent", "bystanders", "dunce", "oaf"] for _ in range(90)]
     labels = [(n, int("oaf" in words)) for n, words in enumerate(texts)]
     labels += [(0, 0), (1, None), (None, 1), (10**6, 1)]
     docs = documents(spark, [*enumerate(map(" ".join, texts)), (3, None)], "toxic", "family")
