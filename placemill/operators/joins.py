@@ -60,11 +60,11 @@ def rows_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup(rows, keys.distinct(), keys.columns, "left_semi").select(*rows.columns)
 
 
-def rows_with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """``rows_among`` a stored column of ids from 0 up, skipping the files that hold none of them.
+def id_ranges(ids: DataFrame) -> Column:
+    """A condition that all of a stored column of ids from 0 up meet, for a scan to skip files by.
 
-    The ids are summed up as a few ranges, which reach the scan as literals. Sizing them takes one
-    row per step of a logarithmic scale, so at most 16,384 however many ids there are.
+    It is a few ranges with literal ends. Finding them takes one row per step of a logarithmic
+    scale, so at most 16,384 however many ids there are.
     """
     (name,) = ids.columns
     steps = ids.groupBy(F.floor(F.log2(F.col(name) + 1) * 256)).agg(F.min(name), F.max(name))
@@ -72,7 +72,7 @@ def rows_with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
     gaps = nlargest(_ID_RANGES - 1, batched(limits[1:-1], 2), key=lambda gap: gap[1] - gap[0])
     limits = sorted([*limits[:1], *chain(*gaps), *limits[-1:]])
     ranges = (f"{name} >= {low} and {name} <= {high}" for low, high in batched(limits, 2))
-    return rows_among(rows.where(" or ".join(ranges) or "false"), ids)
+    return F.expr(" or ".join(ranges) or "false")
 
 
 def balanced_join(

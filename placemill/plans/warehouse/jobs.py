@@ -131,7 +131,7 @@ def category_tag_bridge(
 def _rebuilt_places(tables: Tables, *origin: str) -> DataFrame:
     places = view.resolved_fact(tables, list(DIMENSION_SCHEMAS))
     loaded = (name for name in DETAIL_COLUMNS if name != "category_tags")
-    places = places.withColumnRenamed("external_brand_id", "brand_id")
+    places = places.drop("brand_id").withColumnRenamed("external_brand_id", "brand_id")
     return view.lower_cased(places.selectExpr(*origin, "poi_id", "external_id", *loaded))
 
 
