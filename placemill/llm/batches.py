@@ -80,6 +80,9 @@ def map_batches(
         for columns in transform(batches):
             pairs = zip(columns, fields.types, strict=True)
             yield pa.record_batch([pa.array(values, kind) for values, kind in pairs], schema=fields)
+        # The worker outlives the task, and would keep its freed arrays from the executor's JVM.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     return rows.mapInArrow(typed, schema)
 

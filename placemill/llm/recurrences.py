@@ -21,10 +21,11 @@ from placemill.llm.batches import map_batches, slices
 from placemill.llm.tables import plain_text
 from placemill.session import shuffle_width
 
-# Either keeps a task's arrays near 150 MB. Larger values make fewer, larger blocks.
+# Either keeps a task's arrays near 100 MB. Larger values make fewer, larger blocks.
 CHUNK_BYTES = 6 * 2**20
 BUCKET_KEYS = 2**21
 
+_KEY_SLICE_BYTES = 2**19
 _FIELDS = {
     "key": np.uint64,
     "row": np.uint16,
@@ -82,7 +83,7 @@ def _ask(
 ) -> Iterator[Sequence]:
     """Each chunk's blocks, and a block to itself with its roster and its keys' further entries."""
     for chunk in slices(batches, "text", chunk_bytes):
-        doc_ids, keys = chunk["doc_id"].to_numpy(), keys_of(chunk["text"])
+        doc_ids, keys = chunk["doc_id"].to_numpy(), _keys_by_slices(keys_of, chunk)
         entries = {"key": keys.values, "row": ragged.row_numbers(keys.bounds, np.uint16)}
         if keys.positions is not None:
             entries["position"] = keys.positions
@@ -102,6 +103,17 @@ def _ask(
         yield _blocks(further, [0, len(further["key"])], doc_ids[0] % buckets, doc_ids[0], packed)
 
 
+def _keys_by_slices(keys_of: Callable[[pa.Array], Keys], chunk: pa.RecordBatch) -> Keys:
+    """Finding keys takes several times their memory, so it is done for little text at a time."""
+    parts = (keys_of(part["text"]) for part in slices([chunk], "text", _KEY_SLICE_BYTES))
+    values, bounds, positions = zip(*parts)
+    return Keys(
+        np.concatenate(values),
+        ragged.bounds_of(np.concatenate([np.diff(part) for part in bounds])),
+        None if positions[0] is None else np.concatenate(positions),
+    )
+
+
 def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
     for bucket in _grouped(batches, "bucket"):
         for home in bucket.filter(bucket["roster"].is_valid()).to_batches():
