@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from placemill.llm import ragged
@@ -26,6 +26,8 @@ from placemill.sources.scratch import materialize, scratch_scope
 
 # A document that scores this or more is taken to be toxic.
 THRESHOLD = 0.3
+# The lexicon is broadcast. Learning fails, instead of leaving words out, if there are more.
+MAX_LEXICON_WORDS = 500_000
 
 # Double quotation marks, and common words in English, German, French and Spanish that report
 # speech or name a word, and that address the reader.
@@ -134,15 +136,14 @@ class ToxicityModel:
         docs: DataFrame,
         labels: DataFrame,
         max_examples: int = 40_000,
-        max_terms: int = 5_000,
         context: Context = Context(),
     ) -> "ToxicityModel":
         """Learn the lexicon and the coefficients from ``labels`` (``doc_id``, ``toxic``).
 
-        At most ``max_examples`` labelled documents are used, picked by a hash of their id, and the
-        lexicon has at most ``max_terms`` terms and as many harmless words. Labels with a null are
-        ignored, and a document with several is toxic if any says so. Without examples of both
-        kinds no term is learned, and every text gets the same score.
+        At most ``max_examples`` labelled documents are used, picked by a hash of their id, and
+        every word that marks the toxic ones enters the lexicon. Labels with a null are ignored, and
+        a document with several is toxic if any says so. Without examples of both kinds no term is
+        learned, and every text gets the same score.
         """
         verdicts = (
             labels.where("doc_id is not null and toxic is not null")
@@ -154,7 +155,7 @@ class ToxicityModel:
         with scratch_scope(docs.sparkSession):
             labelled = docs.select("doc_id", plain_text()).join(F.broadcast(verdicts), "doc_id")
             examples = _originals(one_row_per_id(materialize(labelled)))
-            model = cls(_learn_lexicon(examples, max_terms), context=context)
+            model = cls(_learn_lexicon(examples), context=context)
             schema = "amount double, density double"
             table = map_texts(examples, model._features, schema, ["toxic"]).toArrow()
         toxic, *features = (column.to_numpy() for column in table.columns)
@@ -222,7 +223,7 @@ def _originals(examples: DataFrame) -> DataFrame:
     return examples.join(F.broadcast(materialize(originals)), "doc_id", "left_semi")
 
 
-def _learn_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
+def _learn_lexicon(examples: DataFrame) -> Lexicon:
     """The words that mark toxic examples, and those of clean examples that resemble them."""
     usage = materialize(
         map_batches(examples, _word_usage, "text string, examples long, toxic long")
@@ -232,19 +233,22 @@ def _learn_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
     chance = usage.agg(F.try_divide(F.sum("toxic"), F.sum("examples"))).first()[0]
     if chance in (None, 0, 1):
         return Lexicon.of({})
-    weights = dict(_marking_words(usage, chance).limit(max_terms).collect())
+    weights = dict(_all_words(_marking_words(usage, chance)))
     ordinary = usage.where("examples > 1 and examples > 2 * toxic")
-    lookalikes = (
-        map_texts(ordinary, partial(_weigh, Lexicon.of(weights)), "weight double", usage.columns)
-        .where("weight > 0")
-        .orderBy(F.desc("examples"), "text")
-        .limit(max_terms)
-    )
-    return Lexicon.of(weights, [row.text for row in lookalikes.collect()])
+    weighed = map_texts(ordinary, partial(_weigh, Lexicon.of(weights)), "weight double", ["text"])
+    return Lexicon.of(weights, [row.text for row in _all_words(weighed.where("weight > 0"))])
+
+
+def _all_words(words: DataFrame) -> list[Row]:
+    """The rows of a table of words, sorted, if they are few enough to broadcast."""
+    rows = words.orderBy("text").limit(MAX_LEXICON_WORDS + 1).collect()
+    if len(rows) > MAX_LEXICON_WORDS:
+        raise ValueError(f"the lexicon has more than {MAX_LEXICON_WORDS} words: use fewer examples")
+    return rows
 
 
 def _marking_words(usage: DataFrame, chance: float) -> DataFrame:
-    """Words with their weights, clearest first, that are in toxic examples too often for chance.
+    """The words, with their weights, that are in toxic examples too often for chance.
 
     A word is judged alone and together with those that begin like it, which lends a rare inflection
     the evidence of its stem. The ``surprise`` is minus the logarithm of Chernoff's bound on the
@@ -267,14 +271,12 @@ def _marking_words(usage: DataFrame, chance: float) -> DataFrame:
     marking = (
         lookup(units.where(is_mostly_toxic), units.groupBy("examples").count(), "examples")
         .where(surprise >= F.log("count") + _SAFETY_NATS)
-        .select("unit", surprise.alias("surprise"), weight.alias("weight"))
+        .select("unit", weight.alias("weight"))
     )
     return (
         lookup(members.where(is_mostly_toxic), marking, "unit", "inner")
         .groupBy("text")
-        .agg(F.max("surprise").alias("surprise"), F.max("weight").alias("weight"))
-        .orderBy(F.desc("surprise"), "text")
-        .select("text", "weight")
+        .agg(F.max("weight").alias("weight"))
     )
 
 

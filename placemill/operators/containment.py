@@ -66,8 +66,7 @@ def points_inside(polygon: DataFrame, points: DataFrame) -> DataFrame:
 
 def _candidates(areas: DataFrame, points: DataFrame) -> BalancedJoin:
     areas, sizes = grid.with_cell_size(areas)
-    filed = grid.file_regions(areas), grid.file_points(points, sizes)
-    return BalancedJoin(*(side.drop("cell_size") for side in filed), ["cell"])
+    return grid.meeting(grid.file_regions(areas), points, sizes)
 
 
 def _inside(candidates: BalancedJoin) -> DataFrame:

@@ -13,6 +13,11 @@ from pyspark.sql import functions as F
 
 from placemill.functions.boxes import longest_side
 from placemill.functions.vectors import AXES
+from placemill.operators import joins
+from placemill.sources.scratch import materialize
+
+# Beyond this many filed points, it pays to drop those in empty cells before they are shuffled.
+MANY_FILED_POINTS = 5_000_000
 
 # Regions share a grid when their sizes are within this factor of each other.
 _SIZE_CLASS_RATIO = 4.0
@@ -65,3 +70,33 @@ def file_points(points: DataFrame, sizes: Sequence[float]) -> DataFrame:
     """One row for each point and ``cell_size``, with the ``cell`` around its ``position``."""
     per_grid = points.withColumn("cell_size", F.explode(F.lit(list(sizes))))
     return per_grid.withColumn("cell", cell_of("position", "cell_size"))
+
+
+def meeting(
+    regions: DataFrame, points: DataFrame, sizes: Sequence[float], keys: Sequence[str] = ()
+) -> joins.BalancedJoin:
+    """The join of filed regions with the points in their cells that agree in ``keys``."""
+
+    def join(filed: DataFrame) -> joins.BalancedJoin:
+        sides = (side.drop("cell_size") for side in (regions, filed))
+        return joins.BalancedJoin(*sides, [*keys, "cell"])
+
+    everywhere = file_points(points, sizes)
+    plain = join(everywhere)
+    if plain.estimated_rights <= MANY_FILED_POINTS:
+        return plain
+    return join(without_idle_copies(everywhere, regions))
+
+
+def without_idle_copies(points: DataFrame, regions: DataFrame) -> DataFrame:
+    """Filed points, less those in cells of a thinly used grid that no filed region touches.
+
+    Otherwise one outsized region, with a grid to itself, costs a shuffle of all points. A grid is
+    thinly used if its cells fit into its share of one broadcast, so no point moves for this.
+    """
+    usage = regions.groupBy("cell_size").count().collect()
+    thin = [size for size, cells in usage if cells * len(usage) <= joins.MAX_BROADCAST_ROWS]
+    is_thin = F.col("cell_size").isin(thin)
+    touched = regions.where(is_thin).selectExpr("cell", "true as _touched").distinct()
+    marked = points.join(F.broadcast(materialize(touched)), "cell", "left")
+    return marked.where(~is_thin | F.col("_touched")).select(*points.columns)

@@ -48,12 +48,17 @@ _ROUNDING_M = 1e-6
 
 def file_disks(centres: DataFrame, radius: str | float) -> tuple[DataFrame, list[float]]:
     """One row for each centre and ``cell`` in its reach, and the cell sizes in use."""
+    disks, sizes = _disks_with_cell_size(centres, radius)
+    return disks.drop("cell_size"), sizes
+
+
+def _disks_with_cell_size(centres: DataFrame, radius: str | float) -> tuple[DataFrame, list[float]]:
     reach = F.expr(f"least(double({radius}), {HALF_THE_GLOBE_M}D)")
     disks = centres.withColumn("_radius", reach)
     disks = disks.withColumn("box", boxes.box_around("centre", "_radius"))
     side_m = None if isinstance(radius, str) else 2.0 * min(radius, HALF_THE_GLOBE_M)
     disks, sizes = grid.with_cell_size(disks, side_m)
-    return grid.file_regions(disks).drop("box", "cell_size"), sizes
+    return grid.file_regions(disks).drop("box"), sizes
 
 
 def keep_within(candidates: DataFrame, sizes: Sequence[float]) -> DataFrame:
@@ -70,11 +75,11 @@ def pairs_within(
     centres: DataFrame, points: DataFrame, radius: str | float, keys: Sequence[str] = ()
 ) -> DataFrame:
     """Every centre with every point in its radius: both sides' columns and ``distance_m``."""
-    disks, sizes = file_disks(centres, radius)
-    meeting = _meeting(disks, sizes, points, keys)
+    disks, sizes = _disks_with_cell_size(centres, radius)
+    meeting = grid.meeting(disks, points, sizes, keys)
     affordable = max(WORTHWHILE_PAIRS, meeting.estimated_lefts * VERY_CROWDED_POINTS)
     if meeting.estimated_pairs > affordable:
-        found = _descend(disks, sizes, points, keys, _judge_by_radius)
+        found = _descend(disks.drop("cell_size"), sizes, points, keys, _judge_by_radius)
         meeting = _meeting(found.leaves.unionByName(found.whole), found.sizes, points, keys)
     return keep_within(meeting.rows(), sizes)
 
@@ -94,11 +99,12 @@ def weights_within(
     which bounds the work per centre whatever the density. ``points`` is read several times.
     """
     columns = [*centres.columns, *labels, "weight"]
-    disks, sizes = file_disks(centres, radius)
-    direct = _meeting(disks, sizes, points, keys)
+    disks, sizes = _disks_with_cell_size(centres, radius)
+    direct = grid.meeting(disks, points, sizes, keys)
     if direct.estimated_pairs <= WORTHWHILE_PAIRS:
         return keep_within(direct.rows(), sizes).select(*columns, "distance_m")
-    found = _descend(disks, sizes, points, keys, partial(_judge_by_radius, slack_m=slack_m))
+    judge = partial(_judge_by_radius, slack_m=slack_m)
+    found = _descend(disks.drop("cell_size"), sizes, points, keys, judge)
     singly = keep_within(_meeting(found.leaves, found.sizes, points, keys).rows(), sizes)
     singly = singly.select(*columns, "distance_m")
     if not found.whole_sizes:

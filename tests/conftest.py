@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from placemill.catalog import all_jobs
-from placemill.operators import containment, joins, proximity
+from placemill.operators import containment, grid, joins, proximity
 from placemill.plans.quality import duplicates
 from placemill.session import build_session
 from tests.support.awkward import awkward_tables
@@ -52,6 +52,7 @@ def jobs_to_run_ahead(request, *fixtures):
 def make_crowded(patch):
     """Makes a few dozen rows count as a hot key or a crowded cell."""
     patch.setattr(joins, "BLOCK_ROWS", 16)
+    patch.setattr(grid, "MANY_FILED_POINTS", 0)
     patch.setattr(proximity, "CROWDED_POINTS", 12)
     patch.setattr(proximity, "WORTHWHILE_PAIRS", 0)
     patch.setattr(proximity, "VERY_CROWDED_POINTS", 12)

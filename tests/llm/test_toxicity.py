@@ -99,3 +99,16 @@ def test_held_out_accuracy(spark, sample_root):
     caught = sum(row.predicted * truth[row.doc_id] for row in judged)
     assert caught >= 0.9 * sum(truth[row.doc_id] for row in judged)
     assert caught >= 0.95 * sum(row.predicted for row in judged)
+
+
+def test_a_lexicon_that_is_too_large_is_refused_and_not_cut(spark, monkeypatch):
+    # The texts and their mild insults are made up for the test.
+    texts = [f"{n}a {n}b {n}c {n}d {n}e" + " dunce oaf" * (n % 6 == 0) for n in range(120)]
+    docs = documents(spark, enumerate(texts))
+    labels = spark.range(120).selectExpr("id as doc_id", "int(id % 6 = 0) as toxic")
+    monkeypatch.setattr(toxicity, "MAX_LEXICON_WORDS", 2)
+    scored = ToxicityModel.fit(docs, labels).score(docs).collect()
+    assert {row.n_hits for row in scored if row.doc_id % 6 == 0} == {2}
+    monkeypatch.setattr(toxicity, "MAX_LEXICON_WORDS", 1)
+    with pytest.raises(ValueError, match="use fewer examples"):
+        ToxicityModel.fit(docs, labels)

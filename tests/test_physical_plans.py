@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from placemill.catalog import all_jobs
-from placemill.operators.containment import overlapping_pairs, usable_polygons
+from placemill.functions.geodesy import located
+from placemill.operators import grid, joins
+from placemill.operators.containment import overlapping_pairs, prepare_areas, usable_polygons
 from placemill.plans.search.answers import search
 from placemill.plans.search.criteria import with_criteria
 from placemill.plans.search.matching import attribute_matches, place_anchors
@@ -102,12 +104,28 @@ def test_no_task_takes_all_of_a_search_for_everything(sample, settings):
     assert places.select(place_anchors()).count() == 5 * places.count()
 
 
-def test_the_shops_of_one_campus_are_tested_by_all_tasks(spark, settings):
-    settings(NOTHING_SMALL)
+def triangle(x: float, y: float, size: float) -> str:
+    return f"POLYGON (({x} {y}, {x + size} {y}, {x} {y + size}, {x} {y}))"
+
+
+def test_one_outsized_area_does_not_cost_a_copy_of_all_points(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 50)
+    shapes = [(triangle(n, 10, 0.001),) for n in range(100)] + [(triangle(7, 10, 0.1),)]
+    areas = prepare_areas(usable_polygons(spark.createDataFrame(shapes, "polygon_wkt string")))
+    areas, (fine, coarse) = grid.with_cell_size(areas)
+    regions = grid.file_regions(areas)
+    places = spark.range(150).selectExpr("id", "10.0002D as latitude", "id + 0.0002D as longitude")
+    filed = grid.file_points(located(places), [fine, coarse]).select("id", "cell_size", "cell")
 
-    def triangle(x: float, y: float, size: float) -> str:
-        return f"POLYGON (({x} {y}, {x + size} {y}, {x} {y + size}, {x} {y}))"
+    kept = grid.without_idle_copies(filed, regions)
+    assert "hashpartitioning" not in final_plan(kept)
+    assert dict(kept.groupBy("cell_size").count().collect()) == {fine: 150, coarse: 1}
+    touched = {row.cell for row in regions.select("cell").collect()}
+    assert {row for row in filed.collect() if row.cell in touched} <= set(kept.collect())
 
+
+def test_the_shops_of_one_campus_are_tested_by_all_tasks(spark, settings):
+    settings(NOTHING_SMALL)
     shops = [triangle(n % 45 * 1e-4, n // 45 * 1e-4, 5e-5) for n in range(2000)]
     rows = list(enumerate([triangle(-0.001, -0.001, 0.02), *shops]))
     polygons = usable_polygons(spark.createDataFrame(rows, "id int, polygon_wkt string"))
