@@ -4,10 +4,11 @@ import random
 from zlib import crc32
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from placemill.llm import jobs, ragged
+from placemill.llm import jobs, ragged, toxicity
 from placemill.llm.lexicon import Lexicon, allowed_edits
 from placemill.llm.tables import read_table
 from placemill.llm.toxicity import THRESHOLD, ToxicityModel
