@@ -65,7 +65,7 @@ class Forest:
     def descendants(self) -> DataFrame:
         """Each ``node`` that has children, with its ``descendants`` and its ``height`` above them.
 
-        Nodes that lead into a loop are left out.
+        Nodes that lead into a loop are left out. The result is stored.
         """
         children = self.sound_links().selectExpr("parent as node", "1L descendants", "1L height")
         return self._totals_below(children, ["descendants"])
@@ -75,7 +75,7 @@ class Forest:
     ) -> DataFrame:
         """Per ``node`` above any label: how many different values each of ``labels`` has below it.
 
-        ``nodes`` gives the labels, and ``descendants`` is the stored result of that method. In
+        ``nodes`` gives the labels, and ``descendants`` is the result of that method. In
         preorder a subtree is a range. A value counts one at each parent of a node that has it, and
         minus one where the chains of two such parents that are next in preorder meet. So it adds up
         to one in every subtree that holds it (Hui, 1992), without a row per ancestor.
@@ -93,9 +93,8 @@ class Forest:
         )
         ordered = OrderedGroups.of(marks, ["label", "value"], ["node"])
         repeats = ordered.with_previous("earlier", F.col("node")).rows.dropna()
-        counts = ordered.rows.selectExpr("node", "label", "1L as count").union(
-            ranked._meetings(repeats).selectExpr("node", "label", "-1L")
-        )
+        meetings = ranked._meetings(repeats).selectExpr("node", "label", "-1L as count")
+        counts = ordered.rows.selectExpr("node", "label", "1L count").union(materialize(meetings))
         amounts = (f"if(label = '{name}', count, 0) as {name}" for name in labels)
         totals = ranked._totals_below(counts.selectExpr("node", *amounts, "0L height"), labels)
         return totals.withColumnRenamed("node", "rank").join(ranks, "rank").select("node", *labels)
@@ -112,7 +111,7 @@ class Forest:
         for level, rung in enumerate(self.rungs):
             height = f"height + strides * {_STEPS**level}L as height"
             below = totalled(_with_stops(below, rung).selectExpr("stop as node", *names, height))
-        return below
+        return materialize(below)
 
     def _preorder(self, descendants: DataFrame) -> DataFrame:
         """Each ``node`` that has children with a ``rank`` that puts it right before its subtree."""

@@ -98,7 +98,7 @@ def parent_totals(stage: DataFrame) -> DataFrame:
     places = materialize(_places(stage))
     forest = _forest(places)
     children = forest.sound_links().groupBy(F.col("parent").alias("node")).count()
-    sizes = materialize(forest.descendants())
+    sizes = forest.descendants()
     variety = forest.distinct_below(places, ["brand", "category"], sizes)
     return (
         children.join(sizes, "node")
