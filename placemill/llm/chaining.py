@@ -7,7 +7,7 @@ import math
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import islice, pairwise, product
 from typing import NamedTuple
 
 # Ways to get back in step after a difference: words skipped in the target and in the source.
@@ -62,6 +62,8 @@ def collinear_chains(
     a part for each side of a gap, so the best predecessor is a prefix maximum over source ends,
     among the fragments that have ended in the target (Abouelhoda and Ohlebusch, 2005).
     """
+    if len(fragments) == 1:
+        return [list(fragments)]
     fragments = sorted(fragments)
     ends = sorted((piece.target + piece.length - overlap, n) for n, piece in enumerate(fragments))
     source_ends = sorted(piece.source + piece.length - overlap for piece in fragments)
@@ -99,21 +101,28 @@ class Aligner:
     identity: int
     max_gap_edits: int
 
+    def shared_grams(self, width: int) -> int:
+        """How many runs of ``width`` words a passage keeps at least. An edit spoils ``width``."""
+        return self.min_words - width + 1 - width * self.min_words * (100 - self.identity) // 100
+
     def passages(self, chain: Sequence[Fragment], target: list, source: list) -> Iterator[Passage]:
         """Align the words between the fragments and extend the outer ones.
 
         A stretch of the chain that makes no passage is tried again without its worst gaps.
         """
         gaps = [self._gap_edits(*pair, target, source) for pair in pairwise(chain)]
-        stretches = [(0, len(gaps))]
+        stretches, latest = [(0, len(gaps))], range(0)
         while stretches:
             first, last = stretches.pop()
+            head, tail = chain[first], chain[last]
+            is_done = head.target in latest and tail.target + tail.length - 1 in latest
+            if is_done or not self._may_agree(head, tail, target, source):
+                continue
             worst = max(gaps[first:last], default=0)
             if worst <= self.max_gap_edits:
-                found = self._extended(chain[first], chain[last], target, source)
-                length, edits = found.end - found.start, found.edits + sum(gaps[first:last])
-                if length >= self.min_words and 100 * edits <= (100 - self.identity) * length:
-                    yield found._replace(edits=edits)
+                if found := self._extended(head, tail, sum(gaps[first:last]), target, source):
+                    latest = range(found.start, found.end)
+                    yield found
                     continue
             if worst:
                 cuts = [first - 1, *(n for n in range(first, last) if gaps[n] == worst), last]
@@ -127,24 +136,56 @@ class Aligner:
             self.max_gap_edits,
         )
 
-    def _extended(self, first: Fragment, last: Fragment, target: list, source: list) -> Passage:
-        """The passage from ``first`` to ``last``, with only the edits of its extensions."""
+    def _may_agree(self, first: Fragment, last: Fragment, target: list, source: list) -> bool:
+        """Whether the texts share, within reach, as many word pairs as every passage keeps."""
+        reach, needed = self.min_words, self.shared_grams(2)
+        if max(first.length, last.length) > needed:
+            return True
+        own = target[max(first.target - reach, 0) : last.target + last.length + reach]
+        other = source[max(first.source - reach, 0) : last.source + last.length + reach]
+        return sum(map(set(pairwise(other)).__contains__, pairwise(own))) >= needed
+
+    def _extended(
+        self, first: Fragment, last: Fragment, edits: int, target: list, source: list
+    ) -> Passage | None:
+        """The passage around ``first`` and ``last``, which have so many ``edits`` between them.
+
+        Its ends pass the edits that pay for themselves, and denser ones only if it needs them.
+        """
         reach = self.min_words
         end, source_end = last.target + last.length, last.source + last.length
-        left, source_left, left_edits = self._agreement(
+        before = (
             target[max(first.target - reach, 0) : first.target][::-1],
             source[max(first.source - reach, 0) : first.source][::-1],
         )
-        right, source_right, right_edits = self._agreement(
-            target[end : end + reach], source[source_end : source_end + reach]
-        )
-        return Passage(
-            first.target - left,
-            end + right,
-            first.source - source_left,
-            source_end + source_right,
-            left_edits + right_edits,
-        )
+        after = target[end : end + reach], source[source_end : source_end + reach]
+
+        def passage(left: tuple, right: tuple) -> Passage | None:
+            start, stop, total = first.target - left[0], end + right[0], edits + left[2] + right[2]
+            if stop - start < reach or 100 * total > (100 - self.identity) * (stop - start):
+                return None
+            return Passage(start, stop, first.source - left[1], source_end + right[1], total)
+
+        if found := passage(self._agreement(*before), self._agreement(*after)):
+            return found
+        ends = product(self._loose_ends(*before), self._loose_ends(*after))
+        choices = filter(None, (passage(*pair) for pair in ends))
+        return max(choices, key=lambda one: one.end - one.start - 2 * one.edits, default=None)
+
+    def _loose_ends(self, one: list, other: list) -> list[tuple[int, int, int]]:
+        """By edits, how far two lists align up to an equal word, with at most half of it edited."""
+        ends = [(0, 0, 0)]
+        for edits, front in enumerate(islice(_fronts(one, other), self.max_gap_edits + 1)):
+            further = [
+                (row, row + diagonal, edits)
+                for diagonal, row in front.items()
+                if row > ends[-1][0]
+                and row >= 2 * edits
+                and one[row - 1] == other[row + diagonal - 1]
+            ]
+            if further:
+                ends.append(max(further))
+        return ends
 
     def _agreement(self, one: list, other: list) -> tuple[int, int, int]:
         """How far two lists agree, past each edit that enough equal words follow to pay for it."""
@@ -164,8 +205,18 @@ class Aligner:
 
 def edit_distance(one: list, other: list, limit: int) -> int:
     """The Levenshtein distance, or ``limit + 1`` if it is more, by furthest-reaching diagonals."""
-    goal, reached = len(other) - len(one), {0: -1}
-    for edits in range(limit + 1 if abs(goal) <= limit else 0):
+    goal = len(other) - len(one)
+    if abs(goal) <= limit:
+        for edits, front in enumerate(islice(_fronts(one, other), limit + 1)):
+            if front.get(goal) == len(one):
+                return edits
+    return limit + 1
+
+
+def _fronts(one: list, other: list) -> Iterator[dict[int, int]]:
+    """For no edit, one edit and so on: how far into ``one`` each diagonal reaches."""
+    reached = {0: -1}
+    for edits in range(max(len(one), len(other)) + 1):
         earlier, reached = reached, {}
         for diagonal in range(max(-edits, -len(one)), min(edits, len(other)) + 1):
             row = max(
@@ -175,9 +226,7 @@ def edit_distance(one: list, other: list, limit: int) -> int:
             )
             row = min(row, len(one), len(other) - diagonal)
             reached[diagonal] = row + _common(one, other, row, row + diagonal)
-        if reached.get(goal) == len(one):
-            return edits
-    return limit + 1
+        yield reached
 
 
 def _common(one: list, other: list, start: int, other_start: int) -> int:

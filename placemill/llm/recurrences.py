@@ -26,6 +26,7 @@ CHUNK_BYTES = 6 * 2**20
 BUCKET_KEYS = 2**21
 
 _KEY_SLICE_BYTES = 2**19
+_LENGTH_BYTES = 4
 _FIELDS = {
     "key": np.uint64,
     "row": np.uint16,
@@ -172,8 +173,9 @@ def _blocks(
     roster: bytes | None = None,
 ) -> Sequence:
     count = len(bounds) - 1
+    pack = _deflated if "position" in entries else ragged.to_binaries
     fields = (
-        ragged.to_binaries(entries[name].astype(dtype, copy=False), bounds)
+        pack(entries[name].astype(dtype, copy=False), bounds)
         if name in entries
         else pa.nulls(count)
         for name, dtype in _FIELDS.items()
@@ -183,14 +185,39 @@ def _blocks(
 
 def _entries(blocks: pa.Table) -> tuple[Entries, np.ndarray]:
     """The entries of blocks that have the same fields, and the bounds of the blocks."""
+    unpack = ragged.from_binaries if blocks["position"].null_count else _inflated
     columns = {
-        name: ragged.from_binaries(blocks[name], dtype)
+        name: unpack(blocks[name], dtype)
         for name, dtype in _FIELDS.items()
         if not blocks[name].null_count
     }
     return {name: values for name, (values, _) in columns.items()}, columns["key"][1]
 
 
+def _deflated(values: np.ndarray, bounds: Sequence[int]) -> list[bytes]:
+    """Each block's length and compressed values, for the wide entries of keys with positions.
+
+    The bytes are grouped by their place in a value, because the high ones vary little.
+    """
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
+    return [
+        int(end - start).to_bytes(_LENGTH_BYTES)
+        + pa.compress(planes[:, start:end].tobytes(), "zstd", asbytes=True)
+        for start, end in pairwise(bounds)
+    ]
+
+
+def _inflated(blocks: pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """The values and bounds of the blocks that ``_deflated`` made."""
+    blocks, width = blocks.to_pylist(), np.dtype(dtype).itemsize
+    bounds = ragged.bounds_of([int.from_bytes(block[:_LENGTH_BYTES]) for block in blocks])
+    values = np.empty((bounds[-1], width), np.uint8)
+    for block, (start, end) in zip(blocks, pairwise(bounds.tolist())):
+        planes = pa.decompress(block[_LENGTH_BYTES:], (end - start) * width, "zstd", asbytes=True)
+        values[start:end] = np.frombuffer(planes, np.uint8).reshape(width, end - start).T
+    return values.ravel().view(dtype), bounds
+
+
 def _grouped(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.Table]:
     """The runs of rows that are equal in ``column``, one at a time."""
     pieces = (

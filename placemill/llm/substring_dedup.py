@@ -1,8 +1,8 @@
 """Removing passages that repeat, exactly or nearly, what an earlier document says.
 
-1. Seeds are the word k-mers that hash lowest in some window of k-mers (minimizers). Each is joined
-   with its earliest occurrence in the corpus, so a passage in a million documents makes a million
-   matches and not a million squared.
+1. Seeds are all word k-mers, so short that the edits of a passage cannot spoil every one. Each is
+   joined with its earliest occurrence in the corpus, so a passage in a million documents makes a
+   million matches and not a million squared.
 2. The matches with each source are chained with gap costs.
 3. Chains are aligned against the source's words, which gives each passage its ends and its edits.
 4. A stretch whose seeds all occur earlier, but in scattered places, has no chain that leads to its
@@ -27,7 +27,7 @@ from placemill.llm.recurrences import Entries, Keys, recurring_keys
 from placemill.llm.tables import one_row_per_id, plain_text
 from placemill.llm.words import gram_hashes, split_words
 from placemill.operators.joins import balanced_join, broadcast_if_small, lookup
-from placemill.sources.scratch import materialize, materialize_alone
+from placemill.sources.scratch import materialize, materialize_alone, short_lived_shuffles
 
 PASSAGES = (
     "array<struct<start: int, end: int, source_id: long, source_start: int, source_end: int, "
@@ -60,13 +60,20 @@ class SubstringDedup:
     min_words: int = 50
     identity: int = 80
     max_gap_edits: int = 10
-    seed_words: int = 8
-    seed_window: int = 8
     gap_cost: float = 0.0625
 
     def __post_init__(self):
-        if self.seed_words + self.seed_window - 1 > self.min_words:
-            raise ValueError("a window of seeds must fit into the shortest passage")
+        if self.seed_words < 1:
+            raise ValueError("the shortest passage must have a word that agrees")
+
+    @property
+    def seed_words(self) -> int:
+        """The length of an unedited run that every passage has, however its edits are spread."""
+        return 100 * self.min_words // (100 + (100 - self.identity) * self.min_words)
+
+    @property
+    def _aligner(self) -> Aligner:
+        return Aligner(self.min_words, self.identity, self.max_gap_edits)
 
     def passages(self, docs: DataFrame) -> DataFrame:
         """The documents that repeat something, each with its ``passages`` in text order.
@@ -103,7 +110,7 @@ class SubstringDedup:
 
         def build() -> DataFrame:
             size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-            seeds = 2 * size // (_TYPICAL_WORD_BYTES * (self.seed_window + 1))
+            seeds = size // _TYPICAL_WORD_BYTES
             chains = recurring_keys(docs, self._seeds, seeds, self._chain, _CHAIN_SCHEMA)
             worded = _with_words(materialize(chains), docs)
             aligned = materialize(map_batches(worded, self._align, _ALIGNED_SCHEMA))
@@ -114,26 +121,20 @@ class SubstringDedup:
                 .agg(F.sort_array(F.collect_list("passage")).cast(PASSAGES).alias("passages"))
             )
 
-        return materialize_alone(docs.sparkSession, build)
+        with short_lived_shuffles(docs.sparkSession):
+            return materialize_alone(docs.sparkSession, build)
 
     def _seeds(self, texts: pa.Array) -> Keys:
-        """Every k-mer that is the lowest, or ties for it, in a window that lies within one text."""
-        words, window = split_words(texts), self.seed_window
-        span = self.seed_words + window - 1
-        grams = gram_hashes(np.pad(words.hashes, (0, span - 1)), self.seed_words)
-        lengths = np.diff(words.bounds)
-        positions = ragged.ranges(0, lengths)
-        fits = positions + span <= np.repeat(lengths, lengths)
-        lowest = ragged.sliding(np.minimum, grams, window) * fits
-        highest_lowest = ragged.sliding(np.maximum, np.pad(lowest, (window - 1, 0)), window)
-        picked = np.flatnonzero(highest_lowest == grams[: len(positions)])
-        bounds = np.searchsorted(picked, words.bounds)
-        return Keys(ragged.mixed(grams[picked]), bounds, positions[picked])
+        """Every k-mer that lies within one text."""
+        words = split_words(texts)
+        counts = np.maximum(np.diff(words.bounds) - self.seed_words + 1, 0)
+        grams = gram_hashes(words.hashes, self.seed_words)[ragged.ranges(words.bounds[:-1], counts)]
+        return Keys(grams, ragged.bounds_of(counts), ragged.ranges(0, counts).astype(np.int32))
 
     def _chain(self, roster: pa.Table, seeds: Entries) -> Sequence:
         """``_CHAIN_SCHEMA`` for one chunk: the chains that can become passages, by source.
 
-        Those are the chains that are long enough with their extensions, and all that touch a
+        Those are the chains with as many seeds as every passage keeps, and all that touch a
         ``repetitive`` stretch. A source's ``start`` and ``end`` bound the words that they need.
         """
         docs = roster["doc_id"].to_numpy()[seeds["row"]]
@@ -153,23 +154,34 @@ class SubstringDedup:
         heads = runs[:-1]
         lengths = positions[runs[1:] - 1] - positions[heads] + self.seed_words
         fragments = np.column_stack([positions[heads], (positions + diagonals)[heads], lengths])
-        touches = ragged.row_sums(is_covered, runs) > 0
+        is_open = ~self._is_enclosed(docs[heads], positions[heads], lengths)
+        touches = is_open & (ragged.row_sums(is_covered, runs) > 0)
 
         by_doc = defaultdict(list)
         pairs = ragged.run_bounds(docs[heads], sources[heads])
-        hopeful = ragged.row_sums(touches | (2 * lengths >= self.min_words), pairs) > 0
-        for number in np.flatnonzero(hopeful | (np.diff(pairs) > 1)):
+        shared = ragged.row_sums(lengths - self.seed_words + 1, pairs)
+        hopeful = shared >= self._aligner.shared_grams(self.seed_words)
+        hopeful &= ragged.row_sums(is_open, pairs) > 0
+        for number in np.flatnonzero(hopeful | (ragged.row_sums(touches, pairs) > 0)):
             own, head = slice(pairs[number], pairs[number + 1]), heads[pairs[number]]
             if source := self._source(fragments[own].tolist(), touches[own].tolist()):
                 by_doc[docs[head]].append((sources[head], *source))
         ids = sorted(by_doc.keys() | repetitive.keys())
         return ids, [repetitive[doc] for doc in ids], [by_doc[doc] for doc in ids]
 
+    def _is_enclosed(self, docs: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Which short fragments lie within one that is a passage by itself."""
+        starts = (ragged.row_numbers(ragged.run_bounds(docs)) << 32) + starts
+        is_short = lengths < self.min_words
+        order = np.lexsort((is_short, starts))
+        reached = np.empty_like(starts)
+        reached[order] = np.maximum.accumulate(np.where(is_short, 0, starts + lengths)[order])
+        return is_short & (starts + lengths <= reached)
+
     def _repetitive(self, docs: np.ndarray, positions: np.ndarray) -> tuple[dict, np.ndarray]:
-        """By document, the long stretches with such a seed in every window; and their seeds."""
-        runs = ragged.run_bounds(docs, _jumps(positions, self.seed_window))
-        starts = np.maximum(positions[runs[:-1]] - self.seed_window + 1, 0)
-        ends = positions[runs[1:] - 1] + self.seed_words + self.seed_window - 1
+        """By document, the long stretches with such a seed at every word; and their seeds."""
+        runs = ragged.run_bounds(docs, _jumps(positions, 1))
+        starts, ends = positions[runs[:-1]], positions[runs[1:] - 1] + self.seed_words
         is_long = ends - starts >= self.min_words
         stretches = defaultdict(list)
         for doc, *stretch in np.column_stack([docs[runs[:-1]], starts, ends])[is_long].tolist():
@@ -178,10 +190,11 @@ class SubstringDedup:
 
     def _source(self, fragments: list, touches: list[bool]) -> tuple | None:
         touching = {Fragment(*fragment): flag for fragment, flag in zip(fragments, touches)}
+        overlap, needed = self.seed_words - 1, self._aligner.shared_grams(self.seed_words)
         chains = [
             chain
-            for chain in collinear_chains(list(touching), self.gap_cost, self.seed_words - 1)
-            if 2 * (chain[-1].target + chain[-1].length - chain[0].target) >= self.min_words
+            for chain in collinear_chains(list(touching), self.gap_cost, overlap)
+            if sum(fragment.length - overlap for fragment in chain) >= needed
             or any(map(touching.get, chain))
         ]
         if not chains:
@@ -196,7 +209,7 @@ class SubstringDedup:
 
     def _align_document(self, doc: dict) -> tuple:
         """Align the longest chains first, and skip those whose words are gone already."""
-        aligner = Aligner(self.min_words, self.identity, self.max_gap_edits)
+        aligner = self._aligner
         words = np.frombuffer(doc["words"], np.uint32)
         target, is_gone = words.tolist(), np.zeros(len(words), dtype=bool)
         chains, excerpts, passages = [], {}, []

@@ -102,6 +102,27 @@ def test_texts_pieced_together_from_each_other(spark):
     assert_sound_and_complete(texts, rows)
 
 
+def replaced(rng: random.Random, words: list[str], places) -> list[str]:
+    return [prose(rng, 1)[0] if place in places else word for place, word in enumerate(words)]
+
+
+def test_passages_with_spread_edits_are_found(spark):
+    # The texts are made up for the test: copies with words replaced evenly or at random.
+    rng, texts = random.Random(5), []
+    for length in (50, 60, 80, 100):
+        spreads = [range(step - 2, length - 1, step) for step in (5, 6, 8, 10, 20)]
+        for percent in 5 * (5, 10, 15, 20):
+            spreads.append(rng.sample(range(3, length - 3), length * percent // 100))
+        for places in spreads:
+            passage = prose(rng, length)
+            for words in (passage, replaced(rng, passage, places)):
+                texts.append(prose(rng, 30) + words + prose(rng, 30))
+    texts = dict(enumerate(map(" ".join, texts)))
+    rows = SubstringDedup().passages(documents(spark, texts.items())).collect()
+    assert sorted(row.doc_id for row in rows) == list(range(1, len(texts), 2))
+    assert_sound_and_complete(texts, rows)
+
+
 def test_the_job_on_the_sample(spark, corpus):
     texts = dict(read_table(spark, corpus, "documents").select("doc_id", "text").collect())
     rows = jobs.deduplicated_passages(spark, corpus).collect()
