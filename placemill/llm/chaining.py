@@ -128,6 +128,15 @@ class Aligner:
                 cuts = [first - 1, *(n for n in range(first, last) if gaps[n] == worst), last]
                 stretches.extend((left + 1, right) for left, right in pairwise(cuts))
 
+    def across(self, first: Fragment, last: Fragment, target: list, source: list) -> Passage | None:
+        """The passage that holds two fragments and the gap between them, if there is one."""
+        if not self._may_agree(first, last, target, source):
+            return None
+        edits = self._gap_edits(first, last, target, source)
+        if edits > self.max_gap_edits:
+            return None
+        return self._extended(first, last, edits, target, source)
+
     def _gap_edits(self, before: Fragment, after: Fragment, target: list, source: list) -> int:
         matched = min(before.length, after.target - before.target, after.source - before.source)
         return edit_distance(
@@ -168,14 +177,29 @@ class Aligner:
 
         if found := passage(self._agreement(*before), self._agreement(*after)):
             return found
-        ends = product(self._loose_ends(*before), self._loose_ends(*after))
+        most_left, most_right = self._loose_reach(*before), self._loose_reach(*after)
+        if most_left + end - first.target + most_right < self.min_words:
+            return None
+        ends = product(self._loose_ends(*before, most_left), self._loose_ends(*after, most_right))
         choices = filter(None, (passage(*pair) for pair in ends))
         return max(choices, key=lambda one: one.end - one.start - 2 * one.edits, default=None)
 
-    def _loose_ends(self, one: list, other: list) -> list[tuple[int, int, int]]:
+    def _loose_reach(self, one: list, other: list) -> int:
+        """A bound on ``_loose_ends``: every word that the other list lacks nearby is an edit."""
+        band, edits, most = self.max_gap_edits, 0, 0
+        for place, word in enumerate(one):
+            if word not in other[max(place - band, 0) : place + band + 1]:
+                edits += 1
+                if edits > band:
+                    break
+            elif place + 1 >= 2 * edits:
+                most = place + 1
+        return most
+
+    def _loose_ends(self, one: list, other: list, most: int) -> list[tuple[int, int, int]]:
         """By edits, how far two lists align up to an equal word, with at most half of it edited."""
-        ends = [(0, 0, 0)]
-        for edits, front in enumerate(islice(_fronts(one, other), self.max_gap_edits + 1)):
+        ends, limit = [(0, 0, 0)], min(self.max_gap_edits, most // 2)
+        for edits, front in enumerate(islice(_fronts(one, other), limit + 1)):
             further = [
                 (row, row + diagonal, edits)
                 for diagonal, row in front.items()
@@ -215,17 +239,17 @@ def edit_distance(one: list, other: list, limit: int) -> int:
 
 def _fronts(one: list, other: list) -> Iterator[dict[int, int]]:
     """For no edit, one edit and so on: how far into ``one`` each diagonal reaches."""
-    reached = {0: -1}
-    for edits in range(max(len(one), len(other)) + 1):
-        earlier, reached = reached, {}
-        for diagonal in range(max(-edits, -len(one)), min(edits, len(other)) + 1):
+    reached, length, other_length = {0: -1}, len(one), len(other)
+    for edits in range(max(length, other_length) + 1):
+        earlier, reached = reached.get, {}
+        for diagonal in range(max(-edits, -length), min(edits, other_length) + 1):
             row = max(
-                earlier.get(diagonal, -2) + 1,
-                earlier.get(diagonal + 1, -2) + 1,
-                earlier.get(diagonal - 1, -2),
+                earlier(diagonal, -2) + 1, earlier(diagonal + 1, -2) + 1, earlier(diagonal - 1, -2)
             )
-            row = min(row, len(one), len(other) - diagonal)
-            reached[diagonal] = row + _common(one, other, row, row + diagonal)
+            most = min(length, other_length - diagonal)
+            while row < most and one[row] == other[row + diagonal]:
+                row += 1
+            reached[diagonal] = row if row < most else most
         yield reached
 
 

@@ -8,11 +8,14 @@
 4. A stretch whose seeds all occur earlier, but in scattered places, has no chain that leads to its
    other copies. Every run of ``min_words`` words in it that is not gone yet becomes a long seed,
    and is joined in the same way. So no such run is left whole in two documents.
+5. Near copies of such a stretch have no long run in common. So the recurring seeds that are not
+   gone yet are joined again, now with all their holders (see ``bridges``).
 """
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +25,7 @@ from pyspark.sql.types import StructType
 
 from placemill.llm import ragged
 from placemill.llm.batches import map_batches, map_texts, slices
+from placemill.llm.bridges import SEEDS, WORD_BYTES, BridgeJoin
 from placemill.llm.chaining import Aligner, Fragment, collinear_chains
 from placemill.llm.recurrences import Entries, Keys, recurring_keys
 from placemill.llm.tables import one_row_per_id, plain_text
@@ -36,13 +40,12 @@ PASSAGES = (
 
 _CHAIN_SCHEMA = (
     "doc_id long, repetitive array<array<int>>, sources array<struct<source_id: long, "
-    "start: int, end: int, chains: array<array<array<int>>>>>"
+    "start: int, end: int, chains: array<array<array<int>>>>>, recurring binary"
 )
 _ALIGNED_SCHEMA = (
-    f"doc_id long, passages {PASSAGES}, runs array<struct<seed: long, starts: array<int>>>"
+    f"doc_id long, passages {PASSAGES}, runs array<struct<seed: long, starts: array<int>>>, "
+    f"seeds {SEEDS}"
 )
-# Alignment compares words by this many bytes of their hashes.
-_WORD_BYTES = 4
 _TYPICAL_WORD_BYTES = 5
 
 
@@ -75,6 +78,10 @@ class SubstringDedup:
     def _aligner(self) -> Aligner:
         return Aligner(self.min_words, self.identity, self.max_gap_edits)
 
+    @property
+    def _bridges(self) -> BridgeJoin:
+        return BridgeJoin(self._aligner, self.seed_words)
+
     def passages(self, docs: DataFrame) -> DataFrame:
         """The documents that repeat something, each with its ``passages`` in text order.
 
@@ -112,11 +119,14 @@ class SubstringDedup:
             size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
             seeds = size // _TYPICAL_WORD_BYTES
             chains = recurring_keys(docs, self._seeds, seeds, self._chain, _CHAIN_SCHEMA)
-            worded = _with_words(materialize(chains), docs)
+            chains = materialize(chains)
+            words = _involved_words(chains, docs)
+            worded = _with_words(chains, words)
             aligned = materialize(map_batches(worded, self._align, _ALIGNED_SCHEMA))
             return (
                 aligned.select("doc_id", F.explode("passages").alias("passage"))
                 .union(self._repeated_runs(aligned))
+                .union(self._bridges.passages(aligned.select("doc_id", F.inline("seeds")), words))
                 .groupBy("doc_id")
                 .agg(F.sort_array(F.collect_list("passage")).cast(PASSAGES).alias("passages"))
             )
@@ -136,11 +146,13 @@ class SubstringDedup:
 
         Those are the chains with as many seeds as every passage keeps, and all that touch a
         ``repetitive`` stretch. A source's ``start`` and ``end`` bound the words that they need.
+        ``recurring`` has a bit for each position, set for the seeds that a passage could rest on.
         """
+        order = np.argsort(seeds["row"].astype(np.int64) << 32 | seeds["position"])
         docs = roster["doc_id"].to_numpy()[seeds["row"]]
         columns = docs, seeds["position"], seeds["first_doc"], seeds["first_position"]
-        later = np.flatnonzero((columns[0] != columns[2]) | (columns[1] != columns[3]))
-        order = later[np.lexsort((seeds["position"][later], seeds["row"][later]))]
+        recurring = self._recurring(docs[order], seeds["position"][order])
+        order = order[((columns[0] != columns[2]) | (columns[1] != columns[3]))[order]]
         docs, positions, sources, source_positions = (column[order] for column in columns)
         repetitive, is_covered = self._repetitive(docs, positions)
 
@@ -166,8 +178,18 @@ class SubstringDedup:
             own, head = slice(pairs[number], pairs[number + 1]), heads[pairs[number]]
             if source := self._source(fragments[own].tolist(), touches[own].tolist()):
                 by_doc[docs[head]].append((sources[head], *source))
-        ids = sorted(by_doc.keys() | repetitive.keys())
-        return ids, [repetitive[doc] for doc in ids], [by_doc[doc] for doc in ids]
+        ids = sorted(by_doc.keys() | repetitive.keys() | recurring.keys())
+        return ids, *([column[doc] for doc in ids] for column in (repetitive, by_doc, recurring))
+
+    def _recurring(self, docs: np.ndarray, positions: np.ndarray) -> dict[int, bytes]:
+        """By document, the bits of the seeds that stand as many and as close as in a passage."""
+        runs = ragged.run_bounds(docs, _jumps(positions, self._bridges.reach))
+        counts = np.diff(runs)
+        is_kept = np.repeat(counts >= self._aligner.shared_grams(self.seed_words), counts)
+        docs, positions, bits = docs[is_kept], positions[is_kept], defaultdict(bytes)
+        for start, end in pairwise(ragged.run_bounds(docs)):
+            bits[docs[start]] = np.packbits(np.bincount(positions[start:end]) > 0).tobytes()
+        return bits
 
     def _is_enclosed(self, docs: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Which short fragments lie within one that is a passage by itself."""
@@ -205,7 +227,8 @@ class SubstringDedup:
 
     def _align(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         for part in slices(batches, "words"):
-            yield list(zip(*map(self._align_document, part.to_pylist())))
+            *columns, open_seeds = zip(*map(self._align_document, part.to_pylist()))
+            yield *columns, self._bridges.seeds(part["words"], open_seeds)
 
     def _align_document(self, doc: dict) -> tuple:
         """Align the longest chains first, and skip those whose words are gone already."""
@@ -226,7 +249,10 @@ class SubstringDedup:
                     is_gone[found.start : found.end] = True
                     origin = source_id, found.source_start + offset, found.source_end + offset
                     passages.append((found.start, found.end, *origin, found.edits))
-        return doc["doc_id"], passages, self._long_seeds(words, is_gone, doc["repetitive"])
+        runs = self._long_seeds(words, is_gone, doc["repetitive"])
+        seeds = np.flatnonzero(np.unpackbits(np.frombuffer(doc["recurring"], np.uint8)))
+        is_open = ~ragged.sliding(np.minimum, is_gone, self.seed_words)[seeds]
+        return doc["doc_id"], passages, runs, seeds[is_open]
 
     def _long_seeds(self, words: np.ndarray, is_gone: np.ndarray, stretches: list) -> list[tuple]:
         """The hash and starts of each run of ``min_words`` in the stretches with a word left."""
@@ -263,16 +289,21 @@ def _jumps(positions: np.ndarray, step: int) -> np.ndarray:
     return np.cumsum(np.diff(positions, prepend=0) > step)
 
 
-def _with_words(chains: DataFrame, docs: DataFrame) -> DataFrame:
+def _involved_words(chains: DataFrame, docs: DataFrame) -> DataFrame:
+    """The packed ``words`` of the documents in ``chains`` and of their sources."""
+    sources = chains.select(F.explode("sources.source_id"))
+    involved = materialize(chains.select("doc_id").union(sources).distinct())
+    texts = docs.join(broadcast_if_small(involved), "doc_id", "left_semi")
+    return materialize(map_texts(texts, _packed_words, "words binary"))
+
+
+def _with_words(chains: DataFrame, words: DataFrame) -> DataFrame:
     """Add each document's ``words``, and to each of its sources those that its chains need.
 
     The source of a widespread passage is a hot key, which the join salts.
     """
     wanted = chains.select("doc_id", F.inline("sources"))
-    involved = materialize(chains.select("doc_id").union(wanted.select("source_id")).distinct())
-    texts = docs.join(broadcast_if_small(involved), "doc_id", "left_semi")
-    words = materialize(map_texts(texts, _packed_words, "words binary"))
-    excerpt = f"substring(words, start * {_WORD_BYTES} + 1, (end - start) * {_WORD_BYTES})"
+    excerpt = f"substring(words, start * {WORD_BYTES} + 1, (end - start) * {WORD_BYTES})"
     sources = (
         balanced_join(wanted, words.withColumnRenamed("doc_id", "source_id"), ["source_id"])
         .groupBy("doc_id")

@@ -10,6 +10,7 @@ from placemill.llm import jobs
 from placemill.llm.chaining import Fragment, collinear_chains, edit_distance
 from placemill.llm.substring_dedup import SubstringDedup
 from placemill.llm.tables import read_table
+from placemill.operators import joins
 from tests.llm.support import ODD_TEXTS, documents, edited, levenshtein, prose, with_odd_ids
 
 
@@ -50,6 +51,9 @@ def made_up_cases() -> dict[str, tuple[list[str], list[str]]]:
     long = own(80_000)
     add("long", long)
     add("end of long", own(50_000), long[-55:], cut=(1,))
+    mosaic = sum(lines, [])
+    mosaic[33], mosaic[66] = own(2)
+    add("edited mosaic", own(), mosaic, own(), cut=(1,))
     return cases
 
 
@@ -123,6 +127,21 @@ def test_passages_with_spread_edits_are_found(spark):
     assert_sound_and_complete(texts, rows)
 
 
+def test_near_copies_are_found_among_many_holders_of_their_lines(spark, monkeypatch):
+    # The texts are made up for the test: pieces of a passage first, then it and its edited copies.
+    monkeypatch.setattr(joins, "BLOCK_ROWS", 8)
+    rng = random.Random(7)
+    passage = prose(rng, 70)
+    kept = [passage[:40], passage[30:]]
+    kept += [replaced(rng, passage, [35])[20:50] for _ in range(20)] + [passage]
+    copies = 2 * [replaced(rng, passage, [35]) for _ in range(5)]
+    copies.append(replaced(rng, passage, range(4, 66, 6)))
+    texts = [" ".join(words) for words in kept + copies]
+    rows = sorted(SubstringDedup().remove(documents(spark, enumerate(texts))).collect())
+    assert [row.text for row in rows] == texts[: len(kept)] + [""] * len(copies)
+    assert_sound_and_complete(dict(enumerate(texts)), rows)
+
+
 def test_the_job_on_the_sample(spark, corpus):
     texts = dict(read_table(spark, corpus, "documents").select("doc_id", "text").collect())
     rows = jobs.deduplicated_passages(spark, corpus).collect()
