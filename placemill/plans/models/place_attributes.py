@@ -13,8 +13,12 @@ from placemill.functions.text import folded, has_text, null_if_empty
 from placemill.operators.joins import lookup
 from placemill.plans.footprints.measures import with_area
 from placemill.plans.models.holdout import split
+from placemill.session import shuffle_width
 from placemill.sources.scratch import materialize
 
+# A task adds up the evidence for about so many pairs of a row and a category.
+SCORES_PER_TASK = 250_000
+
 _SMOOTHING = 0.1
 # Every term of the area model is hashed to one of so many weights.
 _AREA_SLOTS = 2**18
@@ -53,8 +57,14 @@ def _naive_bayes(training: DataFrame, rows: DataFrame) -> DataFrame:
     costs = F.lit([-math.log(length / _SMOOTHING + vocabulary) for length in lengths])
     boost = F.struct("category", F.log1p(F.col("count") / _SMOOTHING).alias("boost"))
     model = counts.groupBy("term").agg(F.collect_list(boost).alias("boosts"))
+    # Spark judges the rows by their few stored bytes, not by their terms and categories. It would
+    # broadcast them, or leave them to a few tasks.
+    tasks = max(rows.count() * len(names) // SCORES_PER_TASK + 1, shuffle_width(rows.sparkSession))
+    asked = rows.selectExpr("row_id", "explode(terms) as term")
     evidence = (
-        lookup(rows.selectExpr("row_id", "explode(terms) as term"), model, "term", "inner")
+        lookup(asked.hint("merge"), model, "term", "inner")
+        .select("row_id", "boosts")
+        .repartition(tasks, "row_id")
         .selectExpr("row_id", "posexplode(boosts) as (rank, entry)")
         .groupBy("row_id", "entry.category")
         .agg(F.sum("entry.boost").alias("boost"), F.expr("count_if(rank = 0) as known"))
@@ -69,7 +79,7 @@ def _naive_bayes(training: DataFrame, rows: DataFrame) -> DataFrame:
         return priors[n] + F.zeroifnull("known") * costs[n] + F.zeroifnull(F.col("boosts")[name])
 
     scored = with_computed(
-        rows.join(evidence, "row_id", "left"),
+        rows.repartition(tasks, "row_id").join(evidence.hint("merge"), "row_id", "left"),
         joint=F.transform(F.lit(names), joint),
         best=F.array_max("joint"),
     )
