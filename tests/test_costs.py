@@ -74,3 +74,11 @@ def part_sizes(monkeypatch):
 
     monkeypatch.setattr(geojson_files, "join_files", measured)
     return sizes
+
+
+def test_a_load_moves_footprints_once(spark, wide, tmp_path):
+    moved = costs.shuffled_bytes(spark, Refresh(wide.frame("poi_stage"), str(tmp_path)).run)
+    files = [pq.read_table(file) for file in sorted(tmp_path.glob("version=1/location/part-*"))]
+    assert [n for file in files for n in file["id"].to_pylist()] == [*range(1, PLACES + 1)]
+    assert max(map(len, files)) <= PLACES // 8 + 1
+    assert moved < 1.2 * FOOTPRINT_BYTES
