@@ -63,6 +63,13 @@ def warehouse(wide, tmp_path):
     return str(tmp_path / "warehouse")
 
 
+def test_stored_answers_take_far_less_room_than_their_text(wide, warehouse, tmp_path):
+    rows = answers.answer_requests(wide.frame("search_requests"), warehouse, str(tmp_path))
+    text = sum(len(row.geojson) for row in rows.collect())
+    assert text > 2 * FOOTPRINT_BYTES
+    assert costs.stored_bytes(tmp_path / "answers") < text / 2
+
+
 @pytest.fixture
 def part_sizes(monkeypatch):
     """The bytes of the parts that each answer file is joined from."""
