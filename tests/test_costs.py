@@ -70,6 +70,14 @@ def test_stored_answers_take_far_less_room_than_their_text(wide, warehouse, tmp_
     assert costs.stored_bytes(tmp_path / "answers") < text / 2
 
 
+def test_legacy_file_answers_wait_in_compressed_parts(wide, warehouse, part_sizes, tmp_path):
+    requests = wide.frame("search_requests")
+    rows = answer_legacy_requests(requests, warehouse, str(tmp_path), inline=10).collect()
+    files = {tmp_path / "files" / row.file_name for row in rows}
+    assert [len(json.loads(file.read_text())["features"]) for file in files] == [98] * 3
+    assert sum(part_sizes) < sum(file.stat().st_size for file in files) / 2
+
+
 @pytest.fixture
 def part_sizes(monkeypatch):
     """The bytes of the parts that each answer file is joined from."""
