@@ -91,6 +91,16 @@ def part_sizes(monkeypatch):
     return sizes
 
 
+def test_answer_files_move_footprints_once(spark, wide, warehouse, tmp_path):
+    requests, folder = wide.frame("search_requests"), tmp_path / "files"
+    moved = costs.shuffled_bytes(
+        spark, lambda: answers.answer_as_files(requests, warehouse, str(folder))
+    )
+    documents = [json.loads(file.read_text()) for file in folder.glob("answer-*.geojson")]
+    assert [len(document["features"]) for document in documents] == [PLACES // 3] * 6
+    assert moved < 1.2 * FOOTPRINT_BYTES
+
+
 def test_a_load_moves_footprints_once(spark, wide, tmp_path):
     moved = costs.shuffled_bytes(spark, Refresh(wide.frame("poi_stage"), str(tmp_path)).run)
     files = [pq.read_table(file) for file in sorted(tmp_path.glob("version=1/location/part-*"))]
