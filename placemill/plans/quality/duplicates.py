@@ -10,7 +10,7 @@ from placemill.functions.geodesy import is_valid_point, located
 from placemill.functions.text import folded, has_text, null_if_empty
 from placemill.operators import clumps, grid, similarity
 from placemill.operators.components import connected_components
-from placemill.operators.joins import balanced_join, lookup, union_all
+from placemill.operators.joins import balanced_join, broadcast_if_small, lookup, union_all
 from placemill.operators.proximity import file_disks, keep_within
 from placemill.plans.staging.cleaning import trimmed
 from placemill.schema import PLACE_COLUMNS
@@ -71,13 +71,7 @@ def duplicate_groups(stage: DataFrame) -> DataFrame:
         _named_points(stage).withColumn("clump", clumps.clump_of(SAME_PLACE_M, ["name"]))
     )
     summaries = clumps.summarize_clumps(points)
-    ones, others = clumps.as_sides(summaries)
-    neighbours = _namesakes_nearby(
-        ones.withColumn("own_name", F.col("one.clump.name")),
-        others.withColumn("name", F.col("other.clump.name")),
-        clumps.SPAN * SAME_PLACE_M,
-        clumps.may_link(SAME_PLACE_M),
-    )
+    neighbours = _neighbouring_clumps(summaries)
     ids = (
         stage.select(F.col("row_id").alias("one"), null_if_empty(folded("id")).alias("id")).dropna()
     )
@@ -103,6 +97,27 @@ def duplicate_groups(stage: DataFrame) -> DataFrame:
     return grouped.select("row_id", "group_id", "group_size", "survivor_row_id")
 
 
+def _neighbouring_clumps(summaries: DataFrame) -> DataFrame:
+    """The clumps ``one`` and ``other`` with alike names that may link, and their ``distance_m``.
+
+    The grid makes up to eight copies of a clump, so only those that find another get their extents.
+    """
+    alike = _namesakes_nearby(
+        summaries.selectExpr("row_id as a", "clump.name as own_name", "position as centre"),
+        summaries.selectExpr("row_id as b", "clump.name as name", "position"),
+        clumps.SPAN * SAME_PLACE_M,
+        F.expr("a < b"),
+    )
+    pairs = materialize(alike.select("a", "b", "distance_m"))
+    paired = broadcast_if_small(pairs.selectExpr("explode(array(a, b)) as row_id").distinct())
+    ones, others = clumps.as_sides(materialize(summaries.join(paired, "row_id", "left_semi")))
+    return (
+        pairs.join(ones, F.expr("a = one.row_id"))
+        .join(others, F.expr("b = other.row_id"))
+        .where(clumps.may_link(SAME_PLACE_M))
+    )
+
+
 def merged_records(stage: DataFrame, groups: DataFrame) -> DataFrame:
     """One record per group of ``duplicate_groups``: the survivor, with its gaps filled.
 
@@ -127,13 +142,16 @@ def merged_records(stage: DataFrame, groups: DataFrame) -> DataFrame:
         return F.max_by(value, F.when(is_usable, F.col("standing")))
 
     group = ["group_id", "group_size", "survivor_row_id"]
+    # Most places have one row, which needs no shuffle to become their record.
+    alone = members.where("group_size = 1").withColumns(
+        {name: F.when(test, F.col(name)) for names, test in usable.items() for name in names}
+    )
+    members = members.where("group_size > 1")
     merged = members.groupBy(*group).agg(
         *(best(name, test).alias(name) for names, test in usable.items() for name in names)
     )
-    survivors = members.where("row_id = survivor_row_id").select("group_id", "group_size", *related)
-    offer = F.struct(*related).alias("offer")
-    donors = members.where("group_size > 1").select("group_id", "standing", offer)
-    taken = survivors.where("group_size > 1")
+    donors = members.select("group_id", "standing", F.struct(*related).alias("offer"))
+    taken = members.where("row_id = survivor_row_id").select("group_id", "group_size", *related)
     for _ in range(max(map(len, _RELATED))):
         gifts = (
             F.coalesce(F.max(name), best(f"offer.{name}", _completes(names))).alias(name)
@@ -141,8 +159,8 @@ def merged_records(stage: DataFrame, groups: DataFrame) -> DataFrame:
             for name in names
         )
         taken = lookup(donors, taken, "group_id").groupBy("group_id", "group_size").agg(*gifts)
-    filled = survivors.where("group_size = 1").union(taken).drop("group_size")
-    return merged.join(filled, "group_id").select(*group, *PLACE_COLUMNS)
+    merged = merged.join(taken.drop("group_size"), "group_id")
+    return union_all([records.select(*group, *PLACE_COLUMNS) for records in (alone, merged)])
 
 
 def _completes(names: tuple[str, ...]) -> Column:

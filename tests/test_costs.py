@@ -101,6 +101,16 @@ def test_answer_files_move_footprints_once(spark, wide, warehouse, tmp_path):
     assert moved < 1.2 * FOOTPRINT_BYTES
 
 
+def test_records_without_duplicates_move_once(spark, wide):
+    stage, rows = wide.frame("poi_stage"), []
+    groups = stage.selectExpr("row_id", "row_id group_id", "1L group_size", "row_id survivor_row_id")
+    groups = spark.createDataFrame(groups.collect())
+    moved = costs.shuffled_bytes(spark, lambda: rows.extend(merged_records(stage, groups).collect()))
+    assert [row.polygon_wkt for row in sorted(rows)] == [row["polygon_wkt"] for row in STAGE]
+    assert [row.group_id for row in sorted(rows) if row.longitude is None] == [*range(0, PLACES, 50)]
+    assert moved < 1.2 * FOOTPRINT_BYTES
+
+
 def test_a_load_moves_footprints_once(spark, wide, tmp_path):
     moved = costs.shuffled_bytes(spark, Refresh(wide.frame("poi_stage"), str(tmp_path)).run)
     files = [pq.read_table(file) for file in sorted(tmp_path.glob("version=1/location/part-*"))]
