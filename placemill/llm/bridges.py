@@ -4,31 +4,45 @@ Two texts that share a seed, part, and meet again in a second seed have a bridge
 before the difference and the first one after it. Joining on bridges instead of single seeds never
 pairs the many texts that have one frequent line in common and nothing more. Each holder of a bridge
 is aligned with the earlier ones until one fits. That happens inside tasks, so no pair is a row.
+
+The larger a corpus, the more seeds recur by chance, and any two of them in reach make a bridge that
+hardly ever occurs again. So bridges travel packed, in passes, and only those that recur are stored.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import batched, chain, groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placemill.llm import ragged
-from placemill.llm.batches import SLICE_ROWS, map_batches, slices
+from placemill.llm.batches import SLICE_BYTES, SLICE_ROWS, map_batches, slices
 from placemill.llm.chaining import Aligner, Fragment, Passage
-from placemill.llm.words import gram_hashes
+from placemill.llm.recurrences import Entries, Keys, recurring_keys
 from placemill.operators import joins
 from placemill.session import shuffle_width
-from placemill.sources.scratch import materialize
+from placemill.sources.scratch import materialize, materialize_alone, materialize_in_passes
 
-SEEDS = "array<struct<seed: long, position: int, before: int, after: int>>"
 # Alignment compares words by this many bytes of their hashes.
 WORD_BYTES = 4
 
+_SEED_SCHEMA = "doc_id long, seed long, position int, before int, after int"
+# A seed that is stored and shuffled as a row takes the room of so many packed ones.
+_ROW_COST = 4
+# A shared seed that texts go on from, or arrive at, by different words.
+_FORK = np.dtype([("position", "<i4"), ("seed", "<i8"), ("parts", "?"), ("meets", "?")])
+_VARIETY = (
+    "min(doc_id) < max(doc_id) as is_shared",
+    "min(after) < max(after) as parts",
+    "min(before) < max(before) as meets",
+)
 _BLOCK = ("bridge", "low_slice", "high_slice")
 # Pairs are screened so many at a time, unless they are too few to be worth it.
 _SCREENED_PAIRS = 2**12
@@ -50,38 +64,15 @@ class BridgeJoin:
         """How far apart two neighbouring seeds of a passage can start."""
         return self.seed_words * self.aligner.max_gap_edits + 1
 
-    def seeds(self, packed_words: pa.Array, positions: Sequence[np.ndarray]) -> pa.Array:
-        """``SEEDS`` at each text's positions, with the words around them; 0 at a text's ends."""
-        words, bounds = ragged.from_binaries(packed_words, np.int32)
-        seed_bounds = ragged.bounds_of([len(own) for own in positions])
-        rows, positions = ragged.row_numbers(seed_bounds), np.concatenate(positions)
-        starts = bounds[rows] + positions
-        ends = starts + self.seed_words
-        hashes = gram_hashes(ragged.mixed(words.astype(np.uint64)), self.seed_words)
-        fields = {
-            "seed": hashes[starts].view(np.int64),
-            "position": positions.astype(np.int32),
-            "before": words[starts - 1] * (positions > 0),
-            "after": words.take(ends, mode="clip") * (ends < bounds[rows + 1]),
-        }
-        return ragged.to_lists(pa.record_batch(fields).to_struct_array(), seed_bounds)
-
-    def passages(self, seeds: DataFrame, words: DataFrame) -> DataFrame:
-        """Rows of ``doc_id`` and ``passage``, from those of the seeds and of the packed ``words``.
-
-        A bridge's holders are salted into slices, and every two slices meet in a block.
+    def passages(self, texts: DataFrame, pass_keys: int) -> DataFrame:
+        """Rows of ``doc_id`` and ``passage``, from stored texts with their packed ``words``.
+
+        ``open`` has a bit set at each of a text's ``n_open`` seeds. No pass takes much more room
+        than ``pass_keys`` packed keys do.
         """
-        excerpts = materialize(self._excerpts(materialize(self._holders(seeds)), words))
-        slice_count = F.ceil(F.count("*") / joins.BLOCK_ROWS).alias("slices")
-        sizes = excerpts.groupBy("bridge").agg(slice_count)
-        blocks = (
-            joins.lookup(excerpts, sizes, "bridge", "inner")
-            .withColumn("slice", F.expr("pmod(xxhash64(words), slices)"))
-            .withColumn("other", F.explode(F.expr("sequence(0L, slices - 1)")))
-            .selectExpr("*", "least(slice, other) low_slice", "greatest(slice, other) high_slice")
-            .repartition(shuffle_width(seeds.sparkSession), *_BLOCK)
-            .sortWithinPartitions(*_BLOCK, "doc_id", "starts", "places")
-        )
+        spark, words = texts.sparkSession, texts.select("doc_id", "words")
+        holders = materialize_alone(spark, partial(self._holders, texts, pass_keys))
+        blocks = _in_blocks(materialize(self._excerpts(holders, words)))
         found = map_batches(blocks, self._match, _FOUND_SCHEMA)
         return (
             found.groupBy("doc_id", "start", "end")
@@ -91,11 +82,10 @@ class BridgeJoin:
 
     def _excerpts(self, holders: DataFrame, words: DataFrame) -> DataFrame:
         """The ``words`` around each bridge. A document's equal ones share a row of ``starts``."""
-        involved = joins.broadcast_if_small(materialize(holders.select("doc_id").distinct()))
         margin = self.aligner.min_words
         length = f"(second - start + {self.seed_words + margin}) * {WORD_BYTES}"
         return (
-            holders.join(words.join(involved, "doc_id", "left_semi"), "doc_id")
+            _with_words(holders, words)
             .withColumn("start", F.expr(f"greatest(first - {margin}, 0)"))
             .withColumn("words", F.expr(f"substring(words, start * {WORD_BYTES} + 1, {length})"))
             .withColumn("places", F.expr("array(first - start, second - start)"))
@@ -103,40 +93,109 @@ class BridgeJoin:
             .agg(F.sort_array(F.collect_list("start")).alias("starts"))
         )
 
-    def _holders(self, seeds: DataFrame) -> DataFrame:
-        """Every occurrence of a bridge that is not the same text wherever it occurs.
+    def _holders(self, texts: DataFrame, pass_keys: int) -> DataFrame:
+        """Every occurrence of a bridge that is not the same text wherever it occurs."""
+        found = materialize_alone(texts.sparkSession, partial(self._recurring, texts, pass_keys))
+        inner = {"after": _word_at(f"first + {self.seed_words}"), "before": _word_at("second - 1")}
+        bridges = materialize(_with_words(found, texts).withColumns(inner).drop("words"))
+        kinds = bridges.groupBy("bridge").agg(*map(F.expr, _VARIETY))
+        shared = kinds.where("is_shared and parts and meets").select("bridge")
+        return joins.lookup(bridges, shared, "bridge", "left_semi")
+
+    def _recurring(self, texts: DataFrame, pass_keys: int) -> DataFrame:
+        """Each occurrence of a ``bridge`` that recurs, by its ``first`` and ``second`` seed."""
+        spark = texts.sparkSession
+        forks = materialize_alone(spark, partial(self._forks, texts, pass_keys))
+        count = forks.agg(F.sum("n_bridges")).first()[0] or 0
+        schema = "doc_id long, bridge long, first int, second int"
+
+        def occurrences(roster: pa.Table, bridges: Entries) -> Sequence:
+            firsts, spans = np.divmod(bridges["position"], self.reach + 1)
+            ids = roster["doc_id"].to_numpy()[bridges["row"]]
+            return ids, bridges["key"].view(np.int64), firsts, firsts + spans
+
+        def join(number: int, shares: int) -> DataFrame:
+            def share(packed: pa.Array) -> Keys:
+                return self._bridges(packed).share(number, shares)
+
+            rows = forks.drop("n_bridges")
+            return recurring_keys(rows, share, count // shares, occurrences, schema, "forks")
+
+        return materialize_in_passes(spark, join, math.ceil(count / pass_keys))
+
+    def _forks(self, texts: DataFrame, pass_keys: int) -> DataFrame:
+        """Each text's ``forks`` in order, packed as ``_FORK``, and their ``n_bridges``."""
+
+        def find(number: int, shares: int) -> DataFrame:
+            share = partial(self._seeds, number, shares)
+            seeds = materialize(map_batches(texts, share, _SEED_SCHEMA))
+            kinds = seeds.groupBy("seed").agg(*map(F.expr, _VARIETY))
+            kinds = materialize(kinds.where("is_shared and (parts or meets)"))
+            forks = seeds.join(joins.broadcast_if_small(kinds), "seed")
+            return forks.select("doc_id", *_FORK.names)
+
+        count = texts.agg(F.sum("n_open")).first()[0] or 0
+        passes = math.ceil(count * _ROW_COST / pass_keys)
+        by_text = (
+            materialize_in_passes(texts.sparkSession, find, passes)
+            .repartition("doc_id")
+            .groupBy("doc_id")
+            .agg(F.collect_list(F.struct(*_FORK.names)).alias("forks"))
+            .selectExpr("doc_id", *(f"forks.{name}" for name in _FORK.names))
+        )
+        return map_batches(by_text, self._pack, "doc_id long, forks binary, n_bridges long")
+
+    def _seeds(
+        self, number: int, shares: int, batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[Sequence]:
+        """``_SEED_SCHEMA`` for a share of the open seeds. The word beyond a text's end is 0."""
+        for part in slices(batches, "words"):
+            words, bounds = ragged.from_binaries(part["words"], np.int32)
+            bits, bit_bounds = ragged.from_binaries(part["open"])
+            places = np.flatnonzero(np.unpackbits(bits))
+            rows = ragged.row_numbers(np.searchsorted(places, 8 * bit_bounds))
+            positions = (places - 8 * bit_bounds[rows]).astype(np.int32)
+            starts = bounds[rows] + positions
+            ends, hashes = starts + self.seed_words, np.zeros(len(starts), np.uint64)
+            for offset in range(self.seed_words):
+                hashes = ragged.mixed(hashes + words[starts + offset].astype(np.uint64))
+            before = words[starts - 1] * (positions > 0)
+            after = words.take(ends, mode="clip") * (ends < bounds[rows + 1])
+            ids, kept = part["doc_id"].to_numpy()[rows], hashes % shares == number
+            yield [field[kept] for field in (ids, hashes.view(np.int64), positions, before, after)]
+
+    def _pack(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+        for part in slices(batches, "seed", SLICE_BYTES // 8):
+            fields = [part[name].flatten().to_numpy(zero_copy_only=False) for name in _FORK.names]
+            forks = np.rec.fromarrays(fields, dtype=_FORK)
+            _, bounds = ragged.from_lists(part["seed"])
+            order = np.argsort(ragged.row_numbers(bounds) << 32 | forks["position"])
+            packed = ragged.to_binaries(forks[order], bounds)
+            yield part["doc_id"], packed, np.diff(self._bridges(packed).bounds)
+
+    def _bridges(self, packed: pa.Array) -> Keys:
+        """The bridges between each text's forks. A position tells the first seed and the span.
 
         Where a text repeats one of the two seeds, the occurrence nearest to the other one counts.
         """
-        variety = [
-            F.expr("min(doc_id) < max(doc_id) as is_shared"),
-            F.expr("min(after) < max(after) as parts"),
-            F.expr("min(before) < max(before) as meets"),
-        ]
-        kinds = seeds.groupBy("seed").agg(*variety).where("is_shared and (parts or meets)")
-        again = Window.partitionBy("doc_id", "seed").orderBy("position")
-        forks = materialize(
-            seeds.join(joins.broadcast_if_small(materialize(kinds)), "seed")
-            .withColumn("previous", F.lag("position").over(again))
-            .withColumn("next", F.lead("position").over(again))
-        )
-        cell = f"position div {self.reach}"
-        partings = forks.where("parts").selectExpr(
-            "doc_id", "seed parting", "position first", "after", "next", f"{cell} cell"
-        )
-        cells = f"explode(array({cell}, {cell} - 1))"
-        meetings = forks.where("meets").selectExpr(
-            "doc_id", "seed", "position second", "before", "previous", f"{cells} cell"
+        forks, bounds = ragged.from_binaries(packed, _FORK)
+        seeds, numbers = forks["seed"].astype(np.uint64), np.arange(len(forks))
+        places = ragged.row_numbers(bounds) << 32 | forks["position"]
+        order = np.argsort(seeds, kind="stable")
+        again = np.flatnonzero(np.diff(seeds[order]) == 0)
+        previous, following = np.full(len(forks), -1), np.full(len(forks), len(forks))
+        previous[order[again + 1]], following[order[again]] = order[again], order[again + 1]
+        last = np.minimum(np.searchsorted(places, places + self.reach, "right") - 1, following)
+        counts = (last - numbers) * forks["parts"]
+        firsts, seconds = np.repeat(numbers, counts), ragged.ranges(numbers + 1, counts)
+        is_bridge = forks["meets"][seconds] & (previous[seconds] <= firsts)
+        firsts, seconds = firsts[is_bridge], seconds[is_bridge]
+        starts, spans = forks["position"][firsts].astype(np.int64), places[seconds] - places[firsts]
+        return Keys(
+            ragged.mixed(ragged.mixed(seeds)[firsts] + seeds[seconds]),
+            np.searchsorted(firsts, bounds),
+            pa.array(starts * (self.reach + 1) + spans).cast(pa.int32()).to_numpy(),
         )
-        bridges = materialize(
-            partings.join(meetings, ["doc_id", "cell"])
-            .where(f"second - first between 1 and {self.reach}")
-            .where("coalesce(next, second) >= second and coalesce(previous, first) <= first")
-            .withColumn("bridge", F.xxhash64("parting", "seed"))
-            .select("doc_id", "bridge", "first", "second", "after", "before")
-        )
-        shared = bridges.groupBy("bridge").agg(*variety).where("is_shared and parts and meets")
-        return joins.lookup(bridges, shared.select("bridge"), "bridge", "left_semi")
 
     def _match(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         rows = chain.from_iterable(part.to_pylist() for part in slices(batches, "words"))
@@ -222,6 +281,51 @@ class BridgeJoin:
         return ends + gap[spans[targets], pairs] + allowance * self.seed_words >= 0
 
 
+def _with_words(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add to stored rows the ``words`` of their document. No other text is shuffled."""
+    involved = joins.broadcast_if_small(materialize(rows.select("doc_id").distinct()))
+    words = texts.select("doc_id", "words").join(involved, "doc_id", "left_semi")
+    return rows.join(words, "doc_id")
+
+
+def _word_at(position: str) -> Column:
+    word = f"substring(words, ({position}) * {WORD_BYTES} + 1, {WORD_BYTES})"
+    return F.expr(f"bigint(conv(hex({word}), 16, 10))")
+
+
+def _in_blocks(excerpts: DataFrame) -> DataFrame:
+    """Salt each bridge's holders into slices, and let every two that could match meet in a block.
+
+    Holders that go on with the same word never match. So where a bridge needs several slices, those
+    with its ``usual`` word have slices of their own, the last ones, which do not meet each other.
+    """
+    limit = joins.BLOCK_ROWS
+    sizes = (
+        excerpts.groupBy("bridge", "after")
+        .count()
+        .groupBy("bridge")
+        .agg(F.sum("count").alias("total"), F.max(F.struct("count", "after")).alias("most"))
+        .where(f"total > {limit}")
+        .selectExpr(
+            "bridge",
+            "most.after as usual",
+            f"ceil(most.count / {limit}) as usual_slices",
+            f"greatest(ceil((total - most.count) / {limit}), 1) as slices",
+        )
+    )
+    salt = "xxhash64(words)"
+    own = f"if(after = usual, slices + pmod({salt}, usual_slices), pmod({salt}, slices))"
+    met = "sequence(0L, slices + if(after = usual, 0, usual_slices) - 1)"
+    return (
+        joins.lookup(excerpts, sizes, "bridge")
+        .fillna({"slices": 1, "usual_slices": 0})
+        .select(*excerpts.columns, F.expr(own).alias("slice"), F.expr(f"explode({met}) as other"))
+        .selectExpr("*", "least(slice, other) low_slice", "greatest(slice, other) high_slice")
+        .repartition(shuffle_width(excerpts.sparkSession), *_BLOCK)
+        .sortWithinPartitions(*_BLOCK, "doc_id", "starts", "places")
+    )
+
+
 def _words(row: dict) -> np.ndarray:
     return np.frombuffer(row["words"], np.uint32)
 

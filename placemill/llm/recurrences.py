@@ -50,6 +50,12 @@ class Keys(NamedTuple):
     bounds: np.ndarray
     positions: np.ndarray | None = None
 
+    def share(self, number: int, shares: int) -> "Keys":
+        """One of so many parts of about equal size. Equal keys are in the same one."""
+        kept = np.flatnonzero(self.values.astype(np.uint32) % shares == number)
+        positions = None if self.positions is None else self.positions[kept]
+        return Keys(self.values[kept], np.searchsorted(kept, self.bounds), positions)
+
 
 def recurring_keys(
     docs: DataFrame,
@@ -57,6 +63,7 @@ def recurring_keys(
     expected_keys: int,
     summarize: Callable[[pa.Table, Entries], Sequence],
     schema: str,
+    column: str = "text",
 ) -> DataFrame:
     """What ``summarize`` makes of the recurring keys of each chunk of documents with unique ids.
 
@@ -64,12 +71,15 @@ def recurring_keys(
     one entry per occurrence: the ``key``, the roster's ``row`` and the ``count`` in the corpus.
     Keys with positions add ``position`` and their earliest occurrence, by document id and then by
     position, as ``first_doc`` and ``first_position``. ``expected_keys`` only sizes the buckets.
+    Another ``column``, of packed values, can take the place of the text.
     """
     width = shuffle_width(docs.sparkSession)
     buckets = width * max(math.ceil(expected_keys / (width * BUCKET_KEYS)), 1)
+    if column == "text":
+        docs = docs.withColumn("text", plain_text())
     # The order makes a task that is run again form the same chunks.
-    texts = docs.withColumn("text", plain_text()).sortWithinPartitions("doc_id")
-    asked = map_batches(texts, partial(_ask, keys_of, buckets, CHUNK_BYTES), _BLOCK_SCHEMA)
+    texts = docs.sortWithinPartitions("doc_id")
+    asked = map_batches(texts, partial(_ask, keys_of, column, buckets, CHUNK_BYTES), _BLOCK_SCHEMA)
     by_bucket = asked.repartitionById(width, "bucket").sortWithinPartitions("bucket")
     answers = map_batches(by_bucket, _answer, _BLOCK_SCHEMA)
     by_chunk = answers.repartition(width, "chunk").sortWithinPartitions("chunk")
@@ -78,13 +88,14 @@ def recurring_keys(
 
 def _ask(
     keys_of: Callable[[pa.Array], Keys],
+    column: str,
     buckets: int,
     chunk_bytes: int,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[Sequence]:
     """Each chunk's blocks, and a block to itself with its roster and its keys' further entries."""
-    for chunk in slices(batches, "text", chunk_bytes):
-        doc_ids, keys = chunk["doc_id"].to_numpy(), _keys_by_slices(keys_of, chunk)
+    for chunk in slices(batches, column, chunk_bytes):
+        doc_ids, keys = chunk["doc_id"].to_numpy(), _keys_by_slices(keys_of, chunk, column)
         entries = {"key": keys.values, "row": ragged.row_numbers(keys.bounds, np.uint16)}
         if keys.positions is not None:
             entries["position"] = keys.positions
@@ -98,15 +109,17 @@ def _ask(
         blocks = ragged.run_bounds(bucket)
         yield _blocks(sent, blocks, bucket[blocks[:-1]], doc_ids[0])
 
-        roster = chunk.drop_columns("text").append_column("n_keys", pa.array(np.diff(keys.bounds)))
+        roster = chunk.drop_columns(column).append_column("n_keys", pa.array(np.diff(keys.bounds)))
         further = {name: np.delete(values, firsts) for name, values in entries.items()}
         packed = roster.schema.serialize().to_pybytes() + roster.serialize().to_pybytes()
         yield _blocks(further, [0, len(further["key"])], doc_ids[0] % buckets, doc_ids[0], packed)
 
 
-def _keys_by_slices(keys_of: Callable[[pa.Array], Keys], chunk: pa.RecordBatch) -> Keys:
+def _keys_by_slices(
+    keys_of: Callable[[pa.Array], Keys], chunk: pa.RecordBatch, column: str
+) -> Keys:
     """Finding keys takes several times their memory, so it is done for little text at a time."""
-    parts = (keys_of(part["text"]) for part in slices([chunk], "text", _KEY_SLICE_BYTES))
+    parts = (keys_of(part[column]) for part in slices([chunk], column, _KEY_SLICE_BYTES))
     values, bounds, positions = zip(*parts)
     return Keys(
         np.concatenate(values),

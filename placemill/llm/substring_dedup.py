@@ -10,11 +10,16 @@
    and is joined in the same way. So no such run is left whole in two documents.
 5. Near copies of such a stretch have no long run in common. So the recurring seeds that are not
    gone yet are joined again, now with all their holders (see ``bridges``).
+
+Seeds take several times the room of their text. So a large corpus is joined in passes, each over a
+share of the seeds or of the documents, and only what a pass has found outlasts it.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -25,13 +30,23 @@ from pyspark.sql.types import StructType
 
 from placemill.llm import ragged
 from placemill.llm.batches import map_batches, map_texts, slices
-from placemill.llm.bridges import SEEDS, WORD_BYTES, BridgeJoin
+from placemill.llm.bridges import WORD_BYTES, BridgeJoin
 from placemill.llm.chaining import Aligner, Fragment, collinear_chains
 from placemill.llm.recurrences import Entries, Keys, recurring_keys
 from placemill.llm.tables import one_row_per_id, plain_text
 from placemill.llm.words import gram_hashes, split_words
 from placemill.operators.joins import balanced_join, broadcast_if_small, lookup
-from placemill.sources.scratch import materialize, materialize_alone, short_lived_shuffles
+from placemill.session import shuffle_width
+from placemill.sources.scratch import (
+    materialize,
+    materialize_alone,
+    materialize_in_passes,
+    short_lived_shuffles,
+)
+
+# A pass joins about so many seeds, or more where that would take over ``MAX_PASSES``.
+PASS_SEEDS = 100_000_000
+MAX_PASSES = 4
 
 PASSAGES = (
     "array<struct<start: int, end: int, source_id: long, source_start: int, source_end: int, "
@@ -44,8 +59,13 @@ _CHAIN_SCHEMA = (
 )
 _ALIGNED_SCHEMA = (
     f"doc_id long, passages {PASSAGES}, runs array<struct<seed: long, starts: array<int>>>, "
-    f"seeds {SEEDS}"
+    "words binary, open binary, n_open long"
 )
+# The seeds, a bit for each of 32 positions from ``start``, that first occur ``shift`` words further
+# on in one document.
+_MATCH = np.dtype([("start", "<i4"), ("seeds", "<u4"), ("first_doc", "<i8"), ("shift", "<i4")])
+_MATCH_SCHEMA = "doc_id long, matches binary"
+_CHAINED_SEEDS = 2**18
 _TYPICAL_WORD_BYTES = 5
 
 
@@ -113,26 +133,62 @@ class SubstringDedup:
         return map_batches(touched, _cut, schema).unionByName(untouched)
 
     def _passages(self, docs: DataFrame) -> DataFrame:
+        spark = docs.sparkSession
         docs = docs.withColumn("doc_id", F.col("doc_id").cast("long"))
 
         def build() -> DataFrame:
             size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
             seeds = size // _TYPICAL_WORD_BYTES
-            chains = recurring_keys(docs, self._seeds, seeds, self._chain, _CHAIN_SCHEMA)
-            chains = materialize(chains)
-            words = _involved_words(chains, docs)
-            worded = _with_words(chains, words)
-            aligned = materialize(map_batches(worded, self._align, _ALIGNED_SCHEMA))
+            pass_seeds = max(PASS_SEEDS, math.ceil(seeds / MAX_PASSES))
+            passes = math.ceil(seeds / pass_seeds)
+            chains = materialize_alone(spark, partial(self._chains, docs, seeds, passes))
+            sources = materialize_alone(spark, partial(_worded_sources, chains, docs))
+            align = partial(self._aligned, docs, chains, sources)
+            aligned = materialize_in_passes(spark, align, passes)
+            uncut = aligned.where("n_open > 0").select("doc_id", "words", "open", "n_open")
             return (
                 aligned.select("doc_id", F.explode("passages").alias("passage"))
                 .union(self._repeated_runs(aligned))
-                .union(self._bridges.passages(aligned.select("doc_id", F.inline("seeds")), words))
+                .union(self._bridges.passages(uncut, pass_seeds))
                 .groupBy("doc_id")
                 .agg(F.sort_array(F.collect_list("passage")).cast(PASSAGES).alias("passages"))
             )
 
-        with short_lived_shuffles(docs.sparkSession):
-            return materialize_alone(docs.sparkSession, build)
+        with short_lived_shuffles(spark):
+            return materialize_alone(spark, build)
+
+    def _chains(self, docs: DataFrame, seeds: int, passes: int) -> DataFrame:
+        """``_CHAIN_SCHEMA`` for documents with about so many ``seeds`` in all."""
+        spark = docs.sparkSession
+
+        def match(number: int, shares: int) -> DataFrame:
+            def share(texts: pa.Array) -> Keys:
+                return self._seeds(texts).share(number, shares)
+
+            return recurring_keys(docs, share, seeds // shares, _packed_matches, _MATCH_SCHEMA)
+
+        matches = (
+            materialize_in_passes(spark, match, passes)
+            .repartition(shuffle_width(spark), "doc_id")
+            .groupBy("doc_id")
+            .agg(F.collect_list("matches").alias("matches"))
+        )
+        return map_batches(
+            matches, lambda batches: map(self._chain, _matched_seeds(batches)), _CHAIN_SCHEMA
+        )
+
+    def _aligned(
+        self, docs: DataFrame, chains: DataFrame, sources: DataFrame, number: int, shares: int
+    ) -> DataFrame:
+        """``_ALIGNED_SCHEMA`` for one share of the documents in ``chains``."""
+        in_share = F.pmod(F.xxhash64("doc_id"), shares) == number
+        docs, chains, sources = (rows.where(in_share) for rows in (docs, chains, sources))
+        worded = (
+            chains.drop("sources")
+            .join(_words_of(chains.select("doc_id"), docs).hint("merge"), "doc_id")
+            .join(sources, "doc_id", "left")
+        )
+        return map_batches(worded, self._align, _ALIGNED_SCHEMA)
 
     def _seeds(self, texts: pa.Array) -> Keys:
         """Every k-mer that lies within one text."""
@@ -141,19 +197,17 @@ class SubstringDedup:
         grams = gram_hashes(words.hashes, self.seed_words)[ragged.ranges(words.bounds[:-1], counts)]
         return Keys(grams, ragged.bounds_of(counts), ragged.ranges(0, counts).astype(np.int32))
 
-    def _chain(self, roster: pa.Table, seeds: Entries) -> Sequence:
-        """``_CHAIN_SCHEMA`` for one chunk: the chains that can become passages, by source.
+    def _chain(self, seeds: Entries) -> Sequence:
+        """``_CHAIN_SCHEMA`` for some documents: the chains that can become passages, by source.
 
         Those are the chains with as many seeds as every passage keeps, and all that touch a
         ``repetitive`` stretch. A source's ``start`` and ``end`` bound the words that they need.
         ``recurring`` has a bit for each position, set for the seeds that a passage could rest on.
         """
-        order = np.argsort(seeds["row"].astype(np.int64) << 32 | seeds["position"])
-        docs = roster["doc_id"].to_numpy()[seeds["row"]]
-        columns = docs, seeds["position"], seeds["first_doc"], seeds["first_position"]
-        recurring = self._recurring(docs[order], seeds["position"][order])
-        order = order[((columns[0] != columns[2]) | (columns[1] != columns[3]))[order]]
-        docs, positions, sources, source_positions = (column[order] for column in columns)
+        columns = [seeds[name] for name in ("doc_id", "position", "first_doc", "first_position")]
+        recurring = self._recurring(*columns[:2])
+        is_later = (columns[0] != columns[2]) | (columns[1] != columns[3])
+        docs, positions, sources, source_positions = (column[is_later] for column in columns)
         repetitive, is_covered = self._repetitive(docs, positions)
 
         diagonals = source_positions - positions
@@ -227,14 +281,13 @@ class SubstringDedup:
 
     def _align(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         for part in slices(batches, "words"):
-            *columns, open_seeds = zip(*map(self._align_document, part.to_pylist()))
-            yield *columns, self._bridges.seeds(part["words"], open_seeds)
+            yield list(zip(*map(self._align_document, part.to_pylist())))
 
     def _align_document(self, doc: dict) -> tuple:
         """Align the longest chains first, and skip those whose words are gone already."""
         aligner = self._aligner
         words = np.frombuffer(doc["words"], np.uint32)
-        target, is_gone = words.tolist(), np.zeros(len(words), dtype=bool)
+        target, is_gone = words.tolist() if doc["sources"] else [], np.zeros(len(words), dtype=bool)
         chains, excerpts, passages = [], {}, []
         for source in doc["sources"] or ():
             source_id, offset = source["source_id"], source["start"]
@@ -250,9 +303,12 @@ class SubstringDedup:
                     origin = source_id, found.source_start + offset, found.source_end + offset
                     passages.append((found.start, found.end, *origin, found.edits))
         runs = self._long_seeds(words, is_gone, doc["repetitive"])
-        seeds = np.flatnonzero(np.unpackbits(np.frombuffer(doc["recurring"], np.uint8)))
-        is_open = ~ragged.sliding(np.minimum, is_gone, self.seed_words)[seeds]
-        return doc["doc_id"], passages, runs, seeds[is_open]
+        is_cut = ragged.sliding(np.minimum, is_gone, self.seed_words)
+        recurring = np.frombuffer(doc["recurring"], np.uint8)
+        is_open = recurring & ~np.packbits(is_cut)[: len(recurring)]
+        n_open = int(np.bitwise_count(is_open).sum())
+        uncut = (doc["words"], is_open.tobytes()) if n_open else (None, None)
+        return doc["doc_id"], passages, runs, *uncut, n_open
 
     def _long_seeds(self, words: np.ndarray, is_gone: np.ndarray, stretches: list) -> list[tuple]:
         """The hash and starts of each run of ``min_words`` in the stretches with a word left."""
@@ -289,27 +345,65 @@ def _jumps(positions: np.ndarray, step: int) -> np.ndarray:
     return np.cumsum(np.diff(positions, prepend=0) > step)
 
 
-def _involved_words(chains: DataFrame, docs: DataFrame) -> DataFrame:
-    """The packed ``words`` of the documents in ``chains`` and of their sources."""
-    sources = chains.select(F.explode("sources.source_id"))
-    involved = materialize(chains.select("doc_id").union(sources).distinct())
-    texts = docs.join(broadcast_if_small(involved), "doc_id", "left_semi")
-    return materialize(map_texts(texts, _packed_words, "words binary"))
-
-
-def _with_words(chains: DataFrame, words: DataFrame) -> DataFrame:
-    """Add each document's ``words``, and to each of its sources those that its chains need.
+def _packed_matches(roster: pa.Table, seeds: Entries) -> Sequence:
+    """``_MATCH_SCHEMA`` for the recurring seeds of one chunk, packed as ``_MATCH``."""
+    order = np.argsort(seeds["row"].astype(np.int64) << 32 | seeds["position"])
+    rows, positions, sources, origins = (
+        seeds[name][order] for name in ("row", "position", "first_doc", "first_position")
+    )
+    starts, shifts = positions // 32 * 32, origins - positions
+    runs = ragged.run_bounds(rows, starts, sources, shifts)
+    heads = runs[:-1]
+    bits = ragged.row_sums(1 << (positions - starts).astype(np.uint32), runs, np.uint32)
+    fields = starts[heads], bits, sources[heads], shifts[heads]
+    bounds = ragged.run_bounds(rows[heads])
+    packed = ragged.to_binaries(np.rec.fromarrays(fields, dtype=_MATCH), bounds)
+    return roster["doc_id"].to_numpy()[rows[heads][bounds[:-1]]], packed
+
+
+def _matched_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[Entries]:
+    """The seeds in each document's lists of ``matches``, in text order, for a few at a time."""
+    for part in slices(batches, "matches"):
+        packed, lists = ragged.from_lists(part["matches"])
+        matches, bounds = ragged.from_binaries(packed, _MATCH)
+        bounds = bounds[lists]
+        rows, ids = ragged.row_numbers(bounds), part["doc_id"].to_numpy()
+        seeds_before = ragged.bounds_of(np.bitwise_count(matches["seeds"]))[bounds[:-1]]
+        for start, end in pairwise(bounds[ragged.run_bounds(seeds_before // _CHAINED_SEEDS)]):
+            own = matches[start:end]
+            bits = np.unpackbits(own["seeds"].copy().view(np.uint8), bitorder="little")
+            numbers, offsets = np.divmod(np.flatnonzero(bits), 32)
+            owners, positions = rows[start + numbers], own["start"][numbers] + offsets
+            order = np.argsort(owners << 32 | positions, kind="stable")
+            numbers, positions = numbers[order], positions[order]
+            yield {
+                "doc_id": ids[owners],
+                "position": positions,
+                "first_doc": own["first_doc"][numbers],
+                "first_position": positions + own["shift"][numbers],
+            }
+
+
+def _words_of(ids: DataFrame, docs: DataFrame) -> DataFrame:
+    """The packed ``words`` of the documents with these stored ids."""
+    texts = docs.join(broadcast_if_small(ids), "doc_id", "left_semi")
+    return map_texts(texts, _packed_words, "words binary")
+
+
+def _worded_sources(chains: DataFrame, docs: DataFrame) -> DataFrame:
+    """Each document's ``sources``, with the ``words`` of them that its chains need.
 
     The source of a widespread passage is a hot key, which the join salts.
     """
     wanted = chains.select("doc_id", F.inline("sources"))
+    ids = materialize(wanted.selectExpr("source_id as doc_id").distinct())
+    words = materialize(_words_of(ids, docs))
     excerpt = f"substring(words, start * {WORD_BYTES} + 1, (end - start) * {WORD_BYTES})"
-    sources = (
+    return (
         balanced_join(wanted, words.withColumnRenamed("doc_id", "source_id"), ["source_id"])
         .groupBy("doc_id")
         .agg(F.expr(f"collect_list(struct(source_id, start, chains, {excerpt} as words)) sources"))
     )
-    return chains.drop("sources").join(words, "doc_id").join(sources, "doc_id", "left")
 
 
 def _packed_words(texts: pa.Array) -> Sequence:

@@ -7,6 +7,7 @@ import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial, reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,3 +87,16 @@ def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> Da
     path = scratch_path(spark)
     with scratch_scope(spark):
         return write_table(build(), path)
+
+
+def materialize_in_passes(
+    spark: SparkSession, build: Callable[[int, int], DataFrame], passes: int
+) -> DataFrame:
+    """Store the rows of ``build(number, passes)`` for each pass in turn, and return them all.
+
+    The tables and shuffle files of a pass are dropped before the next one starts.
+    """
+    passes = max(passes, 1)
+    with short_lived_shuffles(spark):
+        parts = [materialize_alone(spark, partial(build, n, passes)) for n in range(passes)]
+    return reduce(DataFrame.union, parts)

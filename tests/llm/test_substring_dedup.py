@@ -6,12 +6,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from placemill.llm import jobs
+from placemill.llm import bridges, jobs, substring_dedup
 from placemill.llm.chaining import Fragment, collinear_chains, edit_distance
 from placemill.llm.substring_dedup import SubstringDedup
 from placemill.llm.tables import read_table
 from placemill.operators import joins
+from placemill.sources import scratch
 from tests.llm.support import ODD_TEXTS, documents, edited, levenshtein, prose, with_odd_ids
+from tests.support.costs import shuffled_bytes
 
 
 def made_up_cases() -> dict[str, tuple[list[str], list[str]]]:
@@ -142,6 +144,62 @@ def test_near_copies_are_found_among_many_holders_of_their_lines(spark, monkeypa
     assert_sound_and_complete(dict(enumerate(texts)), rows)
 
 
+def test_passes_find_the_same_passages_with_less_shuffled_at_once(spark, monkeypatch):
+    # The texts are made up for the test: long ones of their own, and edited pieces of each other.
+    rng = random.Random(11)
+    texts = [prose(rng, 100) for _ in range(5)]
+    for _ in range(100):
+        parts = (rng.choice(texts)[rng.randrange(20) :][: rng.randrange(15, 70)] for _ in range(4))
+        texts.append(edited(rng, sum(parts, []), rng.randrange(3)))
+    texts += [prose(rng, 2_000) for _ in range(400)]
+    docs, write_table = documents(spark, enumerate(map(" ".join, texts))), scratch.write_table
+
+    def passages_and_largest_shuffle() -> tuple[list, int]:
+        sizes, tables = [], []
+
+        def measured(rows, path):
+            sizes.append(shuffled_bytes(spark, lambda: tables.append(write_table(rows, path))))
+            return tables[-1]
+
+        monkeypatch.setattr(scratch, "write_table", measured)
+        return sorted(SubstringDedup().passages(docs).collect()), max(sizes)
+
+    expected, at_once = passages_and_largest_shuffle()
+    monkeypatch.setattr(substring_dedup, "PASS_SEEDS", 1, raising=False)
+    found, in_passes = passages_and_largest_shuffle()
+    assert found == expected != []
+    assert in_passes < at_once / 2
+
+
+def test_bridges_in_passes_find_the_same_passages(spark, monkeypatch):
+    # The texts are made up for the test: pieces of each passage, then it and an edited copy.
+    rng, texts = random.Random(17), []
+    for passage in (prose(rng, 70) for _ in range(6)):
+        texts += [passage[:40], passage[30:], passage, replaced(rng, passage, range(4, 66, 6))]
+    in_passes = scratch.materialize_in_passes
+    monkeypatch.setattr(bridges, "materialize_in_passes", lambda *given: in_passes(*given[:2], 2))
+    rows = SubstringDedup().passages(documents(spark, enumerate(map(" ".join, texts)))).collect()
+    assert sorted(row.doc_id for row in rows) == list(range(3, len(texts), 4))
+
+
+def test_holders_that_cannot_match_each_other_do_not_meet(spark, monkeypatch):
+    # The texts are made up for the test: one word many times over, between others.
+    monkeypatch.setattr(joins, "BLOCK_ROWS", 8)
+    rng, map_batches, copies = random.Random(13), bridges.map_batches, []
+    texts = [prose(rng, 20) + ["la"] * 20 + prose(rng, 20) for _ in range(30)]
+    texts.append(["la"] * 10 + prose(rng, 2) + ["la"] * 10)
+
+    def counted(rows, *arguments):
+        if "low_slice" in rows.columns:
+            holders = rows.select("doc_id", "bridge", "starts", "places").distinct()
+            copies.append(rows.count() / holders.count())
+        return map_batches(rows, *arguments)
+
+    monkeypatch.setattr(bridges, "map_batches", counted)
+    assert SubstringDedup().passages(documents(spark, enumerate(map(" ".join, texts)))).isEmpty()
+    assert 1 <= max(copies) < 2
+
+
 def test_the_job_on_the_sample(spark, corpus):
     texts = dict(read_table(spark, corpus, "documents").select("doc_id", "text").collect())
     rows = jobs.deduplicated_passages(spark, corpus).collect()
