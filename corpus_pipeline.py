@@ -7,8 +7,6 @@ need to tell them apart: they drop rows without a ``doc_id`` and keep the greate
 share one. An empty table stays empty.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,11 +65,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, each stored as Parquet in the shared folder and reread."""
-    docs = read_table(spark, sf_dir, "documents", spread=True)
-    for _, stage in STAGES:
-        docs = materialize_alone(spark, partial(stage, spark, docs, sf_dir))
-    return docs
+    """Apply all stages to ``documents``, each stored as Parquet until the next one has read it."""
+
+    def after(stages: list) -> DataFrame:
+        if not stages:
+            return read_table(spark, sf_dir, "documents", spread=True)
+        *earlier, (_, stage) = stages
+        return materialize_alone(spark, lambda: stage(spark, after(earlier), sf_dir))
+
+    return after(STAGES)
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:

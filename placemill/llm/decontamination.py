@@ -16,8 +16,17 @@ from pyspark.sql import functions as F
 
 from placemill.llm.tables import one_row_per_id, plain_text
 from placemill.operators.joins import broadcast_if_small, lookup
+from placemill.session import shuffle_width
 from placemill.sources.files import write_table
-from placemill.sources.scratch import materialize, materialize_alone, scratch_path
+from placemill.sources.scratch import (
+    materialize,
+    materialize_alone,
+    scratch_path,
+    short_lived_shuffles,
+)
+
+# A shard indexes about this much text. Sorting its postings takes over ten times that in memory.
+SHARD_BYTES = 2**22
 
 _WORD = r"[a-zA-Z0-9\x{80}-\x{10FFFF}]+"
 # Stands after a document's last word, so that its position is the number of words.
@@ -44,7 +53,7 @@ class PositionalIndex:
     """The postings (``term``, ``doc_id``, ``position``) of every word of a corpus.
 
     The index is sharded by document, as search engines do it, and each shard is sorted by term. So
-    building it shuffles nothing, and the list of a very common term is spread over all shards.
+    building it shuffles no postings, and the list of a very common term is spread over all shards.
     """
 
     postings: DataFrame
@@ -56,13 +65,17 @@ class PositionalIndex:
         A null text has no words. Rows without a ``doc_id`` are left out, of rows that share one
         the greatest counts, and other columns are not read.
         """
+        spark = docs.sparkSession
+        docs = one_row_per_id(docs.select("doc_id", "text"))
+        size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         words = F.posexplode(F.array_append(_words(), _END_MARK)).alias("position", "word")
         postings = (
-            one_row_per_id(docs.select("doc_id", "text"))
+            docs.repartition(max(size // SHARD_BYTES + 1, shuffle_width(spark)), "doc_id")
             .select("doc_id", words)
             .select(_term(F.col("word")).alias("term"), "doc_id", "position")
         )
-        return cls(write_table(postings.sortWithinPartitions("term"), path))
+        with short_lived_shuffles(spark):
+            return cls(write_table(postings.sortWithinPartitions("term"), path))
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "PositionalIndex":

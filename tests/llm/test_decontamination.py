@@ -5,9 +5,10 @@ import re
 from collections import Counter
 from string import ascii_lowercase, ascii_uppercase
 
+import pyarrow.parquet as pq
 import pytest
 
-from placemill.llm import jobs
+from placemill.llm import decontamination, jobs
 from placemill.llm.decontamination import PositionalIndex, contamination
 from tests.llm.support import ODD_TEXTS, documents, edited, prose, run_statement, with_odd_ids
 
@@ -99,3 +100,13 @@ def test_the_job_matches_its_sql(spark, corpus):
     found = jobs.benchmark_contamination(spark, corpus).drop("n_near_items").collect()
     assert sorted(found) == sorted(run_statement("benchmark_contamination", corpus))
     assert any(row.contaminated for row in found)
+
+
+def test_a_large_split_is_indexed_in_small_sorted_shards(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(decontamination, "SHARD_BYTES", 20_000, raising=False)
+    rng = random.Random(6)
+    docs = documents(spark, ((n, " ".join(prose(rng, 99))) for n in range(400))).coalesce(1)
+    PositionalIndex.build(docs, str(tmp_path / "index"))
+    shards = [pq.read_table(file)["term"].to_pylist() for file in tmp_path.glob("index/part-*")]
+    assert sum(map(len, shards)) == 40_000 > 10 * max(map(len, shards))
+    assert all(terms == sorted(terms) for terms in shards)
