@@ -111,6 +111,13 @@ def test_records_without_duplicates_move_once(spark, wide):
     assert moved < 1.2 * FOOTPRINT_BYTES
 
 
+def test_overlaps_move_vertices_and_not_edges(spark, wide):
+    stage, rows = wide.frame("poi_stage").where("row_id < 30"), []
+    moved = costs.shuffled_bytes(spark, lambda: rows.extend(overlapping_places(stage).collect()))
+    assert sorted(rows) == [(n, n + 1, False) for n in range(0, 30, 2)]
+    assert moved < 3.5 * FOOTPRINT_BYTES * 30 / PLACES
+
+
 def test_a_load_moves_footprints_once(spark, wide, tmp_path):
     moved = costs.shuffled_bytes(spark, Refresh(wide.frame("poi_stage"), str(tmp_path)).run)
     files = [pq.read_table(file) for file in sorted(tmp_path.glob("version=1/location/part-*"))]
