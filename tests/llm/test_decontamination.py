@@ -97,7 +97,7 @@ def test_empty_tables(spark, items):
 
 
 def test_the_job_matches_its_sql(spark, corpus):
-    found = jobs.benchmark_contamination(spark, corpus).drop("n_near_items").collect()
+    found = jobs.benchmark_contamination(spark, corpus).collect()
     assert sorted(found) == sorted(run_statement("benchmark_contamination", corpus))
     assert any(row.contaminated for row in found)
 

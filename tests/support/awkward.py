@@ -169,7 +169,7 @@ LINES = [
 
 
 def awkward_tables() -> dict[str, list[dict]]:
-    """All eight tables as lists of rows."""
+    """The eight tables about places, and a few made-up texts, as lists of rows."""
     maker = _Maker()
     stage = maker.stage()
     areas = [None, *UNUSABLE_POLYGONS, *SMALL_POLYGONS * 2, *LARGE_POLYGONS]
@@ -178,7 +178,12 @@ def awkward_tables() -> dict[str, list[dict]]:
     lines = [
         (name, line) for name in files for line in LINES if name == "a.csv" or maker.chance(0.5)
     ]
+    words = [f"word{n}" for n in range(60)]
+    texts = [None, "", "Two words", "two\tWORDS", " ".join(words), " ".join(words[1:])]
+    texts.append(" ".join([*words[:5], "aside", *words[5:10]]))
     return {
+        "documents": [{"doc_id": n, "text": text} for n, text in enumerate(texts)],
+        "benchmark": [{"item_id": 1, "text": " ".join(words[:12])}, {"item_id": 2, "text": "two"}],
         "poi_stage": stage,
         "poi_file_lines": [
             {"line_id": n, "file_name": name, "line_text": line}

@@ -15,10 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from placemill.llm.tables import SCHEMAS
 from placemill.schema import TABLE_SCHEMAS
 from placemill.sources.tables import read_table
 
 _JOBS_AT_ONCE = 6
+_SCHEMAS = TABLE_SCHEMAS | {name: SCHEMAS[name] for name in ("documents", "benchmark")}
 
 
 class TableSet:
@@ -31,7 +33,7 @@ class TableSet:
     @classmethod
     def write(cls, spark: SparkSession, folder: Path, **tables: list[dict]) -> "TableSet":
         """Columns and tables that are not given are null and empty."""
-        for name, ddl in TABLE_SCHEMAS.items():
+        for name, ddl in _SCHEMAS.items():
             rows = [_with_decimals(row) for row in tables.get(name, [])]
             table = pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(ddl)))
             pq.write_table(table, folder / f"{name}.parquet")
@@ -54,7 +56,7 @@ class TableSet:
 
     def query(self, sql: str) -> tuple[list[str], list[tuple]]:
         with duckdb.connect() as database:
-            for name in TABLE_SCHEMAS:
+            for name in _SCHEMAS:
                 database.sql(f"CREATE VIEW {name} AS FROM '{self.folder}/{name}.parquet'")
             result = database.sql(sql)
             return result.columns, result.fetchall()

@@ -11,6 +11,7 @@ FIXED_SIZES = {
     "warehouse_refresh_restart": 11,
     "file_to_warehouse": 15,
     "approx_dimension_sizes": 1,
+    "search_geojson_documents": 1,
 }
 
 

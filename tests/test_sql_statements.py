@@ -6,6 +6,7 @@ import pytest
 
 import placemill
 from placemill.catalog import all_jobs
+from placemill.llm import jobs as corpus_jobs
 from tests.support.tables import assert_same_rows
 
 STATEMENTS = {file.stem: file for file in sorted(Path(placemill.__file__).parent.rglob("*.sql"))}
@@ -21,7 +22,7 @@ WITHOUT_IDS = {
 @pytest.mark.parametrize("name", [name for name in STATEMENTS if name not in WITHOUT_IDS])
 def test_job_matches_its_statement(tables, name):
     columns, expected = tables.query(STATEMENTS[name].read_text("utf-8"))
-    rows = tables.run(all_jobs()[name])
+    rows = tables.run(all_jobs().get(name) or getattr(corpus_jobs, name))
     assert_same_rows(rows, expected)
     assert list(rows[0].asDict()) == columns
 
